@@ -63,3 +63,10 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if ensure_checkpoint_dir(spark):
         return df.checkpoint(eager=True)
     return df
+
+
+def output_root(spark: SparkSession) -> str | None:
+    """Folder for snapshots written by the jobs: a subfolder of the shared
+    checkpoint folder, or None when the session names none."""
+    root = checkpoint_root(spark)
+    return os.path.join(root, "memberflow-snapshots") if root else None
