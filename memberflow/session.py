@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
@@ -70,3 +71,15 @@ def output_root(spark: SparkSession) -> str | None:
     checkpoint folder, or None when the session names none."""
     root = checkpoint_root(spark)
     return os.path.join(root, "memberflow-snapshots") if root else None
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Keep a result that several later steps read.
+
+    With a shared checkpoint folder the result is checkpointed there (which
+    also cuts the lineage); otherwise it is persisted in memory and on local
+    disk, recomputable from its lineage if an executor is lost.
+    """
+    if ensure_checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
