@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from memberflow.operators import graph
 from memberflow.operators import identity as ops
 from memberflow.operators import referrals as refs
 from memberflow.sources.requests import parse_requests, requests_for
@@ -56,3 +57,16 @@ def referral_credit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def sponsor_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return refs.sponsor_conversion(t.checkouts, t.members)
+
+
+def referral_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.referral_depth(Tables(spark, data_dir).members)
+
+
+def referral_downline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.referral_downline(Tables(spark, data_dir).members)
+
+
+def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return graph.identity_clusters(t.members, t.email_aliases, t.checkouts)

@@ -145,3 +145,95 @@ def replay_progress(progress_rows, catalog_rows, commands):
             o = "unknown_kind"
         out[c["seq"]] = o
     return state, out
+
+
+def sponsor_links(members):
+    owners = {}
+    for m in members:
+        if m["refid"] is not None:
+            k = m["refid"].upper()
+            owners[k] = min(owners.get(k, m["id"]), m["id"])
+    links = {}
+    for m in members:
+        code = js_trim(m["referredby"]).upper() if m["referredby"] is not None else ""
+        own = m["refid"].upper() if m["refid"] is not None else None
+        sp = owners.get(code) if code and code != own else None
+        links[m["id"]] = sp
+    return links
+
+
+def referral_depth(members):
+    links = sponsor_links(members)
+    out = {}
+    for mid in links:
+        seen = {mid}
+        cur, d = mid, 0
+        while links.get(cur) is not None:
+            cur = links[cur]
+            d += 1
+            if cur in seen:
+                d, cur = None, None
+                break
+            seen.add(cur)
+        out[mid] = (links[mid], d, cur)
+    return out
+
+
+def referral_downline(members):
+    links = sponsor_links(members)
+    direct = {m: 0 for m in links}
+    reach = {m: set() for m in links}
+    levels = {m: 0 for m in links}
+    cyc = set()
+    for m, sp in links.items():
+        if sp is not None:
+            direct[sp] += 1
+        cur, d, seen = m, 0, {m}
+        while links.get(cur) is not None:
+            cur = links[cur]
+            d += 1
+            if cur == m:
+                cyc.add(m)
+                break
+            if cur in seen:
+                break
+            seen.add(cur)
+            reach[cur].add(m)
+            levels[cur] = max(levels[cur], d)
+    return {m: (direct[m], len(reach[m]), None if m in cyc else (levels[m] if reach[m] else 0))
+            for m in links}
+
+
+def identity_clusters(members, aliases, checkouts):
+    def norm(e):
+        return (js_trim(e) if e is not None else "").lower()
+    nodes = set(m["id"] for m in members) | set(a["user_id"] for a in aliases)
+    nodes |= set(c["user_id"] for c in checkouts if c["user_id"] is not None)
+    by_addr = {}
+    for uid, e in ([(m["id"], m["email"]) for m in members] + [(a["user_id"], a["email"]) for a in aliases]
+                   + [(c["user_id"], c["email"]) for c in checkouts if c["user_id"] is not None]):
+        a = norm(e)
+        if a:
+            by_addr.setdefault(a, set()).add(uid)
+    parent = {n: n for n in nodes}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+    for us in by_addr.values():
+        us = list(us)
+        for u in us[1:]:
+            ra, rb = find(us[0]), find(u)
+            if ra != rb:
+                parent[max(ra, rb)] = min(ra, rb)
+    comp = {}
+    for n in nodes:
+        comp.setdefault(find(n), []).append(n)
+    out = {}
+    for members_ in comp.values():
+        cid = min(members_)
+        for n in members_:
+            out[n] = (cid, len(members_))
+    return out
