@@ -237,3 +237,81 @@ def identity_clusters(members, aliases, checkouts):
         for n in members_:
             out[n] = (cid, len(members_))
     return out
+
+
+def replay_credentials(members, events):
+    import datetime as dt
+    mem = {m["id"]: dict(m) for m in members}
+    out = {}
+    for e in sorted(events, key=lambda e: e["seq"]):
+        k = e["kind"]
+        if k == "forgot":
+            if e["email"] is None or e["email"] == "":
+                out[e["seq"]] = ("forgot", None, "bad_request")
+                continue
+            key = js_trim(e["email"]).lower()
+            hits = sorted(i for i, m in mem.items() if m["email"] == key)
+            if hits:
+                m = mem[hits[0]]
+                m["reset_token"] = e["token"]
+                m["reset_token_expires"] = e["ts"] + dt.timedelta(hours=1)
+                out[e["seq"]] = ("forgot", hits[0], "issued")
+            else:
+                out[e["seq"]] = ("forgot", None, "unknown_email")
+        elif k == "reset":
+            if not e["token"] or not e["new_password_hash"]:
+                out[e["seq"]] = ("reset", None, "bad_request")
+                continue
+            hits = sorted(i for i, m in mem.items() if m["reset_token"] == e["token"]
+                          and m["reset_token_expires"] is not None and m["reset_token_expires"] > e["ts"])
+            if hits:
+                m = mem[hits[0]]
+                m["password_hash"] = e["new_password_hash"]
+                m["reset_token"] = None
+                m["reset_token_expires"] = None
+                out[e["seq"]] = ("reset", hits[0], "reset")
+            else:
+                out[e["seq"]] = ("reset", None, "invalid_or_expired")
+        elif k == "change":
+            if e["password_ok"] is None or not e["new_password_hash"]:
+                o = "bad_request"
+            elif e["user_id"] not in mem:
+                o = "not_found"
+            elif not e["password_ok"]:
+                o = "wrong_password"
+            else:
+                o = "changed"
+                mem[e["user_id"]]["password_hash"] = e["new_password_hash"]
+            out[e["seq"]] = ("change", e["user_id"] if o == "changed" else None, o)
+        else:
+            out[e["seq"]] = (k, None, "unknown_kind")
+    return out, mem
+
+
+def apply_profile_patches(members, patches):
+    mem = {m["id"]: dict(m) for m in members}
+    out = {}
+    for p in sorted(patches, key=lambda p: p["seq"]):
+        m = mem.get(p["user_id"])
+        patch = dict(p["patch"] or {})
+        if m is None:
+            out[p["seq"]] = ("not_found", None)
+            continue
+        ev = patch.get("email")
+        cur = (js_trim(m["email"]) if m["email"] is not None else "").lower()
+        if "email" in patch and ev not in (None, "") and js_trim(ev).lower() != "" and js_trim(ev).lower() != cur:
+            out[p["seq"]] = ("EMAIL_REQUIRES_VERIFICATION", None)
+            continue
+        if "fullName" in patch and (patch["fullName"] is None or js_trim(patch["fullName"]) == ""):
+            out[p["seq"]] = ("name_required", None)
+            continue
+        if "fullName" in patch:
+            m["full_name"] = js_trim(patch["fullName"])
+        if "phone" in patch:
+            m["phone"] = "".join(ch for ch in (patch["phone"] or "") if ch in "0123456789")
+        if "country" in patch:
+            m["country"] = js_trim(patch["country"] or "").upper()[:8]
+        if "lang" in patch:
+            m["lang"] = "en" if (patch["lang"] or "").lower() == "en" else "es"
+        out[p["seq"]] = ("updated", (m["full_name"], m["phone"], m["country"], m["lang"]))
+    return out, mem
