@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memberflow.operators import checkouts as ops
-from memberflow.operators import identity
+from memberflow.operators import identity, purchases
 from memberflow.operators import referrals as refs
+from memberflow.session import output_root
+from memberflow.sources import snapshots
 from memberflow.sources.requests import parse_requests, requests_for
 from memberflow.sources.tables import Tables
 
@@ -75,3 +77,41 @@ def credit_referrals(spark: SparkSession, data_dir: str) -> DataFrame:
     accepted = screened.filter(F.col("outcome") == "accepted").select(
         refs.sponsor_code("c_ref_code").alias("code"))
     return refs.credit_referrals(t.members, accepted)
+
+
+def verify_purchases(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Replay session verifications; writes the next checkouts snapshot and
+    per-outcome counts when an output folder is known."""
+    t = Tables(spark, data_dir)
+    outcomes, nxt = purchases.verify_purchases(_requests(spark, data_dir, "verify_session"), t.checkouts, t.members)
+    root = out_root or output_root(spark)
+    if root:
+        snapshots.write_tables(root, snapshots.new_version(), {
+            "checkouts": nxt, "verify_outcome_counts": outcomes.groupBy("outcome").count()})
+    return outcomes
+
+
+def ingest_mock_payments(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Ledger rows from logged payment submissions; appends accepted rows to
+    a new payments snapshot and reports accepted/rejected counts."""
+    t = Tables(spark, data_dir)
+    outcomes, new_rows = purchases.ingest_mock_payments(_requests(spark, data_dir, "mock_payment"), t.payments)
+    root = out_root or output_root(spark)
+    if root:
+        snapshots.write_tables(root, snapshots.new_version(), {
+            "payments": t.payments.unionByName(new_rows),
+            "mock_payment_counts": outcomes.groupBy("outcome").count()})
+    return outcomes
+
+
+def provision_members(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Whole job: purchases into members, each purchase at most once."""
+    t = Tables(spark, data_dir)
+    outcomes, m, a, c = purchases.provision_members(_requests(spark, data_dir, "create_account"), t.checkouts,
+                                                    t.members, t.email_aliases)
+    root = out_root or output_root(spark)
+    if root:
+        snapshots.write_tables(root, snapshots.new_version(), {
+            "members": m, "email_aliases": a, "checkouts": c,
+            "provision_outcome_counts": outcomes.groupBy("outcome").count()})
+    return outcomes

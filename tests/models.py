@@ -315,3 +315,118 @@ def apply_profile_patches(members, patches):
             m["lang"] = "en" if (patch["lang"] or "").lower() == "en" else "es"
         out[p["seq"]] = ("updated", (m["full_name"], m["phone"], m["country"], m["lang"]))
     return out, mem
+
+
+def _digits(s):
+    return "".join(ch for ch in (s or "") if "0" <= ch <= "9")
+
+
+def _epoch_ms(ts):
+    import calendar
+    return calendar.timegm(ts.timetuple()) * 1000 + ts.microsecond // 1000
+
+
+def derive_identity(username, checkout_email, checkout_phone, ts):
+    u = (js_trim(username) if username is not None else "").lower()
+    if not u:
+        local = (js_trim(checkout_email) if checkout_email is not None else "").lower().split("@")[0]
+        local = "".join(ch for ch in local if ch.isascii() and (ch.isalnum() or ch in "._-"))
+        u = local or f"user{_epoch_ms(ts)}"
+    base = u or "user"
+    head = "".join(ch for ch in base if ch.isascii() and ch.isalnum()).upper()[:8]
+    d = _digits(checkout_phone)
+    return u, d, head + (d[-3:] if d else "000")
+
+
+def provision_members(requests, checkouts, members):
+    """requests: parsed create_account rows. Returns seq -> (outcome, user_id)."""
+    cos = {}
+    for c in checkouts:
+        cos.setdefault(c["stripe_session_id"], dict(c))
+    emails = {m["email"] for m in members if m["email"] is not None}
+    users = {m["username"] for m in members if m["username"] is not None}
+    refids = {m["refid"].upper() for m in members if m["refid"] is not None}
+    out = {}
+    for r in sorted(requests, key=lambda r: r["seq"]):
+        raw = r["session_id"]
+        if raw is None or not raw.startswith("cs_"):
+            out[r["seq"]] = ("invalid_session", None)
+            continue
+        if not r["password_hash"]:
+            out[r["seq"]] = ("password_required", None)
+            continue
+        c = cos.get(js_trim(raw))
+        if c is None:
+            out[r["seq"]] = ("not_found", None)
+            continue
+        if c["payment_status"] != "paid":
+            out[r["seq"]] = ("not_paid", None)
+            continue
+        if c["signup_used"]:
+            out[r["seq"]] = ("already_used", None)
+            continue
+        if (js_trim(c["full_name"] or "") == "" or js_trim(c["email"] or "") == ""
+                or _digits(c["phone"]) == ""):
+            out[r["seq"]] = ("incomplete", None)
+            continue
+        email = js_trim(c["email"]).lower()
+        u, d, refid = derive_identity(r["username"], c["email"], c["phone"], r["ts"])
+        if email in emails:
+            o = "email_taken"
+        elif u in users:
+            o = "username_taken"
+        elif refid.upper() in refids:
+            o = "refid_taken"
+        else:
+            o = "accepted"
+            emails.add(email)
+            users.add(u)
+            refids.add(refid.upper())
+            c["signup_used"] = True
+        out[r["seq"]] = (o, r["new_user_id"] if o == "accepted" else None)
+    return out
+
+
+def verify_purchases(requests, checkouts, members):
+    cos = {}
+    for c in checkouts:
+        cos.setdefault(c["stripe_session_id"], dict(c))
+    accounts = {m["email"].lower() for m in members if m["email"] is not None}
+    out = {}
+    for r in sorted(requests, key=lambda r: r["seq"]):
+        s = js_trim(r["session_id"] or "")[:255]
+        if s == "" or not s.startswith("cs_"):
+            o = "invalid_session"
+        elif s not in cos:
+            o = "not_found"
+        else:
+            c = cos[s]
+            if c["payment_status"] != "paid":
+                o = "not_paid"
+            elif c["signup_used"]:
+                o = "already_used"
+            elif c["email"] is not None and c["email"].lower() in accounts:
+                o = "account_exists"
+                c["signup_used"] = True
+            else:
+                o = "authorized"
+        out[r["seq"]] = o
+    return out
+
+
+def mock_payments(requests, payments):
+    import bisect
+    times = sorted(p["created_at"] for p in payments)
+    accepted = 0
+    out = {}
+    for r in sorted(requests, key=lambda r: r["seq"]):
+        x = js_number(r["amount"])
+        cents = None if x is None else math.floor(x * 100.0 + 0.5)
+        if x is None or x == 0 or cents < 100:
+            out[r["seq"]] = ("rejected", None, None)
+            continue
+        n = bisect.bisect_right(times, r["ts"]) + accepted
+        phase = 1 if n < 7 else 4
+        accepted += 1
+        out[r["seq"]] = ("accepted", cents, phase)
+    return out
