@@ -430,3 +430,96 @@ def mock_payments(requests, payments):
         accepted += 1
         out[r["seq"]] = ("accepted", cents, phase)
     return out
+
+
+EMAIL_RE = re.compile("^[^@" + re.escape(WS) + "]+@[^@" + re.escape(WS) + "]+\\.[^@" + re.escape(WS) + "]+$")
+
+
+def replay_email_changes(commands, members, aliases, checkouts, pending):
+    """Global one-by-one replay. Returns (seq -> outcome, members, aliases, pending)."""
+    import datetime as dt
+    mem = {m["id"]: dict(m) for m in members}
+    als = [dict(a) for a in aliases]
+    pend = {p["user_id"]: dict(p) for p in pending}
+    paid = [c for c in checkouts if c["payment_status"] == "paid" and c["email"] is not None]
+
+    def norm(s):
+        return (js_trim(s) if s is not None else "").lower()
+
+    def conflict(uid, a, stage):
+        if any(i != uid and m["email"] is not None and m["email"].lower() == a for i, m in mem.items()):
+            return "member_conflict"
+        if any(x["user_id"] != uid and x["email"] is not None and x["email"].lower() == a for x in als):
+            return "alias_conflict"
+        if stage == "request" and any(c["email"].lower() == a and (c["user_id"] is None or c["user_id"] != uid)
+                                      for c in paid):
+            return "purchase_conflict"
+        return None
+    out = {}
+    for c in sorted(commands, key=lambda c: c["seq"]):
+        uid, ts = c["user_id"], c["ts"]
+        m = mem.get(uid)
+        row = pend.get(uid)
+        if c["kind"] == "request_email_change":
+            e = norm(c["new_email"])
+            if m is None:
+                o = "not_found"
+            elif not EMAIL_RE.match(e):
+                o = "invalid_email"
+            elif c["password_ok"] is None:
+                o = "password_required"
+            elif e == norm(m["email"]):
+                o = "same_email"
+            elif not c["password_ok"]:
+                o = "wrong_password"
+            else:
+                o = conflict(uid, e, "request")
+                if o is None:
+                    if row is not None and norm(row["new_email"]) == e and \
+                            0 <= math.floor((ts - row["last_sent_at"]).total_seconds()) <= 59:
+                        o = "cooldown"
+                    elif not c["send_ok"]:
+                        o = "send_failed"
+                        pend.pop(uid, None)
+                    else:
+                        o = "issued"
+                        pend[uid] = {"user_id": uid, "new_email": e, "code_hash": c["code_hash"], "attempts": 0,
+                                     "expires_at": ts + dt.timedelta(minutes=15), "last_sent_at": ts,
+                                     "created_at": row["created_at"] if row is not None else ts, "updated_at": ts}
+        elif c["kind"] == "confirm_email_change":
+            code = js_trim(c["code"] or "")
+            if not re.fullmatch("[0-9]{6}", code):
+                o = "malformed_code"
+            elif m is None:
+                o = "not_found"
+            elif row is None:
+                o = "no_request"
+            elif row["expires_at"] <= ts:
+                o = "expired"
+                pend.pop(uid)
+            elif row["attempts"] >= 5:
+                o = "too_many_attempts"
+                pend.pop(uid)
+            elif c["code_hash"] != row["code_hash"]:
+                o = "wrong_code"
+                row["attempts"] += 1
+                row["updated_at"] = ts
+            else:
+                a = norm(row["new_email"])
+                o = conflict(uid, a, "confirm")
+                if o is None:
+                    if m["email"] is None:
+                        o = "error"
+                    else:
+                        o = "changed"
+                        held = {x["email"].lower() for x in als if x["email"] is not None}
+                        for addr in (m["email"].lower(), a):
+                            if addr not in held:
+                                als.append({"user_id": uid, "email": addr, "created_at": ts})
+                                held.add(addr)
+                        m["email"] = a
+                        pend.pop(uid)
+        else:
+            continue
+        out[c["seq"]] = o
+    return out, mem, als, pend
