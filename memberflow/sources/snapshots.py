@@ -43,3 +43,41 @@ def read_snapshot(spark: SparkSession, path: str, schema=None) -> DataFrame:
 def write_tables(root: str, version: str, tables: dict[str, DataFrame]) -> dict[str, str]:
     """Write several snapshots of one version; returns table -> path."""
     return {name: write_snapshot(df, root, name, version) for name, df in tables.items()}
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def list_children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (any Hadoop file system)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def write_marker(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file (a completion marker) atomically enough for
+    a single writer: the data of a step is written before its marker."""
+    fs, p = _fs(spark, path)
+    out = fs.create(p, True)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+
+
+def read_marker(spark: SparkSession, path: str) -> str:
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    reader = spark.sparkContext._jvm.java.io.BufferedReader(
+        spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+    text = reader.readLine()
+    reader.close()
+    return text

@@ -1,0 +1,126 @@
+"""A stream of logged commands folded into versioned table snapshots.
+
+Each micro-batch is applied in seq order on top of the snapshots left by
+the previous one. Every batch writes its tables under ``state/<batch id>``
+and only then a marker holding the last applied seq. A batch that is run
+again after a failure finds its marker and does nothing; a batch that
+failed half-way overwrites its own incomplete folder. Rows with a seq at
+or below the last applied one (exact copies arriving late) are skipped.
+"""
+
+from __future__ import annotations
+
+import os
+import tempfile
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from memberflow.session import checkpoint_root
+from memberflow.sources import snapshots
+
+ApplyFn = Callable[[dict, DataFrame], tuple[dict, dict]]
+
+
+def stream_root(spark: SparkSession, name: str, root: str | None = None) -> str:
+    """Folder for a stream's checkpoint and snapshots.
+
+    Uses the given folder, else the shared ``spark.checkpoint.dir``; in local
+    mode without one it takes a fresh temporary folder.
+    """
+    if root:
+        return root
+    shared = checkpoint_root(spark)
+    if shared:
+        return os.path.join(shared, "memberflow-streams", name)
+    if spark.sparkContext.master.startswith("local"):
+        return tempfile.mkdtemp(prefix=f"memberflow-{name}-")
+    raise ValueError("set spark.checkpoint.dir to a shared folder for streaming jobs")
+
+
+class SnapshotStream:
+    def __init__(self, spark: SparkSession, root: str, initial: dict[str, DataFrame], apply: ApplyFn,
+                 schemas: dict | None = None):
+        self.spark = spark
+        self.root = root
+        self.initial = initial
+        self.apply = apply
+        self.schemas = schemas or {}
+
+    def _state_dir(self, batch_id: int) -> str:
+        return os.path.join(self.root, "state", f"{batch_id:012d}")
+
+    def _done(self, batch_id: int) -> bool:
+        return snapshots.exists(self.spark, os.path.join(self._state_dir(batch_id), "_APPLIED"))
+
+    def latest(self, below: int | None = None) -> tuple[dict[str, DataFrame], int | None, int | None]:
+        """(tables, last seq, batch id) of the newest complete batch."""
+        names = sorted(snapshots.list_children(self.spark, os.path.join(self.root, "state")), reverse=True)
+        for n in names:
+            if not n.isdigit():
+                continue
+            b = int(n)
+            if below is not None and b >= below:
+                continue
+            if self._done(b):
+                d = self._state_dir(b)
+                last = snapshots.read_marker(self.spark, os.path.join(d, "_APPLIED"))
+                tables = {k: snapshots.read_snapshot(self.spark, os.path.join(d, k), self.schemas.get(k))
+                          for k in self.initial}
+                return tables, (int(last) if last not in (None, "", "None") else None), b
+        return dict(self.initial), None, None
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        if self._done(batch_id):
+            return
+        tables, last_seq, _ = self.latest(below=batch_id)
+        rows = batch if last_seq is None else batch.filter(F.col("seq") > F.lit(last_seq))
+        rows = rows.dropDuplicates(["seq"])
+        top = rows.agg(F.max("seq")).first()[0]
+        d = self._state_dir(batch_id)
+        if top is None:
+            new_tables, outputs = tables, {}
+        else:
+            new_tables, outputs = self.apply(tables, rows)
+        for name, df in new_tables.items():
+            df.write.mode("overwrite").parquet(os.path.join(d, name))
+        for name, df in outputs.items():
+            df.write.mode("overwrite").parquet(os.path.join(self.root, "outputs", name, f"{batch_id:012d}"))
+        new_last = top if top is not None else last_seq
+        snapshots.write_marker(self.spark, os.path.join(d, "_APPLIED"), str(new_last))
+
+    def run(self, stream: DataFrame, available_now: bool = True, trigger_seconds: int | None = None):
+        writer = (stream.writeStream.foreachBatch(self.process)
+                  .option("checkpointLocation", os.path.join(self.root, "checkpoint")))
+        if available_now:
+            writer = writer.trigger(availableNow=True)
+        elif trigger_seconds:
+            writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
+        return writer.start()
+
+    def outputs(self, name: str, schema=None) -> DataFrame | None:
+        path = os.path.join(self.root, "outputs", name)
+        if not snapshots.list_children(self.spark, path):
+            return None
+        reader = self.spark.read.option("recursiveFileLookup", "true")
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(path)
+
+
+def log_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A log read as a stream of Parquet files (oldest first)."""
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(_as_glob(spark, path))
+
+
+def _as_glob(spark: SparkSession, path: str) -> str:
+    """A file stream reads folders; a single file is given as a glob that
+    matches only itself."""
+    fs, p = snapshots._fs(spark, path)
+    if fs.exists(p) and fs.getFileStatus(p).isFile() and path and path[-1] not in "*]":
+        return path[:-1] + "[" + path[-1] + "]"
+    return path
