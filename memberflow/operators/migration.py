@@ -31,8 +31,8 @@ DEFAULT_DEFINITIONS = (
 
 # Columns added by later versions of the schema, with the value old rows get.
 ADDED_COLUMNS = {
-    "content_progress": {"resume_unit": F.lit(0), "resume_updated_at": F.lit(None)},
-    "checkouts": {"user_id": F.lit(None)},
+    "content_progress": {"resume_unit": 0, "resume_updated_at": None},
+    "checkouts": {"user_id": None},
 }
 
 
@@ -47,7 +47,7 @@ def conform_schema(df: DataFrame, table: str) -> DataFrame:
         if f.name in present:
             cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
         else:
-            cols.append(defaults.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name))
+            cols.append(F.lit(defaults.get(f.name)).cast(f.dataType).alias(f.name))
     return df.select(*cols)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from memberflow.functions import sql_text as sq
 from memberflow.operators import checkouts as ops
 from memberflow.operators import identity, purchases
 from memberflow.operators import referrals as refs
@@ -115,3 +116,53 @@ def provision_members(spark: SparkSession, data_dir: str, out_root: str | None =
             "members": m, "email_aliases": a, "checkouts": c,
             "provision_outcome_counts": outcomes.groupBy("outcome").count()})
     return outcomes
+
+
+# Reference SQL of the checkout queries.
+_CHECKOUT_COLS_SQL = ("id, stripe_session_id, stripe_payment_intent, {user_id} AS user_id, email, full_name, "
+                      "phone, country, ref_code, lang, amount_total, currency, payment_status, "
+                      f"{sq.utc('paid_at')} AS paid_at, {{signup_used}} AS signup_used, "
+                      "{signup_used_at} AS signup_used_at, " + f"{sq.utc('created_at')} AS created_at, "
+                      "{updated_at} AS updated_at")
+
+LATEST_UNUSED_PURCHASE_SQL = f"""
+SELECT lower(email) AS email_key,
+       arg_min(stripe_session_id, (-epoch_us(updated_at), stripe_session_id)) AS stripe_session_id,
+       {sq.utc('max(updated_at)')} AS updated_at, count(*) AS candidates
+FROM checkouts WHERE payment_status = 'paid' AND signup_used = false
+GROUP BY lower(email)
+"""
+
+CHECKOUT_FUNNEL_DAILY_SQL = f"""
+SELECT {sq.day('created_at')} AS day, count(*) AS created,
+       count(*) FILTER (WHERE payment_status = 'paid') AS paid,
+       count(*) FILTER (WHERE coalesce(signup_used, false)) AS used,
+       count(*) FILTER (WHERE payment_status IN ('expired', 'failed')) AS lost,
+       CAST(coalesce(sum(amount_total) FILTER (WHERE payment_status = 'paid'), 0) AS BIGINT) AS paid_amount,
+       count(DISTINCT CASE WHEN payment_status = 'paid' THEN lower({sq.trim('email')}) END) AS buyers
+FROM checkouts WHERE created_at IS NOT NULL GROUP BY 1
+"""
+
+CONSUME_STALE_PURCHASES_SQL = "WITH acc AS (SELECT DISTINCT lower(email) AS k FROM members WHERE email IS NOT NULL), " \
+    "c AS (SELECT checkouts.*, (payment_status = 'paid' AND signup_used = false AND lower(email) IN " \
+    "(SELECT k FROM acc)) AS hit FROM checkouts) SELECT " + _CHECKOUT_COLS_SQL.format(
+        user_id="user_id", signup_used="CASE WHEN coalesce(hit, false) THEN true ELSE signup_used END",
+        signup_used_at=f"CASE WHEN coalesce(hit, false) THEN coalesce({sq.utc('signup_used_at')}, "
+                       f"{sq.utc(sq.AS_OF_SQL)}) ELSE {sq.utc('signup_used_at')} END",
+        updated_at=f"CASE WHEN coalesce(hit, false) THEN {sq.utc(sq.AS_OF_SQL)} ELSE {sq.utc('updated_at')} END") \
+    + " FROM c"
+
+BACKFILL_PURCHASE_OWNERS_SQL = "WITH o AS (SELECT lower(email) AS k, min(id) AS owner FROM members " \
+    "WHERE email IS NOT NULL GROUP BY 1), c AS (SELECT checkouts.*, o.owner, (checkouts.user_id IS NULL AND " \
+    "signup_used = true AND o.owner IS NOT NULL) AS hit FROM checkouts LEFT JOIN o ON lower(checkouts.email) = o.k) " \
+    "SELECT " + _CHECKOUT_COLS_SQL.format(
+        user_id="CASE WHEN coalesce(hit, false) THEN owner ELSE user_id END", signup_used="signup_used",
+        signup_used_at=sq.utc("signup_used_at"),
+        updated_at=f"CASE WHEN coalesce(hit, false) THEN {sq.utc(sq.AS_OF_SQL)} ELSE {sq.utc('updated_at')} END") \
+    + " FROM c"
+
+APPROX_TOP_REF_CODES_SQL = f"""
+WITH c AS (SELECT upper({sq.trim('ref_code')}) AS code FROM checkouts WHERE ref_code IS NOT NULL),
+     k AS (SELECT code, count(*) AS n FROM c WHERE code <> '' GROUP BY code)
+SELECT code, n AS est_sessions FROM k WHERE n >= 0.01 * (SELECT sum(n) FROM k)
+"""

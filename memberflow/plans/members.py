@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from memberflow.functions import sql_text as sq
 from memberflow.operators import members as ops
 from memberflow.sources.requests import parse_requests
 from memberflow.sources.tables import Tables
@@ -41,3 +42,48 @@ def member_growth_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_allowed_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.flag_allowed_countries(Tables(spark, data_dir).members)
+
+
+# Reference SQL of the member reports, over tables registered by name.
+TOP_REFERRERS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY referrals DESC, id) AS INTEGER) AS position,
+       id, full_name, email, refid, referrals
+FROM members WHERE referrals > 0
+ORDER BY referrals DESC, id LIMIT 10
+"""
+
+MEMBER_STATS_SQL = f"""
+SELECT count(*) AS total_users, CAST(coalesce(sum(referrals), 0) AS BIGINT) AS total_referrals,
+       count(*) FILTER (WHERE created_at >= {sq.AS_OF_SQL} - INTERVAL 7 DAY) AS users_last_7_days
+FROM members
+"""
+
+MEMBER_PROFILES_SQL = f"""
+SELECT id, full_name, email, phone, username, refid, referredby,
+       coalesce(referrals, 0) AS referrals, coalesce(is_admin, false) AS is_admin,
+       {sq.utc('created_at')} AS created_at,
+       CASE WHEN lang IS NULL OR lang = '' THEN 'es' ELSE lang END AS lang,
+       CASE WHEN country = '' THEN NULL ELSE country END AS country
+FROM members
+"""
+
+SEARCH_MEMBERS_SQL = """
+SELECT id, full_name, email, refid FROM members
+WHERE lower(full_name) LIKE '%ma%' OR lower(email) LIKE '%ma%' OR lower(refid) LIKE '%ma%'
+"""
+
+MEMBER_GROWTH_DAILY_SQL = f"""
+WITH d AS (
+  SELECT {sq.day('created_at')} AS day, count(*) AS new_members,
+         count(*) FILTER (WHERE coalesce({sq.trim('referredby')}, '') <> '') AS referred
+  FROM members WHERE created_at IS NOT NULL GROUP BY 1)
+SELECT day, new_members, referred,
+       CAST(sum(new_members) OVER (ORDER BY day) AS BIGINT) AS running_total
+FROM d
+"""
+
+FLAG_ALLOWED_COUNTRIES_SQL = f"""
+SELECT id, country,
+       coalesce(upper({sq.trim('country')}) IN ('US', 'MX', 'BR', 'CL', 'CO', 'PE', 'CA'), false) AS allowed
+FROM members
+"""

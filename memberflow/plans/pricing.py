@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from memberflow.functions import sql_text as sq
+from memberflow.functions.phases import phase_case_sql
 from memberflow.operators import pricing as ops
 from memberflow.sources.tables import Tables
 
@@ -26,3 +28,63 @@ def daily_ledger_by_phase(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gate_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.gate_closed_hours(ops.gate_timeline(Tables(spark, data_dir).payments))
+
+
+# Reference SQL of the ledger queries (default phases).
+_PHASE = {f: phase_case_sql("n", f) for f in ("phase", "limit_per_hour", "price", "reward")}
+
+CURRENT_PHASE_SQL = f"""
+WITH t AS (SELECT count(*) AS n FROM payments)
+SELECT n AS total_payments, CAST({_PHASE['phase']} AS INTEGER) AS phase,
+       CAST({_PHASE['limit_per_hour']} AS INTEGER) AS limit_per_hour,
+       CAST({_PHASE['price']} AS DECIMAL(10,2)) AS price, CAST({_PHASE['reward']} AS DECIMAL(10,2)) AS reward
+FROM t
+"""
+
+GATE_STATUS_SQL = f"""
+WITH t AS (SELECT count(*) AS n,
+                  count(*) FILTER (WHERE created_at >= {sq.AS_OF_SQL} - INTERVAL 60 MINUTE) AS last_hour,
+                  min(created_at) FILTER (WHERE created_at >= {sq.AS_OF_SQL} - INTERVAL 60 MINUTE) AS earliest
+           FROM payments),
+     p AS (SELECT *, CAST({_PHASE['limit_per_hour']} AS INTEGER) AS limit_per_hour FROM t)
+SELECT last_hour < limit_per_hour AS open, last_hour,
+       CAST(CASE WHEN last_hour < limit_per_hour THEN 0
+                 WHEN earliest IS NULL THEN 3600
+                 ELSE greatest(round((epoch_us(earliest) + 3600000000 - epoch_us({sq.AS_OF_SQL})) / 1e6), 0)
+            END AS BIGINT) AS retry_seconds,
+       n AS total_payments, CAST({_PHASE['phase']} AS INTEGER) AS phase, limit_per_hour,
+       CAST({_PHASE['price']} AS DECIMAL(10,2)) AS price, CAST({_PHASE['reward']} AS DECIMAL(10,2)) AS reward
+FROM p
+"""
+
+GATE_TIMELINE_SQL = f"""
+WITH w AS (
+  SELECT id, created_at,
+         count(*) OVER (ORDER BY created_at RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS n,
+         count(*) OVER (ORDER BY created_at RANGE BETWEEN INTERVAL 60 MINUTE PRECEDING AND CURRENT ROW) AS last_hour,
+         min(created_at) OVER (ORDER BY created_at RANGE BETWEEN INTERVAL 60 MINUTE PRECEDING AND CURRENT ROW)
+           AS earliest
+  FROM payments),
+  p AS (SELECT *, CAST({_PHASE['limit_per_hour']} AS INTEGER) AS limit_per_hour,
+               CAST({_PHASE['phase']} AS INTEGER) AS phase FROM w)
+SELECT id, {sq.utc('created_at')} AS created_at, n AS total_payments, phase, limit_per_hour, last_hour,
+       last_hour < limit_per_hour AS open,
+       CAST(CASE WHEN last_hour < limit_per_hour THEN 0
+                 ELSE greatest(round((epoch_us(earliest) + 3600000000 - epoch_us(created_at)) / 1e6), 0) END
+            AS BIGINT) AS retry_seconds
+FROM p
+"""
+
+DAILY_LEDGER_BY_PHASE_SQL = f"""
+SELECT {sq.day('created_at')} AS day, phase, count(*) AS payments, CAST(sum(amount_cents) AS BIGINT) AS amount_cents,
+       count(*) FILTER (WHERE lower(currency) = 'usd') AS usd_rows
+FROM payments GROUP BY 1, 2
+"""
+
+GATE_CLOSED_HOURS_SQL = f"""
+WITH t AS ({GATE_TIMELINE_SQL})
+SELECT CAST(created_at AS DATE) AS day, count(*) AS payments, count(*) FILTER (WHERE NOT open) AS closed_after,
+       max(last_hour) AS peak_last_hour,
+       count(DISTINCT CASE WHEN NOT open THEN date_trunc('hour', created_at) END) AS closed_hours
+FROM t GROUP BY 1
+"""

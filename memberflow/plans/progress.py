@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from memberflow.functions import sql_text as sq
 from memberflow.operators import progress as ops
 from memberflow.session import output_root
 from memberflow.sources import snapshots
@@ -93,3 +94,66 @@ def replay_progress(spark: SparkSession, data_dir: str, out_root: str | None = N
 
 def ebook_completion_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.ebook_completion_times(_replay(spark, data_dir, None).progress)
+
+
+# Reference SQL of the progress reports (default entry book and quiz key).
+_DEDUP_PROGRESS_SQL = "(SELECT DISTINCT ON (user_id, content_key) * FROM content_progress)"
+
+PROGRESS_MATRIX_SQL = f"""
+SELECT m.id AS user_id, c.content_key, c.content_type, c.sort_order, c.total_units,
+       CAST(least(greatest(coalesce(p.current_unit, 0), 0), c.total_units) AS INTEGER) AS current_unit,
+       CAST(coalesce(p.resume_unit, 0) AS INTEGER) AS resume_unit,
+       CAST(least(floor(CAST(least(greatest(coalesce(p.current_unit, 0), 0), c.total_units) AS DOUBLE)
+                        / c.total_units * 100.0 + 0.5), 100) AS INTEGER) AS percent,
+       coalesce(p.status, CASE WHEN c.content_key = 'ebook_abundance' THEN 'unlocked' ELSE 'locked' END) AS status,
+       {sq.utc('p.unlocked_at')} AS unlocked_at, {sq.utc('p.started_at')} AS started_at,
+       {sq.utc('p.completed_at')} AS completed_at, {sq.utc('p.updated_at')} AS updated_at
+FROM members m CROSS JOIN (SELECT * FROM content_catalog WHERE is_active) c
+LEFT JOIN {_DEDUP_PROGRESS_SQL} p ON p.user_id = m.id AND p.content_key = c.content_key
+"""
+
+COURSE_FUNNEL_SQL = f"""
+SELECT content_key, status, count(*) AS members, avg(CAST(percent AS DOUBLE)) AS avg_percent
+FROM ({PROGRESS_MATRIX_SQL}) GROUP BY 1, 2
+"""
+
+_ANSWERS_SQL = ", ".join(
+    "upper(" + sq.trim("coalesce(answers['" + q + "'], '')") + ") AS " + q
+    for q in ops.QUESTIONS)
+_COMPLETE_SQL = " AND ".join(f"{q} IN ('A', 'B', 'C', 'D')" for q in ops.QUESTIONS)
+_SCORE_SQL = " + ".join(f"CAST({q} = '{k}' AS INTEGER)" for q, k in zip(ops.QUESTIONS, ops.QUIZ_KEY))
+
+SCORE_QUIZZES_SQL = f"""
+WITH a AS (SELECT seq, user_id, {_ANSWERS_SQL} FROM progress_commands WHERE kind = 'quiz')
+SELECT seq, user_id, ({_COMPLETE_SQL}) AS complete,
+       CAST(CASE WHEN {_COMPLETE_SQL} THEN {_SCORE_SQL} END AS INTEGER) AS score,
+       (({_COMPLETE_SQL}) AND ({_SCORE_SQL}) >= 6) AS passed
+FROM a
+"""
+
+QUIZ_ELIGIBILITY_SQL = f"""
+WITH s AS ({SCORE_QUIZZES_SQL}),
+     ok AS (SELECT DISTINCT p.user_id FROM {_DEDUP_PROGRESS_SQL} p
+            JOIN content_catalog c ON c.content_key = p.content_key
+            WHERE p.content_key = 'ebook_abundance' AND c.is_active AND p.status = 'completed'
+              AND p.current_unit >= c.total_units)
+SELECT s.seq, s.user_id, ok.user_id IS NOT NULL AS eligible,
+       CASE WHEN NOT s.complete THEN 'QUIZ_INCOMPLETE' WHEN ok.user_id IS NULL THEN 'EBOOK_NOT_COMPLETED'
+            WHEN NOT s.passed THEN 'failed' ELSE 'passed' END AS outcome
+FROM s LEFT JOIN ok ON s.user_id = ok.user_id
+"""
+
+QUIZ_ITEM_STATS_SQL = f"""
+WITH a AS (SELECT {_ANSWERS_SQL} FROM progress_commands WHERE kind = 'quiz'),
+     c AS (SELECT * FROM a WHERE {_COMPLETE_SQL}),
+     k AS (SELECT * FROM (VALUES {", ".join(f"('{q}', '{k}')" for q, k in zip(ops.QUESTIONS, ops.QUIZ_KEY))})
+           AS t(question, key)),
+     x AS (SELECT k.question, k.key, CASE k.question {" ".join(f"WHEN '{q}' THEN c.{q}" for q in ops.QUESTIONS)}
+                  END AS answer FROM c CROSS JOIN k),
+     g AS (SELECT question, key, answer, count(*) AS n FROM x GROUP BY ALL)
+SELECT k.question, CAST(coalesce(sum(g.n), 0) AS BIGINT) AS attempts,
+       CAST(coalesce(sum(g.n) FILTER (WHERE g.answer = g.key), 0) AS BIGINT) AS correct,
+       CAST(sum(g.n) FILTER (WHERE g.answer = g.key) AS DOUBLE) / sum(g.n) AS share_correct,
+       arg_min(g.answer, (-g.n, g.answer)) FILTER (WHERE g.answer <> g.key) AS most_common_wrong
+FROM k LEFT JOIN g ON g.question = k.question GROUP BY k.question
+"""

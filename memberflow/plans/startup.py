@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from memberflow.functions import sql_text as sq
 from memberflow.operators import checkouts as co
 from memberflow.operators import identity
 from memberflow.operators import members as mem
@@ -95,3 +96,43 @@ def admin_dashboard(spark: SparkSession, data_dir: str, as_of=None, out_root: st
         snapshots.write_tables(root, version, {"admin_dashboard": row,
                                                "admin_top_referrers": mem.top_referrers(m)})
     return row
+
+
+# Reference SQL of the maintenance steps (default as_of and definitions).
+_PROGRESS_COLS_SQL = ", ".join(
+    f"{sq.utc(c)} AS {c}" if c.endswith("_at") else c
+    for c in ("user_id", "content_key", "current_unit", "status", "unlocked_at", "started_at", "completed_at",
+              "updated_at", "resume_unit", "resume_updated_at"))
+
+CONFORM_SCHEMA_SQL = f"SELECT {_PROGRESS_COLS_SQL} FROM content_progress"
+
+REOPEN_COMPLETED_SQL = f"""
+SELECT p.user_id, p.content_key, p.current_unit,
+       CASE WHEN p.status = 'completed' AND p.current_unit < c.total_units THEN 'in_progress' ELSE p.status END
+         AS status,
+       {sq.utc('p.unlocked_at')} AS unlocked_at, {sq.utc('p.started_at')} AS started_at,
+       CASE WHEN p.status = 'completed' AND p.current_unit < c.total_units THEN NULL
+            ELSE {sq.utc('p.completed_at')} END AS completed_at,
+       CASE WHEN p.status = 'completed' AND p.current_unit < c.total_units THEN {sq.utc(sq.AS_OF_SQL)}
+            ELSE {sq.utc('p.updated_at')} END AS updated_at,
+       p.resume_unit, {sq.utc('p.resume_updated_at')} AS resume_updated_at
+FROM content_progress p LEFT JOIN content_catalog c ON c.content_key = p.content_key
+"""
+
+_DEFS_SQL = ", ".join(f"('{d.content_key}', '{d.content_type}', '{d.title_es}', '{d.title_en}', {d.total_units}, "
+                      f"{d.sort_order})" for d in mig.DEFAULT_DEFINITIONS)
+
+UPSERT_CATALOG_SQL = f"""
+WITH d AS (SELECT * FROM (VALUES {_DEFS_SQL}) AS t(k, typ, tes, ten, units, so))
+SELECT coalesce(c.content_key, d.k) AS content_key,
+       CASE WHEN d.k IS NOT NULL THEN d.typ ELSE c.content_type END AS content_type,
+       CASE WHEN d.k IS NOT NULL THEN d.tes ELSE c.title_es END AS title_es,
+       CASE WHEN d.k IS NOT NULL THEN d.ten ELSE c.title_en END AS title_en,
+       CAST(CASE WHEN d.k IS NOT NULL THEN d.units ELSE c.total_units END AS INTEGER) AS total_units,
+       CAST(CASE WHEN d.k IS NOT NULL THEN d.so ELSE c.sort_order END AS INTEGER) AS sort_order,
+       CASE WHEN d.k IS NOT NULL THEN true ELSE c.is_active END AS is_active,
+       CASE WHEN c.content_key IS NOT NULL THEN {sq.utc('c.created_at')} ELSE {sq.utc(sq.AS_OF_SQL)} END
+         AS created_at,
+       CASE WHEN d.k IS NOT NULL THEN {sq.utc(sq.AS_OF_SQL)} ELSE {sq.utc('c.updated_at')} END AS updated_at
+FROM content_catalog c FULL OUTER JOIN d ON c.content_key = d.k
+"""
