@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from memberflow.functions.text import EMAIL_SHAPE, js_trim, norm_email
 from memberflow.operators.identity import fresh_ids
-from memberflow.session import materialize
+from memberflow.session import cut_lineage, materialize
 from memberflow.sources.tables import ALIAS_COLUMNS, MEMBER_COLUMNS, PENDING_COLUMNS
 
 REQUEST = "request_email_change"
@@ -78,33 +78,44 @@ def _address_holders(members: DataFrame, aliases: DataFrame, checkouts: DataFram
     return m.unionByName(al).unionByName(p).distinct()
 
 
-def _fold_member(key, cmds: pd.DataFrame, info: pd.DataFrame, addrs: pd.DataFrame) -> pd.DataFrame:
-    uid = int(key[0])
+def _none(v):
+    """pandas missing values (None, NaN, NA) as None."""
+    if v is None:
+        return None
+    try:
+        if pd.isna(v):
+            return None
+    except (TypeError, ValueError):
+        pass
+    return v
+
+
+def _fold_member(uid: int, cmds: list, info: dict | None, addrs: list) -> list:
+    """Fold one member's commands (dicts, seq order) from its open change."""
     email = None
     pending = None
-    if len(info):
-        r = info.iloc[0]
-        email = None if pd.isna(r["email"]) else r["email"]
-        if not pd.isna(r["p_new_email"]):
+    if info is not None:
+        email = _none(info["email"])
+        if _none(info["p_new_email"]) is not None:
             pending = {
-                "new_email": r["p_new_email"], "code_hash": r["p_code_hash"],
-                "attempts": int(r["p_attempts"]) if not pd.isna(r["p_attempts"]) else 0,
-                "expires": _int(r["p_expires_us"]), "last_sent": _int(r["p_last_sent_us"]),
-                "created": _int(r["p_created_us"]), "updated": _int(r["p_updated_us"])}
+                "new_email": info["p_new_email"], "code_hash": _none(info["p_code_hash"]),
+                "attempts": int(_none(info["p_attempts"]) or 0),
+                "expires": _int(info["p_expires_us"]), "last_sent": _int(info["p_last_sent_us"]),
+                "created": _int(info["p_created_us"]), "updated": _int(info["p_updated_us"])}
     book = {}
-    for r in addrs.itertuples(index=False):
-        d = book.setdefault(r.a, {"m": set(), "al": set(), "p": set(), "p_unknown": False, "ev": []})
-        holder = None if pd.isna(r.holder) else int(r.holder)
-        if pd.isna(r.ev_seq):
-            if r.role == "p":
+    for r in addrs:
+        d = book.setdefault(r["a"], {"m": set(), "al": set(), "p": set(), "p_unknown": False, "ev": []})
+        holder = _int(r["holder"])
+        if _none(r["ev_seq"]) is None:
+            if r["role"] == "p":
                 if holder is None:
                     d["p_unknown"] = True
                 else:
                     d["p"].add(holder)
             elif holder is not None:
-                d[r.role].add(holder)
+                d[r["role"]].add(holder)
         else:
-            d["ev"].append((int(r.ev_seq), r.role, holder))
+            d["ev"].append((int(r["ev_seq"]), r["role"], holder))
     for d in book.values():
         d["ev"].sort(key=lambda x: (x[0], x[1]))
 
@@ -113,8 +124,8 @@ def _fold_member(key, cmds: pd.DataFrame, info: pd.DataFrame, addrs: pd.DataFram
         if d is None:
             return None
         m, al = set(d["m"]), set(d["al"])
-        for s, op, h in d["ev"]:
-            if s >= seq:
+        for s_, op, h in d["ev"]:
+            if s_ >= seq:
                 break
             if op == "m_remove":
                 m.discard(h)
@@ -131,21 +142,21 @@ def _fold_member(key, cmds: pd.DataFrame, info: pd.DataFrame, addrs: pd.DataFram
         return None
 
     out = []
-    cmds = cmds.sort_values("seq")
-    for r in cmds.itertuples(index=False):
-        seq, ts = int(r.seq), int(r.ts_us)
+    for r in cmds:
+        seq, ts = int(r["seq"]), int(r["ts_us"])
         old_a = new_a = None
-        if r.kind == REQUEST:
-            e = r.e
-            if not r.is_member:
+        if r["kind"] == REQUEST:
+            e = r["e"]
+            password_ok = _none(r["password_ok"])
+            if not r["is_member"]:
                 o = "not_found"
-            elif not r.shape_ok:
+            elif not r["shape_ok"]:
                 o = "invalid_email"
-            elif pd.isna(r.password_ok):
+            elif password_ok is None:
                 o = "password_required"
             elif e == ("" if email is None else _trim_lower(email)):
                 o = "same_email"
-            elif not bool(r.password_ok):
+            elif not bool(password_ok):
                 o = "wrong_password"
             else:
                 o = conflict(e, seq, "request")
@@ -153,19 +164,19 @@ def _fold_member(key, cmds: pd.DataFrame, info: pd.DataFrame, addrs: pd.DataFram
                     if (pending is not None and _trim_lower(pending["new_email"]) == e
                             and 0 <= (ts - pending["last_sent"]) // _US < COOLDOWN_SECONDS):
                         o = "cooldown"
-                    elif not bool(r.send_ok):
+                    elif not bool(r["send_ok"]):
                         o = "send_failed"
                         pending = None
                     else:
                         o = "issued"
-                        pending = {"new_email": e, "code_hash": r.code_hash, "attempts": 0,
+                        pending = {"new_email": e, "code_hash": _none(r["code_hash"]), "attempts": 0,
                                    "expires": ts + CODE_SECONDS * _US, "last_sent": ts,
                                    "created": pending["created"] if pending is not None else ts,
                                    "updated": ts}
         else:
-            if not r.code_ok:
+            if not r["code_ok"]:
                 o = "malformed_code"
-            elif not r.is_member:
+            elif not r["is_member"]:
                 o = "not_found"
             elif pending is None:
                 o = "no_request"
@@ -175,7 +186,7 @@ def _fold_member(key, cmds: pd.DataFrame, info: pd.DataFrame, addrs: pd.DataFram
             elif pending["attempts"] >= MAX_ATTEMPTS:
                 o = "too_many_attempts"
                 pending = None
-            elif r.code_hash != pending["code_hash"]:
+            elif _none(r["code_hash"]) != pending["code_hash"]:
                 o = "wrong_code"
                 pending["attempts"] += 1
                 pending["updated"] = ts
@@ -190,17 +201,53 @@ def _fold_member(key, cmds: pd.DataFrame, info: pd.DataFrame, addrs: pd.DataFram
                         old_a, new_a = email.lower(), target
                         email = target
                         pending = None
-        out.append(("cmd", seq, uid, r.kind, o, old_a, new_a) + (None,) * 7 + (None,))
+        out.append(("cmd", seq, uid, r["kind"], o, old_a, new_a) + (None,) * 7 + (None,))
     if pending is not None:
         out.append(("pending", None, uid, None, None, None, None, pending["new_email"], pending["code_hash"],
                     int(pending["attempts"]), pending["expires"], pending["last_sent"], pending["created"],
                     pending["updated"], True))
     else:
         out.append(("pending", None, uid, None, None, None, None) + (None,) * 7 + (True,))
-    cols = [c.split() for c in FOLD_SCHEMA.split(", ")]
-    dtypes = {"long": "Int64", "int": "Int32", "boolean": "boolean", "string": "object"}
-    return pd.DataFrame({name: pd.array([row[i] for row in out], dtype=dtypes[t])
-                         for i, (name, t) in enumerate(cols)})
+    return out
+
+
+_FOLD_COLS = [c.split() for c in FOLD_SCHEMA.split(", ")]
+_DTYPES = {"long": "Int64", "int": "Int32", "boolean": "boolean", "string": "object"}
+
+
+def _frame(out: list) -> pd.DataFrame:
+    return pd.DataFrame({name: pd.array([row[i] for row in out], dtype=_DTYPES[t])
+                         for i, (name, t) in enumerate(_FOLD_COLS)})
+
+
+def _fold_partition(batches):
+    """Rows arrive sorted by (user_id, tag, seq): tag 0 is the member's open
+    change, 1 its address book, 2 its commands. Each member is folded as
+    soon as its last row has been seen."""
+    uid = None
+    info, addrs, cmds = None, [], []
+    out = []
+    for pdf in batches:
+        for r in pdf.to_dict("records"):
+            u = int(r["user_id"])
+            if u != uid:
+                if uid is not None and cmds:
+                    out.extend(_fold_member(uid, cmds, info, addrs))
+                uid, info, addrs, cmds = u, None, [], []
+            tag = r["tag"]
+            if tag == 0:
+                info = r
+            elif tag == 1:
+                addrs.append(r)
+            else:
+                cmds.append(r)
+        if len(out) >= 10000:
+            yield _frame(out)
+            out = []
+    if uid is not None and cmds:
+        out.extend(_fold_member(uid, cmds, info, addrs))
+    if out:
+        yield _frame(out)
 
 
 def _int(v):
@@ -236,61 +283,78 @@ def replay_email_log(commands: DataFrame, members: DataFrame, aliases: DataFrame
     stored = _address_holders(members, aliases, checkouts).join(
         wanted.select("a").distinct(), "a", "left_semi").withColumn("ev_seq", F.lit(None).cast("bigint"))
     stored = materialize(stored)
-    moves_prev = None
+    used = None          # moves the latest fold was given
     rounds = 0
     result = None
+    users = None         # members folded again in this round (None: all)
     while rounds < MAX_ROUNDS:
         rounds += 1
-        if moves_prev is None:
-            events = stored.limit(0)
+        events = _move_events(used) if used is not None else None
+        book = wanted.join(stored.unionByName(events) if events is not None else stored, "a")
+        if users is None:
+            result = cut_lineage(_fold_all(cmds, info, book))
         else:
-            events = (moves_prev.select(F.col("old_address").alias("a"), F.lit("m_remove").alias("role"),
-                                        F.col("user_id").alias("holder"), F.col("seq").alias("ev_seq"))
-                      .unionByName(moves_prev.select(F.col("new_address").alias("a"), F.lit("m_add").alias("role"),
-                                                     F.col("user_id").alias("holder"), F.col("seq").alias("ev_seq")))
-                      .unionByName(moves_prev.select(F.col("old_address").alias("a"), F.lit("al_add").alias("role"),
-                                                     F.col("user_id").alias("holder"), F.col("seq").alias("ev_seq")))
-                      .unionByName(moves_prev.select(F.col("new_address").alias("a"), F.lit("al_add").alias("role"),
-                                                     F.col("user_id").alias("holder"), F.col("seq").alias("ev_seq"))))
-        book = wanted.join(stored.unionByName(events), "a")
-        result = materialize(_cogroup3(cmds, info, book))
+            again = materialize(_fold_all(cmds.join(users, "user_id", "left_semi"),
+                                          info.join(users, "user_id", "left_semi"),
+                                          book.join(users, "user_id", "left_semi")))
+            result = cut_lineage(result.join(users, "user_id", "left_anti").unionByName(again))
         moves = materialize(result.filter((F.col("rec") == "cmd") & (F.col("outcome") == "changed"))
                             .select("seq", "user_id", "old_address", "new_address"))
-        if moves_prev is not None and _same(moves, moves_prev):
-            break
-        if moves_prev is None and moves.isEmpty():
+        old = used if used is not None else moves.limit(0)
+        delta = moves.exceptAll(old).unionByName(old.exceptAll(moves))
+        touched = (delta.select(F.col("old_address").alias("a")).unionByName(delta.select(F.col("new_address")
+                                                                                       .alias("a")))
+                   .filter(F.col("a").isNotNull()).distinct())
+        # Only members that ask for an address whose moves changed can fold differently.
+        users = materialize(wanted.join(touched, "a", "left_semi").select("user_id").distinct())
+        if users.isEmpty():
             break
-        moves_prev = moves
+        used = moves
     outcomes = result.filter(F.col("rec") == "cmd").select("seq", "user_id", "kind", "outcome")
     return _snapshots(result, outcomes, members, aliases, pending, rounds)
 
 
-def _cogroup3(cmds: DataFrame, info: DataFrame, book: DataFrame) -> DataFrame:
-    """Fold each member's commands with its open change and address book.
+def _fold_all(cmds: DataFrame, info: DataFrame, book: DataFrame) -> DataFrame:
+    """Fold every member's commands with its open change and address book.
 
-    The open change and the address book are packed into one second input
-    (tagged rows), so the fold is a two-way cogroup.
+    The three inputs are stacked with a tag, hash-partitioned by member and
+    sorted by (member, tag, seq), then folded partition by partition, so a
+    member's rows are contiguous and each task streams through its members.
     """
-    side = (info.select("user_id", F.lit("info").alias("tag"), "email", "p_new_email", "p_code_hash", "p_attempts",
-                        "p_expires_us", "p_last_sent_us", "p_created_us", "p_updated_us",
-                        F.lit(None).cast("string").alias("a"), F.lit(None).cast("string").alias("role"),
-                        F.lit(None).cast("bigint").alias("holder"), F.lit(None).cast("bigint").alias("ev_seq"))
-            .unionByName(book.select("user_id", F.lit("addr").alias("tag"), F.lit(None).cast("string").alias("email"),
-                                     F.lit(None).cast("string").alias("p_new_email"),
-                                     F.lit(None).cast("string").alias("p_code_hash"),
-                                     F.lit(None).cast("int").alias("p_attempts"),
-                                     *[F.lit(None).cast("bigint").alias(c) for c in
-                                       ("p_expires_us", "p_last_sent_us", "p_created_us", "p_updated_us")],
-                                     "a", "role", "holder", "ev_seq")))
-
-    def fold(key, c, s):
-        return _fold_member(key, c, s[s["tag"] == "info"], s[s["tag"] == "addr"])
-
-    return cmds.groupBy("user_id").cogroup(side.groupBy("user_id")).applyInPandas(fold, FOLD_SCHEMA)
-
-
-def _same(a: DataFrame, b: DataFrame) -> bool:
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    nulls = {"seq": "bigint", "kind": "string", "ts_us": "bigint", "e": "string", "shape_ok": "boolean",
+             "password_ok": "boolean", "send_ok": "boolean", "code_ok": "boolean", "code_hash": "string",
+             "is_member": "boolean", "email": "string", "p_new_email": "string", "p_code_hash": "string",
+             "p_attempts": "int", "p_expires_us": "bigint", "p_last_sent_us": "bigint", "p_created_us": "bigint",
+             "p_updated_us": "bigint", "a": "string", "role": "string", "holder": "bigint", "ev_seq": "bigint"}
+
+    def shape(df, tag):
+        cols = [F.col("user_id"), F.lit(tag).alias("tag")]
+        for c, t in nulls.items():
+            v = F.col(c).cast(t) if c in df.columns else F.lit(None).cast(t)
+            # Nullable 64-bit integers travel as text: pandas would turn them into doubles.
+            cols.append((v.cast("string") if t == "bigint" else v).alias(c))
+        if "seq" in df.columns:
+            cols.append(F.col("seq").alias("_order"))
+        else:
+            cols.append(F.lit(None).cast("bigint").alias("_order"))
+        return df.select(*cols)
+    rows = shape(info, 0).unionByName(shape(book, 1)).unionByName(shape(cmds, 2))
+    rows = rows.repartition("user_id").sortWithinPartitions("user_id", "tag", "_order").drop("_order")
+    return rows.mapInPandas(_fold_partition, FOLD_SCHEMA)
+
+
+def _move_events(moves: DataFrame) -> DataFrame:
+    """Address book events of successful changes: the member leaves its old
+    address and takes the new one; both may become its aliases."""
+    parts = []
+    for col, role in (("old_address", "m_remove"), ("new_address", "m_add"),
+                      ("old_address", "al_add"), ("new_address", "al_add")):
+        parts.append(moves.select(F.col(col).alias("a"), F.lit(role).alias("role"),
+                                  F.col("user_id").alias("holder"), F.col("seq").alias("ev_seq")))
+    out = parts[0]
+    for x in parts[1:]:
+        out = out.unionByName(x)
+    return out
 
 
 def _snapshots(result, outcomes, members, aliases, pending, rounds) -> EmailReplay:

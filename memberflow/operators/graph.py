@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from memberflow.functions.text import js_trim, norm_email
-from memberflow.session import materialize
+from memberflow.session import cut_lineage, materialize
 
 MAX_ROUNDS = 200
 
@@ -68,13 +68,13 @@ def _jump(links: DataFrame):
         nxt = nxt.select(
             "id", "sponsor_id", F.col("b_anc").alias("anc"), (F.col("dist") + F.col("b_dist")).alias("dist"),
             F.least("low", "b_low").alias("low"), F.col("b_done").alias("done"))
-        nxt = materialize(nxt)
+        nxt = cut_lineage(nxt)
         new_done = nxt.filter("done")
         still = materialize(nxt.filter(~F.col("done")))
         n_new = new_done.count()
         n_still = still.count()
         parts.append(new_done)
-        s = materialize(s.join(nxt.select("id", F.col("anc").alias("n_anc"), F.col("dist").alias("n_dist"),
+        s = cut_lineage(s.join(nxt.select("id", F.col("anc").alias("n_anc"), F.col("dist").alias("n_dist"),
                                           F.col("done").alias("n_done"), F.col("low").alias("n_low")), "id", "left")
                         .select("id", "sponsor_id", F.coalesce("n_anc", "anc").alias("anc"),
                                 F.coalesce("n_dist", "dist").alias("dist"),
@@ -134,7 +134,7 @@ def referral_downline(members: DataFrame) -> DataFrame:
     while rounds < MAX_ROUNDS:
         rounds += 1
         acc.append(materialize(frontier.groupBy("anc").agg(F.count(F.lit(1)).alias("n"), F.max("d").alias("lv"))))
-        frontier = materialize(frontier.join(parent.withColumnRenamed("id", "anc"), "anc")
+        frontier = cut_lineage(frontier.join(parent.withColumnRenamed("id", "anc"), "anc")
                                .select(F.col("sponsor_id").alias("anc"), (F.col("d") + 1).alias("d")))
         if frontier.isEmpty():
             break
@@ -172,7 +172,7 @@ def identity_clusters(members: DataFrame, aliases: DataFrame, checkouts: DataFra
         new = (edges.join(a_lab, "a").groupBy("user_id").agg(F.min("al").alias("nl"))
                .join(label, "user_id").select("user_id", F.least("label", "nl").alias("label"),
                                               (F.col("nl") < F.col("label")).alias("changed")))
-        new = materialize(new)
+        new = cut_lineage(new)
         changed = new.filter("changed").limit(1).count()
         label = new.select("user_id", "label")
         if changed == 0:

@@ -118,7 +118,7 @@ def _accept_in_rounds(cands: DataFrame) -> DataFrame:
     that share a key with them. The earliest undecided candidate is always
     accepted, so rounds end; conflict chains are short in practice.
     """
-    from memberflow.session import materialize
+    from memberflow.session import cut_lineage, materialize
     undecided = materialize(cands.select("seq", *_KEYS))
     accepted = []
     rounds = 0
@@ -137,7 +137,7 @@ def _accept_in_rounds(cands: DataFrame) -> DataFrame:
         rest = undecided.join(won.select("seq"), "seq", "left_anti")
         for k in _KEYS:
             rest = rest.join(won.select(k), k, "left_anti")
-        undecided = materialize(rest)
+        undecided = cut_lineage(rest)
     out = accepted[0]
     for a in accepted[1:]:
         out = out.unionByName(a)

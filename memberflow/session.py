@@ -57,13 +57,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str | None:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` reliably so that iterative plans stay short.
 
-    Uses ``DataFrame.checkpoint`` into the shared checkpoint folder; without
-    one the plan is returned unchanged (correct, only with longer lineage).
+    Checkpoints into the shared checkpoint folder, which also keeps the
+    result through the loss of an executor; without such a folder the
+    result is persisted and stays recomputable from its lineage.
     """
-    spark = df.sparkSession
-    if ensure_checkpoint_dir(spark):
+    if ensure_checkpoint_dir(df.sparkSession):
         return df.checkpoint(eager=True)
-    return df
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def output_root(spark: SparkSession) -> str | None:
@@ -74,12 +74,9 @@ def output_root(spark: SparkSession) -> str | None:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Keep a result that several later steps read.
+    """Keep a result that several later steps of one job read.
 
-    With a shared checkpoint folder the result is checkpointed there (which
-    also cuts the lineage); otherwise it is persisted in memory and on local
-    disk, recomputable from its lineage if an executor is lost.
+    Persisted in memory and on local disk; a lost partition is recomputed
+    from the lineage, which stays short because loops use ``cut_lineage``.
     """
-    if ensure_checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
