@@ -11,13 +11,20 @@ holds a handful of rows.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from memberflow.functions.text import norm_email
 from memberflow.sources.tables import MEMBER_COLUMNS
 
+# The fold below runs in Python workers; ship this module's code with it so
+# workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 TOKEN_SECONDS = 3600
 _FAR = 9_000_000_000_000_000_000
 

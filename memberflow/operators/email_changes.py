@@ -21,7 +21,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +33,10 @@ from memberflow.operators.identity import fresh_ids
 from memberflow.session import cut_lineage, materialize
 from memberflow.sources.tables import ALIAS_COLUMNS, MEMBER_COLUMNS, PENDING_COLUMNS
 
+# The fold below runs in Python workers; ship this module's code with it so
+# workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 REQUEST = "request_email_change"
 CONFIRM = "confirm_email_change"
 CODE_SECONDS = 15 * 60
