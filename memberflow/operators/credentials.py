@@ -5,8 +5,8 @@ Member emails do not change in this log, so which member a reset request
 reaches is fixed. Every issued token is valid from its issue until the
 member's next issue (or its expiry); a reset presenting it succeeds if it
 is the first presentation in that span before expiry. Only presentations of
-the same token interact, so the per-token part runs grouped by token, which
-holds a handful of rows.
+the same token interact, so the per-token part streams over partitions
+sorted by token, each token holding a handful of rows.
 """
 
 from __future__ import annotations
@@ -33,20 +33,31 @@ def _blank(c) -> F.Column:
     return F.col(c).isNull() | (F.col(c) == "")
 
 
-def _pick_resets(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Resets of one token in seq order; each takes the smallest-id member
-    whose span holds it and whose token it has not yet used up."""
-    pdf = pdf.sort_values(["seq", "member"])
+def _pick_resets(batches):
+    """Candidate (reset, span) rows sorted by (token, seq, member): resets of
+    one token in seq order each take the smallest-id member whose span holds
+    them and whose token they have not yet used up."""
+    token = None
     used = set()
-    winners = {}
-    for seq, rows in pdf.groupby("seq", sort=True):
-        ok = rows[~rows["span"].isin(used)]
-        if len(ok):
-            best = ok.sort_values("member").iloc[0]
-            used.add(best["span"])
-            winners[seq] = int(best["member"])
-    return pd.DataFrame({"seq": list(winners.keys()), "member": list(winners.values())},
-                        columns=["seq", "member"]).astype({"seq": "int64", "member": "int64"})
+    last_seq = None
+    seqs, winners = [], []
+    for pdf in batches:
+        for tok, seq, member, span in zip(pdf["token"], pdf["seq"], pdf["member"], pdf["span"]):
+            if tok != token:
+                token, used, last_seq = tok, set(), None
+            if seq == last_seq:
+                continue
+            if span in used:
+                continue
+            used.add(span)
+            last_seq = seq
+            seqs.append(int(seq))
+            winners.append(int(member))
+        if len(seqs) >= 10000:
+            yield pd.DataFrame({"seq": seqs, "member": winners}, dtype="int64")
+            seqs, winners = [], []
+    if seqs:
+        yield pd.DataFrame({"seq": seqs, "member": winners}, dtype="int64")
 
 
 def replay_credentials(members: DataFrame, events: DataFrame):
@@ -72,8 +83,10 @@ def replay_credentials(members: DataFrame, events: DataFrame):
     cand = (resets.filter(~F.col("bad")).join(spans.filter(F.col("token").isNotNull()), "token")
             .filter((F.col("start") < F.col("seq")) & (F.col("seq") < F.col("end"))
                     & (F.col("expires") > F.col("ts"))))
+    # Presentations of one token are contiguous after this sort.
     winners = (cand.select("token", "seq", "member", "span")
-               .groupBy("token").applyInPandas(_pick_resets, "seq long, member long"))
+               .repartition("token").sortWithinPartitions("token", "seq", "member")
+               .mapInPandas(_pick_resets, "seq long, member long"))
     resets = resets.join(winners, "seq", "left")
     changes = events.filter(F.col("kind") == "change").select(
         "seq", "ts", "user_id", "password_ok", "new_password_hash")

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from memberflow.functions.numbers import js_number, round_half_up
 from memberflow.functions.phases import DEFAULT_PHASES, phase_columns
-from memberflow.functions.text import js_trim
+from memberflow.functions.text import clean_text, digits, js_trim
+from memberflow.operators.checkouts import screen_signups
 from memberflow.operators.identity import fresh_ids
 from memberflow.operators.ordered import running_sum
+from memberflow.session import cut_lineage, materialize
 from memberflow.sources.tables import CHECKOUT_COLUMNS
 
 
@@ -77,7 +79,7 @@ def ingest_mock_payments(payment_requests: DataFrame, payments: DataFrame, phase
     cents = round_half_up(x * F.lit(100.0))
     req = payment_requests.select("seq", "ts", x.alias("x"), cents.alias("cents"))
     ok = F.col("x").isNotNull() & ~F.isnan("x") & (F.col("x") != 0) & (F.col("cents") >= 100)
-    req = req.withColumn("accepted", F.coalesce(ok, F.lit(False)))
+    req = materialize(req.withColumn("accepted", F.coalesce(ok, F.lit(False))))
     # Requests before them in seq order that were accepted.
     req = running_sum(req.withColumn("_w", F.col("accepted").cast("int")), "seq", "_w", "prior_accepted",
                       inclusive=False)
@@ -108,6 +110,13 @@ MAX_ROUNDS = 500
 _KEYS = ("k_session", "k_email", "k_username", "k_refid")
 
 
+def _key_rows(df: DataFrame) -> DataFrame:
+    """(seq, kt, kv): one row per claimed key of each candidate."""
+    keys = F.array(*[F.struct(F.lit(i).alias("kt"), F.col(k).cast("string").alias("kv"))
+                     for i, k in enumerate(_KEYS)])
+    return df.select("seq", F.explode(keys).alias("k")).select("seq", "k.kt", "k.kv")
+
+
 def _accept_in_rounds(cands: DataFrame) -> DataFrame:
     """Seqs accepted when candidates are taken in seq order and each claims
     its session, email, username and refid: a candidate is accepted when no
@@ -116,39 +125,32 @@ def _accept_in_rounds(cands: DataFrame) -> DataFrame:
     Each round accepts every undecided candidate that is the earliest
     undecided holder of all four of its keys, then drops the undecided ones
     that share a key with them. The earliest undecided candidate is always
-    accepted, so rounds end; conflict chains are short in practice.
+    accepted, so rounds end; conflict chains are short in practice. Keys
+    are handled as (key type, value) rows, so a round is one aggregate and
+    two joins whatever the number of keys.
     """
-    from memberflow.session import cut_lineage, materialize
-    undecided = materialize(cands.select("seq", *_KEYS))
+    undecided = cut_lineage(_key_rows(cands))
     accepted = []
     rounds = 0
     while rounds < MAX_ROUNDS and not undecided.isEmpty():
         rounds += 1
-        lead = undecided
-        for k in _KEYS:
-            first = undecided.groupBy(k).agg(F.min("seq").alias("_first_" + k))
-            lead = lead.join(first, k)
-        cond = None
-        for k in _KEYS:
-            e = F.col("seq") == F.col("_first_" + k)
-            cond = e if cond is None else cond & e
-        won = materialize(lead.filter(cond).select("seq", *_KEYS))
-        accepted.append(won)
-        rest = undecided.join(won.select("seq"), "seq", "left_anti")
-        for k in _KEYS:
-            rest = rest.join(won.select(k), k, "left_anti")
-        undecided = cut_lineage(rest)
+        first = undecided.groupBy("kt", "kv").agg(F.min("seq").alias("first"))
+        lead = (undecided.join(first, ["kt", "kv"])
+                .groupBy("seq").agg(F.min((F.col("first") == F.col("seq")).cast("int")).alias("lead"))
+                .filter(F.col("lead") == 1).select("seq"))
+        won = materialize(undecided.join(lead, "seq", "left_semi"))
+        accepted.append(won.select("seq").distinct())
+        blocked = undecided.join(won.select("kt", "kv"), ["kt", "kv"], "left_semi").select("seq").distinct()
+        undecided = cut_lineage(undecided.join(blocked, "seq", "left_anti"))
     out = accepted[0]
     for a in accepted[1:]:
         out = out.unionByName(a)
-    return out
+    return out.join(cands.select("seq", *_KEYS), "seq")
 
 
 def provision_members(signups: DataFrame, checkouts: DataFrame, members: DataFrame, aliases: DataFrame):
     """Replay account creation in seq order. Returns (outcomes, members,
     aliases, checkouts) as the next snapshots."""
-    from memberflow.operators.checkouts import screen_signups
-    from memberflow.functions.text import clean_text, digits
     s = screen_signups(signups, checkouts, members)
     # The static screen stops at the first failing check against the stored
     # tables; later checks also depend on earlier accepted requests.
@@ -160,7 +162,6 @@ def provision_members(signups: DataFrame, checkouts: DataFrame, members: DataFra
     static = F.when((F.col("outcome") == "accepted") & F.col("_refid_taken").isNotNull(), "refid_taken") \
         .otherwise(F.col("outcome"))
     s = s.withColumn("static_outcome", static)
-    from memberflow.session import materialize
     s = materialize(s)
     won = _accept_in_rounds(s.filter(F.col("static_outcome") == "accepted"))
     won_seq = won.select("seq", F.lit(True).alias("_won"))
