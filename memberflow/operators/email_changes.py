@@ -97,37 +97,43 @@ def _none(v):
     return v
 
 
-def _fold_member(uid: int, cmds: list, info: dict | None, addrs: list) -> list:
-    """Fold one member's commands (dicts, seq order) from its open change."""
-    email = None
-    pending = None
-    if info is not None:
-        email = _none(info["email"])
-        if _none(info["p_new_email"]) is not None:
-            pending = {
-                "new_email": info["p_new_email"], "code_hash": _none(info["p_code_hash"]),
-                "attempts": int(_none(info["p_attempts"]) or 0),
-                "expires": _int(info["p_expires_us"]), "last_sent": _int(info["p_last_sent_us"]),
-                "created": _int(info["p_created_us"]), "updated": _int(info["p_updated_us"])}
-    book = {}
-    for r in addrs:
-        d = book.setdefault(r["a"], {"m": set(), "al": set(), "p": set(), "p_unknown": False, "ev": []})
-        holder = _int(r["holder"])
-        if _none(r["ev_seq"]) is None:
-            if r["role"] == "p":
-                if holder is None:
-                    d["p_unknown"] = True
-                else:
-                    d["p"].add(holder)
-            elif holder is not None:
-                d[r["role"]].add(holder)
-        else:
-            d["ev"].append((int(r["ev_seq"]), r["role"], holder))
-    for d in book.values():
-        d["ev"].sort(key=lambda x: (x[0], x[1]))
+class MemberFold:
+    """One member's email-change state machine: its open change, its current
+    email and the holders of the addresses it asks for. Commands are applied
+    one at a time in seq order with ``step``."""
+
+    def __init__(self, uid: int, info: dict | None, addrs: list):
+        self.uid = uid
+        self.email = None
+        self.pending = None
+        if info is not None:
+            self.email = _none(info["email"])
+            if _none(info["p_new_email"]) is not None:
+                self.pending = {
+                    "new_email": info["p_new_email"], "code_hash": _none(info["p_code_hash"]),
+                    "attempts": int(_none(info["p_attempts"]) or 0),
+                    "expires": _int(info["p_expires_us"]), "last_sent": _int(info["p_last_sent_us"]),
+                    "created": _int(info["p_created_us"]), "updated": _int(info["p_updated_us"])}
+        self.book = {}
+        for r in addrs:
+            d = self.book.setdefault(r["a"], {"m": set(), "al": set(), "p": set(), "p_unknown": False, "ev": []})
+            holder = _int(r["holder"])
+            if _none(r["ev_seq"]) is None:
+                if r["role"] == "p":
+                    if holder is None:
+                        d["p_unknown"] = True
+                    else:
+                        d["p"].add(holder)
+                elif holder is not None:
+                    d[r["role"]].add(holder)
+            else:
+                d["ev"].append((int(r["ev_seq"]), r["role"], holder))
+        for d in self.book.values():
+            d["ev"].sort(key=lambda x: (x[0], x[1]))
 
-    def conflict(a, seq, stage):
-        d = book.get(a)
+    def conflict(self, a, seq, stage):
+        """The first kind of holding of ``a`` by someone else just before seq."""
+        d = self.book.get(a)
         if d is None:
             return None
         m, al = set(d["m"]), set(d["al"])
@@ -140,18 +146,18 @@ def _fold_member(uid: int, cmds: list, info: dict | None, addrs: list) -> list:
                 m.add(h)
             elif op == "al_add" and not al:
                 al.add(h)
-        if m - {uid}:
+        if m - {self.uid}:
             return "member_conflict"
-        if al - {uid}:
+        if al - {self.uid}:
             return "alias_conflict"
-        if stage == "request" and (d["p_unknown"] or (d["p"] - {uid})):
+        if stage == "request" and (d["p_unknown"] or (d["p"] - {self.uid})):
             return "purchase_conflict"
         return None
 
-    out = []
-    for r in cmds:
+    def step(self, r: dict) -> tuple:
         seq, ts = int(r["seq"]), int(r["ts_us"])
         old_a = new_a = None
+        pending, email = self.pending, self.email
         if r["kind"] == REQUEST:
             e = r["e"]
             password_ok = _none(r["password_ok"])
@@ -166,7 +172,7 @@ def _fold_member(uid: int, cmds: list, info: dict | None, addrs: list) -> list:
             elif not bool(password_ok):
                 o = "wrong_password"
             else:
-                o = conflict(e, seq, "request")
+                o = self.conflict(e, seq, "request")
                 if o is None:
                     if (pending is not None and _trim_lower(pending["new_email"]) == e
                             and 0 <= (ts - pending["last_sent"]) // _US < COOLDOWN_SECONDS):
@@ -199,7 +205,7 @@ def _fold_member(uid: int, cmds: list, info: dict | None, addrs: list) -> list:
                 pending["updated"] = ts
             else:
                 target = _trim_lower(pending["new_email"])
-                o = conflict(target, seq, "confirm")
+                o = self.conflict(target, seq, "confirm")
                 if o is None:
                     if email is None:
                         o = "error"
@@ -208,14 +214,15 @@ def _fold_member(uid: int, cmds: list, info: dict | None, addrs: list) -> list:
                         old_a, new_a = email.lower(), target
                         email = target
                         pending = None
-        out.append(("cmd", seq, uid, r["kind"], o, old_a, new_a) + (None,) * 7 + (None,))
-    if pending is not None:
-        out.append(("pending", None, uid, None, None, None, None, pending["new_email"], pending["code_hash"],
-                    int(pending["attempts"]), pending["expires"], pending["last_sent"], pending["created"],
-                    pending["updated"], True))
-    else:
-        out.append(("pending", None, uid, None, None, None, None) + (None,) * 7 + (True,))
-    return out
+        self.pending, self.email = pending, email
+        return ("cmd", seq, self.uid, r["kind"], o, old_a, new_a) + (None,) * 7 + (None,)
+
+    def finish(self) -> tuple:
+        p = self.pending
+        if p is None:
+            return ("pending", None, self.uid, None, None, None, None) + (None,) * 7 + (True,)
+        return ("pending", None, self.uid, None, None, None, None, p["new_email"], p["code_hash"],
+                int(p["attempts"]), p["expires"], p["last_sent"], p["created"], p["updated"], True)
 
 
 _FOLD_COLS = [c.split() for c in FOLD_SCHEMA.split(", ")]
@@ -229,30 +236,33 @@ def _frame(out: list) -> pd.DataFrame:
 
 def _fold_partition(batches):
     """Rows arrive sorted by (user_id, tag, seq): tag 0 is the member's open
-    change, 1 its address book, 2 its commands. Each member is folded as
-    soon as its last row has been seen."""
+    change, 1 its address book, 2 its commands. A member's state is built
+    from its first rows and its commands are applied as they stream by, so
+    no member's log is held in memory."""
     uid = None
-    info, addrs, cmds = None, [], []
+    info, addrs, fold = None, [], None
     out = []
     for pdf in batches:
         for r in pdf.to_dict("records"):
             u = int(r["user_id"])
             if u != uid:
-                if uid is not None and cmds:
-                    out.extend(_fold_member(uid, cmds, info, addrs))
-                uid, info, addrs, cmds = u, None, [], []
+                if fold is not None:
+                    out.append(fold.finish())
+                uid, info, addrs, fold = u, None, [], None
             tag = r["tag"]
             if tag == 0:
                 info = r
             elif tag == 1:
                 addrs.append(r)
             else:
-                cmds.append(r)
-        if len(out) >= 10000:
-            yield _frame(out)
-            out = []
-    if uid is not None and cmds:
-        out.extend(_fold_member(uid, cmds, info, addrs))
+                if fold is None:
+                    fold = MemberFold(uid, info, addrs)
+                out.append(fold.step(r))
+            if len(out) >= 10000:
+                yield _frame(out)
+                out = []
+    if fold is not None:
+        out.append(fold.finish())
     if out:
         yield _frame(out)
 
