@@ -24,8 +24,15 @@ def json_kind(v) -> Column:
 
 
 def field_text(v, path: str) -> Column:
-    """A field as text: strings kept exactly, other values as JSON text."""
-    return F.try_variant_get(col_(v), path, "string")
+    """A field as text: strings kept exactly, other values as JSON text.
+
+    Fractional numbers are written as doubles ("777.0", "1.5"), the way a
+    JSON parser that reads them as floating point writes them back.
+    """
+    t = field_type(v, path)
+    fractional = t.startswith("DECIMAL") | (t == "DOUBLE") | (t == "FLOAT")
+    return F.when(fractional, F.try_variant_get(col_(v), path, "double").cast("string")).otherwise(
+        F.try_variant_get(col_(v), path, "string"))
 
 
 def field_type(v, path: str) -> Column:

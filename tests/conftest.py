@@ -20,6 +20,7 @@ def spark():
     session = build_session("local[4]", "memberflow-tests", shuffle_partitions=4, conf={
         "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
         "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
+        "spark.driver.memory": "6g",
     })
     session.sparkContext.setLogLevel("ERROR")
     yield session
@@ -37,3 +38,11 @@ def data_root():
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="memberflow-case-")
+
+
+@pytest.fixture(autouse=True)
+def release_cache(request):
+    """Drop data persisted by the jobs of one test before the next one."""
+    yield
+    if "spark" in request.fixturenames:
+        request.getfixturevalue("spark").catalog.clearCache()

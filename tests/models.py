@@ -523,3 +523,164 @@ def replay_email_changes(commands, members, aliases, checkouts, pending):
             continue
         out[c["seq"]] = o
     return out, mem, als, pend
+
+
+ACTIONS = {"checkout.session.completed": "upsert", "checkout.session.async_payment_succeeded": "upsert_paid",
+           "checkout.session.async_payment_failed": "set_failed", "checkout.session.expired": "set_expired"}
+
+
+def _text(v):
+    """A JSON value as the parsers read it: strings as is, others as JSON text."""
+    import json
+    if v is None:
+        return None
+    if isinstance(v, str):
+        return v
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    return json.dumps(v, separators=(",", ":"))
+
+
+def _get(d, *path):
+    for p in path:
+        if not isinstance(d, dict) or p not in d:
+            return None
+        d = d[p]
+    return d
+
+
+def route_events(events):
+    """seq -> (received_at, event_id, session_id, action, body dict) for accepted deliveries."""
+    import json
+    out = {}
+    for e in sorted(events, key=lambda e: e["seq"]):
+        if e["seq"] in out or e["signature_ok"] is not True:
+            continue
+        try:
+            body = json.loads(e["body"])
+        except ValueError:
+            continue
+        if not isinstance(body, dict):
+            continue
+        act = ACTIONS.get(_text(body.get("type")))
+        if act is None:
+            continue
+        out[e["seq"]] = (e["received_at"], _text(body.get("id")), _text(_get(body, "data", "object", "id")), act,
+                         body)
+    return out
+
+
+def flatten(action, body):
+    s = _get(body, "data", "object") or {}
+    m = s.get("metadata") if isinstance(s, dict) else None
+
+    def first(*vals):
+        for v in vals:
+            t = _text(v)
+            if t is not None and t != "":
+                return t
+        return None
+
+    def clean(v, n):
+        return js_trim(v if v is not None else "")[:n]
+    email = clean(first(_get(s, "customer_details", "email"), _get(s, "customer_email"), _get(m, "email")),
+                  320).lower()
+    amount = s.get("amount_total") if isinstance(s, dict) else None
+    amount = amount if isinstance(amount, int) and not isinstance(amount, bool) else 49500
+    pi = s.get("payment_intent") if isinstance(s, dict) else None
+    status = "paid" if action == "upsert_paid" else clean(first(_get(s, "payment_status")) or "pending", 40)
+    lang = _text(_get(m, "lang"))
+    return dict(
+        session_id=_text(s.get("id")) if isinstance(s, dict) else None,
+        payment_intent=pi if isinstance(pi, str) else None, email=email,
+        full_name=clean(first(_get(s, "customer_details", "name"), _get(m, "fullName")), 180),
+        phone=clean(first(_get(m, "phone")), 60), country=clean(first(_get(m, "country")), 8).upper(),
+        ref_code=clean(first(_get(m, "refCode")), 80).upper(),
+        lang="en" if lang is not None and js_trim(lang).lower() == "en" else "es",
+        amount_total=amount, currency=clean(first(_get(s, "currency")) or "usd", 10).lower(),
+        payment_status=status, valid=email != "")
+
+
+def ingest_webhooks(checkouts, events, use_upserts=True, use_notices=True):
+    """Sequential application of deliveries; returns session -> row dict."""
+    rows = {}
+    for c in checkouts:
+        rows.setdefault(c["stripe_session_id"], dict(c))
+    for seq, (recv, _, sid, act, body) in sorted(route_events(events).items()):
+        if act in ("upsert", "upsert_paid"):
+            if not use_upserts:
+                continue
+            f = flatten(act, body)
+            if not f["valid"] or f["session_id"] is None:
+                continue
+            r = rows.get(f["session_id"])
+            if r is None:
+                r = dict(stripe_session_id=f["session_id"], stripe_payment_intent=None, user_id=None,
+                         full_name="", phone="", country="", ref_code="", paid_at=None, signup_used=False,
+                         signup_used_at=None, created_at=recv)
+                rows[f["session_id"]] = r
+            if f["payment_intent"] is not None:
+                r["stripe_payment_intent"] = f["payment_intent"]
+            for k in ("full_name", "phone", "country", "ref_code"):
+                if f[k] != "":
+                    r[k] = f[k]
+            for k in ("email", "lang", "amount_total", "currency", "payment_status"):
+                r[k] = f[k]
+            r["updated_at"] = recv
+            if r["paid_at"] is None and f["payment_status"] == "paid":
+                r["paid_at"] = recv
+        else:
+            if not use_notices:
+                continue
+            r = rows.get(sid)
+            if r is None:
+                continue
+            r["payment_status"] = "failed" if act == "set_failed" else "expired"
+            r["updated_at"] = recv
+    return rows
+
+
+REQUEST_FIELDS = [("full_name", ["fullName"]), ("email", ["email"]), ("phone", ["phone"]), ("country", ["country"]),
+                  ("ref_code", ["refCode"]), ("lang", ["lang"]), ("session_id", ["sessionId", "session_id"]),
+                  ("username", ["username"]), ("password_hash", ["passwordHash"]), ("refid", ["refid"]),
+                  ("amount", ["amount"]), ("search", ["search"]), ("page", ["page"]), ("page_size", ["pageSize"])]
+
+
+def parse_requests(requests):
+    """seq -> dict of route fields for bodies that are JSON objects."""
+    import json
+    out = {}
+    for r in requests:
+        try:
+            body = json.loads(r["body"])
+        except ValueError:
+            continue
+        if not isinstance(body, dict):
+            continue
+        d = {}
+        for col, names in REQUEST_FIELDS:
+            d[col] = None
+            for n in names:
+                v = _text(body.get(n))
+                if v is not None:
+                    d[col] = v
+                    break
+        nu = body.get("newUserId")
+        d["new_user_id"] = nu if isinstance(nu, int) and not isinstance(nu, bool) else None
+        out[r["seq"]] = d
+    return out
+
+
+def clean_contacts(parsed):
+    out = {}
+    for seq, d in parsed.items():
+        def c(k, n):
+            return js_trim(d[k] or "")[:n]
+        row = dict(full_name=c("full_name", 180), email=c("email", 320).lower(), phone=c("phone", 60),
+                   country=c("country", 8).upper(), ref_code=c("ref_code", 80).upper())
+        row["phone_digits"] = _digits(row["phone"])
+        row["lang"] = "en" if c("lang", 5).lower() == "en" else "es"
+        row["complete"] = all(row[k] for k in ("full_name", "email", "phone", "country", "ref_code"))
+        row["email_ok"] = bool(EMAIL_RE.match(row["email"]))
+        out[seq] = row
+    return out

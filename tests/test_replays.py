@@ -283,3 +283,41 @@ def test_graphs_match_models(spark, data_root, folder):
     assert {r.user_id: (r.cluster_id, r.cluster_size) for r in
             graph.identity_clusters(t.members, t.email_aliases, t.checkouts).collect()} == \
         models.identity_clusters(mem, _rows(f, "email_aliases"), _rows(f, "checkouts"))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_webhook_chain_matches_model(spark, data_root, folder):
+    from memberflow.plans import webhooks
+    f = _folder(data_root, folder)
+    co, ev = _rows(f, "checkouts"), _rows(f, "webhook_events")
+    routed = models.route_events(ev)
+    got = {r.seq: (r.received_at, r.event_id, r.session_id, r.action)
+           for r in webhooks.route_payment_events(spark, f).collect()}
+    assert got == {k: v[:4] for k, v in routed.items()}
+    want = {k: models.flatten(v[3], v[4]) for k, v in routed.items() if v[3] in ("upsert", "upsert_paid")}
+    got = {r.seq: {c: r[c] for c in next(iter(want.values()))} for r in webhooks.flatten_sessions(spark, f).collect()}
+    assert got == want
+    cols = ["stripe_payment_intent", "user_id", "email", "full_name", "phone", "country", "ref_code", "lang",
+            "amount_total", "currency", "payment_status", "paid_at", "signup_used", "signup_used_at", "created_at",
+            "updated_at"]
+    for name, kw in [("merge_checkouts", dict(use_notices=False)), ("set_checkout_statuses", dict(use_upserts=False)),
+                     ("ingest_payment_webhooks", {})]:
+        want = {k: tuple(v.get(c) for c in cols) for k, v in models.ingest_webhooks(co, ev, **kw).items()}
+        got = {r.stripe_session_id: tuple(r[c] for c in cols) for r in getattr(webhooks, name)(spark, f).collect()}
+        assert got == want, name
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_request_parsing_matches_model(spark, data_root, folder):
+    from memberflow.operators import checkouts as co_ops
+    f = _folder(data_root, folder)
+    t = Tables(spark, f)
+    want = models.parse_requests(_rows(f, "public_requests"))
+    parsed = parse_requests(t.public_requests)
+    cols = [c for c, _ in models.REQUEST_FIELDS] + ["new_user_id"]
+    got = {r.seq: {c: r[c] for c in cols} for r in parsed.collect()}
+    assert got == {k: {c: v[c] for c in cols} for k, v in want.items()}
+    routes = {r["seq"]: r["route"] for r in _rows(f, "public_requests")}
+    cc = models.clean_contacts({k: v for k, v in want.items() if routes[k] == "create_checkout"})
+    got = {r.seq: r.asDict() for r in co_ops.clean_contacts(requests_for(parsed, "create_checkout")).collect()}
+    assert {k: {c: v[c] for c in cc[k]} for k, v in got.items()} == cc
