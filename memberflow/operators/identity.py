@@ -34,6 +34,14 @@ def email_owners(members: DataFrame, aliases: DataFrame) -> DataFrame:
                        F.when(F.col("b.rank") == 0, "member").otherwise("alias").alias("source"))
 
 
+def lookup_members_by_id(keys: DataFrame, members: DataFrame, key_col: str = "user_id") -> DataFrame:
+    """Attach the member profile to rows keyed by member id, with ``found``."""
+    prof = members.select(F.col("id").alias(key_col), "full_name", "email", "username", "refid", "lang",
+                          "is_admin", F.lit(True).alias("_hit"))
+    j = keys.join(prof.dropDuplicates([key_col]), key_col, "left")
+    return j.withColumn("found", F.col("_hit").isNotNull()).drop("_hit")
+
+
 def lookup_members(forgot: DataFrame, members: DataFrame) -> DataFrame:
     """Attach the member whose stored email equals the normalized request email."""
     req = forgot.select("seq", norm_email("email").alias("email_key"))

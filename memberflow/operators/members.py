@@ -41,18 +41,33 @@ def member_stats(members: DataFrame, as_of: _dt.datetime | None = None) -> DataF
     )
 
 
-def member_profiles(members: DataFrame) -> DataFrame:
-    """Public profile shape with display defaults; no credentials."""
-    return members.select(
-        "id", "full_name", "email", "phone", "username", "refid", "referredby",
-        F.coalesce("referrals", F.lit(0)).alias("referrals"),
-        F.coalesce("is_admin", F.lit(False)).alias("is_admin"),
-        "created_at",
-        F.when(F.col("lang").isNull() | (F.col("lang") == ""), F.lit("es"))
-        .otherwise(F.col("lang")).alias("lang"),
-        F.when(F.col("country") == "", F.lit(None).cast("string"))
-        .otherwise(F.col("country")).alias("country"),
-    )
+def member_profiles(members: DataFrame, view: str = "member") -> DataFrame:
+    """Members without credentials, in one of the site's three shapes.
+
+    ``member``: the 12-column profile with display defaults (referrals 0,
+    is_admin false, lang 'es', empty country null). ``listing``: the admin
+    list's 11 columns, only referrals defaulted. ``admin``: id, full_name,
+    email, username and is_admin of administrators.
+    """
+    if view == "member":
+        return members.select(
+            "id", "full_name", "email", "phone", "username", "refid", "referredby",
+            F.coalesce("referrals", F.lit(0)).alias("referrals"),
+            F.coalesce("is_admin", F.lit(False)).alias("is_admin"),
+            "created_at",
+            F.when(F.col("lang").isNull() | (F.col("lang") == ""), F.lit("es"))
+            .otherwise(F.col("lang")).alias("lang"),
+            F.when(F.col("country") == "", F.lit(None).cast("string"))
+            .otherwise(F.col("country")).alias("country"),
+        )
+    if view == "listing":
+        return members.select(
+            "id", "full_name", "email", "phone", "refid", "referredby",
+            F.coalesce("referrals", F.lit(0)).alias("referrals"), "is_admin", "created_at", "lang", "country")
+    if view == "admin":
+        return (members.filter(F.coalesce(F.col("is_admin"), F.lit(False)))
+                .select("id", "full_name", "email", "username", "is_admin"))
+    raise ValueError(f"unknown profile view {view!r}")
 
 
 def normalize_term(c) -> F.Column:
