@@ -74,10 +74,11 @@ def running_last(df: DataFrame, keys: list[str], order_col: str, value_cols: lis
         return b.drop("_rb")
     per_range = b.groupBy(*keys, "_rb").agg(
         *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col(order_col))).alias("_r_" + c) for c in value_cols])
-    carry_w = Window.partitionBy(*keys).orderBy("_rb").rowsBetween(Window.unboundedPreceding, -1)
+    carry_w = (Window.partitionBy(*keys) if keys else Window).orderBy("_rb").rowsBetween(
+        Window.unboundedPreceding, -1)
     carry = per_range.select(*keys, "_rb", *[F.last("_r_" + c, ignorenulls=True).over(carry_w).alias("_c_" + c)
                                              for c in value_cols])
-    b = b.join(carry, keys + ["_rb"], "left")
+    b = b.join(carry if keys else F.broadcast(carry), keys + ["_rb"], "left")
     for c in value_cols:
         b = b.withColumn(c + suffix, F.coalesce("_in_" + c, "_c_" + c)).drop("_in_" + c, "_c_" + c)
     return b.drop("_rb")

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from memberflow.functions.phases import DEFAULT_PHASES, GATE_WINDOW_SECONDS, phase_columns
 from memberflow.functions.timeutil import ts_literal, utc_day, utc_hour_start
+from memberflow.operators.ordered import running_last, running_sum
+from memberflow.session import materialize
 
 _WINDOW_MICROS = GATE_WINDOW_SECONDS * 1_000_000
 
@@ -52,39 +54,35 @@ def gate_status(payments: DataFrame, as_of: _dt.datetime | None = None,
 def gate_timeline(payments: DataFrame, phases=DEFAULT_PHASES) -> DataFrame:
     """For every payment, the gate just after it, over the whole ledger.
 
-    The ledger is cut into clock hours. Each payment is also copied into the
-    following hour, so a window partitioned by hour and ranging over the
-    previous 60 minutes sees every payment it needs; copies are dropped
-    afterwards. All-time counts add the per-hour totals of earlier hours to
-    a running count within the hour. No step needs the whole ledger in one
-    partition except the table of hourly totals.
+    Everything is a running aggregate over one time order, computed range
+    by range (``operators.ordered``), so no task holds more than one range
+    of the ledger however the sales cluster in time:
+
+    * all-time count up to t: running count of payments (ties included);
+    * payments before t - 60 min: each payment also asks at its own
+      t - 60 min, merged into the same order before equal times;
+    * earliest payment of the hour: the first payment at or after
+      t - 60 min, read by a running "last value" in reverse order.
     """
     p = payments.select("id", "created_at", F.unix_micros("created_at").alias("us"))
-    p = p.withColumn("hour", F.floor(F.col("us") / F.lit(_WINDOW_MICROS)))
-    rows = (p.withColumn("copy", F.lit(False))
-            .unionByName(p.withColumn("hour", F.col("hour") + 1).withColumn("copy", F.lit(True))))
-    w_range = Window.partitionBy("hour").orderBy("us").rangeBetween(-_WINDOW_MICROS, 0)
-    w_run = Window.partitionBy("hour").orderBy("us").rangeBetween(Window.unboundedPreceding, 0)
-    win = rows.select(
-        "id", "created_at", "us", "hour", "copy",
-        F.count(F.lit(1)).over(w_range).alias("last_hour"),
-        F.min("us").over(w_range).alias("earliest_us"),
-        F.sum(F.when(~F.col("copy"), 1).otherwise(0)).over(w_run).alias("in_hour"),
-    ).filter(~F.col("copy"))
-    hourly = p.groupBy("hour").agg(F.count(F.lit(1)).alias("n"))
-    # One row per clock hour that holds payments.
-    w_hours = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = hourly.select("hour", F.coalesce(F.sum("n").over(w_hours), F.lit(0)).alias("before"))
-    j = win.join(offsets, "hour")
-    j = j.withColumn("total_payments", (F.col("before") + F.col("in_hour")).cast("bigint"))
+    p = running_sum(p.withColumn("_one", F.lit(1)), "us", "_one", "total_payments", inclusive=True).drop("_one")
+    data = p.select("id", (F.col("us") * 2 + 1).alias("k"), F.lit(1).alias("w"), F.col("us").alias("v"),
+                    F.lit(False).alias("ask"))
+    asks = p.select("id", ((F.col("us") - F.lit(_WINDOW_MICROS)) * 2).alias("k"), F.lit(0).alias("w"),
+                    F.lit(None).cast("bigint").alias("v"), F.lit(True).alias("ask"))
+    merged = materialize(data.unionByName(asks))
+    before = running_sum(merged, "k", "w", "before", inclusive=True).filter("ask").select("id", "before")
+    first = (running_last(merged.withColumn("rk", -F.col("k")), [], "rk", ["v"])
+             .filter("ask").select("id", F.col("v_last").alias("earliest_us")))
+    j = p.join(before, "id").join(first, "id")
+    j = j.withColumn("last_hour", (F.col("total_payments") - F.col("before")).cast("bigint"))
     pc = phase_columns("total_payments", phases)
     j = j.withColumn("phase", pc["phase"]).withColumn("limit_per_hour", pc["limit_per_hour"])
     open_ = F.col("last_hour") < F.col("limit_per_hour")
     secs = (F.col("earliest_us") + F.lit(_WINDOW_MICROS) - F.col("us")) / F.lit(1e6)
     retry = F.when(open_, F.lit(0)).otherwise(F.greatest(F.round(secs, 0), F.lit(0.0))).cast("bigint")
-    return j.select("id", "created_at", "total_payments", "phase", "limit_per_hour",
-                    F.col("last_hour").cast("bigint").alias("last_hour"), open_.alias("open"),
-                    retry.alias("retry_seconds"))
+    return j.select("id", "created_at", "total_payments", "phase", "limit_per_hour", "last_hour",
+                    open_.alias("open"), retry.alias("retry_seconds"))
 
 
 def daily_ledger_by_phase(payments: DataFrame) -> DataFrame:
