@@ -42,7 +42,6 @@ CONFIRM = "confirm_email_change"
 CODE_SECONDS = 15 * 60
 COOLDOWN_SECONDS = 60
 MAX_ATTEMPTS = 5
-MAX_ROUNDS = 50
 
 _US = 1_000_000
 
@@ -304,7 +303,7 @@ def replay_email_log(commands: DataFrame, members: DataFrame, aliases: DataFrame
     rounds = 0
     result = None
     users = None         # members folded again in this round (None: all)
-    while rounds < MAX_ROUNDS:
+    while True:
         rounds += 1
         events = _move_events(used) if used is not None else None
         book = wanted.join(stored.unionByName(events) if events is not None else stored, "a")

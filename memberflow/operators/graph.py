@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from memberflow.functions.text import js_trim, norm_email
 from memberflow.session import cut_lineage, materialize
 
-MAX_ROUNDS = 200
 
 
 def sponsor_links(members: DataFrame) -> DataFrame:
@@ -59,7 +58,7 @@ def _jump(links: DataFrame):
     rounds = 0
     limit = max(1, math.ceil(math.log2(max(n_moving, 1))) + 2)
     cyc_rounds = 0
-    while n_moving > 0 and rounds < MAX_ROUNDS:
+    while n_moving > 0:
         rounds += 1
         nxt = moving.alias("a").join(
             s.select(F.col("id").alias("b_id"), F.col("anc").alias("b_anc"), F.col("dist").alias("b_dist"),
@@ -131,7 +130,7 @@ def referral_downline(members: DataFrame) -> DataFrame:
     frontier = materialize(parent.select(F.col("sponsor_id").alias("anc"), F.lit(1).alias("d")))
     acc = []
     rounds = 0
-    while rounds < MAX_ROUNDS:
+    while True:
         rounds += 1
         acc.append(materialize(frontier.groupBy("anc").agg(F.count(F.lit(1)).alias("n"), F.max("d").alias("lv"))))
         frontier = cut_lineage(frontier.join(parent.withColumnRenamed("id", "anc"), "anc")
@@ -166,7 +165,7 @@ def identity_clusters(members: DataFrame, aliases: DataFrame, checkouts: DataFra
     edges = materialize(addr.join(shared, "a", "left_semi"))
     label = materialize(edges.select("user_id").distinct().withColumn("label", F.col("user_id")))
     rounds = 0
-    while rounds < MAX_ROUNDS:
+    while True:
         rounds += 1
         a_lab = edges.join(label, "user_id").groupBy("a").agg(F.min("label").alias("al"))
         new = (edges.join(a_lab, "a").groupBy("user_id").agg(F.min("al").alias("nl"))

@@ -106,7 +106,6 @@ def ingest_mock_payments(payment_requests: DataFrame, payments: DataFrame, phase
     return outcomes, new_rows
 
 
-MAX_ROUNDS = 500
 _KEYS = ("k_session", "k_email", "k_username", "k_refid")
 
 
@@ -132,7 +131,7 @@ def _accept_in_rounds(cands: DataFrame) -> DataFrame:
     undecided = cut_lineage(_key_rows(cands))
     accepted = []
     rounds = 0
-    while rounds < MAX_ROUNDS and not undecided.isEmpty():
+    while not undecided.isEmpty():
         rounds += 1
         first = undecided.groupBy("kt", "kv").agg(F.min("seq").alias("first"))
         lead = (undecided.join(first, ["kt", "kv"])
