@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from memberflow.operators.identity import fresh_ids
+from memberflow.operators.ordered import running_last
 from memberflow.sources.tables import CHECKOUT_COLUMNS
 from memberflow.sources.webhooks import NOTICE_ACTIONS
 
@@ -95,3 +96,64 @@ def apply_checkout_events(checkouts: DataFrame, events: DataFrame) -> DataFrame:
     out["signup_used_at"] = F.when(exists, F.col("signup_used_at"))
     out["id"] = F.when(exists, F.col("id")).otherwise(fresh_ids(checkouts, "id"))
     return j.select(*[out[c].alias(c) for c in CHECKOUT_COLUMNS])
+
+
+
+# Order of the stored snapshot status: before every logged delivery.
+_STORED_ORDER = -(2 ** 62)
+
+
+def status_transitions(checkouts: DataFrame, flat: DataFrame, routed: DataFrame) -> DataFrame:
+    """Every delivery that changes the status of its session.
+
+    The status a delivery replaces is the one set by the latest earlier
+    status-setting delivery of the session (a valid upsert or a failed or
+    expired notice, by seq), else the stored status; a session new to the
+    table starts from null, and notices for sessions not yet known are
+    ignored, as the merge ignores them. Statuses are placed at order 2 * seq and each
+    delivery looks up the last one strictly before it from 2 * seq - 1, with
+    a running "last value" that cuts each session into seq ranges, so no
+    session is held by one task. ``regression`` marks a paid session moving
+    to any other status.
+    """
+    upserts = (flat.filter(F.col("valid") & F.col("session_id").isNotNull())
+               .select("session_id", "seq", "event_id", "received_at", "action", "payment_status"))
+    # A notice only acts on a session the table holds or an earlier upsert
+    # created; one row per session, so the join stays even under a hot one.
+    known = (upserts.groupBy("session_id").agg(F.min("seq").alias("_first"))
+             .join(checkouts.filter(F.col("stripe_session_id").isNotNull())
+                   .select(F.col("stripe_session_id").alias("session_id"), F.lit(True).alias("_stored"))
+                   .dropDuplicates(["session_id"]), "session_id", "full_outer"))
+    notices = (routed.filter(F.col("action").isin(*NOTICE_ACTIONS) & F.col("session_id").isNotNull())
+               .join(known, "session_id")
+               .filter(F.col("_stored").isNotNull() | (F.col("_first") < F.col("seq")))
+               .select("session_id", "seq", "event_id", "received_at", "action",
+                       F.when(F.col("action") == "set_failed", "failed").otherwise("expired")
+                       .alias("payment_status")))
+    setters = upserts.unionByName(notices)
+    values = setters.select(
+        "session_id", (F.col("seq") * 2).alias("_o"),
+        F.struct(F.col("payment_status").alias("st"), F.col("seq").alias("st_seq"),
+                 F.col("event_id").alias("st_event"), F.col("received_at").alias("st_at")).alias("_set"))
+    stored = checkouts.filter(F.col("stripe_session_id").isNotNull()).select(
+        F.col("stripe_session_id").alias("session_id"), F.lit(_STORED_ORDER).cast("bigint").alias("_o"),
+        F.struct(F.col("payment_status").alias("st"), F.lit(None).cast("bigint").alias("st_seq"),
+                 F.lit(None).cast("string").alias("st_event"),
+                 F.col("updated_at").alias("st_at")).alias("_set"))
+    probes = setters.select(
+        "session_id", (F.col("seq") * 2 - 1).alias("_o"), "seq", "event_id", "received_at", "action",
+        F.col("payment_status").alias("to_status"))
+    rows = probes.unionByName(values.unionByName(stored), allowMissingColumns=True)
+    last = running_last(rows, ["session_id"], "_o", ["_set"], suffix="_prev")
+    prev = F.col("_set_prev")
+    changed = last.filter(F.col("action").isNotNull()
+                          & (prev.isNull() | ~prev["st"].eqNullSafe(F.col("to_status"))))
+    secs = F.floor((F.unix_micros("received_at") - F.unix_micros(prev["st_at"])) / F.lit(1_000_000))
+    return changed.select(
+        "session_id", "seq", "event_id", "action", "received_at",
+        prev["st"].alias("from_status"), F.col("to_status"),
+        prev["st_seq"].alias("from_seq"), prev["st_event"].alias("from_event_id"),
+        F.when(prev.isNull(), "new").when(prev["st_seq"].isNull(), "stored").otherwise("event")
+        .alias("from_source"),
+        secs.cast("bigint").alias("seconds_since_previous"),
+        F.coalesce((prev["st"] == "paid") & (F.col("to_status") != "paid"), F.lit(False)).alias("regression"))

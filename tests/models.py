@@ -684,3 +684,31 @@ def clean_contacts(parsed):
         row["email_ok"] = bool(EMAIL_RE.match(row["email"]))
         out[seq] = row
     return out
+
+
+def status_transitions(checkouts, events):
+    """seq -> (session, from, to, from_seq, from_source, regression) for each
+    delivery that changes its session's status, applying deliveries in seq
+    order; notices for sessions not yet known are ignored."""
+    status = {}
+    for c in checkouts:
+        if c["stripe_session_id"] is not None:
+            status.setdefault(c["stripe_session_id"], (c["payment_status"], None, "stored"))
+    out = {}
+    for seq, (recv, _, sid, act, body) in sorted(route_events(events).items()):
+        if act in ("upsert", "upsert_paid"):
+            f = flatten(act, body)
+            if not f["valid"] or f["session_id"] is None:
+                continue
+            sid, new = f["session_id"], f["payment_status"]
+        else:
+            if sid is None or sid not in status:
+                continue
+            new = "failed" if act == "set_failed" else "expired"
+        prev = status.get(sid)
+        if prev is None:
+            out[seq] = (sid, None, new, None, "new", False)
+        elif prev[0] != new:
+            out[seq] = (sid, prev[0], new, prev[1], prev[2], prev[0] == "paid")
+        status[sid] = (new, seq, "event")
+    return out
