@@ -43,3 +43,9 @@ def floor_seconds_between(start, end) -> Column:
     """Whole seconds from start to end, floored."""
     diff = F.unix_micros(col_(end)) - F.unix_micros(col_(start))
     return F.floor(diff / F.lit(1_000_000)).cast("bigint")
+
+
+def utc_week_start(c) -> Column:
+    """Monday of the UTC calendar week holding a timestamp."""
+    day = utc_day(c)
+    return F.date_sub(day, (F.dayofweek(day) + 5) % 7)

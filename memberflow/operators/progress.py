@@ -13,11 +13,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from memberflow.functions.numbers import js_number
 from memberflow.functions.text import js_trim
+from memberflow.functions.timeutil import utc_week_start
 from memberflow.operators.chains import run_chains
 from memberflow.session import materialize
 from memberflow.sources.tables import PROGRESS_COLUMNS
@@ -400,3 +401,31 @@ def ebook_completion_times(progress: DataFrame, config: CourseConfig = DEFAULT_C
                         & F.col("started_at").isNotNull() & F.col("completed_at").isNotNull())
     secs = F.floor((F.unix_micros("completed_at") - F.unix_micros("started_at")) / F.lit(1_000_000))
     return p.select("user_id", "started_at", "completed_at", secs.cast("bigint").alias("seconds"))
+
+
+def weekly_velocity(outcomes: DataFrame) -> DataFrame:
+    """Units completed per member and UTC week (weeks start on Monday).
+
+    Counts the accepted unit completions of the replay (``advanced``), the
+    contents they touched and finished, and, per member, the running total
+    of units and the weeks since the member's previous active week, so a
+    long gap points at a stalled learner. The grouped aggregate combines
+    map-side, so a very active member still leaves one row per week; only
+    those rows reach the per-member window.
+    """
+    adv = outcomes.filter(F.col("outcome") == "advanced")
+    weekly = (adv.groupBy("user_id", utc_week_start("ts").alias("week_start"))
+              .agg(F.count(F.lit(1)).alias("units_completed"),
+                   F.count_distinct("k").alias("contents_advanced"),
+                   F.count_if(F.col("x") == F.col("total")).alias("contents_finished"),
+                   F.min("ts").alias("first_at"), F.max("ts").alias("last_at")))
+    w = Window.partitionBy("user_id").orderBy("week_start")
+    prev = F.lag("week_start").over(w)
+    return weekly.select(
+        "user_id", "week_start", F.col("units_completed").cast("bigint").alias("units_completed"),
+        F.col("contents_advanced").cast("bigint").alias("contents_advanced"),
+        F.col("contents_finished").cast("bigint").alias("contents_finished"),
+        F.sum("units_completed").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        .cast("bigint").alias("units_to_date"),
+        (F.datediff("week_start", prev) / 7).cast("int").alias("weeks_since_previous"),
+        "first_at", "last_at")

@@ -96,6 +96,11 @@ def ebook_completion_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.ebook_completion_times(_replay(spark, data_dir, None).progress)
 
 
+def progress_velocity_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units each member completed per week in the replayed command log."""
+    return ops.weekly_velocity(_replay(spark, data_dir, None).outcomes)
+
+
 # Reference SQL of the progress reports (default entry book and quiz key).
 _DEDUP_PROGRESS_SQL = "(SELECT DISTINCT ON (user_id, content_key) * FROM content_progress)"
 
