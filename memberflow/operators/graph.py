@@ -106,41 +106,70 @@ def referral_depth(members: DataFrame) -> DataFrame:
                       F.when(done, F.col("anc")).alias("root_id"))
 
 
-def referral_downline(members: DataFrame) -> DataFrame:
-    """id, direct sponsees, whole downline size and its number of levels."""
-    links = materialize(sponsor_links(members))
-    _, cyclic, reaches = _jump(links)
-    cyclic = materialize(cyclic)
-    direct = links.filter(F.col("sponsor_id").isNotNull()).groupBy(F.col("sponsor_id").alias("id")) \
-        .agg(F.count(F.lit(1)).alias("direct"))
-    # Members on a cycle: everyone whose chain enters their cycle, but themselves.
-    members_of_cycle = (reaches.join(cyclic.withColumnRenamed("id", "cycle_node"), "cycle_node")
-                        .groupBy("cycle_id").agg(F.countDistinct("id").alias("reach")))
-    on_cycle_ids = cyclic.select("id", "cycle_id")
-    cyc_rows = on_cycle_ids.join(members_of_cycle, "cycle_id").select(
-        "id", (F.col("reach") - 1).cast("bigint").alias("c_downline"))
-    # Members off cycles: walk every member up its chain one level per round,
-    # stopping at a member without sponsor or at a cycle.
+def _off_cycle_parents(links: DataFrame, on_cycle_ids: DataFrame) -> DataFrame:
+    """(id, sponsor_id) links between members that both lie off every cycle."""
     cyc_flag = on_cycle_ids.select(F.col("id").alias("sponsor_id"), F.lit(True).alias("sp_cyclic"))
     up = links.join(cyc_flag, "sponsor_id", "left").filter(F.col("sp_cyclic").isNull())
     up = up.filter(F.col("sponsor_id").isNotNull()).join(
         on_cycle_ids.select(F.col("id"), F.lit(True).alias("self_cyc")), "id", "left") \
         .filter(F.col("self_cyc").isNull()).select("id", "sponsor_id")
-    parent = materialize(up)
-    frontier = materialize(parent.select(F.col("sponsor_id").alias("anc"), F.lit(1).alias("d")))
+    return materialize(up)
+
+
+def _sum_up_levels(parent: DataFrame, weights: DataFrame, group_cols: list[str],
+                   value_cols: list[str]) -> DataFrame:
+    """(anc, *group_cols, *value_cols, levels): the values summed over every
+    strict descendant of ``anc`` along acyclic ``parent`` links, and the
+    deepest level holding one.
+
+    One join per tree level. Each level's frontier is summed per ancestor
+    before it moves up, so it holds at most one row per (ancestor, group):
+    a sponsor with a huge downline is one row, not one row per descendant.
+    """
+    sums = [F.sum(c).alias(c) for c in value_cols]
+    frontier = cut_lineage(weights.join(parent, "id")
+                           .groupBy(F.col("sponsor_id").alias("anc"), *group_cols).agg(*sums))
+    up = parent.withColumnRenamed("id", "anc")
     acc = []
-    rounds = 0
+    level = 0
     while True:
-        rounds += 1
-        acc.append(materialize(frontier.groupBy("anc").agg(F.count(F.lit(1)).alias("n"), F.max("d").alias("lv"))))
-        frontier = cut_lineage(frontier.join(parent.withColumnRenamed("id", "anc"), "anc")
-                               .select(F.col("sponsor_id").alias("anc"), (F.col("d") + 1).alias("d")))
+        level += 1
+        acc.append(frontier.withColumn("lv", F.lit(level)))
+        frontier = cut_lineage(frontier.join(up, "anc")
+                               .groupBy(F.col("sponsor_id").alias("anc"), *group_cols).agg(*sums))
         if frontier.isEmpty():
             break
     tree = acc[0]
     for a in acc[1:]:
         tree = tree.unionByName(a)
-    tree = tree.groupBy(F.col("anc").alias("id")).agg(F.sum("n").alias("t_downline"), F.max("lv").alias("t_levels"))
+    return tree.groupBy("anc", *group_cols).agg(*sums, F.max("lv").alias("levels"))
+
+
+def _cycle_reach(links: DataFrame):
+    """(on_cycle_ids, reach_ids): members on a cycle with their cycle id, and
+    (id, cycle_id) for every member whose chain runs into that cycle."""
+    _, cyclic, reaches = _jump(links)
+    cyclic = materialize(cyclic)
+    reach_ids = (reaches.join(cyclic.withColumnRenamed("id", "cycle_node"), "cycle_node")
+                 .select("id", "cycle_id").distinct())
+    return cyclic.select("id", "cycle_id"), reach_ids
+
+
+def referral_downline(members: DataFrame) -> DataFrame:
+    """id, direct sponsees, whole downline size and its number of levels."""
+    links = materialize(sponsor_links(members))
+    on_cycle_ids, reach_ids = _cycle_reach(links)
+    direct = links.filter(F.col("sponsor_id").isNotNull()).groupBy(F.col("sponsor_id").alias("id")) \
+        .agg(F.count(F.lit(1)).alias("direct"))
+    # Members on a cycle: everyone whose chain enters their cycle, but themselves.
+    members_of_cycle = reach_ids.groupBy("cycle_id").agg(F.count(F.lit(1)).alias("reach"))
+    cyc_rows = on_cycle_ids.join(members_of_cycle, "cycle_id").select(
+        "id", (F.col("reach") - 1).cast("bigint").alias("c_downline"))
+    # Members off cycles: count every member below, one tree level per round,
+    # stopping at a member without sponsor or at a cycle.
+    parent = _off_cycle_parents(links, on_cycle_ids)
+    tree = (_sum_up_levels(parent, parent.select("id", F.lit(1).cast("bigint").alias("n")), [], ["n"])
+            .select(F.col("anc").alias("id"), F.col("n").alias("t_downline"), F.col("levels").alias("t_levels")))
     out = (links.select("id").join(direct, "id", "left").join(tree, "id", "left").join(cyc_rows, "id", "left"))
     is_cyc = F.col("c_downline").isNotNull()
     downline = F.when(is_cyc, F.col("c_downline")).otherwise(F.coalesce("t_downline", F.lit(0))).cast("bigint")
@@ -149,6 +178,37 @@ def referral_downline(members: DataFrame) -> DataFrame:
                       downline.alias("downline"), levels.alias("levels"))
 
 
+def downline_totals(members: DataFrame, weights: DataFrame, group_cols: list[str],
+                    value_cols: list[str]) -> DataFrame:
+    """Per member and group: its own values and their sum over its whole
+    downline (every member below it, not itself).
+
+    ``weights`` holds (id, *group_cols, *value_cols), at most one row per
+    member and group. A member on a sponsor cycle has as downline everyone
+    whose chain runs into that cycle, but itself. Rows with nothing of
+    their own and nothing below are left out.
+    """
+    links = materialize(sponsor_links(members))
+    on_cycle_ids, reach_ids = _cycle_reach(links)
+    weights = materialize(weights)
+    sums = [F.sum(c).alias(c) for c in value_cols]
+    # Cycles: the whole reach of the cycle, less the member's own values.
+    cyc_total = (reach_ids.join(weights, "id").groupBy("cycle_id", *group_cols).agg(*sums))
+    own = weights.select("id", *group_cols, *[F.col(c).alias("_own_" + c) for c in value_cols])
+    cyc_rows = (on_cycle_ids.join(cyc_total, "cycle_id")
+                .join(own, ["id", *group_cols], "left")
+                .select("id", *group_cols, *[(F.col(c) - F.coalesce("_own_" + c, F.lit(0))).alias(c)
+                                              for c in value_cols]))
+    parent = _off_cycle_parents(links, on_cycle_ids)
+    tree = (_sum_up_levels(parent, weights, group_cols, value_cols)
+            .select(F.col("anc").alias("id"), *group_cols, *value_cols))
+    below = tree.unionByName(cyc_rows)
+    out = own.join(below, ["id", *group_cols], "full_outer")
+    return out.select("id", *group_cols,
+                      *[F.coalesce("_own_" + c, F.lit(0)).alias("own_" + c) for c in value_cols],
+                      *[F.coalesce(c, F.lit(0)).alias("downline_" + c) for c in value_cols])
+
+
 def identity_clusters(members: DataFrame, aliases: DataFrame, checkouts: DataFrame) -> DataFrame:
     """Connected components of members linked by a shared address."""
     nodes = (members.select(F.col("id").alias("user_id"))

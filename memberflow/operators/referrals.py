@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from memberflow.functions.text import clean_text, js_trim
+from memberflow.operators.graph import downline_totals
 
 
 def sponsor_code(c) -> F.Column:
@@ -87,3 +88,33 @@ def credit_referrals(members: DataFrame, accepted_codes: DataFrame) -> DataFrame
         .otherwise(F.col("referrals").cast("bigint"))
     return j.select("id", "refid", F.col("referrals").alias("referrals_before"),
                     c.alias("credits"), after.alias("referrals_after"))
+
+
+def referral_tree_revenue(checkouts: DataFrame, members: DataFrame) -> DataFrame:
+    """Paid checkout sales credited along the referral tree, per currency.
+
+    A paid session counts for the member owning its sponsor code (the
+    smallest id with that upper-cased refid): ``own_*`` are the sales under
+    the member's own code, ``downline_*`` those under the codes of every
+    member below it. Currency is trimmed and lower-cased, ``usd`` when
+    missing; amounts of sessions without one count as sales with no
+    revenue. Sales are summed per code and currency before anything joins,
+    so a code that carries a large share of the sessions is one row.
+    """
+    currency = F.lower(js_trim(F.coalesce("currency", F.lit(""))))
+    sales = (checkouts.filter(F.col("payment_status") == "paid")
+             .select(sponsor_code("ref_code").alias("code"),
+                     F.when(currency == "", "usd").otherwise(currency).alias("currency"), "amount_total")
+             .filter(F.col("code") != "")
+             .groupBy("code", "currency")
+             .agg(F.count(F.lit(1)).alias("sales"),
+                  F.coalesce(F.sum("amount_total"), F.lit(0)).alias("revenue_cents")))
+    owners = code_owners(members).select("code", F.col("sponsor_id").alias("id"))
+    weights = sales.join(owners, "code").select("id", "currency", "sales", "revenue_cents")
+    totals = downline_totals(members, weights, ["currency"], ["sales", "revenue_cents"])
+    return totals.join(members.select("id", "refid"), "id", "left").select(
+        "id", "refid", "currency",
+        F.col("own_sales").cast("bigint").alias("own_sales"),
+        F.col("own_revenue_cents").cast("bigint").alias("own_revenue_cents"),
+        F.col("downline_sales").cast("bigint").alias("downline_sales"),
+        F.col("downline_revenue_cents").cast("bigint").alias("downline_revenue_cents"))

@@ -68,6 +68,12 @@ def referral_downline(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.referral_downline(Tables(spark, data_dir).members)
 
 
+def referral_tree_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid sales credited to each member's own code and to its downline."""
+    t = Tables(spark, data_dir)
+    return refs.referral_tree_revenue(t.checkouts, t.members)
+
+
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return graph.identity_clusters(t.members, t.email_aliases, t.checkouts)

@@ -712,3 +712,36 @@ def status_transitions(checkouts, events):
             out[seq] = (sid, prev[0], new, prev[1], prev[2], prev[0] == "paid")
         status[sid] = (new, seq, "event")
     return out
+
+
+def referral_tree_revenue(members, checkouts):
+    """(id, currency) -> (own sales, own cents, downline sales, downline cents)."""
+    links = sponsor_links(members)
+    owners = {}
+    for m in members:
+        if m["refid"] is not None:
+            code = m["refid"].upper()
+            owners[code] = min(owners.get(code, m["id"]), m["id"])
+    own = {}
+    for c in checkouts:
+        code = js_trim(c["ref_code"] or "").upper()
+        if c["payment_status"] != "paid" or code == "" or code not in owners:
+            continue
+        cur = js_trim(c["currency"] or "").lower() or "usd"
+        s = own.setdefault((owners[code], cur), [0, 0])
+        s[0] += 1
+        s[1] += c["amount_total"] or 0
+    out = {k: [v[0], v[1], 0, 0] for k, v in own.items()}
+    for m in links:
+        cur, seen = m, {m}
+        while links.get(cur) is not None:
+            cur = links[cur]
+            if cur in seen:
+                break
+            seen.add(cur)
+            for (i, currency), (n, cents) in own.items():
+                if i == m:
+                    t = out.setdefault((cur, currency), [0, 0, 0, 0])
+                    t[2] += n
+                    t[3] += cents
+    return {k: tuple(v) for k, v in out.items()}

@@ -321,3 +321,40 @@ def test_request_parsing_matches_model(spark, data_root, folder):
     cc = models.clean_contacts({k: v for k, v in want.items() if routes[k] == "create_checkout"})
     got = {r.seq: r.asDict() for r in co_ops.clean_contacts(requests_for(parsed, "create_checkout")).collect()}
     assert {k: {c: v[c] for c in cc[k]} for k, v in got.items()} == cc
+
+
+@pytest.mark.parametrize("folder", FOLDERS + ["sf0.01"])
+def test_referral_tree_revenue_matches_model(spark, data_root, folder):
+    from memberflow.plans import identity
+    f = _folder(data_root, folder)
+    want = models.referral_tree_revenue(_rows(f, "members"), _rows(f, "checkouts"))
+    got = {(r.id, r.currency): (r.own_sales, r.own_revenue_cents, r.downline_sales, r.downline_revenue_cents)
+           for r in identity.referral_tree_revenue(spark, f).collect()}
+    assert got == want
+
+
+def test_referral_tree_revenue_with_cycles(spark):
+    # Made-up members: a chain 4 -> 3 -> 2 -> 1 and a cycle 5 <-> 6 that 7 runs into.
+    ms = [member(1), member(2, referredby="ref1"), member(3, referredby="ref2"), member(4, referredby=" REF3 "),
+          member(5, referredby="REF6"), member(6, referredby="REF5"), member(7, referredby="REF6")]
+    co = []
+    for i, (code, amount, cur) in enumerate([("REF4", 100, "usd"), ("ref3", 200, None), ("REF2", None, "USD"),
+                                             ("REF7", 50, "mxn"), ("REF5", 10, "usd"), ("REF6", 1, "usd")]):
+        co.append(dict(id=i, stripe_session_id=f"cs_{i}", email="a@example.com", ref_code=code, amount_total=amount,
+                       currency=cur, payment_status="paid", lang="es", signup_used=False, created_at=T0,
+                       updated_at=T0))
+    co.append(dict(id=99, stripe_session_id="cs_99", email="b@example.com", ref_code="REF4", amount_total=7,
+                   currency="usd", payment_status="expired", lang="es", signup_used=False, created_at=T0,
+                   updated_at=T0))
+    from memberflow.operators import referrals
+    got = {(r.id, r.currency): (r.own_sales, r.own_revenue_cents, r.downline_sales, r.downline_revenue_cents)
+           for r in referrals.referral_tree_revenue(table(spark, "checkouts", co), table(spark, "members", ms)).collect()}
+    assert got == {
+        (4, "usd"): (1, 100, 0, 0), (3, "usd"): (1, 200, 1, 100), (2, "usd"): (1, 0, 2, 300),
+        (1, "usd"): (0, 0, 3, 300),
+        (7, "mxn"): (1, 50, 0, 0), (5, "usd"): (1, 10, 1, 1), (5, "mxn"): (0, 0, 1, 50),
+        (6, "usd"): (1, 1, 1, 10), (6, "mxn"): (0, 0, 1, 50),
+    }
+    got = {(r.id, r.currency): (r.own_sales, r.own_revenue_cents, r.downline_sales, r.downline_revenue_cents)
+           for r in referrals.referral_tree_revenue(table(spark, "checkouts", co), table(spark, "members", ms)).collect()}
+    assert models.referral_tree_revenue(ms, co) == got
