@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from memberflow.functions.numbers import leading_int
 from memberflow.functions.text import js_trim, like_term
 from memberflow.functions.timeutil import ts_literal, utc_day
+from memberflow.operators.ordered import keyed_row_number
+from memberflow.session import materialize
 
 DEFAULT_SEARCH_TERM = "ma"
 DEFAULT_PAGE_SIZE = 20
@@ -17,6 +19,9 @@ MAX_PAGE_SIZE = 100
 # Largest number of distinct search terms matched against members in one
 # broadcast; more terms are matched in several such passes.
 TERMS_PER_PASS = 2000
+# Deepest result row (page times page size) served by a per-term group
+# limit; deeper pages number a term's matches over ranges instead.
+GROUP_LIMIT_ROWS = 100_000
 
 
 def top_referrers(members: DataFrame, k: int = 10) -> DataFrame:
@@ -147,11 +152,20 @@ def page_members(parsed_requests: DataFrame, members: DataFrame) -> DataFrame:
         return _empty_pages(members, req)
     member_cols = members.select(*PAGE_COLUMNS)
     hits = match_terms(member_cols, req)
-    w = Window.partitionBy("term").orderBy(F.col("created_at").desc_nulls_first(), F.col("id"))
-    # row_number with a literal bound plans as a per-partition group limit
-    # before the shuffle, so each term keeps only the rows some page can show.
-    ranked = (hits.withColumn("position", F.row_number().over(w).cast("bigint"))
-              .filter(F.col("position") <= F.lit(needed)))
+    order = [F.col("created_at").desc_nulls_first(), F.col("id")]
+    if needed <= GROUP_LIMIT_ROWS:
+        # row_number with a literal bound plans as a per-partition group
+        # limit before the shuffle, so each term keeps only the rows some
+        # page can show.
+        w = Window.partitionBy("term").orderBy(*order)
+        ranked = hits.withColumn("position", F.row_number().over(w).cast("bigint"))
+    else:
+        # Deep pages: a term matching most members is numbered over ranges
+        # of its creation times instead of in one task.
+        newest_first = F.coalesce(-F.unix_micros("created_at"), F.lit(-(2 ** 62)))
+        ranked = keyed_row_number(materialize(hits.withColumn("_k", newest_first)), ["term"], "_k", order,
+                                  "position").drop("_k")
+    ranked = ranked.filter(F.col("position") <= F.lit(needed))
     # Each ranked row is copied once per page size used with its term and
     # joined to the requests on (term, page size, page number).
     sizes = req.select("term", "page_size").distinct()

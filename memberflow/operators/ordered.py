@@ -82,3 +82,26 @@ def running_last(df: DataFrame, keys: list[str], order_col: str, value_cols: lis
     for c in value_cols:
         b = b.withColumn(c + suffix, F.coalesce("_in_" + c, "_c_" + c)).drop("_in_" + c, "_c_" + c)
     return b.drop("_rb")
+
+
+def keyed_row_number(df: DataFrame, keys: list[str], range_col: str, order_cols: list, out: str) -> DataFrame:
+    """Adds ``out``: the 1-based position of each row within its key, in the
+    order of ``order_cols``.
+
+    ``range_col`` is numeric and never decreases along that order, so rows
+    cut into ranges of it stay contiguous. Each (key, range) is numbered by
+    its own window and offset by the row counts of the key's earlier ranges
+    (at most ``MAX_RANGES`` rows per key), so a key holding most of the
+    rows is still numbered by many tasks.
+    """
+    bucket, ranges = range_bucket(df, range_col)
+    b = df.withColumn("_rb", bucket)
+    inner = F.row_number().over(Window.partitionBy(*keys, "_rb").orderBy(*order_cols))
+    if ranges == 1:
+        return b.withColumn(out, inner.cast("bigint")).drop("_rb")
+    counts = b.groupBy(*keys, "_rb").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_rb").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, "_rb", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    return (b.withColumn("_in", inner).join(offsets, [*keys, "_rb"])
+            .withColumn(out, (F.col("_off") + F.col("_in")).cast("bigint"))
+            .drop("_rb", "_in", "_off"))

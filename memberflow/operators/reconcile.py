@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from memberflow.operators.identity import fresh_ids
 from memberflow.operators.ordered import running_last
+from memberflow.session import materialize
 from memberflow.sources.tables import CHECKOUT_COLUMNS
 from memberflow.sources.webhooks import NOTICE_ACTIONS
 
@@ -143,7 +144,9 @@ def status_transitions(checkouts: DataFrame, flat: DataFrame, routed: DataFrame)
     probes = setters.select(
         "session_id", (F.col("seq") * 2 - 1).alias("_o"), "seq", "event_id", "received_at", "action",
         F.col("payment_status").alias("to_status"))
-    rows = probes.unionByName(values.unionByName(stored), allowMissingColumns=True)
+    # The running lookup reads its input several times (size, ranges,
+    # windows); keeping these narrow rows parses each body once.
+    rows = materialize(probes.unionByName(values.unionByName(stored), allowMissingColumns=True))
     last = running_last(rows, ["session_id"], "_o", ["_set"], suffix="_prev")
     prev = F.col("_set_prev")
     changed = last.filter(F.col("action").isNotNull()
