@@ -5,8 +5,9 @@ Member emails do not change in this log, so which member a reset request
 reaches is fixed. Every issued token is valid from its issue until the
 member's next issue (or its expiry); a reset presenting it succeeds if it
 is the first presentation in that span before expiry. Only presentations of
-the same token interact, so the per-token part streams over partitions
-sorted by token, each token holding a handful of rows.
+the same token interact: a token inside a single span is settled by a
+grouped minimum; the rare token held by several spans streams over
+partitions sorted by token.
 """
 
 from __future__ import annotations
@@ -15,10 +16,12 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from memberflow.functions.text import norm_email
+from memberflow.operators.ordered import next_in_order
+from memberflow.session import materialize
 from memberflow.sources.tables import MEMBER_COLUMNS
 
 # The fold below runs in Python workers; ship this module's code with it so
@@ -75,18 +78,26 @@ def replay_credentials(members: DataFrame, events: DataFrame):
         F.col("reset_token").alias("token"), F.col("reset_token_expires").alias("expires"))
         .unionByName(issued.select("member", F.col("seq").alias("start"), "token",
                                    (F.col("ts") + F.expr(f"INTERVAL {TOKEN_SECONDS} SECONDS")).alias("expires"))))
-    w = Window.partitionBy("member").orderBy("start")
-    spans = spans.withColumn("end", F.coalesce(F.lead("start").over(w), F.lit(_FAR).cast("bigint")))
+    spans = next_in_order(spans, ["member"], "start", "_next")
+    spans = spans.withColumn("end", F.coalesce(F.col("_next"), F.lit(_FAR).cast("bigint"))).drop("_next")
     spans = spans.withColumn("span", F.concat_ws(":", F.col("member").cast("string"), F.col("start").cast("string")))
     resets = events.filter(F.col("kind") == "reset").select(
         "seq", "ts", "token", (_blank("token") | _blank("new_password_hash")).alias("bad"), "new_password_hash")
     cand = (resets.filter(~F.col("bad")).join(spans.filter(F.col("token").isNotNull()), "token")
             .filter((F.col("start") < F.col("seq")) & (F.col("seq") < F.col("end"))
                     & (F.col("expires") > F.col("ts"))))
-    # Presentations of one token are contiguous after this sort.
-    winners = (cand.select("token", "seq", "member", "span")
-               .repartition("token").sortWithinPartitions("token", "seq", "member")
-               .mapInPandas(_pick_resets, "seq long, member long"))
+    cand = materialize(cand.select("token", "seq", "member", "span"))
+    spans_of_token = cand.groupBy("token").agg(F.count_distinct("span").alias("_spans"))
+    # A token inside one span only: the first presentation in it wins, a
+    # grouped minimum however often the token is presented.
+    single = cand.join(spans_of_token.filter(F.col("_spans") == 1), "token", "left_semi")
+    single_winners = single.groupBy("span").agg(F.min("seq").alias("seq"), F.min("member").alias("member"))
+    # A token held by several spans: presentations settle in seq order;
+    # those of one token are contiguous after this sort.
+    shared = cand.join(spans_of_token.filter(F.col("_spans") > 1), "token", "left_semi")
+    shared_winners = (shared.repartition("token").sortWithinPartitions("token", "seq", "member")
+                      .mapInPandas(_pick_resets, "seq long, member long"))
+    winners = single_winners.select("seq", "member").unionByName(shared_winners)
     resets = resets.join(winners, "seq", "left")
     changes = events.filter(F.col("kind") == "change").select(
         "seq", "ts", "user_id", "password_ok", "new_password_hash")

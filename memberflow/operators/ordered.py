@@ -105,3 +105,20 @@ def keyed_row_number(df: DataFrame, keys: list[str], range_col: str, order_cols:
     return (b.withColumn("_in", inner).join(offsets, [*keys, "_rb"])
             .withColumn(out, (F.col("_off") + F.col("_in")).cast("bigint"))
             .drop("_rb", "_in", "_off"))
+
+
+def next_in_order(df: DataFrame, keys: list[str], order_col: str, out: str) -> DataFrame:
+    """Adds ``out``: the smallest ``order_col`` (bigint) of the row's key that
+    is greater than the row's own, null when there is none.
+
+    The rows' own values are placed at order -2 * v and each row looks up
+    the last of them strictly before -2 * v - 1 (that is, the nearest
+    greater value) with ``running_last``, so a key holding most of the rows
+    is still spread over many tasks.
+    """
+    v = F.col(order_col).cast("bigint")
+    probes = df.withColumn("_o", v * -2 - 1).withColumn("_probe", F.lit(True))
+    values = df.select(*keys, (v * -2).alias("_o"), v.alias("_nv"))
+    both = probes.unionByName(values, allowMissingColumns=True)
+    found = running_last(both, keys, "_o", ["_nv"], suffix="_next")
+    return found.filter(F.col("_probe")).withColumn(out, F.col("_nv_next")).drop("_o", "_probe", "_nv", "_nv_next")

@@ -68,3 +68,13 @@ def test_mock_payment_phases_over_many_ranges(spark, data_root, monkeypatch):
                                 _rows(f, "payments"))
     out, _ = purchases.ingest_mock_payments(requests_for(parsed, "mock_payment"), t.payments)
     assert {r.seq: (r.outcome, r.amount_cents, r.phase) for r in out.collect()} == want
+
+
+def test_credentials_over_many_ranges(spark, data_root, monkeypatch):
+    from memberflow.operators import credentials
+    monkeypatch.setattr(ordered, "RANGE_ROWS", 13)
+    f = _folder(data_root, "sf0.01")
+    t = Tables(spark, f)
+    outs, _ = models.replay_credentials(_rows(f, "members"), _rows(f, "credential_events"))
+    got, _ = credentials.replay_credentials(t.members, t.credential_events)
+    assert {r.seq: (r.kind, r.user_id, r.outcome) for r in got.collect()} == outs

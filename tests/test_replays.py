@@ -163,6 +163,31 @@ def test_reset_tokens_work_once_and_newest_wins(spark):
     assert nxt.first().password_hash == "p2"
 
 
+def test_shared_tokens_and_a_busy_member(spark, monkeypatch):
+    from memberflow.operators import ordered
+    monkeypatch.setattr(ordered, "RANGE_ROWS", 3)
+    ms = [member(1), member(2)]
+    # Made-up reset tokens: member 1 asks ten times; "x" is issued to both members.
+    ev = [dict(seq=i + 1, ts=at(i), kind="forgot", email="m1@example.com", token=f"t{i}") for i in range(10)]
+    ev += [dict(seq=11, ts=at(10), kind="forgot", email="m2@example.com", token="t5"),
+           dict(seq=12, ts=at(11), kind="reset", token="t9", new_password_hash="p1"),
+           dict(seq=13, ts=at(12), kind="reset", token="t3", new_password_hash="p2"),
+           dict(seq=14, ts=at(13), kind="reset", token="t5", new_password_hash="p3"),
+           dict(seq=15, ts=at(14), kind="reset", token="t5", new_password_hash="p4"),
+           dict(seq=16, ts=at(15), kind="forgot", email="m1@example.com", token="x"),
+           dict(seq=17, ts=at(16), kind="forgot", email="m2@example.com", token="x"),
+           dict(seq=18, ts=at(17), kind="reset", token="x", new_password_hash="p5"),
+           dict(seq=19, ts=at(18), kind="reset", token="x", new_password_hash="p6"),
+           dict(seq=20, ts=at(19), kind="reset", token="x", new_password_hash="p7")]
+    out, _ = credentials.replay_credentials(table(spark, "members", ms), table(spark, "credential_events", ev))
+    got = {r.seq: (r.kind, r.user_id, r.outcome) for r in out.collect()}
+    want, _ = models.replay_credentials(ms, ev)
+    assert got == want
+    assert [got[s][1:] for s in (12, 13, 14, 15, 18, 19, 20)] == [
+        (1, "reset"), (None, "invalid_or_expired"), (2, "reset"), (None, "invalid_or_expired"),
+        (1, "reset"), (2, "reset"), (None, "invalid_or_expired")]
+
+
 def test_referral_cycles(spark):
     rows = [member(1, refid="A"), member(2, refid="B", referredby="a"), member(3, refid="C", referredby=" b "),
             member(4, refid="D", referredby="E"), member(5, refid="E", referredby="D"),
