@@ -10,6 +10,7 @@ or below the last applied one (exact copies arriving late) are skipped.
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 from collections.abc import Callable
@@ -39,14 +40,40 @@ def stream_root(spark: SparkSession, name: str, root: str | None = None) -> str:
     raise ValueError("set spark.checkpoint.dir to a shared folder for streaming jobs")
 
 
+# Hash buckets of a keyed snapshot table. A micro-batch reads and rewrites
+# only the buckets holding keys it touches.
+DEFAULT_BUCKETS = 256
+
+
+def bucket_of(key: str, buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
 class SnapshotStream:
+    """Folds micro-batches into snapshots.
+
+    ``keyed`` names tables whose rows change only for the keys of the
+    commands in a batch (table -> key column); ``touched`` gives those keys
+    from a batch's rows (one column). Such a table is stored in hash
+    buckets: a batch reads only the buckets it touches, hands ``apply`` just
+    those rows, and writes just those buckets, with a manifest saying which
+    batch folder holds each bucket. Other tables are read whole and written
+    whole on every batch.
+    """
+
     def __init__(self, spark: SparkSession, root: str, initial: dict[str, DataFrame], apply: ApplyFn,
-                 schemas: dict | None = None):
+                 schemas: dict | None = None, keyed: dict[str, str] | None = None,
+                 touched: Callable[[DataFrame], DataFrame] | None = None, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.root = root
         self.initial = initial
         self.apply = apply
         self.schemas = schemas or {}
+        self.keyed = keyed or {}
+        self.touched = touched
+        self.buckets = buckets
+        if self.keyed and touched is None:
+            raise ValueError("keyed tables need a function giving the keys a batch touches")
 
     def _state_dir(self, batch_id: int) -> str:
         return os.path.join(self.root, "state", f"{batch_id:012d}")
@@ -54,8 +81,24 @@ class SnapshotStream:
     def _done(self, batch_id: int) -> bool:
         return snapshots.exists(self.spark, os.path.join(self._state_dir(batch_id), "_APPLIED"))
 
-    def latest(self, below: int | None = None) -> tuple[dict[str, DataFrame], int | None, int | None]:
-        """(tables, last seq, batch id) of the newest complete batch."""
+    def _manifest(self, batch_id: int, name: str) -> dict[int, int]:
+        """bucket -> batch id whose folder holds it (-1: the bucket is empty)."""
+        text = snapshots.read_marker(self.spark, os.path.join(self._state_dir(batch_id), f"_BUCKETS_{name}"))
+        return {int(k): v for k, v in json.loads(text).items()}
+
+    def _bucket_dir(self, batch_id: int, name: str, bucket: int) -> str:
+        return os.path.join(self._state_dir(batch_id), name, f"bucket={bucket}")
+
+    def _read_buckets(self, name: str, manifest: dict[int, int], only=None) -> DataFrame:
+        paths = [self._bucket_dir(b_id, name, b) for b, b_id in sorted(manifest.items())
+                 if b_id >= 0 and (only is None or b in only)]
+        schema = self.schemas.get(name) or self.initial[name].schema
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _latest_batch(self, below: int | None = None) -> tuple[int | None, int | None]:
+        """(batch id, last seq) of the newest complete batch."""
         names = sorted(snapshots.list_children(self.spark, os.path.join(self.root, "state")), reverse=True)
         for n in names:
             if not n.isdigit():
@@ -64,27 +107,87 @@ class SnapshotStream:
             if below is not None and b >= below:
                 continue
             if self._done(b):
-                d = self._state_dir(b)
-                last = snapshots.read_marker(self.spark, os.path.join(d, "_APPLIED"))
-                tables = {k: snapshots.read_snapshot(self.spark, os.path.join(d, k), self.schemas.get(k))
-                          for k in self.initial}
-                return tables, (int(last) if last not in (None, "", "None") else None), b
-        return dict(self.initial), None, None
+                last = snapshots.read_marker(self.spark, os.path.join(self._state_dir(b), "_APPLIED"))
+                return b, (int(last) if last not in (None, "", "None") else None)
+        return None, None
+
+    def latest(self, below: int | None = None) -> tuple[dict[str, DataFrame], int | None, int | None]:
+        """(tables, last seq, batch id) of the newest complete batch."""
+        b, last = self._latest_batch(below)
+        if b is None:
+            return dict(self.initial), None, None
+        tables = {}
+        for k in self.initial:
+            if k in self.keyed:
+                tables[k] = self._read_buckets(k, self._manifest(b, k))
+            else:
+                tables[k] = snapshots.read_snapshot(self.spark, os.path.join(self._state_dir(b), k),
+                                                    self.schemas.get(k))
+        return tables, last, b
+
+    def _write_buckets(self, df: DataFrame, name: str, batch_id: int, buckets: list[int],
+                       previous: dict[int, int] | None) -> None:
+        """Write the given buckets of ``df`` (all of them when there is no
+        previous manifest) and the new manifest."""
+        key = self.keyed[name]
+        d = os.path.join(self._state_dir(batch_id), name)
+        b = bucket_of(key, self.buckets)
+        rows = df.withColumn("bucket", b)
+        if previous is not None:
+            rows = rows.filter(F.col("bucket").isin(buckets))
+        # One task per bucket, so each bucket is one file per batch.
+        rows.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(d)
+        written = {int(n.split("=", 1)[1]) for n in snapshots.list_children(self.spark, d) if n.startswith("bucket=")}
+        if previous is None:
+            manifest = {i: (batch_id if i in written else -1) for i in range(self.buckets)}
+        else:
+            manifest = dict(previous)
+            manifest.update({i: (batch_id if i in written else -1) for i in buckets})
+        snapshots.write_marker(self.spark, os.path.join(self._state_dir(batch_id), f"_BUCKETS_{name}"),
+                               json.dumps({str(k): v for k, v in sorted(manifest.items())}))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self._done(batch_id):
             return
-        tables, last_seq, _ = self.latest(below=batch_id)
+        prev_batch, last_seq = self._latest_batch(below=batch_id)
         rows = batch if last_seq is None else batch.filter(F.col("seq") > F.lit(last_seq))
         rows = rows.dropDuplicates(["seq"])
         top = rows.agg(F.max("seq")).first()[0]
         d = self._state_dir(batch_id)
+        touched: list[int] = []
+        if self.keyed and top is not None:
+            key = self.touched(rows).columns[0]
+            # At most ``buckets`` small integers reach the driver.
+            touched = sorted(r[0] for r in self.touched(rows).select(bucket_of(key, self.buckets)).distinct()
+                             .collect())
+        previous = {k: (self._manifest(prev_batch, k) if prev_batch is not None else None) for k in self.keyed}
+        tables = {}
+        for k, init in self.initial.items():
+            if k in self.keyed:
+                if previous[k] is None:
+                    tables[k] = init.filter(bucket_of(self.keyed[k], self.buckets).isin(touched))
+                else:
+                    tables[k] = self._read_buckets(k, previous[k], only=set(touched))
+            elif prev_batch is None:
+                tables[k] = init
+            else:
+                tables[k] = snapshots.read_snapshot(self.spark, os.path.join(self._state_dir(prev_batch), k),
+                                                    self.schemas.get(k))
         if top is None:
             new_tables, outputs = tables, {}
         else:
             new_tables, outputs = self.apply(tables, rows)
         for name, df in new_tables.items():
-            df.write.mode("overwrite").parquet(os.path.join(d, name))
+            if name in self.keyed:
+                if previous[name] is None:
+                    # First write: the untouched buckets come from the initial table.
+                    untouched = self.initial[name].filter(
+                        ~bucket_of(self.keyed[name], self.buckets).isin(touched))
+                    df = untouched.unionByName(df.filter(
+                        bucket_of(self.keyed[name], self.buckets).isin(touched)))
+                self._write_buckets(df, name, batch_id, touched, previous[name])
+            else:
+                df.write.mode("overwrite").parquet(os.path.join(d, name))
         for name, df in outputs.items():
             df.write.mode("overwrite").parquet(os.path.join(self.root, "outputs", name, f"{batch_id:012d}"))
         new_last = top if top is not None else last_seq
