@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from memberflow.functions.timeutil import ts_literal
+from memberflow.session import broadcast_if_small
 from memberflow.sources.tables import CATALOG_COLUMNS, SCHEMAS
 
 
@@ -76,11 +77,16 @@ def upsert_catalog(catalog: DataFrame, definitions=DEFAULT_DEFINITIONS,
     return j.select(*[out[c].alias(c) for c in CATALOG_COLUMNS])
 
 
+# Largest catalog joined to progress rows by broadcast.
+MAX_BROADCAST_CATALOG = 100_000
+
+
 def reopen_completed(progress: DataFrame, catalog: DataFrame,
                      as_of: _dt.datetime | None = None) -> DataFrame:
     """Completed rows below their content's total go back to in_progress."""
     totals = catalog.select(F.col("content_key").alias("_k"), F.col("total_units").alias("_total"))
-    j = progress.join(F.broadcast(totals), progress["content_key"] == totals["_k"], "left")
+    totals = broadcast_if_small(totals, MAX_BROADCAST_CATALOG)
+    j = progress.join(totals, progress["content_key"] == totals["_k"], "left")
     hit = (F.col("status") == "completed") & (F.col("current_unit") < F.col("_total"))
     hit = F.coalesce(hit, F.lit(False))
     cols = []

@@ -83,3 +83,12 @@ def materialize(df: DataFrame) -> DataFrame:
     from the lineage, which stays short because loops use ``cut_lineage``.
     """
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast when it holds at most ``max_rows`` rows
+    (checked by reading at most ``max_rows + 1``), else unchanged, so the
+    join falls back to a shuffle."""
+    from pyspark.sql import functions as F
+    small = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if small else df
