@@ -104,10 +104,11 @@ def reserve_emails(aliases: DataFrame, members: DataFrame,
     return aliases.select("id", "user_id", "email", "created_at").unionByName(new)
 
 
-def fresh_ids(existing: DataFrame, id_col: str = "id") -> F.Column:
+def fresh_ids(existing: DataFrame, id_col: str = "id", floor: int | None = None) -> F.Column:
     """Ids for new rows that no existing row uses: above the current largest
-    id, unique across partitions (not dense)."""
-    top = existing.select(F.max(id_col)).first()[0] or 0
+    id (and above ``floor``, the largest id of rows not in ``existing``),
+    unique across partitions (not dense)."""
+    top = max(existing.select(F.max(id_col)).first()[0] or 0, floor or 0)
     return F.lit(int(top) + 1) + F.monotonically_increasing_id()
 
 

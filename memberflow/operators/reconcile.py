@@ -64,14 +64,16 @@ def summarize_events(events: DataFrame) -> DataFrame:
     return events.groupBy("session_id").agg(*aggs)
 
 
-def apply_checkout_events(checkouts: DataFrame, events: DataFrame) -> DataFrame:
+def apply_checkout_events(checkouts: DataFrame, events: DataFrame, id_floor: int | None = None) -> DataFrame:
     """The next checkout snapshot after applying ``events`` in seq order.
 
     A notice for a session the table does not hold yet (and that no earlier
     upsert created) is lost; every other rule follows the per-column table of
     the site: intents keep the last non-null, contact text the last
     non-empty, email/lang/amount/currency the last upsert, status and
-    updated_at the last event, paid_at the first paid upsert.
+    updated_at the last event, paid_at the first paid upsert. Every rule is
+    per session, so ``checkouts`` may be any set of whole sessions; new rows
+    then take ids above ``id_floor``, the largest id of the full table.
     """
     summary = summarize_events(events)
     cur = checkouts.select(*CHECKOUT_COLUMNS).withColumn("_exists", F.lit(True))
@@ -95,7 +97,7 @@ def apply_checkout_events(checkouts: DataFrame, events: DataFrame) -> DataFrame:
     out["user_id"] = F.when(exists, F.col("user_id"))
     out["signup_used"] = F.when(exists, F.col("signup_used")).otherwise(F.lit(False))
     out["signup_used_at"] = F.when(exists, F.col("signup_used_at"))
-    out["id"] = F.when(exists, F.col("id")).otherwise(fresh_ids(checkouts, "id"))
+    out["id"] = F.when(exists, F.col("id")).otherwise(fresh_ids(checkouts, "id", id_floor))
     return j.select(*[out[c].alias(c) for c in CHECKOUT_COLUMNS])
 
 

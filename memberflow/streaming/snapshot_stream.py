@@ -11,6 +11,7 @@ or below the last applied one (exact copies arriving late) are skipped.
 from __future__ import annotations
 
 import json
+import math
 import os
 import tempfile
 from collections.abc import Callable
@@ -41,8 +42,13 @@ def stream_root(spark: SparkSession, name: str, root: str | None = None) -> str:
 
 
 # Hash buckets of a keyed snapshot table. A micro-batch reads and rewrites
-# only the buckets holding keys it touches.
-DEFAULT_BUCKETS = 256
+# only the buckets holding keys it touches. Unless given, the number of
+# buckets is chosen at the first write from the table's size (about
+# ROWS_PER_BUCKET rows each) and kept in the manifest: a small table stays one
+# bucket, rewritten whole, and a large one is split so that a micro-batch
+# touching few keys rewrites a small part of it.
+ROWS_PER_BUCKET = 2_000_000
+MAX_BUCKETS = 65_536
 
 
 def bucket_of(key: str, buckets: int) -> F.Column:
@@ -59,11 +65,17 @@ class SnapshotStream:
     those rows, and writes just those buckets, with a manifest saying which
     batch folder holds each bucket. Other tables are read whole and written
     whole on every batch.
+
+    ``id_columns`` names, for keyed tables, an id column whose largest value
+    over the whole table the manifest keeps; ``apply`` is then called with a
+    third argument, table -> that largest id, so new rows can take ids no
+    untouched bucket uses.
     """
 
     def __init__(self, spark: SparkSession, root: str, initial: dict[str, DataFrame], apply: ApplyFn,
                  schemas: dict | None = None, keyed: dict[str, str] | None = None,
-                 touched: Callable[[DataFrame], DataFrame] | None = None, buckets: int = DEFAULT_BUCKETS):
+                 touched: Callable[[DataFrame], DataFrame] | None = None, buckets: int | None = None,
+                 id_columns: dict[str, str] | None = None):
         self.spark = spark
         self.root = root
         self.initial = initial
@@ -72,6 +84,7 @@ class SnapshotStream:
         self.keyed = keyed or {}
         self.touched = touched
         self.buckets = buckets
+        self.id_columns = id_columns or {}
         if self.keyed and touched is None:
             raise ValueError("keyed tables need a function giving the keys a batch touches")
 
@@ -81,10 +94,19 @@ class SnapshotStream:
     def _done(self, batch_id: int) -> bool:
         return snapshots.exists(self.spark, os.path.join(self._state_dir(batch_id), "_APPLIED"))
 
+    def _manifest_doc(self, batch_id: int, name: str) -> dict:
+        text = snapshots.read_marker(self.spark, os.path.join(self._state_dir(batch_id), f"_BUCKETS_{name}"))
+        return json.loads(text)
+
     def _manifest(self, batch_id: int, name: str) -> dict[int, int]:
         """bucket -> batch id whose folder holds it (-1: the bucket is empty)."""
-        text = snapshots.read_marker(self.spark, os.path.join(self._state_dir(batch_id), f"_BUCKETS_{name}"))
-        return {int(k): v for k, v in json.loads(text).items()}
+        return {int(k): v for k, v in self._manifest_doc(batch_id, name)["buckets"].items()}
+
+    def _max_id(self, batch_id: int | None, name: str) -> int | None:
+        """Largest id of a keyed table after a batch (before any: the initial table's)."""
+        if batch_id is not None:
+            return self._manifest_doc(batch_id, name).get("max_id")
+        return self.initial[name].agg(F.max(self.id_columns[name])).first()[0]
 
     def _bucket_dir(self, batch_id: int, name: str, bucket: int) -> str:
         return os.path.join(self._state_dir(batch_id), name, f"bucket={bucket}")
@@ -125,13 +147,21 @@ class SnapshotStream:
                                                     self.schemas.get(k))
         return tables, last, b
 
-    def _write_buckets(self, df: DataFrame, name: str, batch_id: int, buckets: list[int],
-                       previous: dict[int, int] | None) -> None:
+    def _bucket_count(self, batch_id: int | None, name: str) -> int:
+        if batch_id is not None:
+            return int(self._manifest_doc(batch_id, name)["n_buckets"])
+        if self.buckets:
+            return self.buckets
+        n = self.initial[name].count()
+        return max(1, min(MAX_BUCKETS, math.ceil(n / ROWS_PER_BUCKET)))
+
+    def _write_buckets(self, df: DataFrame, name: str, batch_id: int, n_buckets: int, buckets: list[int],
+                       previous: dict[int, int] | None, max_id: int | None) -> None:
         """Write the given buckets of ``df`` (all of them when there is no
         previous manifest) and the new manifest."""
         key = self.keyed[name]
         d = os.path.join(self._state_dir(batch_id), name)
-        b = bucket_of(key, self.buckets)
+        b = bucket_of(key, n_buckets)
         rows = df.withColumn("bucket", b)
         if previous is not None:
             rows = rows.filter(F.col("bucket").isin(buckets))
@@ -139,12 +169,18 @@ class SnapshotStream:
         rows.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(d)
         written = {int(n.split("=", 1)[1]) for n in snapshots.list_children(self.spark, d) if n.startswith("bucket=")}
         if previous is None:
-            manifest = {i: (batch_id if i in written else -1) for i in range(self.buckets)}
+            manifest = {i: (batch_id if i in written else -1) for i in range(n_buckets)}
         else:
             manifest = dict(previous)
             manifest.update({i: (batch_id if i in written else -1) for i in buckets})
+        doc = {"n_buckets": n_buckets, "buckets": {str(k): v for k, v in sorted(manifest.items())}}
+        if name in self.id_columns:
+            # The written buckets are read back for their largest id only.
+            top = (self.spark.read.parquet(d).agg(F.max(self.id_columns[name])).first()[0]
+                   if written else None)
+            doc["max_id"] = max([v for v in (max_id, top) if v is not None], default=None)
         snapshots.write_marker(self.spark, os.path.join(self._state_dir(batch_id), f"_BUCKETS_{name}"),
-                               json.dumps({str(k): v for k, v in sorted(manifest.items())}))
+                               json.dumps(doc))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self._done(batch_id):
@@ -154,38 +190,46 @@ class SnapshotStream:
         rows = rows.dropDuplicates(["seq"])
         top = rows.agg(F.max("seq")).first()[0]
         d = self._state_dir(batch_id)
-        touched: list[int] = []
-        if self.keyed and top is not None:
-            key = self.touched(rows).columns[0]
-            # At most ``buckets`` small integers reach the driver.
-            touched = sorted(r[0] for r in self.touched(rows).select(bucket_of(key, self.buckets)).distinct()
-                             .collect())
         previous = {k: (self._manifest(prev_batch, k) if prev_batch is not None else None) for k in self.keyed}
+        n_buckets = {k: self._bucket_count(prev_batch, k) for k in self.keyed}
+        touched: dict[str, list[int]] = {k: [] for k in self.keyed}
+        for k in self.keyed:
+            if top is None:
+                continue
+            if n_buckets[k] == 1:
+                touched[k] = [0]
+                continue
+            keys = self.touched(rows)
+            # At most n_buckets small integers reach the driver.
+            touched[k] = sorted(r[0] for r in keys.select(bucket_of(keys.columns[0], n_buckets[k]))
+                                .distinct().collect())
         tables = {}
         for k, init in self.initial.items():
             if k in self.keyed:
                 if previous[k] is None:
-                    tables[k] = init.filter(bucket_of(self.keyed[k], self.buckets).isin(touched))
+                    tables[k] = init.filter(bucket_of(self.keyed[k], n_buckets[k]).isin(touched[k]))
                 else:
-                    tables[k] = self._read_buckets(k, previous[k], only=set(touched))
+                    tables[k] = self._read_buckets(k, previous[k], only=set(touched[k]))
             elif prev_batch is None:
                 tables[k] = init
             else:
                 tables[k] = snapshots.read_snapshot(self.spark, os.path.join(self._state_dir(prev_batch), k),
                                                     self.schemas.get(k))
+        floors = {k: self._max_id(prev_batch, k) for k in self.id_columns}
         if top is None:
             new_tables, outputs = tables, {}
+        elif self.id_columns:
+            new_tables, outputs = self.apply(tables, rows, floors)
         else:
             new_tables, outputs = self.apply(tables, rows)
         for name, df in new_tables.items():
             if name in self.keyed:
+                in_touched = bucket_of(self.keyed[name], n_buckets[name]).isin(touched[name])
                 if previous[name] is None:
                     # First write: the untouched buckets come from the initial table.
-                    untouched = self.initial[name].filter(
-                        ~bucket_of(self.keyed[name], self.buckets).isin(touched))
-                    df = untouched.unionByName(df.filter(
-                        bucket_of(self.keyed[name], self.buckets).isin(touched)))
-                self._write_buckets(df, name, batch_id, touched, previous[name])
+                    df = self.initial[name].filter(~in_touched).unionByName(df.filter(in_touched))
+                self._write_buckets(df, name, batch_id, n_buckets[name], touched[name], previous[name],
+                                    floors.get(name))
             else:
                 df.write.mode("overwrite").parquet(os.path.join(d, name))
         for name, df in outputs.items():
