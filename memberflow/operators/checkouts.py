@@ -220,3 +220,29 @@ def screen_signups(signups: DataFrame, checkouts: DataFrame, members: DataFrame)
                     outcome.alias("outcome"), "password_hash", "new_user_id",
                     F.when(found, F.col("refid")).alias("refid"), "phone_digits",
                     "c_full_name", "c_email", "c_phone", "c_country", "c_ref_code", "c_lang")
+
+
+def repeat_paid_buyers(checkouts: DataFrame) -> DataFrame:
+    """Buyers charged more than once: per buyer email (trimmed, lower-cased)
+    and currency (trimmed, lower-cased, ``usd`` when missing), the paid
+    sessions when there are two or more, with their cents, how many carried
+    no amount, the first and last payment, how many were used for an
+    account and how many distinct members they are linked to.
+
+    One grouped aggregate that combines map-side, so a buyer with a very
+    large share of the sessions is still one partial row per task.
+    """
+    currency = F.lower(js_trim(F.coalesce("currency", F.lit(""))))
+    paid = (checkouts.filter(F.col("payment_status") == "paid")
+            .select(F.lower(js_trim(F.coalesce("email", F.lit("")))).alias("email_key"),
+                    F.when(currency == "", "usd").otherwise(currency).alias("currency"),
+                    "amount_total", "paid_at", "signup_used", "user_id")
+            .filter(F.col("email_key") != ""))
+    return (paid.groupBy("email_key", "currency")
+            .agg(F.count(F.lit(1)).alias("paid_sessions"),
+                 F.coalesce(F.sum("amount_total"), F.lit(0)).cast("bigint").alias("paid_cents"),
+                 F.count_if(F.col("amount_total").isNull()).alias("unpriced_sessions"),
+                 F.min("paid_at").alias("first_paid_at"), F.max("paid_at").alias("last_paid_at"),
+                 F.count_if(F.coalesce(F.col("signup_used"), F.lit(False))).alias("used_sessions"),
+                 F.count_distinct("user_id").alias("linked_members"))
+            .filter(F.col("paid_sessions") > 1))

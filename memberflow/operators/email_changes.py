@@ -12,9 +12,11 @@ later asks for one of the two addresses. The job therefore runs in rounds:
 * when a round yields the same set of moves as the one before, every
   outcome is consistent with a one-by-one replay in seq order.
 
-Each round is one cogrouped ``applyInPandas``. A member's group holds its
-own commands, its open change and the holders of the few addresses it asks
-for, never another member's log.
+Each round is one ``mapInPandas`` over partitions sorted by member: a
+member's open change, the holders of the few addresses it asks for and then
+its commands arrive in that order, and the commands are applied as they
+stream by, so no member's log is held in memory and no other member's log is
+read. Later rounds fold only the members whose addresses saw changed moves.
 """
 
 from __future__ import annotations

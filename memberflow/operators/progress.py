@@ -429,3 +429,34 @@ def weekly_velocity(outcomes: DataFrame) -> DataFrame:
         .cast("bigint").alias("units_to_date"),
         (F.datediff("week_start", prev) / 7).cast("int").alias("weeks_since_previous"),
         "first_at", "last_at")
+
+
+def quiz_attempt_summary(scored: DataFrame) -> DataFrame:
+    """Per member who took the quiz: attempts, complete attempts, best score,
+    and for members who reached a passing score, the attempts it took (the
+    passing one included), when the first attempt and the first pass
+    arrived (by seq) and the seconds between them.
+
+    Scores only: whether a pass also unlocked content depends on the replay.
+    The first passing seq is one row per member; the attempts join it on the
+    member id, a join whose large side adaptive execution splits when one
+    member holds many attempts.
+    """
+    s = scored.select("user_id", "seq", "ts", "complete", "score", "passed")
+    first = s.groupBy("user_id").agg(F.min(F.when(F.col("passed"), F.col("seq"))).alias("first_pass_seq"))
+    j = s.join(first, "user_id")
+    fp = F.col("first_pass_seq")
+    out = j.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count_if(F.col("complete")).alias("complete_attempts"),
+        F.max("score").alias("best_score"),
+        F.max(fp).alias("first_pass_seq"),
+        F.count_if(F.col("seq") <= fp).alias("_upto"),
+        F.min_by("ts", "seq").alias("first_attempt_at"),
+        F.min_by("ts", F.when(F.col("seq") == fp, F.col("seq"))).alias("first_pass_at"))
+    secs = F.floor((F.unix_micros("first_pass_at") - F.unix_micros("first_attempt_at")) / F.lit(1_000_000))
+    return out.select(
+        "user_id", F.col("attempts").cast("bigint").alias("attempts"),
+        F.col("complete_attempts").cast("bigint").alias("complete_attempts"), "best_score",
+        F.when(fp.isNotNull(), F.col("_upto")).cast("bigint").alias("attempts_to_pass"),
+        "first_attempt_at", "first_pass_at", secs.cast("bigint").alias("seconds_to_pass"))

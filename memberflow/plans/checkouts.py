@@ -23,6 +23,11 @@ def checkout_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.checkout_funnel_daily(Tables(spark, data_dir).checkouts)
 
 
+def repeat_paid_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers with more than one paid session, to refund or link them."""
+    return ops.repeat_paid_buyers(Tables(spark, data_dir).checkouts)
+
+
 def consume_stale_purchases(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     t = Tables(spark, data_dir)
     return ops.consume_stale_purchases(t.checkouts, t.members, as_of)
@@ -166,3 +171,16 @@ WITH c AS (SELECT upper({sq.trim('ref_code')}) AS code FROM checkouts WHERE ref_
      k AS (SELECT code, count(*) AS n FROM c WHERE code <> '' GROUP BY code)
 SELECT code, n AS est_sessions FROM k WHERE n >= 0.01 * (SELECT sum(n) FROM k)
 """
+
+REPEAT_PAID_BUYERS_SQL = f"""
+WITH p AS (SELECT {sq.norm_email('email')} AS email_key,
+                  coalesce(nullif(lower({sq.trim("coalesce(currency, '')")}), ''), 'usd') AS currency,
+                  amount_total, paid_at, signup_used, user_id
+           FROM checkouts WHERE payment_status = 'paid')
+SELECT email_key, currency, count(*) AS paid_sessions, CAST(coalesce(sum(amount_total), 0) AS BIGINT) AS paid_cents,
+       count(*) FILTER (WHERE amount_total IS NULL) AS unpriced_sessions,
+       {sq.utc('min(paid_at)')} AS first_paid_at, {sq.utc('max(paid_at)')} AS last_paid_at,
+       count(*) FILTER (WHERE coalesce(signup_used, false)) AS used_sessions,
+       count(DISTINCT user_id) AS linked_members
+FROM p WHERE email_key <> '' GROUP BY 1, 2 HAVING count(*) > 1
+"""

@@ -34,6 +34,11 @@ def quiz_item_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.quiz_item_stats(ops.score_quizzes(_quizzes(Tables(spark, data_dir))))
 
 
+def quiz_attempt_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quiz attempts per member and how many it took to reach a passing score."""
+    return ops.quiz_attempt_summary(ops.score_quizzes(_quizzes(Tables(spark, data_dir))))
+
+
 def quiz_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return ops.quiz_eligibility(ops.score_quizzes(_quizzes(t)), t.content_progress, t.content_catalog)
@@ -162,3 +167,19 @@ SELECT k.question, CAST(coalesce(sum(g.n), 0) AS BIGINT) AS attempts,
        arg_min(g.answer, (-g.n, g.answer)) FILTER (WHERE g.answer <> g.key) AS most_common_wrong
 FROM k LEFT JOIN g ON g.question = k.question GROUP BY k.question
 """
+
+QUIZ_ATTEMPT_SUMMARY_SQL = f"""
+WITH s AS (SELECT q.*, p.ts FROM ({SCORE_QUIZZES_SQL}) q JOIN progress_commands p USING (seq)),
+     f AS (SELECT user_id, min(seq) FILTER (WHERE passed) AS fp FROM s GROUP BY 1),
+     g AS (SELECT s.user_id, count(*) AS attempts, count(*) FILTER (WHERE complete) AS complete_attempts,
+                  max(score) AS best_score, any_value(f.fp) AS fp,
+                  count(*) FILTER (WHERE seq <= f.fp) AS upto,
+                  arg_min(ts, seq) AS first_attempt_at,
+                  arg_min(ts, seq) FILTER (WHERE seq = f.fp) AS first_pass_at
+           FROM s JOIN f USING (user_id) GROUP BY s.user_id)
+SELECT user_id, CAST(attempts AS BIGINT) AS attempts, CAST(complete_attempts AS BIGINT) AS complete_attempts,
+       best_score, CAST(CASE WHEN fp IS NOT NULL THEN upto END AS BIGINT) AS attempts_to_pass,
+       {sq.utc('first_attempt_at')} AS first_attempt_at, {sq.utc('first_pass_at')} AS first_pass_at,
+       CAST(floor((epoch_us(first_pass_at) - epoch_us(first_attempt_at)) / 1e6) AS BIGINT) AS seconds_to_pass
+FROM g
+"""

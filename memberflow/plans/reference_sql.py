@@ -25,6 +25,7 @@ def reference_sql() -> dict[str, str]:
         "email_conflicts": identity.EMAIL_CONFLICTS_SQL,
         "latest_unused_purchase": checkouts.LATEST_UNUSED_PURCHASE_SQL,
         "checkout_funnel_daily": checkouts.CHECKOUT_FUNNEL_DAILY_SQL,
+        "repeat_paid_buyers": checkouts.REPEAT_PAID_BUYERS_SQL,
         "consume_stale_purchases": checkouts.CONSUME_STALE_PURCHASES_SQL,
         "backfill_purchase_owners": checkouts.BACKFILL_PURCHASE_OWNERS_SQL,
         "approx_top_ref_codes": checkouts.APPROX_TOP_REF_CODES_SQL,
@@ -38,6 +39,7 @@ def reference_sql() -> dict[str, str]:
         "score_quizzes": progress.SCORE_QUIZZES_SQL,
         "quiz_eligibility": progress.QUIZ_ELIGIBILITY_SQL,
         "quiz_item_stats": progress.QUIZ_ITEM_STATS_SQL,
+        "quiz_attempt_summary": progress.QUIZ_ATTEMPT_SUMMARY_SQL,
         "conform_schema": startup.CONFORM_SCHEMA_SQL,
         "reopen_completed": startup.REOPEN_COMPLETED_SQL,
         "upsert_catalog": startup.UPSERT_CATALOG_SQL,
