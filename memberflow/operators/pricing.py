@@ -51,38 +51,58 @@ def gate_status(payments: DataFrame, as_of: _dt.datetime | None = None,
         "total_payments", "phase", "limit_per_hour", "price", "reward")
 
 
-def gate_timeline(payments: DataFrame, phases=DEFAULT_PHASES) -> DataFrame:
-    """For every payment, the gate just after it, over the whole ledger.
+def gate_at(payments: DataFrame, instants: DataFrame, phases=DEFAULT_PHASES) -> DataFrame:
+    """The gate at each of many instants: ``instants`` holds (id, at), one
+    row per id; the result adds the all-time count of payments up to ``at``
+    (ties included), the payments of the hour before it, the phase, whether
+    the gate is open and, when closed, the seconds until the oldest payment
+    of that hour leaves it.
 
     Everything is a running aggregate over one time order, computed range
     by range (``operators.ordered``), so no task holds more than one range
-    of the ledger however the sales cluster in time:
-
-    * all-time count up to t: running count of payments (ties included);
-    * payments before t - 60 min: each payment also asks at its own
-      t - 60 min, merged into the same order before equal times;
-    * earliest payment of the hour: the first payment at or after
-      t - 60 min, read by a running "last value" in reverse order.
+    of the ledger however the sales cluster in time. Payments sit at
+    2 * t + 1; each instant asks at its own 2 * t + 1 for the count up to
+    it (ties included) and at 2 * (t - 60 min) for the count before its
+    hour; the first payment at or after t - 60 min is read by a running
+    "last value" in reverse order.
     """
-    p = payments.select("id", "created_at", F.unix_micros("created_at").alias("us"))
-    p = running_sum(p.withColumn("_one", F.lit(1)), "us", "_one", "total_payments", inclusive=True).drop("_one")
-    data = p.select("id", (F.col("us") * 2 + 1).alias("k"), F.lit(1).alias("w"), F.col("us").alias("v"),
-                    F.lit(False).alias("ask"))
-    asks = p.select("id", ((F.col("us") - F.lit(_WINDOW_MICROS)) * 2).alias("k"), F.lit(0).alias("w"),
-                    F.lit(None).cast("bigint").alias("v"), F.lit(True).alias("ask"))
-    merged = materialize(data.unionByName(asks))
-    before = running_sum(merged, "k", "w", "before", inclusive=True).filter("ask").select("id", "before")
-    first = (running_last(merged.withColumn("rk", -F.col("k")), [], "rk", ["v"])
-             .filter("ask").select("id", F.col("v_last").alias("earliest_us")))
-    j = p.join(before, "id").join(first, "id")
+    pay = payments.select(F.unix_micros("created_at").alias("us"))
+    at = F.unix_micros("at")
+    data = pay.select((F.col("us") * 2 + 1).alias("k"), F.lit(1).alias("w"), F.col("us").alias("v"),
+                      F.lit(None).cast("bigint").alias("id"), F.lit(0).alias("ask"))
+    ends = instants.select((at * 2 + 1).alias("k"), F.lit(0).alias("w"), F.lit(None).cast("bigint").alias("v"),
+                           "id", F.lit(1).alias("ask"))
+    starts = instants.select(((at - F.lit(_WINDOW_MICROS)) * 2).alias("k"), F.lit(0).alias("w"),
+                             F.lit(None).cast("bigint").alias("v"), "id", F.lit(2).alias("ask"))
+    merged = materialize(data.unionByName(ends).unionByName(starts))
+    cum = running_sum(merged, "k", "w", "cum", inclusive=True).filter(F.col("ask") != 0)
+    total = cum.filter(F.col("ask") == 1).select("id", F.col("cum").alias("total_payments"))
+    before = cum.filter(F.col("ask") == 2).select("id", F.col("cum").alias("before"))
+    first = (running_last(merged.filter(F.col("ask") != 1).withColumn("rk", -F.col("k")), [], "rk", ["v"])
+             .filter(F.col("ask") == 2).select("id", F.col("v_last").alias("earliest_us")))
+    j = instants.join(total, "id").join(before, "id").join(first, "id")
     j = j.withColumn("last_hour", (F.col("total_payments") - F.col("before")).cast("bigint"))
     pc = phase_columns("total_payments", phases)
     j = j.withColumn("phase", pc["phase"]).withColumn("limit_per_hour", pc["limit_per_hour"])
     open_ = F.col("last_hour") < F.col("limit_per_hour")
-    secs = (F.col("earliest_us") + F.lit(_WINDOW_MICROS) - F.col("us")) / F.lit(1e6)
+    secs = (F.col("earliest_us") + F.lit(_WINDOW_MICROS) - F.unix_micros("at")) / F.lit(1e6)
     retry = F.when(open_, F.lit(0)).otherwise(F.greatest(F.round(secs, 0), F.lit(0.0))).cast("bigint")
-    return j.select("id", "created_at", "total_payments", "phase", "limit_per_hour", "last_hour",
-                    open_.alias("open"), retry.alias("retry_seconds"))
+    return j.select("*", open_.alias("open"), retry.alias("retry_seconds")).drop("before", "earliest_us")
+
+
+def gate_timeline(payments: DataFrame, phases=DEFAULT_PHASES) -> DataFrame:
+    """For every payment, the gate just after it, over the whole ledger."""
+    g = gate_at(payments, payments.select("id", F.col("created_at").alias("at")), phases)
+    return g.select("id", F.col("at").alias("created_at"), "total_payments", "phase", "limit_per_hour",
+                    "last_hour", "open", "retry_seconds")
+
+
+def gate_at_requests(requests: DataFrame, payments: DataFrame, phases=DEFAULT_PHASES) -> DataFrame:
+    """The gate as its status endpoint showed it when each request arrived
+    (``requests`` holds seq and ts)."""
+    g = gate_at(payments, requests.select(F.col("seq").alias("id"), F.col("ts").alias("at")), phases)
+    return g.select(F.col("id").alias("seq"), F.col("at").alias("ts"), "total_payments", "phase",
+                    "limit_per_hour", "last_hour", "open", "retry_seconds")
 
 
 def daily_ledger_by_phase(payments: DataFrame) -> DataFrame:

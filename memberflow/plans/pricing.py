@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from memberflow.functions import sql_text as sq
 from memberflow.functions.phases import phase_case_sql
@@ -22,6 +23,14 @@ def gate_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.gate_timeline(Tables(spark, data_dir).payments)
 
 
+def gate_at_checkout_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales gate as it stood when each checkout request arrived, to
+    count the purchases started while sales showed as closed."""
+    t = Tables(spark, data_dir)
+    requests = t.public_requests.filter(F.col("route") == "create_checkout").select("seq", "ts")
+    return ops.gate_at_requests(requests, t.payments)
+
+
 def daily_ledger_by_phase(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.daily_ledger_by_phase(Tables(spark, data_dir).payments)
 
@@ -88,3 +97,22 @@ SELECT CAST(created_at AS DATE) AS day, count(*) AS payments, count(*) FILTER (W
        count(DISTINCT CASE WHEN NOT open THEN date_trunc('hour', created_at) END) AS closed_hours
 FROM t GROUP BY 1
 """
+
+GATE_AT_CHECKOUT_REQUESTS_SQL = f"""
+WITH r AS (SELECT seq, ts FROM public_requests WHERE route = 'create_checkout'),
+     w AS (SELECT r.seq, r.ts,
+                  (SELECT count(*) FROM payments p WHERE p.created_at <= r.ts) AS n,
+                  (SELECT count(*) FROM payments p
+                   WHERE p.created_at >= r.ts - INTERVAL 60 MINUTE AND p.created_at <= r.ts) AS last_hour,
+                  (SELECT min(p.created_at) FROM payments p
+                   WHERE p.created_at >= r.ts - INTERVAL 60 MINUTE AND p.created_at <= r.ts) AS earliest
+           FROM r),
+     p AS (SELECT *, CAST({_PHASE['limit_per_hour']} AS INTEGER) AS limit_per_hour,
+                  CAST({_PHASE['phase']} AS INTEGER) AS phase FROM w)
+SELECT seq, {sq.utc('ts')} AS ts, n AS total_payments, phase, limit_per_hour, last_hour,
+       last_hour < limit_per_hour AS open,
+       CAST(CASE WHEN last_hour < limit_per_hour THEN 0
+                 ELSE greatest(round((epoch_us(earliest) + 3600000000 - epoch_us(ts)) / 1e6), 0) END
+            AS BIGINT) AS retry_seconds
+FROM p
+"""

@@ -32,6 +32,7 @@ def reference_sql() -> dict[str, str]:
         "current_phase": pricing.CURRENT_PHASE_SQL,
         "gate_status": pricing.GATE_STATUS_SQL,
         "gate_timeline": pricing.GATE_TIMELINE_SQL,
+        "gate_at_checkout_requests": pricing.GATE_AT_CHECKOUT_REQUESTS_SQL,
         "daily_ledger_by_phase": pricing.DAILY_LEDGER_BY_PHASE_SQL,
         "gate_closed_hours": pricing.GATE_CLOSED_HOURS_SQL,
         "progress_matrix": progress.PROGRESS_MATRIX_SQL,

@@ -78,3 +78,15 @@ def test_credentials_over_many_ranges(spark, data_root, monkeypatch):
     outs, _ = models.replay_credentials(_rows(f, "members"), _rows(f, "credential_events"))
     got, _ = credentials.replay_credentials(t.members, t.credential_events)
     assert {r.seq: (r.kind, r.user_id, r.outcome) for r in got.collect()} == outs
+
+
+def test_gate_at_checkout_requests_over_many_ranges(spark, data_root, monkeypatch):
+    monkeypatch.setattr(ordered, "RANGE_ROWS", 31)
+    f = _folder(data_root, "sf0.01")
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in ("payments", "public_requests"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(f, name + '.parquet')}')")
+    df = pricing.gate_at_checkout_requests(spark, f)
+    a, b = diff(rows_of_spark(df), rows_of_duckdb(con, pricing.GATE_AT_CHECKOUT_REQUESTS_SQL, df.columns))
+    assert not a and not b
