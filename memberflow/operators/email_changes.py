@@ -283,7 +283,13 @@ def _trim_lower(s) -> str:
 def replay_email_log(commands: DataFrame, members: DataFrame, aliases: DataFrame, checkouts: DataFrame,
                      pending: DataFrame) -> EmailReplay:
     """Replay email-change requests and confirmations in seq order."""
-    cmds = materialize(_prepare_commands(commands, members))
+    prepared = materialize(_prepare_commands(commands, members))
+    # Outcomes fixed by the command alone (the fold's first checks) change
+    # no state; they are settled here, so a member flooding bad commands does
+    # not lengthen its fold.
+    pre = _stateless_outcome()
+    stateless = prepared.filter(pre.isNotNull()).select("seq", "user_id", "kind", pre.alias("outcome"))
+    cmds = materialize(prepared.filter(pre.isNull()))
     info = (members.select(F.col("id").alias("user_id"), "email")
             .join(pending.select("user_id", F.col("new_email").alias("p_new_email"),
                                  F.col("code_hash").alias("p_code_hash"), F.col("attempts").alias("p_attempts"),
@@ -328,10 +334,22 @@ def replay_email_log(commands: DataFrame, members: DataFrame, aliases: DataFrame
         if users.isEmpty():
             break
         used = moves
-    outcomes = result.filter(F.col("rec") == "cmd").select("seq", "user_id", "kind", "outcome")
+    outcomes = (result.filter(F.col("rec") == "cmd").select("seq", "user_id", "kind", "outcome")
+                .unionByName(stateless))
     return _snapshots(result, outcomes, members, aliases, pending, rounds)
 
 
+def _stateless_outcome() -> F.Column:
+    """The outcome of a prepared command when the command alone decides it,
+    in the order the fold checks (see ``MemberFold.step``), else null."""
+    request = F.col("kind") == REQUEST
+    return (F.when(request & ~F.col("is_member"), "not_found")
+            .when(request & ~F.col("shape_ok"), "invalid_email")
+            .when(request & F.col("password_ok").isNull(), "password_required")
+            .when(~request & ~F.col("code_ok"), "malformed_code")
+            .when(~request & ~F.col("is_member"), "not_found"))
+
+
 def _fold_all(cmds: DataFrame, info: DataFrame, book: DataFrame) -> DataFrame:
     """Fold every member's commands with its open change and address book.
 
