@@ -3,7 +3,7 @@ clusters (members linked by shared email addresses).
 
 Both are iterative DataFrame jobs: pointer jumping for the referral chains
 (about log2(depth) joins), one join per tree level for downline counts,
-and min-label propagation for the identity clusters. Every iteration only
+and min-label propagation with pointer jumping for the identity clusters. Every iteration only
 carries the rows that are still moving, and each iteration's result is
 materialized so the plans stay short.
 """
@@ -231,6 +231,12 @@ def identity_clusters(members: DataFrame, aliases: DataFrame, checkouts: DataFra
         new = (edges.join(a_lab, "a").groupBy("user_id").agg(F.min("al").alias("nl"))
                .join(label, "user_id").select("user_id", F.least("label", "nl").alias("label"),
                                               (F.col("nl") < F.col("label")).alias("changed")))
+        # Pointer jumping: a label is a member of the same cluster, so taking
+        # the label's own label is safe and halves the remaining distance;
+        # long chains of linked accounts settle in about log2(length) rounds.
+        hop = new.select(F.col("user_id").alias("label"), F.col("label").alias("label2"))
+        new = (new.join(hop, "label", "left")
+               .select("user_id", F.least("label", F.coalesce("label2", "label")).alias("label"), "changed"))
         new = cut_lineage(new)
         changed = new.filter("changed").limit(1).count()
         label = new.select("user_id", "label")

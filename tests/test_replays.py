@@ -383,3 +383,13 @@ def test_referral_tree_revenue_with_cycles(spark):
     got = {(r.id, r.currency): (r.own_sales, r.own_revenue_cents, r.downline_sales, r.downline_revenue_cents)
            for r in referrals.referral_tree_revenue(table(spark, "checkouts", co), table(spark, "members", ms)).collect()}
     assert models.referral_tree_revenue(ms, co) == got
+
+
+def test_identity_cluster_of_a_long_chain(spark):
+    # Made-up accounts: member i holds an alias that member i + 1 uses as its email.
+    n = 40
+    ms = [member(i, email=f"m{i}@example.com") for i in range(1, n + 1)]
+    al = [dict(id=i, user_id=i, email=f"m{i + 1}@example.com", created_at=T0) for i in range(1, n)]
+    got = {r.user_id: (r.cluster_id, r.cluster_size) for r in graph.identity_clusters(
+        table(spark, "members", ms), table(spark, "email_aliases", al), table(spark, "checkouts", [])).collect()}
+    assert got == {i: (1, n) for i in range(1, n + 1)}
