@@ -2,7 +2,7 @@
 clusters (members linked by shared email addresses).
 
 Both are iterative DataFrame jobs: pointer jumping for the referral chains
-(about log2(depth) joins), one join per tree level for downline counts,
+(about log2(depth) joins), path doubling for downline sums (as many rounds),
 and min-label propagation with pointer jumping for the identity clusters. Every iteration only
 carries the rows that are still moving, and each iteration's result is
 materialized so the plans stay short.
@@ -120,29 +120,34 @@ def _sum_up_levels(parent: DataFrame, weights: DataFrame, group_cols: list[str],
                    value_cols: list[str]) -> DataFrame:
     """(anc, *group_cols, *value_cols, levels): the values summed over every
     strict descendant of ``anc`` along acyclic ``parent`` links, and the
-    deepest level holding one.
-
-    One join per tree level. Each level's frontier is summed per ancestor
-    before it moves up, so it holds at most one row per (ancestor, group):
-    a sponsor with a huge downline is one row, not one row per descendant.
+    depth of its deepest descendant.
+
+    Path doubling, about log2(depth) rounds however deep the chains run.
+    After round k each member holds the sums of its descendants at distances
+    1 .. 2^k, the deepest of them within that reach, and its ancestor at
+    distance exactly 2^k. The next round adds, to each member, the sums of
+    the members 2^k below it, which cover distances 2^k + 1 .. 2^(k+1), and
+    doubles the ancestor pointers. Every step is a grouped sum or max per
+    ancestor, so a sponsor with a huge downline is one row per group.
     """
     sums = [F.sum(c).alias(c) for c in value_cols]
-    frontier = cut_lineage(weights.join(parent, "id")
-                           .groupBy(F.col("sponsor_id").alias("anc"), *group_cols).agg(*sums))
-    up = parent.withColumnRenamed("id", "anc")
-    acc = []
-    level = 0
-    while True:
-        level += 1
-        acc.append(frontier.withColumn("lv", F.lit(level)))
-        frontier = cut_lineage(frontier.join(up, "anc")
-                               .groupBy(F.col("sponsor_id").alias("anc"), *group_cols).agg(*sums))
-        if frontier.isEmpty():
-            break
-    tree = acc[0]
-    for a in acc[1:]:
-        tree = tree.unionByName(a)
-    return tree.groupBy("anc", *group_cols).agg(*sums, F.max("lv").alias("levels"))
+    d = cut_lineage(weights.join(parent, "id")
+                    .groupBy(F.col("sponsor_id").alias("node"), *group_cols).agg(*sums))
+    m = cut_lineage(parent.groupBy(F.col("sponsor_id").alias("node")).agg(F.lit(1).alias("lv")))
+    anc = cut_lineage(parent.select(F.col("id").alias("node"), F.col("sponsor_id").alias("anc")))
+    step = 1
+    while not anc.isEmpty():
+        moved = d.join(anc, "node").groupBy(F.col("anc").alias("node"), *group_cols).agg(*sums)
+        deeper = (anc.join(m, "node", "left")
+                  .groupBy(F.col("anc").alias("node"))
+                  .agg(F.max(F.lit(step) + F.coalesce(F.col("lv"), F.lit(0))).alias("lv")))
+        up = anc.select(F.col("node").alias("anc"), F.col("anc").alias("anc2"))
+        d = cut_lineage(d.unionByName(moved).groupBy("node", *group_cols).agg(*sums))
+        m = cut_lineage(m.unionByName(deeper).groupBy("node").agg(F.max("lv").alias("lv")))
+        anc = cut_lineage(anc.join(up, "anc").select("node", F.col("anc2").alias("anc")))
+        step *= 2
+    return (d.join(m, "node", "left")
+            .select(F.col("node").alias("anc"), *group_cols, *value_cols, F.col("lv").alias("levels")))
 
 
 def _cycle_reach(links: DataFrame):
@@ -165,8 +170,8 @@ def referral_downline(members: DataFrame) -> DataFrame:
     members_of_cycle = reach_ids.groupBy("cycle_id").agg(F.count(F.lit(1)).alias("reach"))
     cyc_rows = on_cycle_ids.join(members_of_cycle, "cycle_id").select(
         "id", (F.col("reach") - 1).cast("bigint").alias("c_downline"))
-    # Members off cycles: count every member below, one tree level per round,
-    # stopping at a member without sponsor or at a cycle.
+    # Members off cycles: count every member below along the links that stay
+    # off cycles (a chain stops at a member without sponsor or at a cycle).
     parent = _off_cycle_parents(links, on_cycle_ids)
     tree = (_sum_up_levels(parent, parent.select("id", F.lit(1).cast("bigint").alias("n")), [], ["n"])
             .select(F.col("anc").alias("id"), F.col("n").alias("t_downline"), F.col("levels").alias("t_levels")))

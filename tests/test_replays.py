@@ -393,3 +393,14 @@ def test_identity_cluster_of_a_long_chain(spark):
     got = {r.user_id: (r.cluster_id, r.cluster_size) for r in graph.identity_clusters(
         table(spark, "members", ms), table(spark, "email_aliases", al), table(spark, "checkouts", [])).collect()}
     assert got == {i: (1, n) for i in range(1, n + 1)}
+
+
+def test_downline_of_a_deep_chain(spark):
+    # Made-up members: a chain of 37 sponsors, plus a branch off member 5.
+    n = 37
+    ms = [member(1)] + [member(i, referredby=f"REF{i - 1}") for i in range(2, n + 1)]
+    ms += [member(100, referredby="REF5"), member(101, referredby="ref100")]
+    want = models.referral_downline(ms)
+    got = {r.id: (r.direct, r.downline, r.levels) for r in graph.referral_downline(table(spark, "members", ms)).collect()}
+    assert got == want
+    assert got[1] == (1, n - 1 + 2, n - 1)
