@@ -66,9 +66,10 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (a completion marker) atomically enough for
-    a single writer: the data of a step is written before its marker."""
+    a single writer: the data of a step is written before its marker. An
+    existing file is never replaced."""
     fs, p = _fs(spark, path)
-    out = fs.create(p, True)
+    out = fs.create(p, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
 

@@ -1,11 +1,13 @@
 """A stream of logged commands folded into versioned table snapshots.
 
 Each micro-batch is applied in seq order on top of the snapshots left by
-the previous one. Every batch writes its tables under ``state/<batch id>``
-and only then a marker holding the last applied seq. A batch that is run
-again after a failure finds its marker and does nothing; a batch that
-failed half-way overwrites its own incomplete folder. Rows with a seq at
-or below the last applied one (exact copies arriving late) are skipped.
+the previous one. Every attempt at a batch writes its tables under a fresh
+``state/<batch id>/<attempt>`` folder and only then the batch's marker,
+naming that attempt and the last applied seq. A batch that is run again
+after a failure finds its marker and does nothing; a batch that failed
+half-way is redone in a new attempt folder, and the incomplete one is never
+read. Rows with a seq at or below the last applied one (exact copies
+arriving late) are skipped.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ import json
 import math
 import os
 import tempfile
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,13 +66,18 @@ class SnapshotStream:
     from a batch's rows (one column). Such a table is stored in hash
     buckets: a batch reads only the buckets it touches, hands ``apply`` just
     those rows, and writes just those buckets, with a manifest saying which
-    batch folder holds each bucket. Other tables are read whole and written
+    attempt folder holds each bucket. Other tables are read whole and written
     whole on every batch.
 
     ``id_columns`` names, for keyed tables, an id column whose largest value
     over the whole table the manifest keeps; ``apply`` is then called with a
     third argument, table -> that largest id, so new rows can take ids no
     untouched bucket uses.
+
+    Every attempt at a batch writes into a fresh folder
+    ``state/<batch id>/<attempt>``; the batch's ``_APPLIED`` marker, written
+    last, names the attempt that completed and the last applied seq. Nothing
+    is ever overwritten: a half-written attempt is left unread.
     """
 
     def __init__(self, spark: SparkSession, root: str, initial: dict[str, DataFrame], apply: ApplyFn,
@@ -88,134 +96,132 @@ class SnapshotStream:
         if self.keyed and touched is None:
             raise ValueError("keyed tables need a function giving the keys a batch touches")
 
-    def _state_dir(self, batch_id: int) -> str:
+    def _batch_dir(self, batch_id: int) -> str:
         return os.path.join(self.root, "state", f"{batch_id:012d}")
 
+    def _attempt_dir(self, attempt: str) -> str:
+        return os.path.join(self.root, "state", attempt)
+
     def _done(self, batch_id: int) -> bool:
-        return snapshots.exists(self.spark, os.path.join(self._state_dir(batch_id), "_APPLIED"))
+        return snapshots.exists(self.spark, os.path.join(self._batch_dir(batch_id), "_APPLIED"))
 
-    def _manifest_doc(self, batch_id: int, name: str) -> dict:
-        text = snapshots.read_marker(self.spark, os.path.join(self._state_dir(batch_id), f"_BUCKETS_{name}"))
-        return json.loads(text)
+    def _applied(self, batch_id: int) -> tuple[int | None, str]:
+        """(last seq, attempt) recorded by a completed batch."""
+        doc = json.loads(snapshots.read_marker(self.spark, os.path.join(self._batch_dir(batch_id), "_APPLIED")))
+        return doc["last_seq"], doc["attempt"]
 
-    def _manifest(self, batch_id: int, name: str) -> dict[int, int]:
-        """bucket -> batch id whose folder holds it (-1: the bucket is empty)."""
-        return {int(k): v for k, v in self._manifest_doc(batch_id, name)["buckets"].items()}
+    def _manifest_doc(self, attempt: str, name: str) -> dict:
+        return json.loads(snapshots.read_marker(self.spark, os.path.join(self._attempt_dir(attempt),
+                                                                         f"_BUCKETS_{name}")))
 
-    def _max_id(self, batch_id: int | None, name: str) -> int | None:
-        """Largest id of a keyed table after a batch (before any: the initial table's)."""
-        if batch_id is not None:
-            return self._manifest_doc(batch_id, name).get("max_id")
-        return self.initial[name].agg(F.max(self.id_columns[name])).first()[0]
+    def manifest(self, batch_id: int, name: str) -> dict[int, str | None]:
+        """bucket -> attempt folder holding it after a batch (None: empty)."""
+        _, attempt = self._applied(batch_id)
+        return {int(k): v for k, v in self._manifest_doc(attempt, name)["buckets"].items()}
 
-    def _bucket_dir(self, batch_id: int, name: str, bucket: int) -> str:
-        return os.path.join(self._state_dir(batch_id), name, f"bucket={bucket}")
+    def _bucket_dir(self, attempt: str, name: str, bucket: int) -> str:
+        return os.path.join(self._attempt_dir(attempt), name, f"bucket={bucket}")
 
-    def _read_buckets(self, name: str, manifest: dict[int, int], only=None) -> DataFrame:
-        paths = [self._bucket_dir(b_id, name, b) for b, b_id in sorted(manifest.items())
-                 if b_id >= 0 and (only is None or b in only)]
+    def _read_buckets(self, name: str, manifest: dict[int, str | None], only=None) -> DataFrame:
+        paths = [self._bucket_dir(a, name, b) for b, a in sorted(manifest.items())
+                 if a is not None and (only is None or b in only)]
         schema = self.schemas.get(name) or self.initial[name].schema
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _latest_batch(self, below: int | None = None) -> tuple[int | None, int | None]:
-        """(batch id, last seq) of the newest complete batch."""
-        names = sorted(snapshots.list_children(self.spark, os.path.join(self.root, "state")), reverse=True)
-        for n in names:
-            if not n.isdigit():
-                continue
-            b = int(n)
-            if below is not None and b >= below:
-                continue
-            if self._done(b):
-                last = snapshots.read_marker(self.spark, os.path.join(self._state_dir(b), "_APPLIED"))
-                return b, (int(last) if last not in (None, "", "None") else None)
-        return None, None
+    def _done_batches(self, below: int | None = None) -> list[int]:
+        """Completed batch ids, newest first."""
+        names = snapshots.list_children(self.spark, os.path.join(self.root, "state"))
+        ids = sorted((int(n) for n in names if n.isdigit()), reverse=True)
+        return [b for b in ids if (below is None or b < below) and self._done(b)]
+
+    def _latest_batch(self, below: int | None = None) -> tuple[int | None, int | None, str | None]:
+        """(batch id, last seq, attempt) of the newest complete batch."""
+        for b in self._done_batches(below):
+            last, attempt = self._applied(b)
+            return b, last, attempt
+        return None, None, None
+
+    def _read_table(self, attempt: str | None, name: str, only=None) -> DataFrame:
+        if attempt is None:
+            return self.initial[name]
+        if name in self.keyed:
+            return self._read_buckets(name, {int(k): v for k, v in
+                                             self._manifest_doc(attempt, name)["buckets"].items()}, only)
+        return snapshots.read_snapshot(self.spark, os.path.join(self._attempt_dir(attempt), name),
+                                       self.schemas.get(name))
 
     def latest(self, below: int | None = None) -> tuple[dict[str, DataFrame], int | None, int | None]:
         """(tables, last seq, batch id) of the newest complete batch."""
-        b, last = self._latest_batch(below)
-        if b is None:
-            return dict(self.initial), None, None
-        tables = {}
-        for k in self.initial:
-            if k in self.keyed:
-                tables[k] = self._read_buckets(k, self._manifest(b, k))
-            else:
-                tables[k] = snapshots.read_snapshot(self.spark, os.path.join(self._state_dir(b), k),
-                                                    self.schemas.get(k))
-        return tables, last, b
+        b, last, attempt = self._latest_batch(below)
+        return {k: self._read_table(attempt, k) for k in self.initial}, last, b
 
-    def _bucket_count(self, batch_id: int | None, name: str) -> int:
-        if batch_id is not None:
-            return int(self._manifest_doc(batch_id, name)["n_buckets"])
+    def _bucket_count(self, attempt: str | None, name: str) -> int:
+        if attempt is not None:
+            return int(self._manifest_doc(attempt, name)["n_buckets"])
         if self.buckets:
             return self.buckets
         n = self.initial[name].count()
         return max(1, min(MAX_BUCKETS, math.ceil(n / ROWS_PER_BUCKET)))
 
-    def _write_buckets(self, df: DataFrame, name: str, batch_id: int, n_buckets: int, buckets: list[int],
-                       previous: dict[int, int] | None, max_id: int | None) -> None:
+    def _max_id(self, attempt: str | None, name: str) -> int | None:
+        """Largest id of a keyed table after an attempt (before any: the initial table's)."""
+        if attempt is not None:
+            return self._manifest_doc(attempt, name).get("max_id")
+        return self.initial[name].agg(F.max(self.id_columns[name])).first()[0]
+
+    def _write_buckets(self, df: DataFrame, name: str, attempt: str, n_buckets: int, buckets: list[int],
+                       previous: dict[int, str | None] | None, max_id: int | None) -> None:
         """Write the given buckets of ``df`` (all of them when there is no
         previous manifest) and the new manifest."""
-        key = self.keyed[name]
-        d = os.path.join(self._state_dir(batch_id), name)
-        b = bucket_of(key, n_buckets)
-        rows = df.withColumn("bucket", b)
+        d = os.path.join(self._attempt_dir(attempt), name)
+        rows = df.withColumn("bucket", bucket_of(self.keyed[name], n_buckets))
         if previous is not None:
             rows = rows.filter(F.col("bucket").isin(buckets))
         # One task per bucket, so each bucket is one file per batch.
-        rows.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(d)
+        rows.repartition("bucket").write.partitionBy("bucket").parquet(d)
         written = {int(n.split("=", 1)[1]) for n in snapshots.list_children(self.spark, d) if n.startswith("bucket=")}
         if previous is None:
-            manifest = {i: (batch_id if i in written else -1) for i in range(n_buckets)}
+            manifest = {i: (attempt if i in written else None) for i in range(n_buckets)}
         else:
             manifest = dict(previous)
-            manifest.update({i: (batch_id if i in written else -1) for i in buckets})
+            manifest.update({i: (attempt if i in written else None) for i in buckets})
         doc = {"n_buckets": n_buckets, "buckets": {str(k): v for k, v in sorted(manifest.items())}}
         if name in self.id_columns:
             # The written buckets are read back for their largest id only.
             top = (self.spark.read.parquet(d).agg(F.max(self.id_columns[name])).first()[0]
                    if written else None)
             doc["max_id"] = max([v for v in (max_id, top) if v is not None], default=None)
-        snapshots.write_marker(self.spark, os.path.join(self._state_dir(batch_id), f"_BUCKETS_{name}"),
+        snapshots.write_marker(self.spark, os.path.join(self._attempt_dir(attempt), f"_BUCKETS_{name}"),
                                json.dumps(doc))
 
+    def _touched_buckets(self, rows: DataFrame, n_buckets: int) -> list[int]:
+        if n_buckets == 1:
+            return [0]
+        keys = self.touched(rows)
+        # At most n_buckets small integers reach the driver.
+        return sorted(r[0] for r in keys.select(bucket_of(keys.columns[0], n_buckets)).distinct().collect())
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self._done(batch_id):
             return
-        prev_batch, last_seq = self._latest_batch(below=batch_id)
+        _, last_seq, prev = self._latest_batch(below=batch_id)
         rows = batch if last_seq is None else batch.filter(F.col("seq") > F.lit(last_seq))
         rows = rows.dropDuplicates(["seq"])
         top = rows.agg(F.max("seq")).first()[0]
-        d = self._state_dir(batch_id)
-        previous = {k: (self._manifest(prev_batch, k) if prev_batch is not None else None) for k in self.keyed}
-        n_buckets = {k: self._bucket_count(prev_batch, k) for k in self.keyed}
-        touched: dict[str, list[int]] = {k: [] for k in self.keyed}
-        for k in self.keyed:
-            if top is None:
-                continue
-            if n_buckets[k] == 1:
-                touched[k] = [0]
-                continue
-            keys = self.touched(rows)
-            # At most n_buckets small integers reach the driver.
-            touched[k] = sorted(r[0] for r in keys.select(bucket_of(keys.columns[0], n_buckets[k]))
-                                .distinct().collect())
+        attempt = f"{batch_id:012d}/{uuid.uuid4().hex}"
+        adir = self._attempt_dir(attempt)
+        previous = {k: (self._read_manifest(prev, k) if prev is not None else None) for k in self.keyed}
+        n_buckets = {k: self._bucket_count(prev, k) for k in self.keyed}
+        touched = {k: (self._touched_buckets(rows, n_buckets[k]) if top is not None else []) for k in self.keyed}
         tables = {}
         for k, init in self.initial.items():
-            if k in self.keyed:
-                if previous[k] is None:
-                    tables[k] = init.filter(bucket_of(self.keyed[k], n_buckets[k]).isin(touched[k]))
-                else:
-                    tables[k] = self._read_buckets(k, previous[k], only=set(touched[k]))
-            elif prev_batch is None:
-                tables[k] = init
+            if k in self.keyed and previous[k] is None:
+                tables[k] = init.filter(bucket_of(self.keyed[k], n_buckets[k]).isin(touched[k]))
             else:
-                tables[k] = snapshots.read_snapshot(self.spark, os.path.join(self._state_dir(prev_batch), k),
-                                                    self.schemas.get(k))
-        floors = {k: self._max_id(prev_batch, k) for k in self.id_columns}
+                tables[k] = self._read_table(prev, k, set(touched[k]) if k in self.keyed else None)
+        floors = {k: self._max_id(prev, k) for k in self.id_columns}
         if top is None:
             new_tables, outputs = tables, {}
         elif self.id_columns:
@@ -228,14 +234,18 @@ class SnapshotStream:
                 if previous[name] is None:
                     # First write: the untouched buckets come from the initial table.
                     df = self.initial[name].filter(~in_touched).unionByName(df.filter(in_touched))
-                self._write_buckets(df, name, batch_id, n_buckets[name], touched[name], previous[name],
+                self._write_buckets(df, name, attempt, n_buckets[name], touched[name], previous[name],
                                     floors.get(name))
             else:
-                df.write.mode("overwrite").parquet(os.path.join(d, name))
+                df.write.parquet(os.path.join(adir, name))
         for name, df in outputs.items():
-            df.write.mode("overwrite").parquet(os.path.join(self.root, "outputs", name, f"{batch_id:012d}"))
+            df.write.parquet(os.path.join(adir, "outputs", name))
         new_last = top if top is not None else last_seq
-        snapshots.write_marker(self.spark, os.path.join(d, "_APPLIED"), str(new_last))
+        snapshots.write_marker(self.spark, os.path.join(self._batch_dir(batch_id), "_APPLIED"),
+                               json.dumps({"last_seq": new_last, "attempt": attempt}))
+
+    def _read_manifest(self, attempt: str, name: str) -> dict[int, str | None]:
+        return {int(k): v for k, v in self._manifest_doc(attempt, name)["buckets"].items()}
 
     def run(self, stream: DataFrame, available_now: bool = True, trigger_seconds: int | None = None):
         writer = (stream.writeStream.foreachBatch(self.process)
@@ -247,13 +257,18 @@ class SnapshotStream:
         return writer.start()
 
     def outputs(self, name: str, schema=None) -> DataFrame | None:
-        path = os.path.join(self.root, "outputs", name)
-        if not snapshots.list_children(self.spark, path):
+        """An output of every completed batch, read from the attempts that completed."""
+        paths = []
+        for b in sorted(self._done_batches()):
+            p = os.path.join(self._attempt_dir(self._applied(b)[1]), "outputs", name)
+            if snapshots.exists(self.spark, p):
+                paths.append(p)
+        if not paths:
             return None
-        reader = self.spark.read.option("recursiveFileLookup", "true")
+        reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(path)
+        return reader.parquet(*paths)
 
 
 def log_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
