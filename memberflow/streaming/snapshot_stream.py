@@ -69,6 +69,10 @@ class SnapshotStream:
     attempt folder holds each bucket. Other tables are read whole and written
     whole on every batch.
 
+    ``read_whole`` names keyed tables that ``apply`` needs whole (to look
+    across keys) although it changes only the touched keys' rows: they are
+    read from every bucket but still written only in the touched buckets.
+
     ``id_columns`` names, for keyed tables, an id column whose largest value
     over the whole table the manifest keeps; ``apply`` is then called with a
     third argument, table -> that largest id, so new rows can take ids no
@@ -83,7 +87,7 @@ class SnapshotStream:
     def __init__(self, spark: SparkSession, root: str, initial: dict[str, DataFrame], apply: ApplyFn,
                  schemas: dict | None = None, keyed: dict[str, str] | None = None,
                  touched: Callable[[DataFrame], DataFrame] | None = None, buckets: int | None = None,
-                 id_columns: dict[str, str] | None = None):
+                 id_columns: dict[str, str] | None = None, read_whole: set[str] | None = None):
         self.spark = spark
         self.root = root
         self.initial = initial
@@ -93,6 +97,7 @@ class SnapshotStream:
         self.touched = touched
         self.buckets = buckets
         self.id_columns = id_columns or {}
+        self.read_whole = set(read_whole or ())
         if self.keyed and touched is None:
             raise ValueError("keyed tables need a function giving the keys a batch touches")
 
@@ -217,10 +222,11 @@ class SnapshotStream:
         touched = {k: (self._touched_buckets(rows, n_buckets[k]) if top is not None else []) for k in self.keyed}
         tables = {}
         for k, init in self.initial.items():
-            if k in self.keyed and previous[k] is None:
+            restrict = k in self.keyed and k not in self.read_whole
+            if restrict and previous[k] is None:
                 tables[k] = init.filter(bucket_of(self.keyed[k], n_buckets[k]).isin(touched[k]))
             else:
-                tables[k] = self._read_table(prev, k, set(touched[k]) if k in self.keyed else None)
+                tables[k] = self._read_table(prev, k, set(touched[k]) if restrict else None)
         floors = {k: self._max_id(prev, k) for k in self.id_columns}
         if top is None:
             new_tables, outputs = tables, {}
