@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from memberflow.functions.text import clean_text, digits, email_ok, js_trim, norm_email
 from memberflow.functions.timeutil import ts_literal, utc_day
+from memberflow.operators.ordered import running_last
+from memberflow.session import materialize
 from memberflow.sources.tables import CHECKOUT_COLUMNS
 
 # Column widths of cleaned checkout text.
@@ -246,3 +248,42 @@ def repeat_paid_buyers(checkouts: DataFrame) -> DataFrame:
                  F.count_if(F.coalesce(F.col("signup_used"), F.lit(False))).alias("used_sessions"),
                  F.count_distinct("user_id").alias("linked_members"))
             .filter(F.col("paid_sessions") > 1))
+
+
+
+def checkout_recovery(checkouts: DataFrame) -> DataFrame:
+    """Checkout sessions that were not paid, and whether the same buyer
+    (email trimmed and lower-cased) paid in a later session.
+
+    For each session whose status is not ``paid`` the result gives the
+    buyer's first paid session created strictly after it (among paid
+    sessions created at the same instant, the smallest session id), its
+    creation time and the seconds between the two, or nulls when the buyer
+    never paid afterwards. Paid sessions are first reduced to one per buyer
+    and instant; the lookup is then a running "last value" in reverse time
+    order per buyer, cut into ranges of time, so a buyer holding a large
+    share of the sessions is still spread over many tasks.
+    """
+    email = F.lower(js_trim(F.coalesce("email", F.lit(""))))
+    c = (checkouts.filter(F.col("created_at").isNotNull())
+         .select("stripe_session_id", "payment_status", "created_at", email.alias("email_key"))
+         .filter(F.col("email_key") != ""))
+    us = F.unix_micros("created_at")
+    paid = F.coalesce(F.col("payment_status") == "paid", F.lit(False))
+    # Paid sessions sit at -2 * t, so in ascending order later ones come
+    # first; each unpaid session asks at -2 * t - 1, just after every paid
+    # session created strictly later, and finds the earliest of them.
+    values = (c.filter(paid).groupBy("email_key", "created_at")
+              .agg(F.min("stripe_session_id").alias("sid"))
+              .select("email_key", (us * -2).alias("_o"),
+                      F.struct(us.alias("us"), F.col("sid"), F.col("created_at").alias("at")).alias("_next")))
+    probes = c.filter(~paid).select("email_key", (us * -2 - 1).alias("_o"), "stripe_session_id",
+                                    "payment_status", "created_at", F.lit(True).alias("_probe"))
+    rows = materialize(probes.unionByName(values, allowMissingColumns=True))
+    found = running_last(rows, ["email_key"], "_o", ["_next"], suffix="_found").filter(F.col("_probe"))
+    nxt = F.col("_next_found")
+    secs = F.floor((nxt["us"] - F.unix_micros("created_at")) / F.lit(1_000_000))
+    return found.select(
+        "stripe_session_id", "email_key", "payment_status", "created_at",
+        nxt.isNotNull().alias("recovered"), nxt["sid"].alias("paid_session_id"),
+        nxt["at"].alias("paid_session_created_at"), secs.cast("bigint").alias("seconds_to_recovery"))

@@ -23,6 +23,12 @@ def checkout_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.checkout_funnel_daily(Tables(spark, data_dir).checkouts)
 
 
+def checkout_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unpaid sessions and the buyer's next paid session, if any, to judge
+    follow-up mail."""
+    return ops.checkout_recovery(Tables(spark, data_dir).checkouts)
+
+
 def repeat_paid_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buyers with more than one paid session, to refund or link them."""
     return ops.repeat_paid_buyers(Tables(spark, data_dir).checkouts)
@@ -184,3 +190,17 @@ SELECT email_key, currency, count(*) AS paid_sessions, CAST(coalesce(sum(amount_
        count(DISTINCT user_id) AS linked_members
 FROM p WHERE email_key <> '' GROUP BY 1, 2 HAVING count(*) > 1
 """
+
+CHECKOUT_RECOVERY_SQL = f"""
+WITH c AS (SELECT stripe_session_id, payment_status, created_at, {sq.norm_email('email')} AS email_key
+           FROM checkouts WHERE created_at IS NOT NULL),
+     p AS (SELECT email_key, created_at, min(stripe_session_id) AS sid FROM c
+           WHERE email_key <> '' AND payment_status = 'paid' GROUP BY 1, 2),
+     u AS (SELECT * FROM c WHERE email_key <> '' AND payment_status IS DISTINCT FROM 'paid'),
+     m AS (SELECT u.*, (SELECT min(p.created_at) FROM p
+                        WHERE p.email_key = u.email_key AND p.created_at > u.created_at) AS nt FROM u)
+SELECT m.stripe_session_id, m.email_key, m.payment_status, {sq.utc('m.created_at')} AS created_at,
+       m.nt IS NOT NULL AS recovered, p.sid AS paid_session_id, {sq.utc('m.nt')} AS paid_session_created_at,
+       CAST(floor((epoch_us(m.nt) - epoch_us(m.created_at)) / 1e6) AS BIGINT) AS seconds_to_recovery
+FROM m LEFT JOIN p ON p.email_key = m.email_key AND p.created_at = m.nt
+"""

@@ -26,6 +26,7 @@ def reference_sql() -> dict[str, str]:
         "latest_unused_purchase": checkouts.LATEST_UNUSED_PURCHASE_SQL,
         "checkout_funnel_daily": checkouts.CHECKOUT_FUNNEL_DAILY_SQL,
         "repeat_paid_buyers": checkouts.REPEAT_PAID_BUYERS_SQL,
+        "checkout_recovery": checkouts.CHECKOUT_RECOVERY_SQL,
         "consume_stale_purchases": checkouts.CONSUME_STALE_PURCHASES_SQL,
         "backfill_purchase_owners": checkouts.BACKFILL_PURCHASE_OWNERS_SQL,
         "approx_top_ref_codes": checkouts.APPROX_TOP_REF_CODES_SQL,

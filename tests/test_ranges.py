@@ -90,3 +90,15 @@ def test_gate_at_checkout_requests_over_many_ranges(spark, data_root, monkeypatc
     df = pricing.gate_at_checkout_requests(spark, f)
     a, b = diff(rows_of_spark(df), rows_of_duckdb(con, pricing.GATE_AT_CHECKOUT_REQUESTS_SQL, df.columns))
     assert not a and not b
+
+
+def test_checkout_recovery_over_many_ranges(spark, data_root, monkeypatch):
+    from memberflow.plans import checkouts
+    monkeypatch.setattr(ordered, "RANGE_ROWS", 23)
+    f = _folder(data_root, "sf0.01")
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"CREATE VIEW checkouts AS SELECT * FROM read_parquet('{os.path.join(f, 'checkouts.parquet')}')")
+    df = checkouts.checkout_recovery(spark, f)
+    a, b = diff(rows_of_spark(df), rows_of_duckdb(con, checkouts.CHECKOUT_RECOVERY_SQL, df.columns))
+    assert not a and not b
