@@ -1,10 +1,13 @@
-"""Running aggregates over one global order without a single-partition window.
-
-A plain ``Window.orderBy`` (no partition) moves every row into one task.
-Here rows are cut into seq ranges of bounded size (approximate quantiles);
-each range is summed, the range totals (at most ``MAX_RANGES`` rows) are
-prefix-summed, and a window partitioned by range adds the running sum
-inside it.
+"""Running aggregates over one order without a single-partition window.
+
+A plain ``Window.orderBy`` (no partition) moves every row into one task, and
+``Window.partitionBy(key)`` moves every row of a hot key into one task.
+Here rows are cut into ranges of the order column of bounded size
+(approximate quantiles); each range is summed or numbered on its own, the
+range totals (at most ``MAX_RANGES`` rows per key) are carried across, and a
+window partitioned by (key, range) finishes inside each range. On top of
+that: running sums, running "last value" per key, row numbers per key and
+the next greater value per key.
 """
 
 from __future__ import annotations
