@@ -25,7 +25,11 @@ def read_jdbc_table(spark: SparkSession, url: str, name: str, partition_column:
 
 def write_jdbc_table(df: DataFrame, url: str, db_table: str, mode: str = "append",
                      properties: dict | None = None, batch_size: int = 10_000) -> None:
-    """Append (or overwrite) rows into a database table in batches."""
+    """Append rows to a database table in batches (``append``), or create the
+    table and fail if it exists (``errorifexists``). Existing rows are never
+    replaced: a new snapshot goes to a new table."""
+    if mode not in ("append", "errorifexists"):
+        raise ValueError("write_jdbc_table appends or creates; it never replaces a table")
     props = dict(properties or {})
     props.setdefault("batchsize", str(batch_size))
     df.write.jdbc(url, db_table, mode=mode, properties=props)
