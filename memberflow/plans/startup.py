@@ -13,6 +13,8 @@ from memberflow.operators import identity
 from memberflow.operators import members as mem
 from memberflow.operators import migration as mig
 from memberflow.operators import pricing
+from memberflow.plans import members as members_plans
+from memberflow.plans import pricing as pricing_plans
 from memberflow.session import output_root
 from memberflow.sources import snapshots
 from memberflow.sources.tables import Tables
@@ -136,3 +138,9 @@ SELECT coalesce(c.content_key, d.k) AS content_key,
        CASE WHEN d.k IS NOT NULL THEN {sq.utc(sq.AS_OF_SQL)} ELSE {sq.utc('c.updated_at')} END AS updated_at
 FROM content_catalog c FULL OUTER JOIN d ON c.content_key = d.k
 """
+
+ADMIN_DASHBOARD_SQL = f"""
+SELECT s.total_users, s.total_referrals, s.users_last_7_days, g.total_payments, g.phase, g.price, g.reward,
+       g.limit_per_hour, g.open, g.last_hour, g.retry_seconds
+FROM ({members_plans.MEMBER_STATS_SQL}) s CROSS JOIN ({pricing_plans.GATE_STATUS_SQL}) g
+"""
