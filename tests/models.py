@@ -745,3 +745,59 @@ def referral_tree_revenue(members, checkouts):
                     t[2] += n
                     t[3] += cents
     return {k: tuple(v) for k, v in out.items()}
+
+
+def screen_signups(requests, checkouts, members):
+    """requests: parsed create_account rows with seq and ts. Each request
+    against the tables as given; seq -> (session_id, email, username, outcome)."""
+    cos = {}
+    for c in checkouts:
+        cos.setdefault(c["stripe_session_id"], c)
+    emails = {m["email"] for m in members if m["email"] is not None}
+    users = {m["username"] for m in members if m["username"] is not None}
+    out = {}
+    for r in requests:
+        raw = r["session_id"]
+        sid = js_trim(raw) if raw is not None else None
+        c = cos.get(sid) if sid is not None else None
+        email = js_trim(c["email"] or "").lower() if c is not None else None
+        user = derive_identity(r["username"], c["email"], c["phone"], r["ts"])[0] if c is not None else None
+        if raw is None or not raw.startswith("cs_"):
+            o = "invalid_session"
+        elif not r["password_hash"]:
+            o = "password_required"
+        elif c is None:
+            o = "not_found"
+        elif c["payment_status"] != "paid":
+            o = "not_paid"
+        elif c["signup_used"]:
+            o = "already_used"
+        elif js_trim(c["full_name"] or "") == "" or js_trim(c["email"] or "") == "" or _digits(c["phone"]) == "":
+            o = "incomplete"
+        elif email in emails:
+            o = "email_taken"
+        elif user in users:
+            o = "username_taken"
+        else:
+            o = "accepted"
+        out[r["seq"]] = (sid, email, user, o)
+    return out
+
+
+def credit_referrals(screened, checkouts, members):
+    """id -> (referrals_before, credits, referrals_after) from accepted signups."""
+    cos = {}
+    for c in checkouts:
+        cos.setdefault(c["stripe_session_id"], c)
+    codes = {}
+    for sid, _, _, o in screened.values():
+        if o == "accepted":
+            code = js_trim(cos[sid]["ref_code"] or "").upper()
+            if code:
+                codes[code] = codes.get(code, 0) + 1
+    out = {}
+    for m in members:
+        n = codes.get(m["refid"].upper(), 0) if m["refid"] is not None else 0
+        before = m["referrals"]
+        out[m["id"]] = (before, n, (before or 0) + n if n > 0 else before)
+    return out
