@@ -46,6 +46,7 @@ def reference_sql() -> dict[str, str]:
         "reopen_completed": startup.REOPEN_COMPLETED_SQL,
         "upsert_catalog": startup.UPSERT_CATALOG_SQL,
         "admin_dashboard": startup.ADMIN_DASHBOARD_SQL,
+        "audit_constraints": startup.AUDIT_CONSTRAINTS_SQL,
         "route_payment_events": webhooks.ROUTE_PAYMENT_EVENTS_SQL,
         "webhook_delivery_audit": webhooks.WEBHOOK_DELIVERY_AUDIT_SQL,
     }

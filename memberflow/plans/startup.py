@@ -144,3 +144,48 @@ SELECT s.total_users, s.total_referrals, s.users_last_7_days, g.total_payments,
        g.limit_per_hour, g.open, g.last_hour, g.retry_seconds
 FROM ({members_plans.MEMBER_STATS_SQL}) s CROSS JOIN ({pricing_plans.GATE_STATUS_SQL}) g
 """
+
+
+def _audit_sql() -> str:
+    """One SELECT per rule, the rows that break it, as a distinct union."""
+    first = {"checkouts": "CAST(id AS VARCHAR)", "email_aliases": "CAST(id AS VARCHAR)",
+             "pending_changes": "CAST(user_id AS VARCHAR)", "content_catalog": "content_key",
+             "members": "CAST(id AS VARCHAR)",
+             "content_progress": "concat_ws('|', CAST(user_id AS VARCHAR), content_key)"}
+    parts = []
+
+    def rule(table, name, column, where):
+        parts.append(f"SELECT '{table}' AS table_name, '{name}' AS rule, '{column}' AS column_name, "
+                     f"{first[table]} AS row_key FROM {table} WHERE {where}")
+    not_null = {
+        "checkouts": "stripe_session_id email lang payment_status signup_used created_at updated_at",
+        "email_aliases": "user_id email created_at",
+        "pending_changes": "user_id new_email code_hash attempts expires_at last_sent_at created_at updated_at",
+        "content_catalog": "content_key content_type title_es title_en total_units sort_order is_active "
+                           "created_at updated_at",
+        "content_progress": "user_id content_key current_unit status updated_at resume_unit",
+    }
+    for table, cols in not_null.items():
+        for c in cols.split():
+            rule(table, "not_null", c, f"{c} IS NULL")
+    unique = [("checkouts", "id", "id"), ("checkouts", "stripe_session_id", "stripe_session_id"),
+              ("email_aliases", "id", "id"), ("email_aliases", "email", "lower(email)"),
+              ("pending_changes", "user_id", "user_id"), ("content_catalog", "content_key", "content_key"),
+              ("members", "id", "id"), ("members", "email", "email"), ("members", "username", "username"),
+              ("members", "refid", "refid")]
+    for table, column, expr in unique:
+        rule(table, "unique", column, f"{expr} IN (SELECT {expr} FROM {table} WHERE {expr} IS NOT NULL "
+                                      f"GROUP BY 1 HAVING count(*) > 1)")
+    rule("content_progress", "unique", "user_id,content_key",
+         "(user_id, content_key) IN (SELECT (user_id, content_key) FROM content_progress "
+         "WHERE user_id IS NOT NULL AND content_key IS NOT NULL GROUP BY user_id, content_key HAVING count(*) > 1)")
+    rule("content_catalog", "check", "total_units", "total_units <= 0")
+    rule("content_progress", "check", "current_unit", "current_unit < 0")
+    rule("content_progress", "check", "status", "status NOT IN ('locked', 'unlocked', 'in_progress', 'completed')")
+    rule("content_progress", "foreign_key", "content_key",
+         "content_key IS NOT NULL AND content_key NOT IN "
+         "(SELECT content_key FROM content_catalog WHERE content_key IS NOT NULL)")
+    return "SELECT DISTINCT * FROM (" + "\nUNION ALL\n".join(parts) + ")"
+
+
+AUDIT_CONSTRAINTS_SQL = _audit_sql()
