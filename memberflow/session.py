@@ -4,6 +4,9 @@ shared folder used for checkpoints and snapshot writes."""
 from __future__ import annotations
 
 import os
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +17,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Checkpoint files of this application are removed once unreferenced,
+    # so iterative jobs and long-running streams do not fill the shared folder.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.retainedJobs": "200",
     "spark.ui.retainedStages": "200",
@@ -57,6 +63,32 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str | None:
     return root
 
 
+_local = threading.local()
+
+
+def _track(df: DataFrame) -> DataFrame:
+    tracked = getattr(_local, "tracked", None)
+    if tracked is not None:
+        tracked.append(df)
+    return df
+
+
+@contextmanager
+def released_on_exit() -> Iterator[None]:
+    """Unpersist, on leaving the block, everything ``materialize`` and
+    ``cut_lineage`` persisted inside it (in this thread). A stream wraps
+    each micro-batch in it, so a long-running stream does not pile up the
+    cached intermediate results of past batches."""
+    outer = getattr(_local, "tracked", None)
+    _local.tracked = []
+    try:
+        yield
+    finally:
+        for df in _local.tracked:
+            df.unpersist()
+        _local.tracked = outer
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` reliably so that iterative plans stay short.
 
@@ -66,7 +98,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     if ensure_checkpoint_dir(df.sparkSession):
         return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    return _track(df.persist(StorageLevel.MEMORY_AND_DISK))
 
 
 def output_root(spark: SparkSession) -> str | None:
@@ -82,7 +114,7 @@ def materialize(df: DataFrame) -> DataFrame:
     Persisted in memory and on local disk; a lost partition is recomputed
     from the lineage, which stays short because loops use ``cut_lineage``.
     """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    return _track(df.persist(StorageLevel.MEMORY_AND_DISK))
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:

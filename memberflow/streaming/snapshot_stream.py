@@ -22,7 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memberflow.session import checkpoint_root
+from memberflow.session import checkpoint_root, released_on_exit
 from memberflow.sources import snapshots
 
 ApplyFn = Callable[[dict, DataFrame], tuple[dict, dict]]
@@ -211,6 +211,11 @@ class SnapshotStream:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self._done(batch_id):
             return
+        # Everything a batch persists is released once its results are written.
+        with released_on_exit():
+            self._process(batch, batch_id)
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
         _, last_seq, prev = self._latest_batch(below=batch_id)
         rows = batch if last_seq is None else batch.filter(F.col("seq") > F.lit(last_seq))
         rows = rows.dropDuplicates(["seq"])
