@@ -54,7 +54,7 @@ ORDER BY referrals DESC, id LIMIT 10
 
 MEMBER_STATS_SQL = f"""
 SELECT count(*) AS total_users, CAST(coalesce(sum(referrals), 0) AS BIGINT) AS total_referrals,
-       count(*) FILTER (WHERE created_at >= {sq.AS_OF_SQL} - INTERVAL 7 DAY) AS users_last_7_days
+       count(*) FILTER (WHERE created_at >= {sq.AS_OF_SQL} - INTERVAL 168 HOUR) AS users_last_7_days
 FROM members
 """
 
