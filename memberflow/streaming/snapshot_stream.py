@@ -119,11 +119,14 @@ class SnapshotStream:
         return json.loads(snapshots.read_marker(self.spark, os.path.join(self._attempt_dir(attempt),
                                                                          f"_BUCKETS_{name}")))
 
-    def manifest(self, batch_id: int, name: str) -> dict[int, str | None]:
-        """bucket -> attempt folder holding it after a batch (None: empty)."""
-        _, attempt = self._applied(batch_id)
+    def _read_manifest(self, attempt: str, name: str) -> dict[int, str | None]:
+        """bucket -> attempt folder holding it (None: the bucket is empty)."""
         return {int(k): v for k, v in self._manifest_doc(attempt, name)["buckets"].items()}
 
+    def manifest(self, batch_id: int, name: str) -> dict[int, str | None]:
+        """bucket -> attempt folder holding it after a completed batch."""
+        return self._read_manifest(self._applied(batch_id)[1], name)
+
     def _bucket_dir(self, attempt: str, name: str, bucket: int) -> str:
         return os.path.join(self._attempt_dir(attempt), name, f"bucket={bucket}")
 
@@ -152,8 +155,7 @@ class SnapshotStream:
         if attempt is None:
             return self.initial[name]
         if name in self.keyed:
-            return self._read_buckets(name, {int(k): v for k, v in
-                                             self._manifest_doc(attempt, name)["buckets"].items()}, only)
+            return self._read_buckets(name, self._read_manifest(attempt, name), only)
         return snapshots.read_snapshot(self.spark, os.path.join(self._attempt_dir(attempt), name),
                                        self.schemas.get(name))
 
@@ -255,9 +257,6 @@ class SnapshotStream:
         snapshots.write_marker(self.spark, os.path.join(self._batch_dir(batch_id), "_APPLIED"),
                                json.dumps({"last_seq": new_last, "attempt": attempt}))
 
-    def _read_manifest(self, attempt: str, name: str) -> dict[int, str | None]:
-        return {int(k): v for k, v in self._manifest_doc(attempt, name)["buckets"].items()}
-
     def run(self, stream: DataFrame, available_now: bool = True, trigger_seconds: int | None = None):
         writer = (stream.writeStream.foreachBatch(self.process)
                   .option("checkpointLocation", os.path.join(self.root, "checkpoint")))
