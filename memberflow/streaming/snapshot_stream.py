@@ -22,7 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memberflow.session import checkpoint_root, released_on_exit
+from memberflow.session import checkpoint_root, materialize, released_on_exit
 from memberflow.sources import snapshots
 
 ApplyFn = Callable[[dict, DataFrame], tuple[dict, dict]]
@@ -220,7 +220,8 @@ class SnapshotStream:
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         _, last_seq, prev = self._latest_batch(below=batch_id)
         rows = batch if last_seq is None else batch.filter(F.col("seq") > F.lit(last_seq))
-        rows = rows.dropDuplicates(["seq"])
+        # Read for its top seq, its keys and the fold: deduplicated once.
+        rows = materialize(rows.dropDuplicates(["seq"]))
         top = rows.agg(F.max("seq")).first()[0]
         attempt = f"{batch_id:012d}/{uuid.uuid4().hex}"
         adir = self._attempt_dir(attempt)
