@@ -372,16 +372,15 @@ def test_referral_tree_revenue_with_cycles(spark):
                    currency="usd", payment_status="expired", lang="es", signup_used=False, created_at=T0,
                    updated_at=T0))
     from memberflow.operators import referrals
+    result = referrals.referral_tree_revenue(table(spark, "checkouts", co), table(spark, "members", ms))
     got = {(r.id, r.currency): (r.own_sales, r.own_revenue_cents, r.downline_sales, r.downline_revenue_cents)
-           for r in referrals.referral_tree_revenue(table(spark, "checkouts", co), table(spark, "members", ms)).collect()}
+           for r in result.collect()}
     assert got == {
         (4, "usd"): (1, 100, 0, 0), (3, "usd"): (1, 200, 1, 100), (2, "usd"): (1, 0, 2, 300),
         (1, "usd"): (0, 0, 3, 300),
         (7, "mxn"): (1, 50, 0, 0), (5, "usd"): (1, 10, 1, 1), (5, "mxn"): (0, 0, 1, 50),
         (6, "usd"): (1, 1, 1, 10), (6, "mxn"): (0, 0, 1, 50),
     }
-    got = {(r.id, r.currency): (r.own_sales, r.own_revenue_cents, r.downline_sales, r.downline_revenue_cents)
-           for r in referrals.referral_tree_revenue(table(spark, "checkouts", co), table(spark, "members", ms)).collect()}
     assert models.referral_tree_revenue(ms, co) == got
 
 
@@ -401,6 +400,7 @@ def test_downline_of_a_deep_chain(spark):
     ms = [member(1)] + [member(i, referredby=f"REF{i - 1}") for i in range(2, n + 1)]
     ms += [member(100, referredby="REF5"), member(101, referredby="ref100")]
     want = models.referral_downline(ms)
-    got = {r.id: (r.direct, r.downline, r.levels) for r in graph.referral_downline(table(spark, "members", ms)).collect()}
+    got = {r.id: (r.direct, r.downline, r.levels)
+           for r in graph.referral_downline(table(spark, "members", ms)).collect()}
     assert got == want
     assert got[1] == (1, n - 1 + 2, n - 1)
