@@ -49,7 +49,8 @@ def _jump(links: DataFrame):
         F.least(F.col("id"), F.coalesce("sponsor_id", "id")).alias("low"))
     # done: anc has no sponsor.
     roots = links.filter(F.col("sponsor_id").isNull()).select(F.col("id").alias("anc"), F.lit(True).alias("anc_root"))
-    s = s.join(roots, "anc", "left").withColumn("done", F.coalesce("anc_root", F.lit(False))).drop("anc_root", "root_self")
+    s = (s.join(roots, "anc", "left").withColumn("done", F.coalesce("anc_root", F.lit(False)))
+         .drop("anc_root", "root_self"))
     s = materialize(s)
     finished = s.filter("done")
     moving = materialize(s.filter(~F.col("done")))
