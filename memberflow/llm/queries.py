@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from memberflow.llm.exact_index import deduplicate, fresh_index
 from memberflow.llm.repeated_passages import remove_repeated_passages
+from memberflow.llm.url_rules import UrlRule, judge_urls
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,3 +23,19 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier in the corpus."""
     out = remove_repeated_passages(_table(spark, data_dir, "documents"), window=20)
     return out.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which row of every group of equal texts stays, from a first batch into
+    a fresh digest index."""
+    out = deduplicate(_table(spark, data_dir, "documents"), fresh_index(spark))
+    return out.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+SITE_RULES = (UrlRule("net", "/", "block"), UrlRule("example.net", "/en/", "allow"),
+              UrlRule("example.com", "/de/", "block"), UrlRule("org", "/fr/", "allow"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host, path, deciding rule and verdict of every page's URL."""
+    return judge_urls(_table(spark, data_dir, "pages"), SITE_RULES)
