@@ -6,12 +6,19 @@ parameters and returns one row per document, page or piece.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memberflow.llm.exact_index import deduplicate, fresh_index
+from memberflow.llm.line_rules import clean_lines
+from memberflow.llm.packing import pack_documents
 from memberflow.llm.repeated_passages import remove_repeated_passages
+from memberflow.llm.sharding import shard_documents
+from memberflow.llm.tables import new_path
 from memberflow.llm.url_rules import UrlRule, judge_urls
+from memberflow.llm.warc import read_archives, write_archives
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -39,3 +46,39 @@ SITE_RULES = (UrlRule("net", "/", "block"), UrlRule("example.net", "/en/", "allo
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host, path, deciding rule and verdict of every page's URL."""
     return judge_urls(_table(spark, data_dir, "pages"), SITE_RULES)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as its record reads after writing all pages to archives."""
+    archives = write_archives(_table(spark, data_dir, "pages"), new_path(spark, "warc"))
+    page = lambda c: F.regexp_extract(c, "^urn:page:(.+)$", 1)
+    number = lambda c: F.when(page(c) != "", page(c).cast("long"))
+    return read_archives(archives, payloads=False).where(F.col("problem").isNull()).select(
+        number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        number("refers_to").alias("refers_to"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pieces of all documents in sequences of 2,048 tokens, with a
+    checksum of each piece's ids. The vocabulary is read from $TOKENIZER_DIR."""
+    pieces = pack_documents(_table(spark, data_dir, "documents"), os.environ["TOKENIZER_DIR"], capacity=2048)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")
+
+
+def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard and slot of every document in a uniform shuffle into 40 shards
+    of equal row counts."""
+    text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    return shard_documents(_table(spark, data_dir, "documents").select("doc_id", "text"), shards=40).select(
+        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word, symbol, line and repetition counts of every document, and whether
+    it is kept after line cleaning."""
+    return clean_lines(_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "lost_words")
