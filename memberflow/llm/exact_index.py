@@ -65,6 +65,16 @@ def deduplicate(docs: DataFrame, index: str, id_col: str = "doc_id", text_col: s
                     F.coalesce(F.col("row") == F.col("keep_row"), F.lit(False)).alias("kept"), "digest"))
 
 
+def distinct_texts(docs: DataFrame, index: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that ``deduplicate`` keeps, with all columns. Of
+    kept rows that repeat their id and text, one stays."""
+    kept = (deduplicate(docs, index, id_col, text_col).where("kept")
+            .select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest")))
+    rows = docs.withColumn("_text_digest", text_digest(text_col))
+    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_text_digest") == F.col("_digest"))
+    return rows.join(kept, same, "left_semi").dropDuplicates([id_col, "_text_digest"]).drop("_text_digest")
+
+
 def append_new(digests: DataFrame, index: str) -> None:
     """Append the rows of ``digests`` (digest, keep_id) that the index lacks.
     Running it again after a failure adds nothing twice."""

@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from memberflow.llm.exact_index import deduplicate, fresh_index
 from memberflow.llm.line_rules import clean_lines
+from memberflow.llm.ngram_join import near_duplicates
 from memberflow.llm.packing import pack_documents
 from memberflow.llm.repeated_passages import remove_repeated_passages
 from memberflow.llm.sharding import shard_documents
+from memberflow.llm.source_mix import MixTargets, mix_sources
 from memberflow.llm.tables import new_path
+from memberflow.llm.toxicity import held_out, score_toxicity, train
 from memberflow.llm.url_rules import UrlRule, judge_urls
 from memberflow.llm.warc import read_archives, write_archives
 
@@ -82,3 +85,36 @@ def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_lines(_table(spark, data_dir, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "lost_words")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, from labels outside the held-out fifth."""
+    docs = _table(spark, data_dir, "documents")
+    model = train(docs.where(~held_out()), _table(spark, data_dir, "labels").where(~held_out()))
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class and number of links of every document in a similarity join on
+    sets of five words, at a Jaccard similarity of 0.8."""
+    return near_duplicates(_table(spark, data_dir, "documents"), threshold=0.8, ngram=5).drop("text_hash")
+
+
+CORPUS_MIX = MixTargets(languages={"en": 0.6, "de": 0.15, "fr": 0.15, "es": 0.1},
+                        topics={"licensing": 0.05, "contacts": 0.05, "other": 0.9}, source_power=0.7)
+
+
+def draw_mix(docs: DataFrame, keep: float = 0.5) -> DataFrame:
+    """A draw of ``docs`` for CORPUS_MIX. Topics go by key words; a token is
+    taken to be four bytes."""
+    topic = F.when(F.col("text").rlike("[Ll]icen[cs]e|[Cc]opyright"), "licensing").when(
+        F.col("text").rlike("[A-Za-z0-9]@[a-z0-9]"), "contacts")
+    return mix_sources(docs, CORPUS_MIX, topic=topic, tokens=F.ceil(F.octet_length("text") / 4), keep=keep)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability and outcome of the draw for every document."""
+    return draw_mix(_table(spark, data_dir, "documents")).select(
+        "doc_id", "source", "lang", F.col("mix_topic").alias("topic"), F.col("mix_tokens").alias("tokens"),
+        F.col("mix_probability").alias("probability"), F.col("mix_drawn").alias("drawn"))
