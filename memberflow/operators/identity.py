@@ -72,19 +72,12 @@ def match_reset_tokens(resets: DataFrame, members: DataFrame) -> DataFrame:
     return agg.select("seq", F.col("user_id").isNotNull().alias("matched"), "user_id")
 
 
-# Largest group of accounts sharing one key that is reported as every pair;
-# a larger group is reported as pairs with its smallest id.
-PAIR_GROUP_LIMIT = 64
+def duplicate_member_groups(members: DataFrame) -> DataFrame:
+    """Accounts sharing an email, a username or phone digits: one row per
+    reason, value and account, with the group's size and smallest id.
 
-
-def duplicate_member_candidates(members: DataFrame) -> DataFrame:
-    """Pairs of accounts sharing an email, a username or phone digits.
-
-    Groups of up to PAIR_GROUP_LIMIT accounts give every pair (id_a < id_b).
-    A larger group (a placeholder phone number or a shared office address)
-    would give a number of pairs growing with the square of its size; it is
-    given as one pair per member with the group's smallest id instead, which
-    still names every member of the group, in rows that grow linearly.
+    Every account of a group is named once, so the rows grow with the table
+    and not with the square of a group, however many accounts share a value.
     """
     keys = members.select(
         "id",
@@ -99,17 +92,9 @@ def duplicate_member_candidates(members: DataFrame) -> DataFrame:
     )).alias("k")).select("id", "k.reason", "k.value")
     stacked = stacked.filter(F.col("value").isNotNull() & (F.col("value") != "")).distinct()
     groups = (stacked.groupBy("reason", "value")
-              .agg(F.count(F.lit(1)).alias("_n"), F.min("id").alias("_first"))
-              .filter(F.col("_n") > 1))
-    sized = materialize(stacked.join(groups, ["reason", "value"]))
-    small = sized.filter(F.col("_n") <= PAIR_GROUP_LIMIT).select("reason", "value", "id")
-    a = small.withColumnRenamed("id", "id_a")
-    b = small.withColumnRenamed("id", "id_b")
-    pairs = (a.join(b, ["reason", "value"]).filter(F.col("id_a") < F.col("id_b"))
-             .select("id_a", "id_b", "reason", "value"))
-    star = (sized.filter((F.col("_n") > PAIR_GROUP_LIMIT) & (F.col("id") != F.col("_first")))
-            .select(F.col("_first").alias("id_a"), F.col("id").alias("id_b"), "reason", "value"))
-    return pairs.unionByName(star)
+              .agg(F.count(F.lit(1)).alias("group_size"), F.min("id").alias("first_id"))
+              .filter(F.col("group_size") > 1))
+    return stacked.join(groups, ["reason", "value"]).select("reason", "value", "id", "group_size", "first_id")
 
 
 def reserve_emails(aliases: DataFrame, members: DataFrame,

@@ -21,7 +21,9 @@ MAX_PAGE_SIZE = 100
 TERMS_PER_PASS = 2000
 # Deepest result row (page times page size) served by a per-term group
 # limit; deeper pages number a term's matches over ranges instead.
-GROUP_LIMIT_ROWS = 100_000
+GROUP_LIMIT_ROWS = 1_000
+# Page numbers from here on are past any result.
+LAST_PAGE = 10**15
 
 
 def top_referrers(members: DataFrame, k: int = 10) -> DataFrame:
@@ -52,7 +54,7 @@ def member_profiles(members: DataFrame, view: str = "member") -> DataFrame:
     ``member``: the 12-column profile with display defaults (referrals 0,
     is_admin false, lang 'es', empty country null). ``listing``: the admin
     list's 11 columns, only referrals defaulted. ``admin``: id, full_name,
-    email, username and is_admin of administrators.
+    email, refid and is_admin of administrators.
     """
     if view == "member":
         return members.select(
@@ -71,7 +73,7 @@ def member_profiles(members: DataFrame, view: str = "member") -> DataFrame:
             F.coalesce("referrals", F.lit(0)).alias("referrals"), "is_admin", "created_at", "lang", "country")
     if view == "admin":
         return (members.filter(F.coalesce(F.col("is_admin"), F.lit(False)))
-                .select("id", "full_name", "email", "username", "is_admin"))
+                .select("id", "full_name", "email", "refid", "is_admin"))
     raise ValueError(f"unknown profile view {view!r}")
 
 
@@ -124,7 +126,7 @@ def search_requests(parsed_requests: DataFrame) -> DataFrame:
         .otherwise(F.least(ps, F.lit(MAX_PAGE_SIZE))).cast("int").alias("page_size"),
         F.when(pg < 0, F.raise_error(F.lit("negative page in search request")))
         .when(pg.isNull() | (pg == 0), F.lit(1))
-        .otherwise(pg).cast("bigint").alias("page"),
+        .otherwise(F.least(pg, F.lit(LAST_PAGE))).cast("bigint").alias("page"),
     )
 
 

@@ -93,8 +93,8 @@ def progress_matrix(members: DataFrame, catalog: DataFrame, progress: DataFrame,
     j = grid.join(p, ["user_id", "content_key"], "left")
     total = F.col("total_units")
     cur = F.least(F.greatest(F.coalesce("p_cur", F.lit(0)), F.lit(0)), total)
-    pct = F.least(F.floor(cur.cast("double") / total.cast("double") * F.lit(100.0) + F.lit(0.5)),
-                  F.lit(100)).cast("int")
+    pct = F.when(total > 0, F.least(F.floor(cur.cast("double") / total.cast("double") * F.lit(100.0) + F.lit(0.5)),
+                                    F.lit(100))).otherwise(0).cast("int")
     status = F.coalesce(F.col("p_status"), F.when(F.col("content_key") == config.entry_key, "unlocked")
                         .otherwise("locked"))
     return j.select(
@@ -204,7 +204,8 @@ def normalize_commands(commands: DataFrame, items) -> DataFrame:
     c = commands.select("seq", "ts", "user_id", "kind", k.alias("k"), js_number(F.col("unit")).alias("x"),
                         "answers")
     x = F.col("x")
-    is_int = x.isNotNull() & (x == F.floor(x)) & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))
+    # The remainder, as floor() of a very large number is cut to a bigint.
+    is_int = x.isNotNull() & (x % 1 == 0) & (F.abs(x) < F.lit(float("inf")))
     c = c.withColumn("is_int", F.coalesce(is_int, F.lit(False)))
     c = c.withColumn("unit", F.when(F.col("is_int") & (F.abs("x") < F.lit(9.0e18)), F.col("x").cast("bigint")))
     entry = F.try_element_at(cat, F.col("k"))
@@ -251,7 +252,8 @@ def replay_progress_log(progress: DataFrame, catalog: DataFrame, commands: DataF
 
     def chain_input(df, probe):
         return df.select(*base_cols, F.col("k").alias("content_key"),
-                         F.col("x").cast("int").alias("u"), probe.alias("probe"))
+                         F.greatest(F.least(F.col("x"), F.col("total") + 1), F.lit(-1)).cast("int").alias("u"),
+                         probe.alias("probe"))
 
     stateless = cmds.filter(F.col("pre").isNotNull()).select(*base_cols, F.col("pre").alias("outcome"))
     free = cmds.filter(F.col("pre").isNull())
@@ -285,14 +287,19 @@ def replay_progress_log(progress: DataFrame, catalog: DataFrame, commands: DataF
     first_pass = (quizzes.filter(F.col("outcome") == "passed").groupBy("user_id")
                   .agg(F.min("seq").alias("pass_seq")))
     gst = st.filter(F.col("k") == config.gated_key).select(
-        "user_id", (F.col("st_status") != "locked").alias("g_open"))
+        "user_id", (F.col("st_status") != "locked").alias("g_open"),
+        F.col("st_status").isin("unlocked", "in_progress", "completed").alias("g_resume"))
     gate = (first_pass.join(gst, "user_id", "full_outer")
             .select("user_id", F.when(F.coalesce("g_open", F.lit(False)), F.lit(-1).cast("bigint"))
-                    .otherwise(F.col("pass_seq")).alias("open_from")))
+                    .otherwise(F.col("pass_seq")).alias("open_from"),
+                    # Resuming asks for one of three statuses; a passed quiz only changes "locked".
+                    F.when(F.coalesce("g_resume", F.lit(False)), F.lit(-1).cast("bigint"))
+                    .when(~F.coalesce("g_open", F.lit(False)), F.col("pass_seq")).alias("resume_from")))
 
     # Pass B: gated completions and resumes after the program opened.
     g = free.filter(gated & kind.isin("complete", "resume")).join(gate, "user_id", "left")
-    g_open = F.coalesce(F.col("seq") > F.col("open_from"), F.lit(False))
+    g_open = F.coalesce(F.col("seq") > F.when(kind == "resume", F.col("resume_from")).otherwise(F.col("open_from")),
+                        F.lit(False))
     g_locked = g.filter(~g_open).select(*base_cols, F.lit("CONTENT_LOCKED").alias("outcome"))
     b = run_chains(chain_input(g.filter(g_open), kind == "resume"), starts)
     b_out = b.select(*base_cols, F.when(kind == "complete", _complete_outcome(F.col("before")))

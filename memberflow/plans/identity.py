@@ -30,8 +30,8 @@ def match_reset_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.match_reset_tokens(resets, t.members)
 
 
-def duplicate_member_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.duplicate_member_candidates(Tables(spark, data_dir).members)
+def duplicate_member_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.duplicate_member_groups(Tables(spark, data_dir).members)
 
 
 def reserve_emails(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -133,15 +133,14 @@ WHERE c.code <> ''
 GROUP BY c.code
 """
 
-DUPLICATE_MEMBER_CANDIDATES_SQL = f"""
+DUPLICATE_MEMBER_GROUPS_SQL = f"""
 WITH k AS (
   SELECT id, 'email' AS reason, lower({sq.trim('email')}) AS value FROM members
   UNION SELECT id, 'username', lower({sq.trim('username')}) FROM members
   UNION SELECT id, 'phone', CASE WHEN length(regexp_replace(coalesce(phone, ''), '[^0-9]', '', 'g')) >= 7
                                  THEN regexp_replace(phone, '[^0-9]', '', 'g') END FROM members)
-SELECT a.id AS id_a, b.id AS id_b, a.reason, a.value
-FROM k a JOIN k b ON a.reason = b.reason AND a.value = b.value AND a.id < b.id
-WHERE a.value IS NOT NULL AND a.value <> ''
+SELECT reason, value, id, count(*) OVER w AS group_size, min(id) OVER w AS first_id
+FROM k WHERE value <> '' WINDOW w AS (PARTITION BY reason, value) QUALIFY count(*) OVER w > 1
 """
 
 RESOLVE_SPONSORS_SQL = f"""

@@ -22,6 +22,11 @@ def member_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.member_profiles(Tables(spark, data_dir).members)
 
 
+def administrators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts with administrator rights, as the admin page lists them."""
+    return ops.member_profiles(Tables(spark, data_dir).members, view="admin")
+
+
 def search_members(spark: SparkSession, data_dir: str, term: str = ops.DEFAULT_SEARCH_TERM) -> DataFrame:
     return ops.search_members(Tables(spark, data_dir).members, term)
 

@@ -94,7 +94,7 @@ def replay_progress(spark: SparkSession, data_dir: str, out_root: str | None = N
         "progress_outcomes": res.outcomes.select("seq", "kind", "outcome"),
         "progress_outcome_counts": res.outcomes.groupBy("outcome").count(),
     })
-    return snapshots.read_snapshot(spark, paths["content_progress"])
+    return snapshots.read_snapshot(spark, paths["content_progress"], res.progress.schema)
 
 
 def ebook_completion_times(spark: SparkSession, data_dir: str) -> DataFrame:

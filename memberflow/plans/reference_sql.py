@@ -20,7 +20,7 @@ def reference_sql() -> dict[str, str]:
         "match_reset_tokens": identity.MATCH_RESET_TOKENS_SQL,
         "referral_credit_audit": identity.REFERRAL_CREDIT_AUDIT_SQL,
         "sponsor_conversion": identity.SPONSOR_CONVERSION_SQL,
-        "duplicate_member_candidates": identity.DUPLICATE_MEMBER_CANDIDATES_SQL,
+        "duplicate_member_groups": identity.DUPLICATE_MEMBER_GROUPS_SQL,
         "resolve_sponsors": identity.RESOLVE_SPONSORS_SQL,
         "email_conflicts": identity.EMAIL_CONFLICTS_SQL,
         "latest_unused_purchase": checkouts.LATEST_UNUSED_PURCHASE_SQL,

@@ -17,11 +17,16 @@ from memberflow.plans import members as members_plans
 from memberflow.plans import pricing as pricing_plans
 from memberflow.session import output_root
 from memberflow.sources import snapshots
-from memberflow.sources.tables import Tables
+from memberflow.sources.tables import Tables, table_path
+
+
+def _as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table with the columns its files have: an old extract lacks later ones."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mig.conform_schema(Tables(spark, data_dir).content_progress, "content_progress")
+    return mig.conform_schema(_as_stored(spark, data_dir, "content_progress"), "content_progress")
 
 
 def upsert_catalog(spark: SparkSession, data_dir: str, definitions=mig.DEFAULT_DEFINITIONS,
@@ -38,8 +43,8 @@ def startup_migration(spark: SparkSession, data_dir: str, as_of=None, out_root:
                       definitions=mig.DEFAULT_DEFINITIONS) -> DataFrame:
     """Whole start-up job; one summary row per table written."""
     t = Tables(spark, data_dir)
-    progress_in = mig.conform_schema(t.content_progress, "content_progress")
-    checkouts_in = mig.conform_schema(t.checkouts, "checkouts")
+    progress_in = mig.conform_schema(_as_stored(spark, data_dir, "content_progress"), "content_progress")
+    checkouts_in = mig.conform_schema(_as_stored(spark, data_dir, "checkouts"), "checkouts")
     aliases_in = t.email_aliases
     catalog_in = t.content_catalog
     aliases_out = identity.reserve_emails(aliases_in, t.members, as_of)
@@ -52,7 +57,7 @@ def startup_migration(spark: SparkSession, data_dir: str, as_of=None, out_root:
     if root:
         version = snapshots.new_version()
         paths = snapshots.write_tables(root, version, {k: v[1] for k, v in pairs.items()})
-        pairs = {k: (v[0], snapshots.read_snapshot(spark, paths[k])) for k, v in pairs.items()}
+        pairs = {k: (v[0], snapshots.read_snapshot(spark, paths[k], v[1].schema)) for k, v in pairs.items()}
     rows = None
     for name, (before, after) in pairs.items():
         counts = (before.agg(F.count(F.lit(1)).alias("rows_in"))
@@ -76,7 +81,7 @@ def audit_constraints(spark: SparkSession, data_dir: str, out_root: str | None =
         return out
     version = snapshots.new_version()
     path = snapshots.write_snapshot(out, root, "constraint_violations", version)
-    written = snapshots.read_snapshot(spark, path)
+    written = snapshots.read_snapshot(spark, path, out.schema)
     snapshots.write_snapshot(written.groupBy("table_name", "rule").count(), root,
                              "constraint_violation_counts", version)
     return written

@@ -101,11 +101,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return _track(df.persist(StorageLevel.MEMORY_AND_DISK))
 
 
-def output_root(spark: SparkSession) -> str | None:
-    """Folder for snapshots written by the jobs: a subfolder of the shared
-    checkpoint folder, or None when the session names none."""
-    root = checkpoint_root(spark)
-    return os.path.join(root, "memberflow-snapshots") if root else None
+def shared_root(spark: SparkSession) -> str:
+    """The shared checkpoint folder, or the warehouse where the session names none."""
+    return checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir")
+
+
+def output_root(spark: SparkSession) -> str:
+    """Folder for snapshots written by the jobs, below the shared folder."""
+    return os.path.join(shared_root(spark), "memberflow-snapshots")
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -15,33 +15,33 @@ from __future__ import annotations
 import json
 import math
 import os
-import tempfile
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memberflow.session import checkpoint_root, materialize, released_on_exit
+from memberflow.session import materialize, released_on_exit, shared_root
 from memberflow.sources import snapshots
 
 ApplyFn = Callable[[dict, DataFrame], tuple[dict, dict]]
 
 
-def stream_root(spark: SparkSession, name: str, root: str | None = None) -> str:
-    """Folder for a stream's checkpoint and snapshots.
+def stream_root(spark: SparkSession, name: str, source: str, root: str | None = None) -> str:
+    """Folder for the checkpoint and snapshots of a stream that reads ``source``.
 
-    Uses the given folder, else the shared ``spark.checkpoint.dir``; in local
-    mode without one it takes a fresh temporary folder.
+    Without ``root`` the stream starts afresh, in a new folder below the shared
+    one. With it the stream resumes where that folder's last run ended; a
+    folder that holds the state of another source is refused.
     """
-    if root:
-        return root
-    shared = checkpoint_root(spark)
-    if shared:
-        return os.path.join(shared, "memberflow-streams", name)
-    if spark.sparkContext.master.startswith("local"):
-        return tempfile.mkdtemp(prefix=f"memberflow-{name}-")
-    raise ValueError("set spark.checkpoint.dir to a shared folder for streaming jobs")
+    if not root:
+        root = os.path.join(shared_root(spark), "memberflow-streams", f"{name}-{uuid.uuid4().hex}")
+    marker = os.path.join(root, "_SOURCE")
+    if not snapshots.exists(spark, marker):
+        snapshots.write_marker(spark, marker, source)
+    elif (known := snapshots.read_marker(spark, marker)) != source:
+        raise ValueError(f"{root} holds the state of a stream over {known}, not {source}")
+    return root
 
 
 # Hash buckets of a keyed snapshot table. A micro-batch reads and rewrites
@@ -51,6 +51,8 @@ def stream_root(spark: SparkSession, name: str, root: str | None = None) -> str:
 # bucket, rewritten whole, and a large one is split so that a micro-batch
 # touching few keys rewrites a small part of it.
 ROWS_PER_BUCKET = 2_000_000
+# Output that lists the seq of every row a batch applied.
+APPLIED_SEQS = "applied_seqs"
 MAX_BUCKETS = 65_536
 
 
@@ -217,9 +219,22 @@ class SnapshotStream:
         with released_on_exit():
             self._process(batch, batch_id)
 
+    def _check_seen(self, late: DataFrame, last_seq: int) -> None:
+        """Rows up to the last applied seq have to be copies of applied ones.
+        A new one came too late to be applied in order, so the batch fails
+        instead of dropping it."""
+        late = late.select("seq").distinct()
+        applied = self.outputs(APPLIED_SEQS, "seq bigint")
+        unseen = (late if applied is None else late.join(applied, "seq", "left_anti")).agg(F.min("seq")).first()[0]
+        if unseen is not None:
+            raise ValueError(f"the row with seq {unseen} arrived after seq {last_seq} had been applied")
+
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         _, last_seq, prev = self._latest_batch(below=batch_id)
-        rows = batch if last_seq is None else batch.filter(F.col("seq") > F.lit(last_seq))
+        rows = batch
+        if last_seq is not None:
+            self._check_seen(batch.filter(F.col("seq") <= F.lit(last_seq)), last_seq)
+            rows = batch.filter(F.col("seq") > F.lit(last_seq))
         # Read for its top seq, its keys and the fold: deduplicated once.
         rows = materialize(rows.dropDuplicates(["seq"]))
         top = rows.agg(F.max("seq")).first()[0]
@@ -254,6 +269,8 @@ class SnapshotStream:
                 df.write.parquet(os.path.join(adir, name))
         for name, df in outputs.items():
             df.write.parquet(os.path.join(adir, "outputs", name))
+        if top is not None:
+            rows.select("seq").write.parquet(os.path.join(adir, "outputs", APPLIED_SEQS))
         new_last = top if top is not None else last_seq
         snapshots.write_marker(self.spark, os.path.join(self._batch_dir(batch_id), "_APPLIED"),
                                json.dumps({"last_seq": new_last, "attempt": attempt}))
