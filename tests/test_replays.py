@@ -48,6 +48,18 @@ def test_resume_limits(spark):
     assert got == ["RESUME_OUT_OF_SEQUENCE", "INVALID_RESUME_UNIT", "saved", "UNSUPPORTED_CONTENT", "unknown_kind"]
 
 
+def test_units_far_beyond_the_total(spark):
+    progress = table(spark, "content_progress", [
+        dict(user_id=1, content_key="truth_path", current_unit=2, status="in_progress"),
+        dict(user_id=2, content_key="truth_path", current_unit=2, status="paused")])
+    log = table(spark, "progress_commands", [
+        _cmd(1, "resume", "truth_path", "3000000000"), _cmd(2, "complete", "truth_path", "1e30"),
+        _cmd(3, "resume", "truth_path", "2"), _cmd(4, "resume", "truth_path", "2", uid=2)])
+    res = prog.replay_progress_log(progress, table(spark, "content_catalog", CATALOG), log)
+    assert {r.seq: r.outcome for r in res.outcomes.collect()} == {
+        1: "RESUME_OUT_OF_SEQUENCE", 2: "INVALID_PROGRESS_UNIT", 3: "saved", 4: "CONTENT_LOCKED"}
+
+
 def test_passed_quiz_unlocks_gated_program(spark):
     right = {f"q{i}": a for i, a in enumerate("CCBBBCC", 1)}
     rows = [_cmd(1, "quiz", None, None, answers=right), _cmd(2, "complete", "truth_path", "1")]

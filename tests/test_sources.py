@@ -27,3 +27,28 @@ def test_json_log_round_trip(spark, data_root, tmp_path, name):
 
 def _hashable(rows):
     return [tuple(tuple(sorted(v.items())) if isinstance(v, dict) else v for v in r) for r in rows]
+
+
+def test_old_extract_gets_the_added_columns(spark, scratch_dir):
+    from memberflow.plans import startup
+    old = spark.createDataFrame([(1, "ebook_abundance", 3), (2, "ebook_abundance", 0)],
+                                "user_id long, content_key string, current_unit int")
+    old.write.parquet(os.path.join(scratch_dir, "content_progress.parquet"))
+    rows = startup.conform_schema(spark, scratch_dir).collect()
+    assert sorted((r.user_id, r.current_unit, r.resume_unit, r.resume_updated_at) for r in rows) == [
+        (1, 3, 0, None), (2, 0, 0, None)]
+
+
+def test_log_of_malformed_bodies_only(spark, scratch_dir):
+    from memberflow.plans import requests
+    from memberflow.sources.tables import SCHEMAS
+    rows = [(1, None, "007", "not json"), (2, None, "007", "[1]")]      # made-up broken bodies
+    spark.createDataFrame(rows, SCHEMAS["public_requests"]).write.parquet(
+        os.path.join(scratch_dir, "public_requests.parquet"))
+    assert requests.parse_public_requests(spark, scratch_dir).count() == 0
+
+
+def test_leading_int_saturates(spark):
+    from memberflow.functions.numbers import leading_int
+    df = spark.createDataFrame([("99999999999999999999",), ("-99999999999999999999",), ("12x",), ("x",)], "t string")
+    assert [r[0] for r in df.select(leading_int("t")).collect()] == [2**63 - 1, -2**63, 12, None]
