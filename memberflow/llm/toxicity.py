@@ -6,15 +6,16 @@ texts among the unlabelled ones (the class prior) corrects the risk estimate,
 and the corrected part may not fall below zero, which keeps the model from
 learning the unlabelled texts by heart.
 
-Features are words, lower-cased and without punctuation, that toxic texts use
-more often than others. The fit uses bounded samples; scoring reads every whole
+Features are words, lower-cased and without punctuation, and beginnings of words
+that toxic texts use more often than others; a beginning also covers inflected
+forms that the sample lacks. The fit uses bounded samples; scoring reads every whole
 text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +24,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from memberflow.llm.tables import stored
-from memberflow.llm.word_hashes import Block, blocks, word_hashes
+from memberflow.llm.word_hashes import Block, blocks, mix, word_hashes
 
 # Bounds of the fit: texts per sample, words in the vocabulary, classifiers averaged.
 SAMPLE_TOXIC, SAMPLE_UNLABELLED = 5_000, 20_000
 VOCABULARY = 5_000
 MEMBERS = 3
 MIN_TEXTS = 3       # toxic texts that have to use a word
-MIN_LIFT = 2.0      # how much more often toxic texts use it
-MIN_EVIDENCE = 10.0     # texts times log lift, so that no word gets in by chance
+MIN_LIFT = 4.0      # how much more often toxic texts use it
+MIN_EVIDENCE = 10.0     # log-likelihood ratio against equal use, so that no word gets in by chance
+
+STEM_BYTES = 5      # length of a word's beginning
 
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[ord("A"):ord("Z") + 1] += 32
@@ -40,16 +43,18 @@ _NO_LETTER[:128] = [not chr(c).isalnum() for c in range(128)]
 
 
 def _words(column: pa.Array) -> Iterator[tuple[Block, np.ndarray]]:
+    """Two rows of features per block: its words, and how each word begins."""
     for block in blocks(column, separators=_NO_LETTER):
         block.data = _FOLD[block.data]
-        yield block, word_hashes(block)
+        stems = word_hashes(replace(block, ends=np.minimum(block.ends, block.starts + STEM_BYTES)))
+        yield block, np.stack([word_hashes(block), mix(stems + np.uint64(1))])
 
 
 def _word_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct words of each text."""
+    """The distinct features of each text."""
     for batch in batches:
         for block, words in _words(batch.column("text")):
-            sets = [np.unique(words[a:b]).view(np.int64) for a, b in zip(block.first[:-1], block.first[1:], strict=True)]
+            sets = [np.unique(words[:, a:b]).view(np.int64) for a, b in zip(block.first[:-1], block.first[1:], strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("toxic").slice(block.low, block.high - block.low), pa.array(sets, pa.list_(pa.int64()))],
                 names=["toxic", "words"])
@@ -118,6 +123,9 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     chosen = picked.withColumn("toxic", F.lit(True)).unionByName(some.withColumn("toxic", F.lit(False)))
     sample = stored(texts.join(F.broadcast(chosen), "id").select("toxic", "text")
                     .mapInArrow(_word_sets, "toxic boolean, words array<long>")
+                    # Copies and near copies of a text would make all its words look telling; they share
+                    # their lowest hashes.
+                    .withColumn("lowest", F.slice("words", 1, 3)).dropDuplicates(["toxic", "lowest"]).drop("lowest")
                     .withColumn("row", F.monotonically_increasing_id()), "toxicity-sample")
     n_toxic, n_other = sample.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     if not n_toxic or not n_other:
@@ -125,9 +133,10 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
     words = sample.select("row", "toxic", F.explode("words").alias("word"))
     lift = (F.col("t") / n_toxic) / ((F.col("o") + 1) / n_other)
+    evidence = F.col("t") * (F.ln(lift) - 1 + 1 / lift)
     vocabulary = (words.groupBy("word").agg(F.count_if("toxic").alias("t"), F.count_if(~F.col("toxic")).alias("o"))
-                  .where((F.col("t") >= MIN_TEXTS) & (lift >= MIN_LIFT) & (F.col("t") * F.ln(lift) >= MIN_EVIDENCE))
-                  .orderBy(F.desc(F.col("t") * F.ln(lift)), "word").limit(VOCABULARY).select("word"))
+                  .where((F.col("t") >= MIN_TEXTS) & (lift >= MIN_LIFT) & (evidence >= MIN_EVIDENCE))
+                  .orderBy(F.desc(evidence), "word").limit(VOCABULARY).select("word"))
     vocabulary = np.sort(np.array([r.word for r in vocabulary.collect()], dtype=np.int64).view(np.uint64))
     # At most one row per sampled text, and the few vocabulary words that it has.
     listed = F.array(*(F.lit(int(w)) for w in vocabulary.view(np.int64))).cast("array<long>")
@@ -147,8 +156,8 @@ def _score(model: ToxicityModel, text: str, drop: bool) -> Callable[[Iterator[pa
             total = np.full(batch.num_rows, model.bias)
             for block, words in _words(batch.column(text)) if size else ():
                 at = np.searchsorted(model.words, words)
-                hit = np.flatnonzero(model.words[np.minimum(at, size - 1)] == words)
-                pairs = np.unique((block.text_of(hit) + block.low) * size + at[hit])
+                hit = np.nonzero(model.words[np.minimum(at, size - 1)] == words)
+                pairs = np.unique((block.text_of(hit[1]) + block.low) * size + at[hit])
                 np.add.at(total, pairs // size, model.weights[pairs % size])
             score = 1 / (1 + np.exp(-np.clip(total, -50, 50)))
             names = [n for n in batch.schema.names if not (drop and n == text)]
