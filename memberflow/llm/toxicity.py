@@ -106,8 +106,9 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     """Fit on the texts of ``docs`` whose ids ``labels`` marks 1, and on a
     sample of all of them as unlabelled. The class prior is the share of 1
     among the labels. Ids labelled several times count as toxic if one label
-    says so; null ids and labels are left out. Without any toxic text the
-    model scores every text near 0."""
+    says so; null ids and labels are left out. Without any toxic text, or
+    any word that tells toxic texts from others, the model scores every text
+    near 0."""
     known = (labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
              .groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).alias("toxic")))
     total, toxic = known.agg(F.count(F.lit(1)), F.sum("toxic")).first()
@@ -138,6 +139,8 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
                   .where((F.col("t") >= MIN_TEXTS) & (lift >= MIN_LIFT) & (evidence >= MIN_EVIDENCE))
                   .orderBy(F.desc(evidence), "word").limit(VOCABULARY).select("word"))
     vocabulary = np.sort(np.array([r.word for r in vocabulary.collect()], dtype=np.int64).view(np.uint64))
+    if not len(vocabulary):
+        return nothing
     # At most one row per sampled text, and the few vocabulary words that it has.
     listed = F.array(*(F.lit(int(w)) for w in vocabulary.view(np.int64))).cast("array<long>")
     rows = sample.select("toxic", F.array_intersect("words", listed).alias("words")).toPandas()
