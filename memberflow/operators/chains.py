@@ -25,30 +25,17 @@ time without changing it.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from memberflow.operators.ordered import range_bucket
+
 # Upper bound on the entries of one chunk.
 CHUNK_ROWS = 200_000
-MAX_CHUNKS = 4096
 
 KEYS = ["user_id", "content_key"]
 
 
-def _bucket_column(entries: DataFrame) -> tuple[F.Column, int]:
-    n = entries.count()
-    chunks = min(MAX_CHUNKS, max(1, math.ceil(n / CHUNK_ROWS)))
-    if chunks == 1:
-        return F.lit(0), 1
-    probs = [i / chunks for i in range(1, chunks)]
-    bounds = sorted(set(entries.approxQuantile("seq", probs, 1.0 / (4 * chunks))))
-    arr = F.array(*[F.lit(float(b)) for b in bounds])
-    seqd = F.col("seq").cast("double")
-    return F.size(F.filter(arr, lambda b: b <= seqd)), chunks
-
-
 def run_chains(entries: DataFrame, starts: DataFrame) -> DataFrame:
     """Unit before each entry.
 
@@ -60,7 +47,7 @@ def run_chains(entries: DataFrame, starts: DataFrame) -> DataFrame:
     Returns entries with ``before`` (int): the unit just before the entry,
     where any unit above the total is reported as total + 1.
     """
-    bucket, n_chunks = _bucket_column(entries)
+    bucket, n_chunks = range_bucket(entries, "seq", CHUNK_ROWS)
     e = entries.withColumn("bucket", bucket)
     s = starts.select(*KEYS, "cur0")
     chunk = (e.groupBy(*KEYS, "bucket")

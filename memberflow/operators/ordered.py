@@ -4,7 +4,7 @@ A plain ``Window.orderBy`` (no partition) moves every row into one task, and
 ``Window.partitionBy(key)`` moves every row of a hot key into one task.
 Here rows are cut into ranges of the order column of bounded size
 (approximate quantiles); each range is summed or numbered on its own, the
-range totals (at most ``MAX_RANGES`` rows per key) are carried across, and a
+range totals (one row per key and range) are carried across, and a
 window partitioned by (key, range) finishes inside each range. On top of
 that: running sums, running "last value" per key, row numbers per key and
 the next greater value per key.
@@ -17,21 +17,32 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Upper bound on the rows of one range, but for rows with equal values.
 RANGE_ROWS = 500_000
-MAX_RANGES = 4096
 
 
-def range_bucket(df: DataFrame, order_col: str) -> tuple[F.Column, int]:
-    """A column numbering contiguous ranges of ``order_col`` (0-based)."""
-    n = df.count()
-    ranges = min(MAX_RANGES, max(1, math.ceil(n / RANGE_ROWS)))
-    if ranges == 1:
+def bounds_at_or_below(value: F.Column, bounds: list[float]) -> F.Column:
+    """How many of the sorted ``bounds`` are at most ``value``, by binary
+    search: about log2(len(bounds)) comparisons per row. A null value is below
+    all bounds."""
+    # One constant in the plan, however many bounds there are.
+    listed = F.split(F.lit(",".join(map(repr, bounds))), ",").cast("array<double>")
+    steps = F.array(*(F.lit(1 << k) for k in reversed(range(len(bounds).bit_length()))))
+    return F.aggregate(steps, F.lit(0), lambda found, step: F.when(
+        F.get(listed, found + step - 1) <= value, found + step).otherwise(found))
+
+
+def range_bucket(df: DataFrame, order_col: str, range_rows: int | None = None) -> tuple[F.Column, int]:
+    """A column numbering contiguous ranges of ``order_col`` (0-based), and
+    their number, which grows with the rows of ``df``."""
+    n, size = df.count(), range_rows or RANGE_ROWS
+    if n <= size:
         return F.lit(0), 1
+    # Quantiles may be off by a quarter of a range at either end.
+    ranges = math.ceil(1.5 * n / size)
     probs = [i / ranges for i in range(1, ranges)]
-    bounds = sorted(set(df.approxQuantile(order_col, probs, 1.0 / (4 * ranges))))
-    arr = F.array(*[F.lit(float(b)) for b in bounds])
-    v = F.col(order_col).cast("double")
-    return F.size(F.filter(arr, lambda b: b <= v)), ranges
+    bounds = sorted({float(b) for b in df.approxQuantile(order_col, probs, 1.0 / (4 * ranges))})
+    return bounds_at_or_below(F.col(order_col).cast("double"), bounds), ranges
 
 
 def running_sum(df: DataFrame, order_col: str, weight_col: str, out: str,
@@ -42,7 +53,7 @@ def running_sum(df: DataFrame, order_col: str, weight_col: str, out: str,
     bucket, _ = range_bucket(df, order_col)
     b = df.withColumn("_rb", bucket)
     totals = b.groupBy("_rb").agg(F.sum(weight_col).alias("_t"))
-    # At most MAX_RANGES rows reach this window.
+    # One row per range reaches this window.
     w_all = Window.orderBy("_rb").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_rb", F.coalesce(F.sum("_t").over(w_all), F.lit(0)).alias("_off"))
     frame = (Window.partitionBy("_rb").orderBy(order_col)
@@ -62,7 +73,7 @@ def running_last(df: DataFrame, keys: list[str], order_col: str, value_cols: lis
     Rows of one key are cut into ranges of ``order_col`` (as in
     ``running_sum``), so a key with a huge share of the rows is still spread
     over many tasks: the last value of each (key, range) is carried across
-    the key's ranges (at most ``MAX_RANGES`` rows per key), then a window
+    the key's ranges (one row per key and range), then a window
     partitioned by (key, range) finishes inside each range.
     """
     bucket, ranges = range_bucket(df, order_col)
@@ -94,7 +105,7 @@ def keyed_row_number(df: DataFrame, keys: list[str], range_col: str, order_cols:
     ``range_col`` is numeric and never decreases along that order, so rows
     cut into ranges of it stay contiguous. Each (key, range) is numbered by
     its own window and offset by the row counts of the key's earlier ranges
-    (at most ``MAX_RANGES`` rows per key), so a key holding most of the
+    (one row per key and range), so a key holding most of the
     rows is still numbered by many tasks.
     """
     bucket, ranges = range_bucket(df, range_col)

@@ -7,6 +7,7 @@ from __future__ import annotations
 import os
 
 import duckdb
+from pyspark.sql import functions as F
 
 import models
 from compare import diff, rows_of_duckdb, rows_of_spark
@@ -102,3 +103,22 @@ def test_checkout_recovery_over_many_ranges(spark, data_root, monkeypatch):
     df = checkouts.checkout_recovery(spark, f)
     a, b = diff(rows_of_spark(df), rows_of_duckdb(con, checkouts.CHECKOUT_RECOVERY_SQL, df.columns))
     assert not a and not b
+
+
+def test_ranges_follow_the_rows(spark, monkeypatch):
+    """Thousands of ranges, none above its size; rows with equal values stay together."""
+    monkeypatch.setattr(ordered, "RANGE_ROWS", 10)
+    df = spark.range(60_000).select(F.pmod(F.xxhash64("id"), F.lit(10**12)).alias("v"))
+    bucket, ranges = ordered.range_bucket(df, "v")
+    sizes = df.groupBy(bucket.alias("r")).agg(F.count("*").alias("n"), F.min("v").alias("a"), F.max("v").alias("b"))
+    rows = sorted(sizes.collect())
+    assert ranges > 4096 and len(rows) > 4096 and max(r.n for r in rows) <= 10
+    assert all(x.b < y.a for x, y in zip(rows, rows[1:]))
+
+
+def test_binary_search_of_bounds(spark):
+    values = [None, -5.0, 1.0, 1.5, 2.0, 7.25, 9.0, 1e300]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    for bounds in ([1.0], [1.0, 2.0], [-7.5, 1.0, 2.0, 7.25, 1e15]):
+        got = [r[1] for r in df.select("v", ordered.bounds_at_or_below(F.col("v"), bounds)).collect()]
+        assert got == [0 if v is None else sum(b <= v for b in bounds) for v in values]
