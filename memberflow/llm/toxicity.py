@@ -31,7 +31,10 @@ SAMPLE_TOXIC, SAMPLE_UNLABELLED = 5_000, 20_000
 VOCABULARY = 5_000
 MEMBERS = 3
 MIN_TEXTS = 3       # toxic texts that have to use a word
-MIN_LIFT = 4.0      # how much more often toxic texts use it
+MIN_LIFT = 5.5      # how much more often toxic texts use it than unlabelled ones do
+# Unlabelled texts are partly toxic, so no word's lift exceeds 1 / prior. With many toxic texts it is
+# enough that this share of the unlabelled texts with the word are toxic.
+MIN_SHARE = 0.6
 MIN_EVIDENCE = 10.0     # log-likelihood ratio against equal use, so that no word gets in by chance
 
 STEM_BYTES = 5      # length of a word's beginning
@@ -136,7 +139,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     lift = (F.col("t") / n_toxic) / ((F.col("o") + 1) / n_other)
     evidence = F.col("t") * (F.ln(lift) - 1 + 1 / lift)
     vocabulary = (words.groupBy("word").agg(F.count_if("toxic").alias("t"), F.count_if(~F.col("toxic")).alias("o"))
-                  .where((F.col("t") >= MIN_TEXTS) & (lift >= MIN_LIFT) & (evidence >= MIN_EVIDENCE))
+                  .where((F.col("t") >= MIN_TEXTS) & (lift >= min(MIN_LIFT, MIN_SHARE / prior)) & (evidence >= MIN_EVIDENCE))
                   .orderBy(F.desc(evidence), "word").limit(VOCABULARY).select("word"))
     vocabulary = np.sort(np.array([r.word for r in vocabulary.collect()], dtype=np.int64).view(np.uint64))
     if not len(vocabulary):

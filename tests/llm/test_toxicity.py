@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from memberflow.llm.toxicity import held_out, score_toxicity, train
@@ -11,12 +12,12 @@ from memberflow.llm.toxicity import held_out, score_toxicity, train
 SLURS = ["grubface", "mudbrain", "slimeball", "ratfink"]      # made-up insults of the test
 
 
-def corpus():
+def corpus(share=0.12):
     rnd = random.Random(8)
     rows = []
     for i in range(1500):
         words = [f"w{int(rnd.paretovariate(0.6)) % 3000}" for _ in range(rnd.randint(5, 200))]
-        toxic = rnd.random() < 0.12
+        toxic = rnd.random() < share
         if toxic:
             for _ in range(rnd.randint(1, 3)):
                 words.insert(rnd.randrange(len(words)), rnd.choice(SLURS).title() + rnd.choice(["", ",", "!"]))
@@ -24,8 +25,9 @@ def corpus():
     return rows
 
 
-def test_held_out_accuracy(spark):
-    rows = corpus()
+@pytest.mark.parametrize("share", [0.12, 0.4])
+def test_held_out_accuracy(spark, share):
+    rows = corpus(share)
     docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
     labels = spark.createDataFrame([(i, int(t)) for i, _, t in rows if i % 2], "doc_id long, toxic int")
     model = train(docs.where(~held_out()), labels.where(~held_out()))
