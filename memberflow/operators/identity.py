@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from memberflow.functions.text import digits, js_trim, norm_email
 from memberflow.functions.timeutil import ts_literal
+from memberflow.operators.members import member_profiles
 from memberflow.session import materialize
 
 
@@ -35,12 +36,13 @@ def email_owners(members: DataFrame, aliases: DataFrame) -> DataFrame:
                        F.when(F.col("b.rank") == 0, "member").otherwise("alias").alias("source"))
 
 
-def lookup_members_by_id(keys: DataFrame, members: DataFrame, key_col: str = "user_id") -> DataFrame:
-    """Attach the member profile to rows keyed by member id, with ``found``."""
-    prof = members.select(F.col("id").alias(key_col), "full_name", "email", "username", "refid", "lang",
-                          "is_admin", F.lit(True).alias("_hit"))
-    j = keys.join(prof.dropDuplicates([key_col]), key_col, "left")
-    return j.withColumn("found", F.col("_hit").isNotNull()).drop("_hit")
+def lookup_members_by_id(commands: DataFrame, members: DataFrame) -> DataFrame:
+    """The profile of the member behind each command (seq, user_id); ``found``
+    is false, and the profile null, where no account has the id."""
+    profiles = member_profiles(members).withColumnRenamed("id", "user_id").withColumn("found", F.lit(True))
+    return (commands.select("seq", "user_id").dropDuplicates(["seq"]).join(profiles, "user_id", "left")
+            .select("seq", "user_id", F.coalesce("found", F.lit(False)).alias("found"),
+                    *[c for c in profiles.columns if c not in ("user_id", "found")]))
 
 
 def lookup_members(forgot: DataFrame, members: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from memberflow.functions.numbers import js_number
 from memberflow.functions.text import js_trim
 from memberflow.functions.timeutil import utc_week_start
 from memberflow.operators.chains import run_chains
+from memberflow.operators.ordered import keyed_row_number
 from memberflow.session import materialize
 from memberflow.sources.tables import PROGRESS_COLUMNS
 
@@ -438,6 +439,40 @@ def weekly_velocity(outcomes: DataFrame) -> DataFrame:
         "first_at", "last_at")
 
 
+def unit_dropoff(progress: DataFrame, outcomes: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per unit of every active content: how many members reached it, how many
+    stand exactly there, and the median seconds since the previous unit.
+
+    Members are counted per position first, so what is summed from the last
+    unit down is one row per unit. The median takes the middle rows of a
+    range-wise numbering, so a unit that most members passed still spreads
+    over many tasks.
+    """
+    items = catalog.filter(F.col("is_active") & (F.col("total_units") > 0)).select("content_key", "total_units")
+    units = items.select("content_key", "total_units", F.explode(F.sequence(F.lit(1), "total_units")).alias("unit"))
+    at = (dedupe_progress(progress).join(items, "content_key")
+          .groupBy("content_key", F.least("current_unit", "total_units").alias("unit"))
+          .agg(F.count(F.lit(1)).alias("here")))
+    from_last = Window.partitionBy("content_key").orderBy(F.desc("unit"))
+    here = F.coalesce("here", F.lit(0)).cast("bigint")
+    counts = units.join(at, ["content_key", "unit"], "left").select(
+        "content_key", "unit", F.sum(here).over(from_last).alias("reached"),
+        F.when(F.col("unit") == F.col("total_units"), F.lit(0)).otherwise(here).cast("bigint").alias("stopped"))
+
+    step = outcomes.filter(F.col("outcome") == "advanced").select(
+        "user_id", F.col("k").alias("content_key"), F.col("x").cast("int").alias("unit"), F.unix_micros("ts").alias("us"))
+    took = (step.join(step.select("user_id", "content_key", (F.col("unit") + 1).alias("unit"), F.col("us").alias("from")),
+                      ["user_id", "content_key", "unit"])
+            .select("content_key", "unit", (F.col("us") - F.col("from")).alias("took")))
+    numbered = keyed_row_number(materialize(took), ["content_key", "unit"], "took", ["took"], "place")
+    size = took.groupBy("content_key", "unit").agg(F.count(F.lit(1)).alias("n"))
+    # The middle row, or the middle two of an even number.
+    middle = (numbered.join(F.broadcast(size), ["content_key", "unit"])
+              .filter((F.col("place") * 2).between(F.col("n"), F.col("n") + 2))
+              .groupBy("content_key", "unit").agg((F.avg("took") / 1_000_000).alias("median_seconds")))
+    return counts.join(middle, ["content_key", "unit"], "left")
+
+
 def quiz_attempt_summary(scored: DataFrame) -> DataFrame:
     """Per member who took the quiz: attempts, complete attempts, best score,
     and for members who reached a passing score, the attempts it took (the

@@ -9,6 +9,7 @@ from memberflow.functions import sql_text as sq
 from memberflow.operators import graph
 from memberflow.operators import identity as ops
 from memberflow.operators import referrals as refs
+from memberflow.plans.members import MEMBER_PROFILES_SQL
 from memberflow.sources.requests import parse_requests, requests_for
 from memberflow.sources.tables import Tables
 
@@ -24,6 +25,12 @@ def lookup_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.lookup_members(forgot, t.members)
 
 
+def lookup_members_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The signed-in member's own profile beside each account command."""
+    t = Tables(spark, data_dir)
+    return ops.lookup_members_by_id(t.account_commands, t.members)
+
+
 def match_reset_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     resets = t.credential_events.filter(F.col("kind") == "reset")
@@ -103,6 +110,12 @@ SELECT r.seq, r.email_key, (r.email_key <> '' AND mm.id IS NOT NULL) AS found,
 FROM r LEFT JOIN m ON r.email_key = m.email LEFT JOIN members mm ON mm.id = m.id
 """
 
+LOOKUP_MEMBERS_BY_ID_SQL = f"""
+SELECT c.seq, c.user_id, p.id IS NOT NULL AS found, p.* EXCLUDE (id)
+FROM (SELECT DISTINCT ON (seq) seq, user_id FROM account_commands) c
+LEFT JOIN ({MEMBER_PROFILES_SQL}) p ON p.id = c.user_id
+"""
+
 MATCH_RESET_TOKENS_SQL = """
 SELECT r.seq, min(m.id) IS NOT NULL AS matched, min(m.id) AS user_id
 FROM credential_events r

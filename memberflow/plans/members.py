@@ -22,11 +22,16 @@ def member_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.member_profiles(Tables(spark, data_dir).members)
 
 
-def administrators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts with administrator rights, as the admin page lists them."""
+def admin_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts with administrator rights, as the admin sign-in returns them."""
     return ops.member_profiles(Tables(spark, data_dir).members, view="admin")
 
 
+def member_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All accounts in the columns of the admin's member list."""
+    return ops.member_profiles(Tables(spark, data_dir).members, view="listing")
+
+
 def search_members(spark: SparkSession, data_dir: str, term: str = ops.DEFAULT_SEARCH_TERM) -> DataFrame:
     return ops.search_members(Tables(spark, data_dir).members, term)
 
@@ -72,6 +77,14 @@ SELECT id, full_name, email, phone, username, refid, referredby,
 FROM members
 """
 
+ADMIN_MEMBERS_SQL = "SELECT id, full_name, email, refid, is_admin FROM members WHERE is_admin"
+
+MEMBER_LISTING_SQL = f"""
+SELECT id, full_name, email, phone, refid, referredby, coalesce(referrals, 0) AS referrals, is_admin,
+       {sq.utc('created_at')} AS created_at, lang, country
+FROM members
+"""
+
 SEARCH_MEMBERS_SQL = """
 SELECT id, full_name, email, refid FROM members
 WHERE lower(full_name) LIKE '%ma%' OR lower(email) LIKE '%ma%' OR lower(refid) LIKE '%ma%'

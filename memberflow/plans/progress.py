@@ -106,6 +106,12 @@ def progress_velocity_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.weekly_velocity(_replay(spark, data_dir, None).outcomes)
 
 
+def unit_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where learners give up, unit by unit, after the whole command log."""
+    res = _replay(spark, data_dir, None)
+    return ops.unit_dropoff(res.progress, res.outcomes, Tables(spark, data_dir).content_catalog)
+
+
 # Reference SQL of the progress reports (default entry book and quiz key).
 _DEDUP_PROGRESS_SQL = "(SELECT DISTINCT ON (user_id, content_key) * FROM content_progress)"
 

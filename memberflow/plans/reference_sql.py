@@ -4,7 +4,7 @@ under their names; the tests compare it with the Spark query."""
 
 from __future__ import annotations
 
-from memberflow.plans import checkouts, identity, members, pricing, progress, startup, webhooks
+from memberflow.plans import checkouts, identity, journeys, members, pricing, progress, startup, webhooks
 
 
 def reference_sql() -> dict[str, str]:
@@ -12,11 +12,14 @@ def reference_sql() -> dict[str, str]:
         "top_referrers": members.TOP_REFERRERS_SQL,
         "member_stats": members.MEMBER_STATS_SQL,
         "member_profiles": members.MEMBER_PROFILES_SQL,
+        "admin_members": members.ADMIN_MEMBERS_SQL,
+        "member_listing": members.MEMBER_LISTING_SQL,
         "search_members": members.SEARCH_MEMBERS_SQL,
         "member_growth_daily": members.MEMBER_GROWTH_DAILY_SQL,
         "flag_allowed_countries": members.FLAG_ALLOWED_COUNTRIES_SQL,
         "email_owners": identity.EMAIL_OWNERS_SQL,
         "lookup_members": identity.LOOKUP_MEMBERS_SQL,
+        "lookup_members_by_id": identity.LOOKUP_MEMBERS_BY_ID_SQL,
         "match_reset_tokens": identity.MATCH_RESET_TOKENS_SQL,
         "referral_credit_audit": identity.REFERRAL_CREDIT_AUDIT_SQL,
         "sponsor_conversion": identity.SPONSOR_CONVERSION_SQL,
@@ -36,6 +39,10 @@ def reference_sql() -> dict[str, str]:
         "gate_at_checkout_requests": pricing.GATE_AT_CHECKOUT_REQUESTS_SQL,
         "daily_ledger_by_phase": pricing.DAILY_LEDGER_BY_PHASE_SQL,
         "gate_closed_hours": pricing.GATE_CLOSED_HOURS_SQL,
+        "cohort_retention": journeys.COHORT_RETENTION_SQL,
+        "gate_lost_sales": journeys.GATE_LOST_SALES_SQL,
+        "member_lifetime_value": journeys.MEMBER_LIFETIME_VALUE_SQL,
+        "buyer_journey": journeys.BUYER_JOURNEY_SQL,
         "progress_matrix": progress.PROGRESS_MATRIX_SQL,
         "course_funnel": progress.COURSE_FUNNEL_SQL,
         "score_quizzes": progress.SCORE_QUIZZES_SQL,
