@@ -461,10 +461,10 @@ def unit_dropoff(progress: DataFrame, outcomes: DataFrame, catalog: DataFrame) -
 
     step = outcomes.filter(F.col("outcome") == "advanced").select(
         "user_id", F.col("k").alias("content_key"), F.col("x").cast("int").alias("unit"), F.unix_micros("ts").alias("us"))
-    took = (step.join(step.select("user_id", "content_key", (F.col("unit") + 1).alias("unit"), F.col("us").alias("from")),
-                      ["user_id", "content_key", "unit"])
-            .select("content_key", "unit", (F.col("us") - F.col("from")).alias("took")))
-    numbered = keyed_row_number(materialize(took), ["content_key", "unit"], "took", ["took"], "place")
+    before = step.select("user_id", "content_key", (F.col("unit") + 1).alias("unit"), F.col("us").alias("from"))
+    took = materialize(step.join(before, ["user_id", "content_key", "unit"])
+                       .select("content_key", "unit", (F.col("us") - F.col("from")).alias("took")))
+    numbered = keyed_row_number(took, ["content_key", "unit"], "took", ["took"], "place")
     size = took.groupBy("content_key", "unit").agg(F.count(F.lit(1)).alias("n"))
     # The middle row, or the middle two of an even number.
     middle = (numbered.join(F.broadcast(size), ["content_key", "unit"])
