@@ -24,13 +24,17 @@ from memberflow.llm.tables import stored
 from memberflow.session import broadcast_if_small
 
 OTHER = "other"
+# Where targets contradict each other, this part of the way back to what the source shares alone would give.
+EASE = 0.1
 
 
 @dataclass(frozen=True)
 class MixTargets:
     """Wanted shares of tokens. Languages or topics that are not named count as
-    ``other``. A source's share is its present one to the power
-    ``source_power``: 1 leaves sources as they are, 0 makes them equal."""
+    ``other``. If no share is given for ``other``, it keeps the one that its
+    sources bring, and the named ones divide the rest. A source's share is its
+    present one to the power ``source_power``: 1 leaves sources as they are, 0
+    makes them equal."""
     languages: Mapping[str, float]
     topics: Mapping[str, float]
     source_power: float = 0.7
@@ -44,10 +48,16 @@ def _index(value: Column, names: list[str]) -> Column:
     return out
 
 
-def _shares(wanted: Mapping[str, float], present: np.ndarray) -> np.ndarray:
-    """Targets of the values that have tokens at all, adding up to 1."""
-    share = np.array([*wanted.values()][:len(present)], dtype=float)
-    share = np.where(present > 0, np.maximum(share, 1e-9), 0)
+def _shares(wanted: Mapping[str, float | None], plain: np.ndarray) -> np.ndarray:
+    """Targets of the values that have tokens at all, adding up to 1. ``plain``
+    are their shares if only sources are weighted; the last value keeps its own
+    if None is wanted for it."""
+    share = np.array([x or 0.0 for x in wanted.values()])
+    share = np.where(plain > 0, np.maximum(share, 1e-9), 0)
+    if wanted[OTHER] is None:
+        share[-1] = 0
+        share *= (1 - plain[-1]) / max(share.sum(), 1e-9)
+        share[-1] = plain[-1]
     return share / share.sum()
 
 
@@ -59,13 +69,15 @@ def mix_sources(docs: DataFrame, targets: MixTargets, topic: Column, tokens: Col
 
     The draw keeps about the share ``keep`` of all tokens. No document is drawn
     twice, so a cell that is too small for its target is taken whole and the
-    others make up for it. The draw depends on id and seed only. Null sources
+    others make up for it. Where the targets can't all be met, sources get
+    theirs, and languages and topics come as near as leaves every document a
+    chance. The draw depends on id and seed only. Null sources
     form one source; null languages and topics count as ``other``. Documents
     without tokens are drawn with probability 0. Columns with those four names
     are replaced.
     """
-    languages = {**targets.languages, OTHER: targets.languages.get(OTHER, 0.0)}
-    topics = {**targets.topics, OTHER: targets.topics.get(OTHER, 0.0)}
+    languages = {**targets.languages, OTHER: targets.languages.get(OTHER)}
+    topics = {**targets.topics, OTHER: targets.topics.get(OTHER)}
     languages, topics = ({k: d[k] for k in [*(k for k in d if k != OTHER), OTHER]} for d in (languages, topics))
     n_topics, n_cells = len(topics), len(languages) * len(topics)
     cell = _index(F.col(language), [*languages]) * n_topics + _index(topic, [*topics])
@@ -99,16 +111,30 @@ def mix_sources(docs: DataFrame, targets: MixTargets, topic: Column, tokens: Col
             out[k] = x
         return out.reshape(factor.shape)
 
-    for _ in range(max_rounds):
-        mass = sums(F.col("f") * F.col("c.n")) * factor
-        by_language, by_topic = _shares(languages, mass.sum(axis=1)), _shares(topics, mass.sum(axis=0))
-        off = max(abs(mass.sum(axis=1) - by_language).max(), abs(mass.sum(axis=0) - by_topic).max())
-        if off < tolerance:
+    def shares(mass: np.ndarray) -> np.ndarray:
+        return np.concatenate([mass.sum(axis=1), mass.sum(axis=0)])
+
+    unraked = sums(F.col("f") * F.col("c.n"))
+    plain = shares(unraked)
+    goal = np.concatenate([_shares(languages, unraked.sum(axis=1)), _shares(topics, unraked.sum(axis=0))])
+    for eased in (False, True):
+        factor, mass, now = np.ones_like(factor), unraked, plain
+        for _ in range(max_rounds):
+            if abs(now - goal).max() < tolerance:
+                break
+            for axis, part in ((1, goal[:len(languages)]), (0, goal[len(languages):])):
+                have = mass.sum(axis=axis)
+                step = np.expand_dims(np.divide(part, have, out=np.ones(len(part)), where=have > 0), axis)
+                factor, mass = factor * step, mass * step
+            factor = np.maximum(factor / factor.max(), 1e-100)
+            mass = sums(F.col("f") * F.col("c.n")) * factor
+            last, now = now, shares(mass)
+            if abs(now - last).max() * max_rounds < abs(now - goal).max():
+                break       # stands still short of the goal: the targets contradict each other
+        if eased or abs(now - goal).max() < tolerance:
             break
-        step = np.divide(by_language, mass.sum(axis=1), out=np.ones(len(languages)), where=mass.sum(axis=1) > 0)
-        factor *= step[:, None]
-        mass *= step[:, None]
-        factor *= np.divide(by_topic, mass.sum(axis=0), out=np.ones(n_topics), where=mass.sum(axis=0) > 0)
+        # The nearest shares that can be had would take some cells' weight to 0.
+        goal = (1 - EASE) * now + EASE * plain
 
     # Probabilities are weight times budget, at most 1; raise the budget until the draw has its size.
     weights = F.array(*(F.lit(float(x)) for x in factor.ravel()))

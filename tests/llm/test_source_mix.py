@@ -39,3 +39,29 @@ def test_odd_rows(spark):
     assert sorted(r.mix_probability for r in out) == pytest.approx([0, 0, 1, 1])
     assert mix_sources(df.limit(0), TARGETS, topic=F.col("kind"), tokens=F.lit(1)).count() == 0
     assert mix_sources(df, TARGETS, topic=F.col("kind"), tokens=F.lit(0)).where("mix_drawn").count() == 0
+
+
+def test_unlisted_languages_keep_their_share(spark):
+    # Source "c" has nothing but unlisted languages, and "a" has some of them.
+    rows = [(i, "aaaaaaabbc"[i % 10], ("xx", None)[i // 10 % 2] if i % 10 in (5, 6, 9) else ("en", "de", "fr")[i % 3],
+             100) for i in range(4000)]
+    df = spark.createDataFrame(rows, "doc_id long, source string, lang string, n long")
+    out = mix_sources(df, TARGETS, topic=F.lit("law"), tokens=F.col("n"), keep=0.3).toPandas()
+    out["listed"] = out["lang"].isin(["en", "de", "fr"])
+    source = out.groupby("source")["mix_probability"].sum() / out["mix_probability"].sum()
+    wanted = source["c"] + source["a"] * 2 / 7
+    assert out.loc[~out["listed"], "mix_probability"].sum() / out["mix_probability"].sum() == pytest.approx(wanted, abs=0.01)
+    assert out["mix_probability"].min() > 0.02
+
+
+@pytest.mark.parametrize("other", [0.0, 0.01])
+def test_contradicting_targets_leave_every_document_a_chance(spark, other):
+    # The share of source "c" alone is above the one wanted for its language.
+    rows = [(i, "aaaaaaabbc"[i % 10], "xx" if i % 10 in (6, 9) else ("en", "de", "fr")[i % 3], 100) for i in range(4000)]
+    df = spark.createDataFrame(rows, "doc_id long, source string, lang string, n long")
+    targets = MixTargets({**TARGETS.languages, "other": other}, TARGETS.topics, source_power=0.5)
+    out = mix_sources(df, targets, topic=F.lit("law"), tokens=F.col("n"), keep=0.3).toPandas()
+    share = out.groupby("source")["mix_probability"].sum() / out["mix_probability"].sum()
+    now = out.groupby("source")["n"].sum() ** 0.5
+    assert share.to_dict() == pytest.approx((now / now.sum()).to_dict(), abs=0.01)
+    assert out["mix_probability"].min() > 0.01
