@@ -90,15 +90,16 @@ def _gram_sets(n: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
     return run
 
 
-def similar_in_group(sets: list[np.ndarray], side: np.ndarray, copies: np.ndarray,
-                     threshold: float) -> tuple[np.ndarray, np.ndarray]:
+def similar_in_group(sets: list[np.ndarray], side: np.ndarray, copies: np.ndarray, threshold: float,
+                     across: bool) -> tuple[np.ndarray, np.ndarray]:
     """Compare sets with each other, or only those of different ``side`` if
-    there are two. Returns the copies linked to each set and, as one link per
+    ``across``. Returns the copies linked to each set and, as one link per
     set, the index of a linked set that comes before it (or itself)."""
+    if across and side.min() == side.max():     # the other block is empty
+        return np.zeros(len(sets), dtype=np.int64), np.arange(len(sets))
     order = np.argsort([len(s) for s in sets], kind="stable")
     size = np.array([len(sets[i]) for i in order])
     side, weight = side[order], copies[order]
-    both = side.min() != side.max()
     values, codes = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True)
     begin = np.cumsum(size) - size
     links, lead = np.zeros(len(sets), dtype=np.int64), np.arange(len(sets))
@@ -121,7 +122,7 @@ def similar_in_group(sets: list[np.ndarray], side: np.ndarray, copies: np.ndarra
                                  begin[i + 1:last] - begin[i + 1])
         inside[own] = False
         near = common >= threshold * (size[i] + size[i + 1:last] - common) - 1e-9
-        if both:
+        if across:
             near &= side[i + 1:last] != side[i]
         found = np.flatnonzero(near) + i + 1
         links[i] += weight[found].sum()
@@ -139,7 +140,7 @@ def _verify(threshold: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
         group = group.drop_duplicates("node")       # rows that repeat both id and text
         node = group["node"].to_numpy()
         links, lead = similar_in_group(group["grams"].tolist(), group["part"].to_numpy(), group["copies"].to_numpy(),
-                                       threshold)
+                                       threshold, across=group["x"].iat[0] != group["y"].iat[0])
         return pd.DataFrame({"node": node, "lead": node[lead], "links": links})
     return run
 

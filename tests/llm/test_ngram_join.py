@@ -51,6 +51,17 @@ def test_matches_comparing_all(spark, monkeypatch, block_grams):
     assert got == plain(rows)
 
 
+def test_long_texts_in_one_of_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK_GRAMS", 500)
+    rows = []
+    for pair in range(12):          # each pair is a group of two blocks; in about half of them one stays empty
+        text = " ".join(f"p{pair}w{i}" for i in range(400))
+        rows += [(2 * pair, text), (2 * pair + 1, text + " end")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.class_id, r.n_links) for r in near_duplicates(df).collect()}
+    assert got == {i: (i // 2 * 2, 1) for i in range(24)}
+
+
 def test_repeated_ids_and_no_rows(spark):
     df = spark.createDataFrame([(1, "a b"), (1, "a b"), (1, "c"), (None, "c"), (None, "d")], "doc_id long, text string")
     got = sorted(map(tuple, near_duplicates(df.selectExpr("*", "1 AS a")).drop("text_hash").collect()), key=str)
