@@ -3,7 +3,7 @@ salvages damaged files.
 
 Archives are read and written record by record inside Spark tasks, through
 ``pyarrow.fs``, so a file may be far larger than a task's memory. Every record
-is a gzip member of its own. When a check fails (gzip checksum, header lines,
+is written as a gzip member of its own; members read may hold many. When a check fails (gzip checksum, header lines,
 lengths, digests), the reader searches for the next member or version line
 that holds a valid record, goes on from there, and reports the bytes between
 as a gap.
@@ -14,7 +14,9 @@ from __future__ import annotations
 import hashlib
 import re
 import zlib
+from collections import deque
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from uuid import uuid4
@@ -151,21 +153,83 @@ class _Tape:
         return self.size
 
 
-def _unzipped(tape: _Tape, at: int) -> tuple[bytes, int]:
-    """The gzip member at ``at`` and where it ends."""
-    unpacker, out = zlib.decompressobj(31), []
-    while not unpacker.eof:
-        part = tape.read(at, CHUNK // 16)
+class _Member:
+    """The unpacked bytes of the gzip member at ``next``, read forwards in
+    pieces. ``problem`` tells why they end early."""
+
+    def __init__(self, tape: _Tape, at: int) -> None:
+        self.tape, self.next, self.problem = tape, at, ""
+        self.unpacker = zlib.decompressobj(31)
+        self.begin, self.held = 0, bytearray()
+        self.pieces = deque([(0, at)])      # where each held piece begins, unpacked and in the file
+
+    def _more(self) -> bool:
+        if self.unpacker.eof or self.problem:
+            return False
+        part = self.tape.read(self.next, CHUNK // 16)
         if not part:
-            raise Damaged("member is cut off")
+            self.problem = "member is cut off"
+            return False
+        self.pieces.append((self.begin + len(self.held), self.next))
+        before = self.unpacker.copy()
         try:
-            out.append(unpacker.decompress(part))
+            self.held += self.unpacker.decompress(part)
+            self.next += len(part) - len(self.unpacker.unused_data)
         except zlib.error as e:
-            raise Damaged(f"gzip: {e}") from e
-        at += len(part)
-        if len(out) == 1 and not b"WARC/".startswith(out[0][:5]):
-            raise Damaged("member holds no record")
-    return b"".join(out), at - len(unpacker.unused_data)
+            self.problem = f"gzip: {e}"
+            with suppress(zlib.error):      # keep what comes before the damage
+                for i in range(len(part)):
+                    self.held += before.decompress(part[i:i + 1])
+                    self.next += 1
+        return True
+
+    def read(self, at: int, n: int) -> bytes:
+        """Up to ``n`` unpacked bytes from ``at``; fewer only at the end."""
+        while self.begin + len(self.held) < at + n and self._more():
+            pass
+        return bytes(self.held[at - self.begin:at - self.begin + n])
+
+    def find(self, mark: bytes, at: int) -> int:
+        """Offset of the next ``mark``, or the end."""
+        while (k := self.held.find(mark, at - self.begin)) < 0:
+            at = max(at, self.begin + len(self.held) - len(mark) + 1)
+            self.drop(at)
+            if not self._more():
+                return self.begin + len(self.held)
+        return self.begin + k
+
+    def drop(self, at: int) -> int:
+        """Let go of the bytes before ``at``; returns an offset in the file
+        shortly before it."""
+        at = min(at, self.begin + len(self.held))
+        del self.held[:at - self.begin]
+        self.begin = at
+        while len(self.pieces) > 1 and self.pieces[1][0] <= at:
+            self.pieces.popleft()
+        return self.pieces[0][1]
+
+
+def _member_records(member: _Member) -> Iterator[tuple[dict | str, int]]:
+    """Records of a member, or what is wrong between them; each with an offset
+    in the file shortly before its end."""
+    k, safe, problem, found = 0, member.next, "", False
+    while member.read(k, 1):
+        try:
+            record, end = _parsed(member.read, k)
+            # The checksum of a member with a single record is that record's own.
+            if not found and not problem and member.read(end, 5) != b"WARC/" and member.problem:
+                raise Damaged(member.problem)
+        except Damaged as e:
+            problem = problem or member.problem or str(e)
+            k = member.find(b"WARC/", k + 1)
+            continue
+        if problem:
+            yield problem, safe
+        k, problem, found = end, "", True
+        safe = member.drop(k)
+        yield record, safe
+    if problem or member.problem:
+        yield member.problem or problem, safe
 
 
 def _headers(head: bytes) -> dict[str, str]:
@@ -212,7 +276,10 @@ def _parsed(read: Callable[[int, int], bytes], at: int) -> tuple[dict, int]:
 
 def salvaged(file: pa.NativeFile) -> Iterator[dict]:
     """Every readable record of one archive, gzipped or plain, and every gap
-    (an entry with a ``problem``), in order and without overlap."""
+    (an entry with a ``problem``), in order. They don't overlap, except in a
+    gzip member with more than one record or damage beside a record: there a
+    record has the member's offset and the length that is enough to unpack it,
+    and a gap is the stretch of the file in which the damage lies."""
     tape = _Tape(file)
     # Which kind it is shows in the first bytes, or in what comes first if those are damaged.
     zipped = tape.read(0, 2) == b"\x1f\x8b" or (
@@ -220,16 +287,22 @@ def salvaged(file: pa.NativeFile) -> Iterator[dict]:
     mark = b"\x1f\x8b\x08" if zipped else b"WARC/"
     at, gap, problem = 0, None, ""
     while at < tape.size:
+        if zipped:
+            member, safe = _Member(tape, at), at
+            for found, safe in _member_records(member):
+                if isinstance(found, str):
+                    if gap is None:
+                        gap, problem = safe, found
+                    continue
+                if gap is not None:
+                    yield {"offset": gap, "length": (at if gap < at else member.next) - gap, "problem": problem}
+                    gap = None
+                yield found | {"offset": at, "length": member.next - at}
+            # A damaged member may seem to go on into the next one.
+            at = tape.find(mark, max(at + 1, safe)) if member.problem else member.next
+            continue
         try:
-            if zipped:
-                body, end = _unzipped(tape, at)
-                found, k = [], 0
-                while k < len(body):
-                    record, k = _parsed(lambda a, n, body=body: body[a:a + n], k)
-                    found.append(record)
-            else:
-                record, end = _parsed(tape.read, at)
-                found = [record]
+            record, end = _parsed(tape.read, at)
         except Damaged as e:
             if gap is None:
                 gap, problem = at, str(e)
@@ -238,8 +311,7 @@ def salvaged(file: pa.NativeFile) -> Iterator[dict]:
         if gap is not None:
             yield {"offset": gap, "length": at - gap, "problem": problem}
             gap = None
-        for record in found:
-            yield record | {"offset": at, "length": end - at}
+        yield record | {"offset": at, "length": end - at}
         at = end
     if gap is not None:
         yield {"offset": gap, "length": tape.size - gap, "problem": problem}

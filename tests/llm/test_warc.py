@@ -68,3 +68,26 @@ def test_salvage_loses_only_damaged_records(zipped, seed):
         assert entry["offset"] == at
         at += entry["length"]
     assert at == len(data) and any("problem" in r for r in found)
+
+
+@pytest.mark.parametrize("damage", ["record", "first version line", "cut", "checksum", "stream"])
+def test_salvage_within_a_member_of_many_records(damage):
+    parts, lost = records(), set()
+    if damage == "record":                      # all damage here is made on purpose
+        parts[20], lost = parts[20].replace(b"payload 20", b"payload XX", 1), {20}
+    elif damage == "first version line":
+        parts[0], lost = b"X" + parts[0][1:], {0}
+    data = bytearray(gzip.compress(b"".join(parts), 0 if damage == "stream" else 6))
+    if damage == "cut":
+        del data[-9 - len(data) // 10:]
+        lost = set(range(20, 40))
+    elif damage == "checksum":
+        data[-6] ^= 0x55
+    elif damage == "stream":                    # stored bytes: only one payload changes, and the checksum fails
+        data[data.index(b"payload 30 ") + 3] ^= 0x55
+        lost = {30}
+    after = b"".join(map(gzip.compress, records()[:2]))
+    found = list(salvaged(pa.BufferReader(bytes(data) + (b"" if damage == "cut" else after))))
+    got = [r["record_id"] for r in found if "problem" not in r]
+    assert any("problem" in r for r in found) and len(got) == len(set(got)) + (0 if damage == "cut" else 2 - (0 in lost))
+    assert set(got) >= {f"urn:r:{i}" for i in range(40) if i not in lost}
