@@ -11,8 +11,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from memberflow.llm.benchmark_overlap import find_benchmark_text
 from memberflow.llm.exact_index import deduplicate, fresh_index
+from memberflow.llm.importance_sample import draw_like_target
 from memberflow.llm.line_rules import clean_lines
+from memberflow.llm.manifest import build_manifest, proof_siblings, verify
 from memberflow.llm.ngram_join import near_duplicates
 from memberflow.llm.packing import pack_documents
 from memberflow.llm.repeated_passages import remove_repeated_passages
@@ -118,3 +121,33 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return draw_mix(_table(spark, data_dir, "documents")).select(
         "doc_id", "source", "lang", F.col("mix_topic").alias("topic"), F.col("mix_tokens").alias("tokens"),
         F.col("mix_probability").alias("probability"), F.col("mix_drawn").alias("drawn"))
+
+
+def target_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weight of every document towards the benchmark texts, and the twentieth
+    of the documents that is drawn by it."""
+    out = draw_like_target(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), percent=5)
+    return out.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that also stand in a benchmark item, ten in a
+    row, and how many items they come from."""
+    out = find_benchmark_text(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), window=10)
+    return out.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                      F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                      (F.col("n_hit") > 0).alias("contaminated"))
+
+
+LEAF_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
+
+
+def manifest_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The manifest entry of every document, checked against a copy of the
+    table in which about half of the texts lost their line breaks."""
+    docs = _table(spark, data_dir, "documents")
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    copy = docs.withColumn("text", F.when(changed, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text")))
+    return verify(copy, build_manifest(docs, LEAF_FIELDS), LEAF_FIELDS).select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(proof_siblings(F.col("proof")), 256).alias("proof_sha256"),
+        "folded_root", "verified")

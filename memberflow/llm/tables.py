@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from memberflow.session import checkpoint_root
 
@@ -29,3 +30,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered(df: DataFrame, *order: Column | str, name: str = "rank") -> DataFrame:
+    """``df`` with the place of each row in the given order, from 1, as column
+    ``name``. Rows are sorted by range, so no task holds them all."""
+    placed = stored(df.orderBy(*order).withColumn("_at", F.monotonically_increasing_id()), "ordered")
+    part = F.shiftright("_at", 33)      # the upper bits are the partition, the lower ones the place in it
+    sizes = placed.groupBy(part.alias("_part")).count()     # one row per partition
+    before = sizes.select("_part", (F.sum("count").over(Window.orderBy("_part")) - F.col("count")).alias("_before"))
+    return (placed.withColumn("_part", part).join(F.broadcast(before), "_part")
+            .withColumn(name, F.col("_before") + F.col("_at").bitwiseAND((1 << 33) - 1) + 1)
+            .drop("_part", "_at", "_before"))

@@ -8,7 +8,7 @@ the longest single text, not on the number of rows in a batch.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,10 @@ _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[ord("A"):ord("Z") + 1] += 32
+_NO_LETTER = np.zeros(256, dtype=bool)
+_NO_LETTER[:128] = [not chr(c).isalnum() for c in range(128)]
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -92,6 +96,13 @@ def blocks(column: pa.Array, separators: np.ndarray = _IS_SPACE, block_bytes: in
         low = high
 
 
+def folded_blocks(column: pa.Array) -> Iterator[Block]:
+    """As ``blocks``, with A-Z in lower case and words of ASCII letters, digits
+    and all characters beyond ASCII."""
+    for block in blocks(column, separators=_NO_LETTER):
+        yield replace(block, data=_LOWER[block.data])
+
+
 def word_hashes(block: Block) -> np.ndarray:
     """A 64-bit hash of every word of a block; equal words hash equally in
     every block, task and run."""
