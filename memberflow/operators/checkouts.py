@@ -196,7 +196,12 @@ def screen_signups(signups: DataFrame, checkouts: DataFrame, members: DataFrame)
                          F.col("payment_status").alias("c_status"),
                          F.col("signup_used").alias("c_used"), F.lit(True).alias("c_found"))
     # Several sessions may share an id in a dirty table; take the first by id order.
-    j = s.join(c.dropDuplicates(["session_id"]), "session_id", "left")
+    return judge_signups(s.join(c.dropDuplicates(["session_id"]), "session_id", "left"), members)
+
+
+def judge_signups(j: DataFrame, members: DataFrame) -> DataFrame:
+    """The checks of ``screen_signups`` for requests that carry their purchase
+    as ``c_`` columns, whatever time it was looked up for."""
     j = with_identity(j, "username", "c_email", "c_phone", "ts")
     j = j.withColumn("email", F.when(F.col("c_found"), norm_email("c_email")))
     taken_email = members.filter(F.col("email").isNotNull()).select(

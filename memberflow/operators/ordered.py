@@ -13,6 +13,7 @@ the next greater value per key.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -76,25 +77,37 @@ def running_last(df: DataFrame, keys: list[str], order_col: str, value_cols: lis
     the key's ranges (one row per key and range), then a window
     partitioned by (key, range) finishes inside each range.
     """
+    return _running(df, keys, order_col, value_cols, suffix,
+                    over=lambda c: F.last(c, ignorenulls=True),
+                    within=lambda c: F.max_by(c, F.when(F.col(c).isNotNull(), F.col(order_col))),
+                    joined=F.coalesce)
+
+
+def running_max(df: DataFrame, keys: list[str], order_col: str, value_cols: list[str],
+                suffix: str = "_max") -> DataFrame:
+    """As ``running_last``, with the largest value so far instead of the last."""
+    return _running(df, keys, order_col, value_cols, suffix, over=F.max, within=F.max, joined=F.greatest)
+
+
+def _running(df: DataFrame, keys: list[str], order_col: str, value_cols: list[str], suffix: str,
+             over: Callable, within: Callable, joined: Callable) -> DataFrame:
     bucket, ranges = range_bucket(df, order_col)
     b = df.withColumn("_rb", bucket)
     inner_w = (Window.partitionBy(*keys, "_rb").orderBy(order_col)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     for c in value_cols:
-        b = b.withColumn("_in_" + c, F.last(c, ignorenulls=True).over(inner_w))
+        b = b.withColumn("_in_" + c, over(c).over(inner_w))
     if ranges == 1:
         for c in value_cols:
             b = b.withColumnRenamed("_in_" + c, c + suffix)
         return b.drop("_rb")
-    per_range = b.groupBy(*keys, "_rb").agg(
-        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col(order_col))).alias("_r_" + c) for c in value_cols])
+    per_range = b.groupBy(*keys, "_rb").agg(*[within(c).alias("_r_" + c) for c in value_cols])
     carry_w = (Window.partitionBy(*keys) if keys else Window).orderBy("_rb").rowsBetween(
         Window.unboundedPreceding, -1)
-    carry = per_range.select(*keys, "_rb", *[F.last("_r_" + c, ignorenulls=True).over(carry_w).alias("_c_" + c)
-                                             for c in value_cols])
+    carry = per_range.select(*keys, "_rb", *[over("_r_" + c).over(carry_w).alias("_c_" + c) for c in value_cols])
     b = b.join(carry if keys else F.broadcast(carry), keys + ["_rb"], "left")
     for c in value_cols:
-        b = b.withColumn(c + suffix, F.coalesce("_in_" + c, "_c_" + c)).drop("_in_" + c, "_c_" + c)
+        b = b.withColumn(c + suffix, joined("_in_" + c, "_c_" + c)).drop("_in_" + c, "_c_" + c)
     return b.drop("_rb")
 
 

@@ -3,6 +3,8 @@ payments and account provisioning."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -116,58 +118,89 @@ def _key_rows(df: DataFrame) -> DataFrame:
     return df.select("seq", F.explode(keys).alias("k")).select("seq", "k.kt", "k.kv")
 
 
-def _accept_in_rounds(cands: DataFrame) -> DataFrame:
-    """Seqs accepted when candidates are taken in seq order and each claims
-    its session, email, username and refid: a candidate is accepted when no
-    earlier accepted one holds any of its keys.
+def settle_claims(cands: DataFrame, checks: DataFrame | None = None) -> tuple[DataFrame, DataFrame | None]:
+    """Which signups are accepted when all requests are taken in seq order.
+
+    Each of ``cands`` claims its session, email, username and refid: it is
+    accepted when no earlier request holds any of its keys. ``checks`` are
+    session verifications (seq, session, email, since): one of them uses its
+    session up if an account with that email exists by then, either since
+    ``since`` (an earlier seq) or from a signup accepted here. Returns the
+    accepted signups with their keys, and the checks (seq, session) that used
+    up a session.
 
-    Each round accepts every undecided candidate that is the earliest
-    undecided holder of all four of its keys, then drops the undecided ones
-    that share a key with them. The earliest undecided candidate is always
-    accepted, so rounds end; conflict chains are short in practice. Keys
-    are handled as (key type, value) rows, so a round is one aggregate and
-    two joins whatever the number of keys.
+    Each round accepts every undecided request that is the earliest
+    undecided holder of all keys it claims, then drops the undecided ones
+    that share a key with them. A check waits while an earlier signup with its
+    email is undecided, and is dropped once none is left that could make it
+    count. The earliest undecided request is always settled, so rounds end;
+    conflict chains are short in practice. Keys are handled as (key type, value)
+    rows, so a round is one aggregate and a few joins whatever the number of keys.
     """
     undecided = cut_lineage(_key_rows(cands))
-    accepted = []
-    rounds = 0
-    while not undecided.isEmpty():
-        rounds += 1
-        first = undecided.groupBy("kt", "kv").agg(F.min("seq").alias("first"))
+    if checks is not None:
+        checks = cut_lineage(checks)
+    accepted, used = [], []
+    while not undecided.isEmpty() or (checks is not None and not checks.isEmpty()):
+        claims = undecided
+        if checks is not None:
+            waiting = (undecided.filter(F.col("kt") == _KEYS.index("k_email"))
+                       .groupBy(F.col("kv").alias("email")).agg(F.min("seq").alias("_signup")))
+            sure = F.coalesce(F.col("since") < F.col("seq"), F.lit(False))
+            checks = materialize(checks.join(waiting, "email", "left").withColumn("sure", sure)
+                                 .filter(F.col("sure") | (F.col("_signup") < F.col("seq"))).drop("_signup"))
+            claims = undecided.unionByName(_session_rows(checks))
+        first = claims.groupBy("kt", "kv").agg(F.min("seq").alias("first"))
         lead = (undecided.join(first, ["kt", "kv"])
                 .groupBy("seq").agg(F.min((F.col("first") == F.col("seq")).cast("int")).alias("lead"))
                 .filter(F.col("lead") == 1).select("seq"))
         won = materialize(undecided.join(lead, "seq", "left_semi"))
         accepted.append(won.select("seq").distinct())
-        blocked = undecided.join(won.select("kt", "kv"), ["kt", "kv"], "left_semi").select("seq").distinct()
+        taken = won.select("kt", "kv")
+        if checks is not None:
+            session = first.filter(F.col("kt") == 0).select(F.col("kv").alias("session"), "first")
+            spent = materialize(checks.filter("sure").join(session, "session").filter(F.col("first") == F.col("seq"))
+                                .select("seq", "session"))
+            used.append(spent)
+            taken = taken.unionByName(_session_rows(spent).select("kt", "kv"))
+            closed = taken.filter(F.col("kt") == 0).select(F.col("kv").alias("session"))
+            opened = won.filter(F.col("kt") == _KEYS.index("k_email")).select(
+                F.col("kv").alias("email"), F.col("seq").alias("_opened"))
+            checks = cut_lineage(checks.join(closed, "session", "left_anti").join(opened, "email", "left")
+                                 .select("seq", "session", "email", F.coalesce("since", "_opened").alias("since")))
+        blocked = undecided.join(taken, ["kt", "kv"], "left_semi").select("seq").distinct()
         undecided = cut_lineage(undecided.join(blocked, "seq", "left_anti"))
-    out = accepted[0]
-    for a in accepted[1:]:
-        out = out.unionByName(a)
-    return out.join(cands.select("seq", *_KEYS), "seq")
+    won = reduce(DataFrame.unionByName, accepted) if accepted else cands.select("seq").limit(0)
+    spent = reduce(DataFrame.unionByName, used) if used else checks and checks.select("seq", "session")
+    return won.join(cands.select("seq", *_KEYS), "seq"), spent
 
 
-def provision_members(signups: DataFrame, checkouts: DataFrame, members: DataFrame, aliases: DataFrame):
-    """Replay account creation in seq order. Returns (outcomes, members,
-    aliases, checkouts) as the next snapshots."""
-    s = screen_signups(signups, checkouts, members)
-    # The static screen stops at the first failing check against the stored
-    # tables; later checks also depend on earlier accepted requests.
+def _session_rows(checks: DataFrame) -> DataFrame:
+    return checks.select("seq", F.lit(0).alias("kt"), F.col("session").alias("kv"))
+
+
+def signup_keys(screened: DataFrame, members: DataFrame) -> DataFrame:
+    """Screened signups with the keys they claim and ``static_outcome``, the
+    first check that they fail whatever other requests do."""
     refids = (members.filter(F.col("refid").isNotNull()).select(F.upper("refid").alias("k_refid")).distinct()
               .withColumn("_refid_taken", F.lit(True)))
-    s = (s.withColumn("k_session", F.col("session_id")).withColumn("k_email", F.col("email"))
+    s = (screened.withColumn("k_session", F.col("session_id")).withColumn("k_email", F.col("email"))
          .withColumn("k_username", F.col("username")).withColumn("k_refid", F.upper("refid"))
          .join(refids, "k_refid", "left"))
     static = F.when((F.col("outcome") == "accepted") & F.col("_refid_taken").isNotNull(), "refid_taken") \
         .otherwise(F.col("outcome"))
-    s = s.withColumn("static_outcome", static)
-    s = materialize(s)
-    won = _accept_in_rounds(s.filter(F.col("static_outcome") == "accepted"))
-    won_seq = won.select("seq", F.lit(True).alias("_won"))
-    s = s.join(won_seq, "seq", "left")
+    return materialize(s.withColumn("static_outcome", static))
+
+
+def signup_outcomes(s: DataFrame, won: DataFrame, spent: DataFrame | None = None) -> DataFrame:
+    """``s`` with ``final``, the outcome after all earlier requests."""
+    s = s.join(won.select("seq", F.lit(True).alias("_won")), "seq", "left")
     # For rejected requests, the earlier accepted request holding a key.
     for k in _KEYS:
-        s = s.join(won.select(F.col(k), F.col("seq").alias("_by_" + k)), k, "left")
+        holders = won.select(F.col(k), F.col("seq").alias("_by_" + k))
+        if k == "k_session" and spent is not None:
+            holders = holders.unionByName(spent.select(F.col("session").alias(k), F.col("seq").alias("_by_" + k)))
+        s = s.join(holders, k, "left")
 
     def before(k):
         return F.coalesce(F.col("_by_" + k) < F.col("seq"), F.lit(False))
@@ -180,10 +213,27 @@ def provision_members(signups: DataFrame, checkouts: DataFrame, members: DataFra
                .when((so == "username_taken") | before("k_username"), "username_taken")
                .when((so == "refid_taken") | before("k_refid"), "refid_taken")
                .when(F.col("_won").isNotNull(), "accepted"))
-    s = materialize(s.withColumn("final", outcome))
+    return materialize(s.withColumn("final", outcome))
+
+
+def provision_members(signups: DataFrame, checkouts: DataFrame, members: DataFrame, aliases: DataFrame):
+    """Replay account creation in seq order. Returns (outcomes, members,
+    aliases, checkouts) as the next snapshots."""
+    # The static screen stops at the first failing check against the stored
+    # tables; later checks also depend on earlier accepted requests.
+    s = signup_keys(screen_signups(signups, checkouts, members), members)
+    won, _ = settle_claims(s.filter(F.col("static_outcome") == "accepted"))
+    s = signup_outcomes(s, won)
     outcomes = s.select("seq", F.col("final").alias("outcome"),
                         F.when(F.col("final") == "accepted", F.col("new_user_id")).alias("user_id"))
     acc = s.filter(F.col("final") == "accepted")
+    next_members, next_aliases = open_accounts(acc, members, aliases)
+    used = acc.select(F.col("session_id").alias("session"), "ts", F.col("new_user_id").alias("user_id"))
+    return outcomes, next_members, next_aliases, use_purchases(checkouts, used)
+
+
+def open_accounts(acc: DataFrame, members: DataFrame, aliases: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The next members and aliases after the accepted signups ``acc``."""
     code = F.upper(clean_text("c_ref_code"))
     country = F.upper(clean_text("c_country"))
     new_members = acc.select(
@@ -214,7 +264,13 @@ def provision_members(signups: DataFrame, checkouts: DataFrame, members: DataFra
                  .join(held, F.col("email") == F.col("_a"), "left_anti"))
     next_aliases = aliases.select("id", "user_id", "email", "created_at").unionByName(
         new_alias.select(fresh_ids(aliases, "id").alias("id"), "user_id", "email", "created_at"))
-    used = acc.select(F.col("session_id").alias("_s"), F.col("new_user_id").alias("_uid"), F.col("ts").alias("_ts"))
+    return next_members, next_aliases
+
+
+def use_purchases(checkouts: DataFrame, used: DataFrame) -> DataFrame:
+    """``checkouts`` after accounts were opened with the sessions in ``used``
+    (session, ts, user_id)."""
+    used = used.select(F.col("session").alias("_s"), F.col("user_id").alias("_uid"), F.col("ts").alias("_ts"))
     cj = checkouts.join(used, checkouts["stripe_session_id"] == used["_s"], "left")
     hit = F.col("_s").isNotNull()
     cols = {k: F.col(k) for k in CHECKOUT_COLUMNS}
@@ -222,5 +278,4 @@ def provision_members(signups: DataFrame, checkouts: DataFrame, members: DataFra
     cols["signup_used"] = F.when(hit, F.lit(True)).otherwise(F.col("signup_used"))
     cols["signup_used_at"] = F.when(hit, F.col("_ts")).otherwise(F.col("signup_used_at"))
     cols["updated_at"] = F.when(hit, F.col("_ts")).otherwise(F.col("updated_at"))
-    next_checkouts = cj.select(*[cols[k].alias(k) for k in CHECKOUT_COLUMNS])
-    return outcomes, next_members, next_aliases, next_checkouts
+    return cj.select(*[cols[k].alias(k) for k in CHECKOUT_COLUMNS])
