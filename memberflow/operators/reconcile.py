@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from memberflow.operators.identity import fresh_ids
 from memberflow.operators.ordered import running_last
 from memberflow.session import materialize
+from memberflow.sources.json_bodies import field_integer
 from memberflow.sources.tables import CHECKOUT_COLUMNS
-from memberflow.sources.webhooks import NOTICE_ACTIONS
+from memberflow.sources.webhooks import NOTICE_ACTIONS, session_status
 
 _TEXT_KEEP = ("full_name", "phone", "country", "ref_code")
 _LAST = ("email", "lang", "amount_total", "currency")
@@ -162,3 +163,31 @@ def status_transitions(checkouts: DataFrame, flat: DataFrame, routed: DataFrame)
         .alias("from_source"),
         secs.cast("bigint").alias("seconds_since_previous"),
         F.coalesce((prev["st"] == "paid") & (F.col("to_status") != "paid"), F.lit(False)).alias("regression"))
+
+
+def payment_differences(checkouts: DataFrame, routed: DataFrame) -> DataFrame:
+    """Sessions on which the checkout table and the payment provider disagree.
+
+    The provider's view of a session is its newest event by the event's own
+    time, then by arrival, so that late and repeated deliveries don't hide newer
+    news. One grouped aggregate finds it, however many events a session has.
+    Issues, the first that applies: ``not_stored``, ``not_reported`` (a paid
+    session without events), ``status`` and ``amount``.
+    """
+    status = (F.when(F.col("action") == "set_failed", "failed").when(F.col("action") == "set_expired", "expired")
+              .otherwise(session_status()))
+    # A null sorts below every number, so events without a time count as the earliest.
+    newest = F.max(F.struct(field_integer("_v", "$.created").alias("created"), "seq", status.alias("status"),
+                            field_integer("_v", "$.data.object.amount_total").alias("amount"))).alias("e")
+    reported = routed.filter(F.col("session_id").isNotNull()).groupBy("session_id").agg(newest).select(
+        "session_id", F.lit(True).alias("reported"), F.col("e.status").alias("provider_status"),
+        F.col("e.amount").alias("provider_amount"))
+    stored = checkouts.select(F.col("stripe_session_id").alias("session_id"), F.lit(True).alias("stored"),
+                              F.col("payment_status").alias("stored_status"), F.col("amount_total").alias("stored_amount"))
+    j = stored.join(reported, "session_id", "full_outer")
+    issue = (F.when(F.col("stored").isNull(), "not_stored")
+             .when(F.col("reported").isNull(), F.when(F.col("stored_status") == "paid", "not_reported"))
+             .when(~F.col("stored_status").eqNullSafe(F.col("provider_status")), "status")
+             .when(F.col("provider_amount").isNotNull() & ~F.col("stored_amount").eqNullSafe(F.col("provider_amount")), "amount"))
+    return j.select("session_id", issue.alias("issue"), "stored_status", "provider_status", "stored_amount",
+                    "provider_amount").filter(F.col("issue").isNotNull())

@@ -55,5 +55,6 @@ def reference_sql() -> dict[str, str]:
         "admin_dashboard": startup.ADMIN_DASHBOARD_SQL,
         "audit_constraints": startup.AUDIT_CONSTRAINTS_SQL,
         "route_payment_events": webhooks.ROUTE_PAYMENT_EVENTS_SQL,
+        "reconcile_payments": webhooks.RECONCILE_PAYMENTS_SQL,
         "webhook_delivery_audit": webhooks.WEBHOOK_DELIVERY_AUDIT_SQL,
     }
