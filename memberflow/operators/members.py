@@ -11,7 +11,7 @@ from memberflow.functions.numbers import leading_int
 from memberflow.functions.text import js_trim, like_term
 from memberflow.functions.timeutil import ts_literal, utc_day
 from memberflow.operators.ordered import keyed_row_number
-from memberflow.session import materialize
+from memberflow.session import broadcast_if_small, materialize
 
 DEFAULT_SEARCH_TERM = "ma"
 DEFAULT_PAGE_SIZE = 20
@@ -19,6 +19,9 @@ MAX_PAGE_SIZE = 100
 # Largest number of distinct search terms matched against members in one
 # broadcast; more terms are matched in several such passes.
 TERMS_PER_PASS = 2000
+# Characters of the pieces by which longer terms are looked up.
+PIECE = 3
+MAX_BROADCAST_TERMS = 200_000
 # Deepest result row (page times page size) served by a per-term group
 # limit; deeper pages number a term's matches over ranges instead.
 GROUP_LIMIT_ROWS = 1_000
@@ -94,26 +97,54 @@ def search_members(members: DataFrame, term: str = DEFAULT_SEARCH_TERM) -> DataF
     return members.filter(_matches(t)).select("id", "full_name", "email", "refid")
 
 
+def _pieces(text: F.Column) -> F.Column:
+    """All runs of PIECE characters of a text."""
+    return F.when(F.length(text) >= PIECE, F.transform(
+        F.sequence(F.lit(1), F.length(text) - (PIECE - 1)), lambda i: F.substring(text, i, F.lit(PIECE)))).otherwise(
+            F.array().cast("array<string>"))
+
+
 def match_terms(members: DataFrame, terms: DataFrame) -> DataFrame:
     """(term, member columns...) for every distinct term and matching member.
 
-    The distinct terms are broadcast in passes of at most TERMS_PER_PASS, so
-    each pass is a map-side scan of members against a bounded list.
+    A term with three characters in a row that are no wildcards is looked up by
+    them: members are joined on the pieces of their name, email and code, and
+    only those that hold the term's rarest piece are compared. Shorter terms,
+    and those with a backslash, are compared with every member.
     """
-    terms = terms.select("term").distinct()
-    n_terms = terms.count()
-    passes = max(1, -(-n_terms // TERMS_PER_PASS))
+    literal = F.array_distinct(F.flatten(F.transform(F.split("term", "[%_]"), _pieces)))
+    terms = terms.select("term").distinct().withColumn("piece", F.explode_outer(
+        F.when(~F.contains("term", F.lit("\\")), literal)))
+    terms = materialize(terms)
+    held = F.flatten(F.array(*(_pieces(F.lower(F.coalesce(c, F.lit("")))) for c in ("full_name", "email", "refid"))))
+    pieces = members.withColumn("piece", F.explode(F.array_distinct(held)))
+
+    known = terms.filter(F.col("piece").isNotNull())
+    counts = pieces.select("piece").join(known.select("piece").distinct(), "piece").groupBy("piece").count()
+    rarest = materialize(known.join(counts, "piece", "left").groupBy("term").agg(
+        F.min(F.struct(F.coalesce("count", F.lit(0)).alias("n"), "piece")).alias("r"))
+        .filter(F.col("r.n") > 0).select("term", F.col("r.piece").alias("piece")))
+    found = (pieces.join(broadcast_if_small(rarest, MAX_BROADCAST_TERMS), "piece").filter(_matches(F.col("term")))
+             .select("term", *members.columns))
+    return found.unionByName(_scan_terms(members, terms.filter(F.col("piece").isNull()).select("term")))
+
+
+def _scan_terms(members: DataFrame, terms: DataFrame) -> DataFrame:
+    """``match_terms`` by comparing all members with all terms, which are
+    broadcast in passes of at most TERMS_PER_PASS."""
+    passes = max(1, -(-terms.count() // TERMS_PER_PASS))
     out = None
     for i in range(passes):
         part = terms if passes == 1 else terms.filter(
             F.pmod(F.xxhash64("term"), F.lit(passes)) == i)
-        j = members.join(F.broadcast(part), _matches(F.col("term")), "inner")
+        j = members.join(F.broadcast(part), _matches(F.col("term")), "inner").select("term", *members.columns)
         out = j if out is None else out.unionByName(j)
     return out
 
 
 def search_requests(parsed_requests: DataFrame) -> DataFrame:
-    """Admin search requests with their term, page and page size."""
+    """Admin search requests with their term, page and page size. ``rejected``
+    marks a negative page or page size, which the site answers with an error."""
     req = parsed_requests.filter(F.col("route") == "search_members")
     ps = leading_int(F.col("page_size"))
     pg = leading_int(F.col("page"))
@@ -121,18 +152,19 @@ def search_requests(parsed_requests: DataFrame) -> DataFrame:
         "seq", "ts",
         F.coalesce(F.col("search"), F.lit("")).alias("term_raw"),
         normalize_term(F.col("search")).alias("term"),
-        F.when(ps < 0, F.raise_error(F.lit("negative pageSize in search request")))
-        .when(ps.isNull() | (ps == 0), F.lit(DEFAULT_PAGE_SIZE))
+        F.when(ps.isNull() | (ps == 0), F.lit(DEFAULT_PAGE_SIZE))
         .otherwise(F.least(ps, F.lit(MAX_PAGE_SIZE))).cast("int").alias("page_size"),
-        F.when(pg < 0, F.raise_error(F.lit("negative page in search request")))
-        .when(pg.isNull() | (pg == 0), F.lit(1))
+        F.when(pg.isNull() | (pg == 0), F.lit(1))
         .otherwise(F.least(pg, F.lit(LAST_PAGE))).cast("bigint").alias("page"),
-    )
+    ).withColumn("rejected", (F.col("page_size") < 0) | (F.col("page") < 0))
 
 
 def search_totals(parsed_requests: DataFrame, members: DataFrame) -> DataFrame:
-    """Per search request: matching members and number of pages."""
-    req = search_requests(parsed_requests)
+    """Per search request: matching members and number of pages. A negative
+    page size stops the job."""
+    size = F.when(F.col("page_size") < 0, F.raise_error(F.lit("negative pageSize in search request"))).otherwise(
+        F.col("page_size")).cast("int")
+    req = search_requests(parsed_requests).withColumn("page_size", size)
     counts = (match_terms(members.select("full_name", "email", "refid"), req)
               .groupBy("term").agg(F.count(F.lit(1)).alias("total")))
     out = req.join(counts, "term", "left")
@@ -147,8 +179,9 @@ PAGE_COLUMNS = ["id", "full_name", "email", "phone", "refid", "referredby", "ref
 
 
 def page_members(parsed_requests: DataFrame, members: DataFrame) -> DataFrame:
-    """The requested page of results per search request, newest first."""
-    req = search_requests(parsed_requests).select("seq", "term", "page", "page_size")
+    """The requested page of results per search request, newest first.
+    Rejected requests get no rows."""
+    req = search_requests(parsed_requests).filter(~F.col("rejected")).select("seq", "term", "page", "page_size")
     needed = req.select(F.max(F.col("page") * F.col("page_size"))).first()[0] or 0
     if needed <= 0:
         return _empty_pages(members, req)

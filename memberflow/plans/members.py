@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from memberflow.functions import sql_text as sq
 from memberflow.operators import members as ops
+from memberflow.session import output_root
+from memberflow.sources import snapshots
 from memberflow.sources.requests import parse_requests
 from memberflow.sources.tables import Tables
 
@@ -41,9 +43,14 @@ def search_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.search_totals(parse_requests(t.public_requests), t.members)
 
 
-def page_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_members(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """The page that each admin search asked for. Requests with a negative page
+    or page size fail by themselves and are written as a list."""
     t = Tables(spark, data_dir)
-    return ops.page_members(parse_requests(t.public_requests), t.members)
+    parsed = parse_requests(t.public_requests)
+    snapshots.write_tables(out_root or output_root(spark), snapshots.new_version(), {
+        "rejected_searches": ops.search_requests(parsed).filter("rejected").select("seq", "ts", "page", "page_size")})
+    return ops.page_members(parsed, t.members)
 
 
 def member_growth_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 
 from memberflow.operators import members as ops
 from memberflow.operators import ordered
+from memberflow.plans.members import page_members
 from memberflow.sources.requests import parse_requests
 from memberflow.sources.tables import Tables
 from tables import T0, member, table
@@ -64,3 +65,24 @@ def test_deep_page_of_a_term_matching_everyone(spark, monkeypatch, deep):
     reqs = table(spark, "public_requests", [dict(seq=i + 1, ts=T0, route="search_members", body=b)
                                             for i, b in enumerate(bodies)])
     _check(spark, parse_requests(reqs), table(spark, "members", ms))
+
+
+def test_terms_found_by_pieces_match_a_full_comparison(spark, data_root):
+    people = Tables(spark, _folder(data_root, "sf0.01")).members.select("id", "full_name", "email", "refid")
+    terms = ["", "a", "ma", "mar", "maria", "m%a", "mar%a", "ana_", "%", "__", "example.com", "b\\_c", "\\", "a%%b", "é",
+             "josé", "garc_a", "no such name", "l%z%com", "ñ a", "ar\\"]
+    df = spark.createDataFrame([(t,) for t in terms + terms[:4]], "term string")
+    got = sorted((r.term, r.id) for r in ops.match_terms(people, df).collect())
+    want = sorted((t, r.id) for t in terms for r in ops.search_members(people, t).collect())
+    assert got == want and len({t for t, _ in got}) > 8
+
+
+def test_a_negative_page_fails_alone(spark, scratch_dir):
+    bodies = ['{"search": "member", "page": 1}', '{"search": "member", "page": -1}', '{"search": "", "pageSize": "-5"}']
+    table(spark, "public_requests", [dict(seq=i + 1, ts=T0, route="search_members", body=b) for i, b in enumerate(bodies)]
+          ).write.parquet(f"{scratch_dir}/in/public_requests.parquet")
+    table(spark, "members", [member(1), member(2)]).write.parquet(f"{scratch_dir}/in/members.parquet")
+    out = page_members(spark, f"{scratch_dir}/in", out_root=f"{scratch_dir}/out").collect()
+    assert {(r.seq, r.id) for r in out} == {(1, 1), (1, 2)}
+    rejected = spark.read.parquet(f"{scratch_dir}/out/rejected_searches/*").collect()
+    assert {(r.seq, r.page, r.page_size) for r in rejected} == {(2, -1, 20), (3, 1, -5)}
