@@ -12,11 +12,17 @@ later asks for one of the two addresses. The job therefore runs in rounds:
 * when a round yields the same set of moves as the one before, every
   outcome is consistent with a one-by-one replay in seq order.
 
-Each round is one ``mapInPandas`` over partitions sorted by member: a
-member's open change, the holders of the few addresses it asks for and then
-its commands arrive in that order, and the commands are applied as they
-stream by, so no member's log is held in memory and no other member's log is
-read. Later rounds fold only the members whose addresses saw changed moves.
+A member's log is cut into stretches of seq, so a member who sent a third of all
+commands is folded by many tasks. Each stretch starts from the state that the
+one before it ended with in the previous round; at first that is the stored
+state. Every change that is issued, confirmed or dropped wipes out what came before,
+so a wrong start rarely reaches beyond its stretch.
+
+Each round is one ``mapInPandas`` over partitions sorted by member and
+stretch: the state at its start, the holders of the few addresses it asks for and
+then its commands arrive in that order, and the commands are applied as they
+stream by, so no log is held in memory. Later rounds fold only the stretches
+whose start or whose addresses' moves have changed.
 """
 
 from __future__ import annotations
@@ -27,11 +33,12 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from memberflow.functions.text import EMAIL_SHAPE, js_trim, norm_email
 from memberflow.operators.identity import fresh_ids
+from memberflow.operators.ordered import range_bucket
 from memberflow.session import cut_lineage, materialize
 from memberflow.sources.tables import ALIAS_COLUMNS, MEMBER_COLUMNS, PENDING_COLUMNS
 
@@ -44,10 +51,16 @@ CONFIRM = "confirm_email_change"
 CODE_SECONDS = 15 * 60
 COOLDOWN_SECONDS = 60
 MAX_ATTEMPTS = 5
+# Commands of all members in one stretch of seq.
+STRETCH_ROWS = 500_000
 
 _US = 1_000_000
 
-FOLD_SCHEMA = ("rec string, seq long, user_id long, kind string, outcome string, old_address string, "
+STRETCH = ["user_id", "stretch"]
+_STATE = ["email", "p_new_email", "p_code_hash", "p_attempts", "p_expires_us", "p_last_sent_us", "p_created_us",
+          "p_updated_us"]
+
+FOLD_SCHEMA = ("rec string, seq long, user_id long, stretch int, kind string, outcome string, old_address string, "
                "new_address string, p_new_email string, p_code_hash string, p_attempts int, "
                "p_expires_us long, p_last_sent_us long, p_created_us long, p_updated_us long, "
                "p_changed boolean")
@@ -59,6 +72,7 @@ class EmailReplay:
     members: DataFrame
     aliases: DataFrame
     pending: DataFrame
+    moves: DataFrame        # (seq, user_id, old_address, new_address) of every completed change
     rounds: int
 
 
@@ -103,8 +117,8 @@ class MemberFold:
     email and the holders of the addresses it asks for. Commands are applied
     one at a time in seq order with ``step``."""
 
-    def __init__(self, uid: int, info: dict | None, addrs: list):
-        self.uid = uid
+    def __init__(self, uid: int, stretch: int, info: dict | None, addrs: list):
+        self.uid, self.stretch = uid, stretch
         self.email = None
         self.pending = None
         if info is not None:
@@ -216,13 +230,15 @@ class MemberFold:
                         email = target
                         pending = None
         self.pending, self.email = pending, email
-        return ("cmd", seq, self.uid, r["kind"], o, old_a, new_a) + (None,) * 7 + (None,)
+        return ("cmd", seq, self.uid, self.stretch, r["kind"], o, old_a, new_a) + (None,) * 7 + (None,)
 
     def finish(self) -> tuple:
+        """The state at the end; the member's email travels as ``new_address``."""
         p = self.pending
+        head = ("pending", None, self.uid, self.stretch, None, None, None, self.email)
         if p is None:
-            return ("pending", None, self.uid, None, None, None, None) + (None,) * 7 + (True,)
-        return ("pending", None, self.uid, None, None, None, None, p["new_email"], p["code_hash"],
+            return head + (None,) * 7 + (True,)
+        return head + (p["new_email"], p["code_hash"],
                 int(p["attempts"]), p["expires"], p["last_sent"], p["created"], p["updated"], True)
 
 
@@ -236,20 +252,20 @@ def _frame(out: list) -> pd.DataFrame:
 
 
 def _fold_partition(batches):
-    """Rows arrive sorted by (user_id, tag, seq): tag 0 is the member's open
-    change, 1 its address book, 2 its commands. A member's state is built
-    from its first rows and its commands are applied as they stream by, so
-    no member's log is held in memory."""
-    uid = None
+    """Rows arrive sorted by (user_id, stretch, tag, seq): tag 0 is the state at
+    the start, 1 the address book, 2 the commands. The state is built
+    from the first rows and the commands are applied as they stream by, so
+    no log is held in memory."""
+    key = None
     info, addrs, fold = None, [], None
     out = []
     for pdf in batches:
         for r in pdf.to_dict("records"):
-            u = int(r["user_id"])
-            if u != uid:
+            now = int(r["user_id"]), int(r["stretch"])
+            if now != key:
                 if fold is not None:
                     out.append(fold.finish())
-                uid, info, addrs, fold = u, None, [], None
+                key, info, addrs, fold = now, None, [], None
             tag = r["tag"]
             if tag == 0:
                 info = r
@@ -257,7 +273,7 @@ def _fold_partition(batches):
                 addrs.append(r)
             else:
                 if fold is None:
-                    fold = MemberFold(uid, info, addrs)
+                    fold = MemberFold(*key, info, addrs)
                 out.append(fold.step(r))
             if len(out) >= 10000:
                 yield _frame(out)
@@ -289,7 +305,9 @@ def replay_email_log(commands: DataFrame, members: DataFrame, aliases: DataFrame
     # not lengthen its fold.
     pre = _stateless_outcome()
     stateless = prepared.filter(pre.isNotNull()).select("seq", "user_id", "kind", pre.alias("outcome"))
-    cmds = materialize(prepared.filter(pre.isNull()))
+    cmds = prepared.filter(pre.isNull())
+    stretch, _ = range_bucket(cmds, "seq", STRETCH_ROWS)
+    cmds = materialize(cmds.withColumn("stretch", stretch))
     info = (members.select(F.col("id").alias("user_id"), "email")
             .join(pending.select("user_id", F.col("new_email").alias("p_new_email"),
                                  F.col("code_hash").alias("p_code_hash"), F.col("attempts").alias("p_attempts"),
@@ -297,31 +315,27 @@ def replay_email_log(commands: DataFrame, members: DataFrame, aliases: DataFrame
                                  F.unix_micros("last_sent_at").alias("p_last_sent_us"),
                                  F.unix_micros("created_at").alias("p_created_us"),
                                  F.unix_micros("updated_at").alias("p_updated_us")), "user_id", "full_outer"))
-    info = materialize(info.join(cmds.select("user_id").distinct(), "user_id", "left_semi"))
-    # Addresses a member may be checked against: its requested addresses and its open change.
-    wanted = (cmds.filter((F.col("kind") == REQUEST) & F.col("shape_ok")).select("user_id", F.col("e").alias("a"))
-              .unionByName(info.filter(F.col("p_new_email").isNotNull())
-                           .select("user_id", norm_email("p_new_email").alias("a")))
-              .distinct())
-    wanted = materialize(wanted)
-    stored = _address_holders(members, aliases, checkouts).join(
-        wanted.select("a").distinct(), "a", "left_semi").withColumn("ev_seq", F.lit(None).cast("bigint"))
-    stored = materialize(stored)
+    starts = materialize(info.join(cmds.select(*STRETCH).distinct(), "user_id").select(*STRETCH, *_STATE))
+    # Addresses that a stretch may be checked against: those it asks for, and the open change it starts with.
+    own = materialize(cmds.filter((F.col("kind") == REQUEST) & F.col("shape_ok")).select(*STRETCH, F.col("e").alias("a"))
+                      .distinct())
+    asked = materialize(_asked(own, starts))
+    stored = materialize(_address_holders(members, aliases, checkouts).join(asked.select("a").distinct(), "a", "left_semi"))
     used = None          # moves the latest fold was given
     rounds = 0
     result = None
-    users = None         # members folded again in this round (None: all)
+    again = None         # stretches folded again in this round (None: all)
     while True:
         rounds += 1
-        events = _move_events(used) if used is not None else None
-        book = wanted.join(stored.unionByName(events) if events is not None else stored, "a")
-        if users is None:
-            result = cut_lineage(_fold_all(cmds, info, book))
+        book = _few_holders(stored, used)
+        if used is not None:
+            book = book.unionByName(_move_events(used))
+        if again is None:
+            result = cut_lineage(_fold_all(cmds, starts, asked.join(book, "a")))
         else:
-            again = materialize(_fold_all(cmds.join(users, "user_id", "left_semi"),
-                                          info.join(users, "user_id", "left_semi"),
-                                          book.join(users, "user_id", "left_semi")))
-            result = cut_lineage(result.join(users, "user_id", "left_anti").unionByName(again))
+            part = materialize(_fold_all(cmds.join(again, STRETCH, "left_semi"), starts.join(again, STRETCH, "left_semi"),
+                                         asked.join(again, STRETCH, "left_semi").join(book, "a")))
+            result = cut_lineage(result.join(again, STRETCH, "left_anti").unionByName(part))
         moves = materialize(result.filter((F.col("rec") == "cmd") & (F.col("outcome") == "changed"))
                             .select("seq", "user_id", "old_address", "new_address"))
         old = used if used is not None else moves.limit(0)
@@ -329,16 +343,54 @@ def replay_email_log(commands: DataFrame, members: DataFrame, aliases: DataFrame
         touched = (delta.select(F.col("old_address").alias("a")).unionByName(delta.select(F.col("new_address")
                                                                                        .alias("a")))
                    .filter(F.col("a").isNotNull()).distinct())
-        # Only members that ask for an address whose moves changed can fold differently.
-        users = materialize(wanted.join(touched, "a", "left_semi").select("user_id").distinct())
-        if users.isEmpty():
+        moved_starts = _next_starts(starts, result)
+        late = moved_starts.exceptAll(starts).select(*STRETCH)
+        # Only stretches with another start, or with an address whose moves changed, can fold differently.
+        again = materialize(asked.join(touched, "a", "left_semi").select(*STRETCH).unionByName(late).distinct())
+        if again.isEmpty():
             break
-        used = moves
+        used, starts = moves, cut_lineage(moved_starts)
+        asked = materialize(_asked(own, starts))
     outcomes = (result.filter(F.col("rec") == "cmd").select("seq", "user_id", "kind", "outcome")
                 .unionByName(stateless))
     return _snapshots(result, outcomes, members, aliases, pending, rounds)
 
 
+def _asked(own: DataFrame, starts: DataFrame) -> DataFrame:
+    opened = starts.filter(F.col("p_new_email").isNotNull())
+    return own.unionByName(opened.select(*STRETCH, norm_email("p_new_email").alias("a"))).distinct()
+
+
+def _few_holders(stored: DataFrame, moves: DataFrame | None) -> DataFrame:
+    """The stored holders of each address, as few as tell whether someone other
+    than a given member holds it: those who ever leave it, and of the others the
+    lowest and the highest id. So an address shared by very many accounts costs
+    its askers no more than any other."""
+    rest, leaving = stored, None
+    if moves is not None:
+        left = moves.select(F.col("old_address").alias("a"), F.col("user_id").alias("holder")).distinct()
+        leaving = stored.join(left, ["a", "holder"], "left_semi").select("a", "role", "holder")
+        rest = stored.join(left, ["a", "holder"], "left_anti")
+    ends = rest.groupBy("a", "role").agg(F.min("holder").alias("x"), F.max("holder").alias("y"),
+                                         F.bool_or(F.col("holder").isNull()).alias("unknown"))
+    few = F.array_union(F.array_distinct(F.array("x", "y")), F.when(F.col("unknown"), F.array(F.lit(None).cast("bigint")))
+                        .otherwise(F.array().cast("array<bigint>")))
+    out = ends.select("a", "role", F.explode(few).alias("holder"))
+    out = out if leaving is None else out.unionByName(leaving)
+    return out.withColumn("ev_seq", F.lit(None).cast("bigint"))
+
+
+def _next_starts(starts: DataFrame, result: DataFrame) -> DataFrame:
+    """``starts`` with each stretch's state taken from the end of the member's
+    stretch before it. One row per member and stretch reaches the window."""
+    ends = result.filter(F.col("rec") == "pending").select(
+        *STRETCH, F.struct(F.col("new_address").alias("email"), *_STATE[1:]).alias("end"))
+    before = F.lag("end").over(Window.partitionBy("user_id").orderBy("stretch"))
+    j = starts.join(ends, STRETCH).withColumn("before", before)
+    return j.select(*STRETCH, *[F.when(F.col("before").isNotNull(), F.col(f"before.{c}")).otherwise(F.col(c)).alias(c)
+                                for c in _STATE])
+
+
 def _stateless_outcome() -> F.Column:
     """The outcome of a prepared command when the command alone decides it,
     in the order the fold checks (see ``MemberFold.step``), else null."""
@@ -351,11 +403,11 @@ def _stateless_outcome() -> F.Column:
 
 
 def _fold_all(cmds: DataFrame, info: DataFrame, book: DataFrame) -> DataFrame:
-    """Fold every member's commands with its open change and address book.
+    """Fold every stretch's commands with its start and address book.
 
-    The three inputs are stacked with a tag, hash-partitioned by member and
-    sorted by (member, tag, seq), then folded partition by partition, so a
-    member's rows are contiguous and each task streams through its members.
+    The three inputs are stacked with a tag, hash-partitioned by stretch and
+    sorted by (stretch, tag, seq), then folded partition by partition, so a
+    stretch's rows are contiguous and each task streams through its stretches.
     """
     nulls = {"seq": "bigint", "kind": "string", "ts_us": "bigint", "e": "string", "shape_ok": "boolean",
              "password_ok": "boolean", "send_ok": "boolean", "code_ok": "boolean", "code_hash": "string",
@@ -364,7 +416,7 @@ def _fold_all(cmds: DataFrame, info: DataFrame, book: DataFrame) -> DataFrame:
              "p_updated_us": "bigint", "a": "string", "role": "string", "holder": "bigint", "ev_seq": "bigint"}
 
     def shape(df, tag):
-        cols = [F.col("user_id"), F.lit(tag).alias("tag")]
+        cols = [*map(F.col, STRETCH), F.lit(tag).alias("tag")]
         for c, t in nulls.items():
             v = F.col(c).cast(t) if c in df.columns else F.lit(None).cast(t)
             # Nullable 64-bit integers travel as text: pandas would turn them into doubles.
@@ -375,7 +427,7 @@ def _fold_all(cmds: DataFrame, info: DataFrame, book: DataFrame) -> DataFrame:
             cols.append(F.lit(None).cast("bigint").alias("_order"))
         return df.select(*cols)
     rows = shape(info, 0).unionByName(shape(book, 1)).unionByName(shape(cmds, 2))
-    rows = rows.repartition("user_id").sortWithinPartitions("user_id", "tag", "_order").drop("_order")
+    rows = rows.repartition(*STRETCH).sortWithinPartitions(*STRETCH, "tag", "_order").drop("_order")
     return rows.mapInPandas(_fold_partition, FOLD_SCHEMA)
 
 
@@ -411,6 +463,8 @@ def _snapshots(result, outcomes, members, aliases, pending, rounds) -> EmailRepl
     new_alias = first.select(F.col("w.user_id").alias("user_id"), "email", F.col("w.seq").alias("seq"))
     next_aliases_new = new_alias
     pend = result.filter(F.col("rec") == "pending")
+    last = pend.groupBy("user_id").agg(F.max("stretch").alias("stretch"))
+    pend = pend.join(last, STRETCH, "left_semi")
     kept = pending.join(pend.select("user_id"), "user_id", "left_anti")
     folded = pend.filter(F.col("p_new_email").isNotNull()).select(
         "user_id", F.col("p_new_email").alias("new_email"), F.col("p_code_hash").alias("code_hash"),
@@ -418,7 +472,8 @@ def _snapshots(result, outcomes, members, aliases, pending, rounds) -> EmailRepl
         ts("p_last_sent_us").alias("last_sent_at"), ts("p_created_us").alias("created_at"),
         ts("p_updated_us").alias("updated_at"))
     next_pending = kept.select(*PENDING_COLUMNS).unionByName(folded)
-    return EmailReplay(outcomes, next_members, next_aliases_new, next_pending, rounds)
+    return EmailReplay(outcomes, next_members, next_aliases_new, next_pending,
+                       moves.select("seq", "user_id", "old_address", "new_address"), rounds)
 
 
 def finish_aliases(aliases: DataFrame, new_alias: DataFrame, commands: DataFrame) -> DataFrame:

@@ -152,6 +152,19 @@ def test_first_confirmation_keeps_a_contested_address(spark):
     assert emails == {1: "m1@example.com", 2: "n@x.com"}
 
 
+def test_a_busy_member_is_folded_in_many_stretches(spark, monkeypatch):
+    monkeypatch.setattr(email_changes, "STRETCH_ROWS", 5)
+    cmds = []
+    for i in range(20):         # ask, get the code wrong once, confirm; the next address each time
+        cmds += [_req(3 * i + 1, 200 * i, f"new{i}@example.com"), _conf(3 * i + 2, 200 * i + 5, h="bad"),
+                 _conf(3 * i + 3, 200 * i + 9)]
+    cmds.append(_req(61, 5000, "new5@example.com", uid=2))
+    res = _email_state(spark, cmds)
+    assert [r.outcome for r in res.outcomes.orderBy("seq").collect()] == [
+        "issued", "wrong_code", "changed"] * 20 + ["alias_conflict"]
+    assert {r.id: r.email for r in res.members.collect()}[1] == "new19@example.com"
+
+
 def test_member_returns_to_old_address(spark):
     cmds = [_req(1, 0, "n@x.com"), _conf(2, 5), _req(3, 100, "m1@example.com", h="h2"), _conf(4, 105, h="h2")]
     res = _email_state(spark, cmds)
@@ -256,8 +269,10 @@ def test_progress_replay_matches_model(spark, data_root, folder):
     assert got_state == {k: tuple(v[c] for c in cols) for k, v in state.items()}
 
 
+@pytest.mark.parametrize("stretch_rows", [500_000, 60])
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_email_replay_matches_model(spark, data_root, folder):
+def test_email_replay_matches_model(spark, data_root, monkeypatch, folder, stretch_rows):
+    monkeypatch.setattr(email_changes, "STRETCH_ROWS", stretch_rows)
     f = _folder(data_root, folder)
     kinds = "('request_email_change', 'confirm_email_change')"
     outs, mem, _, pend = models.replay_email_changes(
