@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from memberflow.functions.timeutil import utc_day
 from memberflow.operators import email_changes as ec
+from memberflow.operators import profiles
 from memberflow.session import output_root
 from memberflow.sources import snapshots
 from memberflow.sources.tables import Tables
@@ -60,3 +61,23 @@ def email_change_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     j = res.outcomes.join(cmds.select("seq", "ts"), "seq")
     return (j.groupBy(utc_day("ts").alias("day"), "kind", "outcome")
             .agg(F.count(F.lit(1)).alias("commands"), F.count_distinct("user_id").alias("members")))
+
+
+def member_history(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Whole job: every version of each member's contact details along the
+    account commands, with the commands that began and ended it. Writes the
+    history and the next members; email changes and profile patches count in one order."""
+    t = Tables(spark, data_dir)
+    res, cmds = _replay(spark, data_dir, (ec.REQUEST, ec.CONFIRM))
+    patches = t.account_commands.filter(F.col("kind") == "update_profile")
+    versions = profiles.contact_history(t.members, patches, res.moves)
+    began = t.account_commands.select(F.col("seq").alias("from_seq"), F.col("ts").alias("changed_at"))
+    history = versions.join(began, "from_seq", "left").select(
+        "user_id", "version", "from_seq", "until_seq", "changed_at", *profiles.CONTACT)
+    root, version = out_root or output_root(spark), snapshots.new_version()
+    history = snapshots.read_snapshot(
+        spark, snapshots.write_snapshot(history, root, "member_history", version), history.schema)
+    current = history.filter(F.col("until_seq").isNull()).select(F.col("user_id").alias("id"), *profiles.CONTACT)
+    members = t.members.drop(*profiles.CONTACT).join(current, "id").select(*t.members.columns)
+    snapshots.write_snapshot(members, root, "members", version)
+    return history

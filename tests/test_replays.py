@@ -11,9 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 import models
-from memberflow.operators import credentials, email_changes, graph, profiles, purchases
+from memberflow.operators import credentials, email_changes, graph, ordered, profiles, purchases
 from memberflow.operators import progress as prog
 from memberflow.operators import reconcile
+from memberflow.plans.email import member_history
 from memberflow.sources.requests import parse_requests, requests_for
 from memberflow.sources.tables import Tables
 from tables import CATALOG, T0, at, member, table
@@ -287,6 +288,42 @@ def test_email_replay_matches_model(spark, data_root, monkeypatch, folder, stret
         {u: (p["new_email"], p["attempts"]) for u, p in pend.items()}
 
 
+def _plain_history(f):
+    """Versions of every member from a one-by-one replay of all commands."""
+    commands, members = _rows(f, "account_commands"), _rows(f, "members")
+    outs, *_ = models.replay_email_changes(commands, members, _rows(f, "email_aliases"), _rows(f, "checkouts"),
+                                           _rows(f, "pending_changes"))
+    now, asked = {m["id"]: dict(m) for m in members}, {p["user_id"]: p["new_email"] for p in _rows(f, "pending_changes")}
+    detail = lambda m: tuple(m[c] for c in profiles.CONTACT)
+    versions = {i: [(None, None, detail(m))] for i, m in now.items()}
+    for c in sorted(commands, key=lambda c: c["seq"]):
+        m = now.get(c["user_id"])
+        if outs.get(c["seq"]) == "issued":
+            asked[m["id"]] = c["new_email"]
+        elif outs.get(c["seq"]) == "changed":
+            m["email"] = models.js_trim(asked[m["id"]]).lower()
+        elif c["kind"] == "update_profile" and m is not None:
+            patch = {**c, "patch": dict(c["patch"] or {})}
+            now[m["id"]] = m = models.apply_profile_patches([m], [patch])[1][m["id"]]
+        if m is not None and detail(m) != versions[m["id"]][-1][2]:
+            versions[m["id"]].append((c["seq"], c["ts"], detail(m)))
+    return {(i, k + 1): (seq, vs[k + 1][0] if k + 1 < len(vs) else None, ts, *d)
+            for i, vs in versions.items() for k, (seq, ts, d) in enumerate(vs)}
+
+
+@pytest.mark.parametrize("range_rows", [500_000, 50])
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_member_history_matches_model(spark, data_root, scratch_dir, monkeypatch, folder, range_rows):
+    monkeypatch.setattr(ordered, "RANGE_ROWS", range_rows)
+    f = _folder(data_root, folder)
+    got = {(r.user_id, r.version): tuple(r)[2:] for r in member_history(spark, f, scratch_dir).collect()}
+    want = _plain_history(f)
+    assert got == want and max(v for _, v in want) > 2
+    members = spark.read.parquet(f"{scratch_dir}/members/*").collect()
+    assert {r.id: tuple(r[c] for c in profiles.CONTACT) for r in members} == {
+        i: v[3:] for (i, _), v in want.items() if v[1] is None}
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_account_replays_match_models(spark, data_root, folder):
     f = _folder(data_root, folder)
