@@ -8,6 +8,8 @@ very short or that mostly repeats itself.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,21 +45,23 @@ def _with_repeated_runs(rows: DataFrame) -> DataFrame:
     """Adds ``_repeated``: positions of the runs of three ``_words`` that
     occur at least twice in a text.
 
-    Each run becomes one long, the upper bits of its hash above its position,
-    so that equal runs are neighbours after sorting. The steps are separate
-    columns because a lambda would evaluate a nested array for every element.
+    Runs are sorted by a hash of 64 bits and their position, so that equal runs
+    are neighbours, and neighbours with equal hashes are compared word by word.
+    The steps are separate columns because a lambda would evaluate a nested array
+    for every element.
     """
-    shift = lambda name, x: F.call_function(name, x, F.col("_bits"))
-    near = lambda x, i: shift("shiftrightunsigned", x.bitwiseXOR(F.get("_sorted", i))) == 0
+    word = lambda run, k: F.get("_words", run["at"] + k)
+
+    def same(x: Column, y: Column) -> Column:
+        return reduce(Column.__and__, [x["hash"] == y["hash"], *(word(x, k) == word(y, k) for k in range(3))])
+
     return (rows
             .withColumn("_hashes", F.transform("_words", lambda w: F.xxhash64(w)))
-            .withColumn("_bits", F.length(F.bin(F.size("_words"))))
-            .withColumn("_sorted", F.sort_array(F.transform("_hashes", lambda x, i: shift("shiftleft", shift(
-                "shiftright", F.xxhash64(x, F.get("_hashes", i + 1), F.get("_hashes", i + 2)))).bitwiseOR(
-                    i.cast("long")))))
+            .withColumn("_sorted", F.sort_array(F.transform("_hashes", lambda x, i: F.struct(
+                F.xxhash64(x, F.get("_hashes", i + 1), F.get("_hashes", i + 2)).alias("hash"), i.alias("at")))))
             .withColumn("_repeated", F.transform(
-                F.filter("_sorted", lambda x, i: near(x, i + 1) | near(x, i - 1)),
-                lambda x: x - shift("shiftleft", shift("shiftright", x)))))
+                F.filter("_sorted", lambda x, i: same(x, F.get("_sorted", i + 1)) | same(x, F.get("_sorted", i - 1))),
+                lambda x: x["at"])))
 
 
 def clean_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50,

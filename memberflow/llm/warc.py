@@ -31,6 +31,7 @@ from memberflow.session import broadcast_if_small
 
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CHUNK = 1 << 18
+MIN_READ, MAX_NAME = 1 << 12, 1 << 8        # bytes read first of a header; longest name of a field
 BATCH_BYTES = 8 << 20
 # A new archive is begun when one has grown to this size.
 ARCHIVE_BYTES = 1 << 30
@@ -239,18 +240,30 @@ def _headers(head: bytes) -> dict[str, str]:
     return {k.strip().lower(): v.strip() for k, sep, v in (x.partition(":") for x in lines[1:]) if sep}
 
 
+def _head(read: Callable[[int, int], bytes], at: int) -> bytes:
+    """The header of the record at ``at``, of any length (URLs can be very long).
+    Reads on only while every line begins with a name and a colon."""
+    size = MIN_READ
+    while True:
+        head = read(at, size)
+        if not head.startswith(b"WARC/"):
+            raise Damaged("no version line")
+        end = head.find(b"\r\n\r\n")
+        if end >= 0:
+            return head[:end]
+        *lines, last = head.split(b"\r\n")
+        if len(head) < size or any(b":" not in line[:MAX_NAME] for line in [*lines[1:], *[last] * (len(last) >= MAX_NAME)]):
+            raise Damaged("no record header")
+        size *= 2
+
+
 def _parsed(read: Callable[[int, int], bytes], at: int) -> tuple[dict, int]:
     """The record at ``at`` of what ``read`` gives, checked; and where it ends."""
-    head = b""
-    while (end := head.find(b"\r\n\r\n")) < 0:
-        more = read(at + len(head), CHUNK // 64)
-        if not more or len(head) > CHUNK or not (head + more).startswith(b"WARC/"):
-            raise Damaged("no record header")
-        head += more
-    headers = _headers(head[:end])
+    head = _head(read, at)
+    headers = _headers(head)
     if not re.fullmatch("[0-9]+", headers.get("content-length", "")):
         raise Damaged("no content length")
-    begin, size = at + end + 4, int(headers["content-length"])
+    begin, size = at + len(head) + 4, int(headers["content-length"])
     block = read(begin, size + 4)
     if len(block) < size + 4 or block[size:] != b"\r\n\r\n":
         raise Damaged("record doesn't end where its length says")

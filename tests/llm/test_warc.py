@@ -9,6 +9,7 @@ import random
 import pyarrow as pa
 import pytest
 
+from memberflow.llm.queries import archived_pages
 from memberflow.llm.tables import new_path
 from memberflow.llm.warc import read_archives, salvaged, write_archives
 
@@ -31,9 +32,27 @@ def test_round_trip(spark):
         assert (r.record_type, r.refers_to) == (("revisit", f"urn:page:{first[htmls[i]]}") if copy else ("response", None))
         assert (r.payload_bytes, r.payload_digest) == (len(body), hashlib.sha256(body).hexdigest())
         assert bytes(r.payload) == (b"" if copy else body)
+    long = spark.createDataFrame([(1, "http://a.net/?q=" + "x:y\r\n" * 200_000, "a"), (2, "data:" + "é" * 500_000, "b"), (3, None, "c")],
+                                 "page_id long, url string, html string")
+    assert {(r.record_id, bytes(r.payload)) for r in read_archives(write_archives(long, new_path(spark, "warc"))).collect()} == {
+        ("urn:page:1", b"a"), ("urn:page:2", b"b"), ("urn:page:3", b"c")}
     assert read_archives(write_archives(df.limit(0), new_path(spark, "warc"))).count() == 0
 
 
+def test_query_returns_every_page(spark, scratch_dir):
+    rnd = random.Random(9)
+    pages = [(i, rnd.choice([None, "http://a.net/" + "p" * 300_000, "x"]), rnd.choice([None, "", "é" * 49, "é" * 50, "b" * 200]))
+             for i in range(40)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").repartition(3).write.parquet(f"{scratch_dir}/pages.parquet")
+    first, want = {}, set()
+    for i, _, html in pages:
+        body = (html or "").encode()
+        kept = first.setdefault(body, i)
+        copy = len(body) >= 100 and kept != i
+        want.add((i, len(body), hashlib.sha256(body).hexdigest(), "revisit" if copy else "response", kept if copy else None))
+    assert set(map(tuple, archived_pages(spark, scratch_dir).collect())) == want
+
+
 def records():
     """Small valid records, made up for the test."""
     out = []
