@@ -21,13 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from memberflow.llm.components import connected_components
-from memberflow.llm.tables import stored
+from memberflow.llm.tables import stored, unnamed
 from memberflow.llm.word_hashes import Block, Spans, blocks, mix, word_hashes
 from memberflow.session import broadcast_if_small
 
 MAX_HASHES = 320
-# N-grams of one block of a group; two blocks are compared in one task.
-BLOCK_GRAMS = 500_000
+# Bounds of one block of a group, two of which are compared in one task: its n-grams, and these times its texts.
+BLOCK_GRAMS, BLOCK_WORK = 500_000, 20_000_000
 
 
 def choose_bands(threshold: float, recall: float, max_hashes: int = MAX_HASHES) -> tuple[int, int]:
@@ -176,7 +176,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, ngram: int = 5, rec
     groups = connected_components(candidates).withColumnRenamed("lead", "grp")
 
     members = texts.drop("bands").join(groups, "node")
-    sizes = members.groupBy("grp").agg(F.ceil(F.sum("grams") / BLOCK_GRAMS).cast("int").alias("parts"))
+    sizes = members.groupBy("grp").agg(F.ceil(F.greatest(
+        F.sum("grams") / BLOCK_GRAMS, F.sqrt(F.sum("grams") * F.count(F.lit(1)) / BLOCK_WORK))).cast("int").alias("parts"))
     members = stored(members.join(sizes, "grp").select("a", "b", "first", "node", "grp", "parts", "copies"), "candidates")
     sets = (keyed.join(broadcast_if_small(members, 200_000), ["a", "b"]).where(F.col("doc_id").eqNullSafe(F.col("first")))
             .select("grp", "parts", "node", "copies", "text")
@@ -205,7 +206,9 @@ def one_of_each_class(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     with all columns. ``options`` are those of ``near_duplicates``."""
     dropped = (near_duplicates(docs, id_col=id_col, text_col=text_col, **options)
                .where(~F.col("doc_id").eqNullSafe(F.col("class_id")))
-               .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")))
-    same = F.col(id_col).eqNullSafe(F.col("_id")) & (
-        F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))) == F.col("_hash"))
-    return docs.join(broadcast_if_small(stored(dropped, "near-copies"), 200_000), same, "left_anti")
+               .select("doc_id", "text_hash"))
+    rows, name = unnamed(docs)
+    same = F.col(name[id_col]).eqNullSafe(F.col("doc_id")) & (
+        F.xxhash64(F.coalesce(F.col(name[text_col]), F.lit(""))) == F.col("text_hash"))
+    return (rows.join(broadcast_if_small(stored(dropped, "near-copies"), 200_000), same, "left_anti")
+            .toDF(*docs.columns))

@@ -108,8 +108,8 @@ CORPUS_MIX = MixTargets(languages={"en": 0.6, "de": 0.15, "fr": 0.15, "es": 0.1}
                         topics={"licensing": 0.05, "contacts": 0.05, "other": 0.9}, source_power=0.7)
 
 
-def draw_mix(docs: DataFrame, keep: float = 0.5) -> DataFrame:
-    """A draw of ``docs`` for CORPUS_MIX. Topics go by key words; a token is
+def draw_mix(docs: DataFrame, keep: float | None = None) -> DataFrame:
+    """The largest draw of ``docs`` that meets CORPUS_MIX. Topics go by key words; a token is
     taken to be four bytes."""
     topic = F.when(F.col("text").rlike("[Ll]icen[cs]e|[Cc]opyright"), "licensing").when(
         F.col("text").rlike("[A-Za-z0-9]@[a-z0-9]"), "contacts")

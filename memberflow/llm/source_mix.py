@@ -13,6 +13,7 @@ language and topic, a handful of numbers, come back in each round.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -24,6 +25,7 @@ from memberflow.llm.tables import stored
 from memberflow.session import broadcast_if_small
 
 OTHER = "other"
+MIX_COLUMNS = ("mix_topic", "mix_tokens", "mix_probability", "mix_drawn")
 # Where targets contradict each other, this part of the way back to what the source shares alone would give.
 EASE = 0.1
 
@@ -61,13 +63,15 @@ def _shares(wanted: Mapping[str, float | None], plain: np.ndarray) -> np.ndarray
     return share / share.sum()
 
 
-def mix_sources(docs: DataFrame, targets: MixTargets, topic: Column, tokens: Column, keep: float = 0.5,
+def mix_sources(docs: DataFrame, targets: MixTargets, topic: Column, tokens: Column, keep: float | None = None,
                 seed: int = 0, source: str = "source", language: str = "lang", id_col: str = "doc_id",
-                tolerance: float = 1e-3, max_rounds: int = 50) -> DataFrame:
+                tolerance: float = 1e-3, slack: float = 0.01, max_rounds: int = 50) -> DataFrame:
     """All columns of ``docs`` with ``mix_topic``, ``mix_tokens``,
     ``mix_probability`` and ``mix_drawn``.
 
-    The draw keeps about the share ``keep`` of all tokens. No document is drawn
+    The draw is as large as the targets allow: until the share of a language or
+    topic would be more than ``slack`` off its target. Give ``keep`` for a draw of
+    about that share of all tokens instead. No document is drawn
     twice, so a cell that is too small for its target is taken whole and the
     others make up for it. Where the targets can't all be met, sources get
     theirs, and languages and topics come as near as leaves every document a
@@ -81,10 +85,16 @@ def mix_sources(docs: DataFrame, targets: MixTargets, topic: Column, tokens: Col
     languages, topics = ({k: d[k] for k in [*(k for k in d if k != OTHER), OTHER]} for d in (languages, topics))
     n_topics, n_cells = len(topics), len(languages) * len(topics)
     cell = _index(F.col(language), [*languages]) * n_topics + _index(topic, [*topics])
-    origin = F.coalesce(F.col(source).cast("string"), F.lit(""))
-    keyed = docs.withColumns({"mix_topic": F.element_at(F.array(*map(F.lit, topics)), _index(topic, [*topics]) + 1),
-                              "mix_tokens": F.coalesce(tokens, F.lit(0)).cast("long"),
-                              "_origin": origin, "_cell": cell})
+    kept = [c for c in docs.columns if c not in MIX_COLUMNS]
+    # The document's own columns travel as one, so that no name can clash.
+    keyed = docs.select(
+        F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(id_col).alias("id"),
+        F.element_at(F.array(*map(F.lit, topics)), _index(topic, [*topics]) + 1).alias("mix_topic"),
+        F.coalesce(tokens, F.lit(0)).cast("long").alias("mix_tokens"),
+        F.coalesce(F.col(source).cast("string"), F.lit("")).alias("_origin"), cell.alias("_cell"))
+
+    def opened(df: DataFrame) -> DataFrame:
+        return df.select(*(F.col(f"row.`{c}`") for c in kept), *MIX_COLUMNS)
 
     # One row per source, with its tokens per cell.
     cells = keyed.groupBy("_origin", "_cell").agg(F.sum("mix_tokens").cast("double").alias("n"))
@@ -93,7 +103,7 @@ def mix_sources(docs: DataFrame, targets: MixTargets, topic: Column, tokens: Col
         "mix-sources")
     scale = sources.agg(F.sum("t")).first()[0]
     if scale is None:
-        return keyed.drop("_origin", "_cell").withColumns({"mix_probability": F.lit(0.0), "mix_drawn": F.lit(False)})
+        return opened(keyed.withColumns({"mix_probability": F.lit(0.0), "mix_drawn": F.lit(False)}))
 
     factor = np.ones((len(languages), n_topics))
 
@@ -136,24 +146,33 @@ def mix_sources(docs: DataFrame, targets: MixTargets, topic: Column, tokens: Col
         # The nearest shares that can be had would take some cells' weight to 0.
         goal = (1 - EASE) * now + EASE * plain
 
-    # Probabilities are weight times budget, at most 1; raise the budget until the draw has its size.
+    # Probabilities are weight times budget, at most 1.
     weights = F.array(*(F.lit(float(x)) for x in factor.ravel()))
     weight = F.col("f") * F.element_at(weights, F.col("c._cell") + 1)
-    flat = sources.withColumn("f", source_factor(factor)).select("f", F.explode("cells").alias("c")).select(
-        weight.alias("w"), F.col("c.n").alias("n"))
-    total = flat.agg(F.sum("n")).first()[0]
-    budget = keep * total
-    for _ in range(max_rounds):
-        whole, rest = flat.agg(F.sum(F.when(F.col("w") * budget >= 1, F.col("n")).otherwise(0.0)),
-                               F.sum(F.when(F.col("w") * budget < 1, F.col("w") * F.col("n")).otherwise(0.0))).first()
-        if not rest or whole + rest * budget >= keep * total * (1 - tolerance):
-            break
-        budget = (keep * total - whole) / rest
+
+    def drawn(budget: float) -> np.ndarray:
+        """Expected tokens of the draw per language and topic."""
+        return sums(F.least(F.lit(1.0), weight * budget) * F.col("c.n"))
+
+    flat = sources.withColumn("f", source_factor(factor)).select("f", F.explode("cells").alias("c"))
+    total, least, most = flat.agg(F.sum("c.n"), F.min(weight), F.max(weight)).first()
+    if keep is None:
+        fits = lambda mass: abs(shares(mass) / mass.sum() - goal).max() <= slack
+    else:
+        fits = lambda mass: mass.sum() <= keep * total
+    # Up to 1 / most nothing is cut off at 1; from 1 / least on everything is drawn.
+    low, high = math.log((1 if keep is None else keep) / most), -math.log(least)
+    if fits(drawn(math.exp(high))):
+        low = high
+    while high - low > tolerance:
+        middle = (low + high) / 2
+        low, high = (middle, high) if fits(drawn(math.exp(middle))) else (low, middle)
+    budget = math.exp(low)
 
     factors = broadcast_if_small(sources.select("_origin", source_factor(factor).alias("_f")), 100_000)
-    chance = F.pmod(F.xxhash64(F.lit(f"mix {seed}"), F.col(id_col)), F.lit(1 << 53)) / float(1 << 53)
+    chance = F.pmod(F.xxhash64(F.lit(f"mix {seed}"), F.col("id")), F.lit(1 << 53)) / float(1 << 53)
     probability = F.when(F.col("mix_tokens") > 0, F.least(
         F.lit(1.0), F.col("_f") * F.element_at(weights, F.col("_cell") + 1) * budget)).otherwise(0.0)
-    return (keyed.join(factors, "_origin", "left")
-            .withColumn("mix_probability", F.coalesce(probability, F.lit(0.0)))
-            .withColumn("mix_drawn", chance < F.col("mix_probability")).drop("_origin", "_cell", "_f"))
+    return opened(keyed.join(factors, "_origin", "left")
+                  .withColumn("mix_probability", F.coalesce(probability, F.lit(0.0)))
+                  .withColumn("mix_drawn", chance < F.col("mix_probability")))

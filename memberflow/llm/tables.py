@@ -42,3 +42,10 @@ def numbered(df: DataFrame, *order: Column | str, name: str = "rank") -> DataFra
     return (placed.withColumn("_part", part).join(F.broadcast(before), "_part")
             .withColumn(name, F.col("_before") + F.col("_at").bitwiseAND((1 << 33) - 1) + 1)
             .drop("_part", "_at", "_before"))
+
+
+def unnamed(df: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """``df`` with its columns called c0, c1, ..., which clash with nothing, and
+    the new name of each. ``toDF(*df.columns)`` undoes it."""
+    names = [f"c{i}" for i in range(len(df.columns))]
+    return df.toDF(*names), dict(zip(df.columns, names, strict=True))

@@ -9,7 +9,8 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from memberflow.llm.exact_index import deduplicate, fresh_index, open_index
+from memberflow.llm.exact_index import deduplicate, distinct_texts, fresh_index, open_index
+from memberflow.llm.queries import exact_duplicates
 from memberflow.llm.tables import new_path
 
 
@@ -48,6 +49,21 @@ def test_later_batches_keep_earlier_texts(spark):
     got = [(r.doc_id, r.keep_id, r.group_size, r.kept) for r in deduplicate(second, index).collect()]
     assert sorted(got, key=str) == [(1, 5, 1, False), (2, 2, 3, False), (2, 2, 3, True), (None, 2, 3, False)]
     assert spark.table(index).count() == 3
-    again = deduplicate(second, index)
+    repeated = deduplicate(second, index)       # the same batch once more, as if its output had been lost
+    assert sorted(((r.doc_id, r.keep_id, r.group_size, r.kept) for r in repeated.collect()), key=str) == sorted(got, key=str)
+    again = deduplicate(second, index, batch="a later one with the same rows")
     assert again.where("kept").count() == 0 and spark.table(index).count() == 3
     assert deduplicate(first.limit(0), index).count() == 0
+
+
+def test_distinct_texts_with_clashing_names(spark):
+    names = "doc_id long, text string, _id int, digest string, kept_id int"
+    df = spark.createDataFrame([(1, "a", 5, "x", 1), (2, "a ", 6, "y", 2), (3, None, 7, None, 3)], names)
+    out = distinct_texts(df, fresh_index(spark, 4))
+    assert out.columns == df.columns and sorted(tuple(r) for r in out.collect()) == [(2, "a ", 6, "y", 2), (3, None, 7, None, 3)]
+
+
+def test_query_columns(spark, scratch_dir):
+    rows = [(1, "a b"), (2, "ab  "), (3, None), (4, "c")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    assert sorted(map(tuple, exact_duplicates(spark, scratch_dir).collect())) == plain(rows)

@@ -76,3 +76,11 @@ def test_components_and_bands(spark):
     assert got == {i: 100 for i in range(100, 161)} | {i: 7 for i in range(7, 30)} | {40: 40, 50: 40}
     bands, rows = choose_bands(0.8, 0.999)
     assert bands * rows <= 320 and 1 - (1 - 0.8**rows) ** bands >= 0.999
+
+
+def test_one_of_each_class_with_clashing_names(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    df = spark.createDataFrame([(1, text, 5, "x"), (2, text + " more", 6, "y"), (3, "other", 7, None)],
+                               "doc_id long, text string, _id int, text_hash string")
+    out = one_of_each_class(df)
+    assert out.columns == df.columns and sorted(r.doc_id for r in out.collect()) == [1, 3]

@@ -65,3 +65,17 @@ def test_contradicting_targets_leave_every_document_a_chance(spark, other):
     now = out.groupby("source")["n"].sum() ** 0.5
     assert share.to_dict() == pytest.approx((now / now.sum()).to_dict(), abs=0.01)
     assert out["mix_probability"].min() > 0.01
+
+
+def test_the_draw_is_as_large_as_the_targets_allow(spark):
+    # English is half of what is wanted for it, so about half of everything can be drawn.
+    rows = [(i, "ab"[i % 2], "en" if i % 4 == i % 2 else ("de", "fr")[i % 10 < 4], 100, "kept") for i in range(8000)]
+    df = spark.createDataFrame(rows, "doc_id long, source string, lang string, n long, _cell string")
+    out = mix_sources(df, MixTargets({"en": 0.8, "de": 0.12, "fr": 0.08}, {}), topic=F.lit("x"), tokens=F.col("n"))
+    assert out.columns[:5] == df.columns and {r[0] for r in out.select("_cell").distinct().collect()} == {"kept"}
+    got = out.toPandas()
+    share = got.groupby("lang")["mix_probability"].sum() / got["mix_probability"].sum()
+    now = (got["lang"] == "en").mean()
+    assert share["en"] == pytest.approx(0.79, abs=0.002) and got["mix_probability"].mean() == pytest.approx(now / 0.79, abs=0.01)
+    even = MixTargets({k: float((got["lang"] == k).mean()) for k in ("en", "de", "fr")}, {}, source_power=1)
+    assert mix_sources(df, even, topic=F.lit("x"), tokens=F.col("n")).where("not mix_drawn").count() == 0
