@@ -23,32 +23,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from memberflow.llm.tables import stored
-from memberflow.llm.word_hashes import Block, blocks, mix, word_hashes
+from memberflow.llm.ngram_join import near_duplicates
+from memberflow.llm.tables import stored, unnamed
+from memberflow.llm.word_hashes import Block, folded_blocks, mix, word_hashes
 
 # Bounds of the fit: texts per sample, words in the vocabulary, classifiers averaged.
 SAMPLE_TOXIC, SAMPLE_UNLABELLED = 5_000, 20_000
 VOCABULARY = 5_000
 MEMBERS = 3
 MIN_TEXTS = 3       # toxic texts that have to use a word
-MIN_LIFT = 5.5      # how much more often toxic texts use it than unlabelled ones do
+# How much more often toxic texts have to use a word than unlabelled ones do, and its log-likelihood ratio
+# against equal use, so that no word gets in by chance. Cross-validation within the sample picks one of each.
+LIFTS, EVIDENCES = (2.5, 4.0, 5.5, 8.0), (6.0, 10.0, 16.0)
 # Unlabelled texts are partly toxic, so no word's lift exceeds 1 / prior. With many toxic texts it is
 # enough that this share of the unlabelled texts with the word are toxic.
 MIN_SHARE = 0.6
-MIN_EVIDENCE = 10.0     # log-likelihood ratio against equal use, so that no word gets in by chance
+FOLDS = 3
+AS_GOOD = 0.99      # settings this close to the best count as equal, and the strictest one is taken
 
 STEM_BYTES = 5      # length of a word's beginning
 
-_FOLD = np.arange(256, dtype=np.uint8)
-_FOLD[ord("A"):ord("Z") + 1] += 32
-_NO_LETTER = np.zeros(256, dtype=bool)
-_NO_LETTER[:128] = [not chr(c).isalnum() for c in range(128)]
-
 
 def _words(column: pa.Array) -> Iterator[tuple[Block, np.ndarray]]:
     """Two rows of features per block: its words, and how each word begins."""
-    for block in blocks(column, separators=_NO_LETTER):
-        block.data = _FOLD[block.data]
+    for block in folded_blocks(column):
         stems = word_hashes(replace(block, ends=np.minimum(block.ends, block.starts + STEM_BYTES)))
         yield block, np.stack([word_hashes(block), mix(stems + np.uint64(1))])
 
@@ -59,8 +57,8 @@ def _word_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, words in _words(batch.column("text")):
             sets = [np.unique(words[:, a:b]).view(np.int64) for a, b in zip(block.first[:-1], block.first[1:], strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("toxic").slice(block.low, block.high - block.low), pa.array(sets, pa.list_(pa.int64()))],
-                names=["toxic", "words"])
+                [batch.column("id").slice(block.low, block.high - block.low), pa.array(sets, pa.list_(pa.int64()))],
+                names=["id", "words"])
 
 
 @dataclass(frozen=True)
@@ -104,6 +102,43 @@ def fit_positive_unlabelled(x: np.ndarray, width: int, positive: np.ndarray, pri
     return w
 
 
+def telling(x: np.ndarray, width: int, positive: np.ndarray, prior: float, lift: float, evidence: float) -> np.ndarray:
+    """Which columns of a 0/1 matrix toxic texts use so much more often than
+    unlabelled ones that they tell them apart."""
+    t = np.bincount(x[positive[x[:, 0]], 1], minlength=width)
+    o = np.bincount(x[~positive[x[:, 0]], 1], minlength=width)
+    ratio = np.maximum((t / max(positive.sum(), 1)) / ((o + 1) / max((~positive).sum(), 1)), 1e-9)
+    return (t >= MIN_TEXTS) & (ratio >= min(lift, MIN_SHARE / prior)) & (t * (np.log(ratio) - 1 + 1 / ratio) >= evidence)
+
+
+def _with_columns(x: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    return np.stack([x[:, 0], np.cumsum(chosen)[x[:, 1]] - 1], axis=1)[chosen[x[:, 1]]]
+
+
+def choose_bounds(x: np.ndarray, width: int, positive: np.ndarray, prior: float) -> tuple[float, float]:
+    """(lift, evidence) by cross-validation. As the unlabelled texts hide toxic
+    ones, settings are compared by recall**2 over the share of unlabelled texts
+    called toxic, which orders them as the F-measure would."""
+    fold = np.random.default_rng(0).permutation(len(positive)) % FOLDS
+    scores = {}
+    for lift in LIFTS:
+        for evidence in EVIDENCES:
+            called = np.zeros(len(positive), dtype=bool)
+            for k in range(FOLDS):
+                learn = x[fold[x[:, 0]] != k]
+                rows = np.flatnonzero(fold != k)
+                learn = np.stack([np.searchsorted(rows, learn[:, 0]), learn[:, 1]], axis=1)
+                chosen = telling(learn, width, positive[rows], prior, lift, evidence)
+                w = fit_positive_unlabelled(_with_columns(learn, chosen), int(chosen.sum()), positive[rows], prior, seed=k,
+                                            steps=150)
+                seen = _with_columns(x, chosen)
+                f = np.bincount(seen[:, 0], weights=w[seen[:, 1]], minlength=len(positive)) + w[-1]
+                called |= (f >= 0) & (fold == k)
+            scores[lift, evidence] = called[positive].mean() ** 2 / max(called[~positive].mean(), 1 / len(positive))
+    best = max(scores.values())
+    return max(bounds for bounds, score in scores.items() if score >= AS_GOOD * best)
+
+
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           label_col: str = "toxic") -> ToxicityModel:
     """Fit on the texts of ``docs`` whose ids ``labels`` marks 1, and on a
@@ -113,7 +148,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     any word that tells toxic texts from others, the model scores every text
     near 0."""
     known = (labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
-             .groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).alias("toxic")))
+             .groupBy(F.col(id_col).cast("long").alias("id")).agg(F.max(label_col).alias("toxic")))
     total, toxic = known.agg(F.count(F.lit(1)), F.sum("toxic")).first()
     nothing = ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -7.0)
     if not toxic:
@@ -121,16 +156,17 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     prior = min(max(toxic / total, 1e-4), 0.5)
 
     chance = lambda c: F.xxhash64(F.lit("toxicity sample"), c)
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     picked = known.where("toxic = 1").select("id").orderBy(chance("id"), "id").limit(SAMPLE_TOXIC)
     some = texts.select("id").orderBy(chance("id"), "id").limit(SAMPLE_UNLABELLED)
-    chosen = picked.withColumn("toxic", F.lit(True)).unionByName(some.withColumn("toxic", F.lit(False)))
-    sample = stored(texts.join(F.broadcast(chosen), "id").select("toxic", "text")
-                    .mapInArrow(_word_sets, "toxic boolean, words array<long>")
-                    # Copies and near copies of a text would make all its words look telling; they share
-                    # their lowest hashes.
-                    .withColumn("lowest", F.slice("words", 1, 3)).dropDuplicates(["toxic", "lowest"]).drop("lowest")
-                    .withColumn("row", F.monotonically_increasing_id()), "toxicity-sample")
+    chosen = stored(picked.withColumn("toxic", F.lit(True)).unionByName(some.distinct().withColumn("toxic", F.lit(False))),
+                    "toxicity-ids")
+    taken = stored(texts.join(F.broadcast(chosen.select("id").distinct()), "id").dropDuplicates(["id"]), "toxicity-texts")
+    # Near copies of a text would make all its words look telling, so one of each class stays on either side.
+    classes = near_duplicates(taken, id_col="id").select(F.col("doc_id").alias("id"), "class_id")
+    sides = chosen.join(classes, "id").groupBy("toxic", "class_id").agg(F.min("id").alias("id"))
+    sample = stored(sides.join(taken.mapInArrow(_word_sets, "id long, words array<long>"), "id")
+                    .select("toxic", "words").withColumn("row", F.monotonically_increasing_id()), "toxicity-sample")
     n_toxic, n_other = sample.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     if not n_toxic or not n_other:
         return nothing
@@ -139,18 +175,22 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     lift = (F.col("t") / n_toxic) / ((F.col("o") + 1) / n_other)
     evidence = F.col("t") * (F.ln(lift) - 1 + 1 / lift)
     vocabulary = (words.groupBy("word").agg(F.count_if("toxic").alias("t"), F.count_if(~F.col("toxic")).alias("o"))
-                  .where((F.col("t") >= MIN_TEXTS) & (lift >= min(MIN_LIFT, MIN_SHARE / prior)) & (evidence >= MIN_EVIDENCE))
+                  .where((F.col("t") >= MIN_TEXTS) & (lift >= min(LIFTS[0], MIN_SHARE / prior)) & (evidence >= EVIDENCES[0]))
                   .orderBy(F.desc(evidence), "word").limit(VOCABULARY).select("word"))
     vocabulary = np.sort(np.array([r.word for r in vocabulary.collect()], dtype=np.int64).view(np.uint64))
     if not len(vocabulary):
         return nothing
     # At most one row per sampled text, and the few vocabulary words that it has.
     listed = F.array(*(F.lit(int(w)) for w in vocabulary.view(np.int64))).cast("array<long>")
-    rows = sample.select("toxic", F.array_intersect("words", listed).alias("words")).toPandas()
+    rows = sample.orderBy("row").select("toxic", F.array_intersect("words", listed).alias("words")).toPandas()
     lengths = rows["words"].map(len).to_numpy()
     found = np.concatenate([np.asarray(w, dtype=np.int64) for w in rows["words"]]).view(np.uint64)
     x = np.stack([np.repeat(np.arange(len(rows)), lengths), np.searchsorted(vocabulary, found)], axis=1)
     positive = rows["toxic"].to_numpy()
+    chosen_words = telling(x, len(vocabulary), positive, prior, *choose_bounds(x, len(vocabulary), positive, prior))
+    if not chosen_words.any():
+        return nothing
+    x, vocabulary = _with_columns(x, chosen_words), vocabulary[chosen_words]
     weights = np.mean([fit_positive_unlabelled(x, len(vocabulary), positive, prior, seed) for seed in range(MEMBERS)], axis=0)
     return ToxicityModel(vocabulary, weights[:-1], float(weights[-1]))
 
@@ -180,9 +220,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
 
 
 def without_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text", threshold: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` that score below ``threshold``, with all columns."""
-    numbered = docs.toDF(*(f"c{i}" for i in range(len(docs.columns))))     # no name can clash with the score's
-    text = f"c{docs.columns.index(text_col)}"
+    """The rows of ``docs`` that score below ``threshold``, with all columns.
+    Null and empty texts stay, and rows that repeat a text share its fate."""
+    numbered, name = unnamed(docs)
+    text = name[text_col]
     schema = StructType([*numbered.schema.fields, StructField("score", DoubleType())])
     return (numbered.mapInArrow(_score(model, text, drop=False), schema)
             .where(F.col("score") < threshold).drop("score").toDF(*docs.columns))

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import math
 import random
+import re
+import zlib
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from memberflow.llm.toxicity import held_out, score_toxicity, train
+from memberflow.llm.queries import toxicity_scores
+from memberflow.llm.toxicity import _words, held_out, score_toxicity, train, without_toxic
 
 SLURS = ["grubface", "mudbrain", "slimeball", "ratfink"]      # made-up insults of the test
 
@@ -46,3 +51,42 @@ def test_odd_rows_and_no_labels(spark):
         rows = score_toxicity(docs, train(docs, given)).collect()
         assert len(rows) == 4 and all(r.score < 0.5 for r in rows if r.doc_id != 2)
     assert score_toxicity(docs.limit(0), train(docs.limit(0), labels)).count() == 0
+
+
+def test_scores_match_a_plain_sum_over_words(spark):
+    """The sum over each text's words and word beginnings, one word at a time."""
+    rows = corpus()[:600]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(t)) for i, _, t in rows], "doc_id long, toxic int")
+    model = train(docs, labels)
+    weight = dict(zip(model.words.tolist(), model.weights.tolist(), strict=True))
+    assert weight
+    texts = [None, "", "Grubface, GRUBFACE!", "mudbrains w1", "é-slimeball", "nothing here", *(r[1] for r in rows[:80])]
+    found = score_toxicity(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model)
+    got = {r.doc_id: r.score for r in found.collect()}
+    for i, text in enumerate(texts):
+        features = set()
+        for word in set(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").lower())):
+            (_, pair), = _words(pa.array([word]))
+            features |= set(pair.ravel().tolist())
+        want = 1 / (1 + math.exp(-model.bias - sum(weight.get(f, 0.0) for f in features)))
+        assert got[i] == pytest.approx(want, abs=1e-9)
+
+
+def test_without_toxic_on_odd_rows(spark):
+    rows = corpus()
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    model = train(docs, spark.createDataFrame([(i, int(t)) for i, _, t in rows], "doc_id long, toxic int"))
+    odd = [(1, None, 1), (1, None, 1), (None, "", 2), (2, "You grubface mudbrain slimeball", 3), (2, "You grubface mudbrain slimeball", 3)]
+    df = spark.createDataFrame(odd, "doc_id long, text string, score int")
+    out = without_toxic(df, model)
+    assert out.columns == df.columns and sorted(r.score for r in out.collect()) == [1, 1, 2]
+
+
+def test_query_columns(spark, scratch_dir):
+    rows = corpus()[:400]
+    spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    spark.createDataFrame([(i, int(t)) for i, _, t in rows], "doc_id long, toxic int").write.parquet(f"{scratch_dir}/labels.parquet")
+    out = toxicity_scores(spark, scratch_dir).collect()
+    assert {r.doc_id: r.held_out for r in out} == {i: zlib.crc32(str(i).encode()) % 5 == 0 for i, *_ in rows}
+    assert all(r.predicted == (r.score >= 0.5) for r in out)
