@@ -4,6 +4,7 @@ definitions, reopening grown content, and constraint audits."""
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -108,63 +109,61 @@ def rows_changed(before: DataFrame, after: DataFrame) -> DataFrame:
     return after.exceptAll(before.select(*after.columns)).agg(F.count(F.lit(1)).alias("rows_changed"))
 
 
+NOT_NULL = {
+    "checkouts": ["stripe_session_id", "email", "lang", "payment_status", "signup_used", "created_at", "updated_at"],
+    "email_aliases": ["user_id", "email", "created_at"],
+    "pending_changes": [f.name for f in SCHEMAS["pending_changes"].fields],
+    "content_catalog": [f.name for f in SCHEMAS["content_catalog"].fields],
+    "content_progress": ["user_id", "content_key", "current_unit", "status", "updated_at", "resume_unit"],
+}
+CHECKS = {
+    "content_catalog": {"total_units": "total_units <= 0"},
+    "content_progress": {"current_unit": "current_unit < 0",
+                         "status": "status NOT IN ('locked', 'unlocked', 'in_progress', 'completed')"},
+}
+# Columns that are unique together, as expressions.
+UNIQUE = {
+    "checkouts": {"id": ["id"], "stripe_session_id": ["stripe_session_id"]},
+    "email_aliases": {"id": ["id"], "email": ["lower(email)"]},
+    "pending_changes": {"user_id": ["user_id"]},
+    "content_catalog": {"content_key": ["content_key"]},
+    "content_progress": {"user_id,content_key": ["user_id", "content_key"]},
+    "members": {"id": ["id"], "email": ["email"], "username": ["username"], "refid": ["refid"]},
+}
+
+
 def audit_constraints(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows breaking NOT NULL, CHECK, unique or foreign-key rules."""
+    """Rows breaking NOT NULL, CHECK, unique or foreign-key rules.
+
+    One scan of a table tests all rules that a row can break by itself. All
+    unique rules of a table are counted together, as (rule, value) rows, and
+    the rows that hold a repeated value are found in a second scan.
+    """
     parts = []
 
-    def key_of(table: str) -> F.Column:
+    def row_key(table: str) -> F.Column:
         if table == "content_progress":
             return F.concat_ws("|", F.col("user_id").cast("string"), F.col("content_key"))
-        first = SCHEMAS[table].fields[0].name
-        return F.col(first).cast("string")
-
-    def add(df, table, rule, column):
-        parts.append(df.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-                               F.lit(column).alias("column_name"), key_of(table).alias("row_key")))
-
-    not_null = {
-        "checkouts": ["stripe_session_id", "email", "lang", "payment_status", "signup_used",
-                      "created_at", "updated_at"],
-        "email_aliases": ["user_id", "email", "created_at"],
-        "pending_changes": [f.name for f in SCHEMAS["pending_changes"].fields],
-        "content_catalog": [f.name for f in SCHEMAS["content_catalog"].fields],
-        "content_progress": ["user_id", "content_key", "current_unit", "status", "updated_at", "resume_unit"],
-    }
-    for table, cols in not_null.items():
-        df = tables[table]
-        for c in cols:
-            add(df.filter(F.col(c).isNull()), table, "not_null", c)
-
-    unique = [
-        ("checkouts", ["id"], None), ("checkouts", ["stripe_session_id"], None),
-        ("email_aliases", ["id"], None), ("email_aliases", ["email"], F.lower),
-        ("pending_changes", ["user_id"], None), ("content_catalog", ["content_key"], None),
-        ("content_progress", ["user_id", "content_key"], None),
-        ("members", ["id"], None), ("members", ["email"], None), ("members", ["username"], None),
-        ("members", ["refid"], None),
-    ]
-    for table, cols, fn in unique:
-        df = tables[table]
-        kcols = [(fn(F.col(c)) if fn else F.col(c)).alias("_u" + str(i)) for i, c in enumerate(cols)]
-        keyed = df.select("*", *kcols)
-        knames = ["_u" + str(i) for i in range(len(cols))]
-        nn = None
-        for k in knames:
-            e = F.col(k).isNotNull()
-            nn = e if nn is None else nn & e
-        keyed = keyed.filter(nn)
-        dup = keyed.groupBy(*knames).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
-        add(keyed.join(dup, knames, "left_semi"), table, "unique", ",".join(cols))
-
-    add(tables["content_catalog"].filter(F.col("total_units") <= 0), "content_catalog", "check", "total_units")
-    cp = tables["content_progress"]
-    add(cp.filter(F.col("current_unit") < 0), "content_progress", "check", "current_unit")
-    add(cp.filter(~F.col("status").isin("locked", "unlocked", "in_progress", "completed")),
-        "content_progress", "check", "status")
-    keys = tables["content_catalog"].select("content_key").filter(F.col("content_key").isNotNull())
-    add(cp.filter(F.col("content_key").isNotNull()).join(keys, "content_key", "left_anti"),
-        "content_progress", "foreign_key", "content_key")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+        return F.col(SCHEMAS[table].fields[0].name).cast("string")
+
+    for table, df in tables.items():
+        name, key = F.lit(table).alias("table_name"), row_key(table).alias("row_key")
+        rules = [("not_null", c, F.col(c).isNull()) for c in NOT_NULL.get(table, [])]
+        rules += [("check", c, F.expr(broken)) for c, broken in CHECKS.get(table, {}).items()]
+        if table == "content_progress":
+            items = tables["content_catalog"].select("content_key", F.lit(True).alias("_listed")).dropDuplicates(["content_key"])
+            df = df.join(broadcast_if_small(items, MAX_BROADCAST_CATALOG), "content_key", "left")
+            rules.append(("foreign_key", "content_key", F.col("content_key").isNotNull() & F.col("_listed").isNull()))
+        if rules:
+            broken = F.array_compact(F.array(*(F.when(test, F.struct(F.lit(rule).alias("rule"), F.lit(c).alias("column_name")))
+                                               for rule, c, test in rules)))
+            parts.append(df.select(name, F.explode(broken).alias("b"), key).select("table_name", "b.*", "row_key"))
+        if table in UNIQUE:
+            values = F.explode(F.array(*(F.struct(F.lit(c).alias("column_name"), F.array(
+                *(F.expr(e).cast("string") for e in keys)).alias("value")) for c, keys in UNIQUE[table].items())))
+            held = tables[table].select(name, values.alias("u"), key).select("table_name", "u.*", "row_key").filter(
+                ~F.exists("value", F.isnull))
+            repeated = held.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+            parts.append(held.join(repeated, ["column_name", "value"], "left_semi")
+                         .select("table_name", F.lit("unique").alias("rule"), "column_name", "row_key"))
+    return reduce(DataFrame.unionByName, parts).distinct()

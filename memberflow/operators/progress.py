@@ -21,7 +21,7 @@ from memberflow.functions.text import js_trim
 from memberflow.functions.timeutil import utc_week_start
 from memberflow.operators.chains import run_chains
 from memberflow.operators.ordered import keyed_row_number
-from memberflow.session import materialize
+from memberflow.session import broadcast_if_small, materialize
 from memberflow.sources.tables import PROGRESS_COLUMNS
 
 ENTRY_KEY = "ebook_abundance"
@@ -31,8 +31,8 @@ QUIZ_KEY = ("C", "C", "B", "B", "B", "C", "C")
 PASS_MARK = 6
 QUESTIONS = tuple(f"q{i}" for i in range(1, 8))
 ANSWER_LETTERS = ("A", "B", "C", "D")
-# Largest catalog held as a literal in the plans.
-MAX_CATALOG_ITEMS = 10_000
+# Largest catalog joined by broadcast.
+MAX_BROADCAST_CATALOG = 100_000
 
 
 @dataclass(frozen=True)
@@ -46,24 +46,10 @@ class CourseConfig:
 DEFAULT_CONFIG = CourseConfig()
 
 
-def catalog_items(catalog: DataFrame) -> list:
-    """The catalog rows (a small dimension), checked against a size bound."""
-    rows = catalog.select("content_key", "content_type", "total_units", "sort_order", "is_active") \
-        .limit(MAX_CATALOG_ITEMS + 1).collect()
-    if len(rows) > MAX_CATALOG_ITEMS:
-        raise ValueError(f"catalog holds more than {MAX_CATALOG_ITEMS} items")
-    return rows
-
-
-def _catalog_map(items) -> F.Column:
-    if not items:
-        return F.create_map().cast("map<string,struct<total:int,active:boolean>>")
-    pairs = []
-    for r in items:
-        pairs += [F.lit(r["content_key"]),
-                  F.struct(F.lit(r["total_units"]).cast("int").alias("total"),
-                           F.lit(r["is_active"]).cast("boolean").alias("active"))]
-    return F.create_map(*pairs)
+def active_entry_total(catalog: DataFrame, config: CourseConfig) -> int | None:
+    """Units of the entry book, None if the catalog has no such active item."""
+    row = catalog.filter((F.col("content_key") == config.entry_key) & F.col("is_active")).select("total_units").first()
+    return None if row is None else int(row.total_units)
 
 
 def dedupe_progress(progress: DataFrame) -> DataFrame:
@@ -76,17 +62,11 @@ def dedupe_progress(progress: DataFrame) -> DataFrame:
 def progress_matrix(members: DataFrame, catalog: DataFrame, progress: DataFrame,
                     config: CourseConfig = DEFAULT_CONFIG) -> DataFrame:
     """Effective progress for every member and active content item."""
-    active = [r for r in catalog_items(catalog) if r["is_active"]]
-    if not active:
-        return (members.limit(0).select(F.col("id").alias("user_id"))
-                .select("user_id", *[F.lit(None).cast(t).alias(c) for c, t in _MATRIX_TYPES[1:]]))
-    items = F.array(*[F.struct(F.lit(r["content_key"]).alias("content_key"),
-                               F.lit(r["content_type"]).alias("content_type"),
-                               F.lit(r["sort_order"]).cast("int").alias("sort_order"),
-                               F.lit(r["total_units"]).cast("int").alias("total_units"))
-                      for r in active])
-    grid = members.select(F.col("id").alias("user_id"), F.explode(items).alias("c")) \
-        .select("user_id", "c.*")
+    item = F.struct("content_key", "content_type", F.col("sort_order").cast("int").alias("sort_order"),
+                    F.col("total_units").cast("int").alias("total_units"))
+    items = catalog.filter("is_active").agg(F.collect_list(item)).scalar()
+    grid = (members.select(F.col("id").alias("user_id"), items.alias("items"))
+            .select("user_id", F.explode("items").alias("c")).select("user_id", "c.*"))
     p = dedupe_progress(progress).select(
         "user_id", "content_key", F.col("current_unit").alias("p_cur"),
         F.col("resume_unit").alias("p_resume"), F.col("status").alias("p_status"),
@@ -106,13 +86,6 @@ def progress_matrix(members: DataFrame, catalog: DataFrame, progress: DataFrame,
         "unlocked_at", "started_at", "completed_at", "updated_at")
 
 
-_MATRIX_TYPES = [("user_id", "bigint"), ("content_key", "string"), ("content_type", "string"),
-                 ("sort_order", "int"), ("total_units", "int"), ("current_unit", "int"),
-                 ("resume_unit", "int"), ("percent", "int"), ("status", "string"),
-                 ("unlocked_at", "timestamp"), ("started_at", "timestamp"),
-                 ("completed_at", "timestamp"), ("updated_at", "timestamp")]
-
-
 def course_funnel(matrix: DataFrame) -> DataFrame:
     """Members and mean percent per active content item and status."""
     return matrix.groupBy("content_key", "status").agg(
@@ -162,12 +135,11 @@ def quiz_item_stats(scored: DataFrame, config: CourseConfig = DEFAULT_CONFIG) ->
                     F.col("mcw").alias("most_common_wrong"))
 
 
-def entry_eligible_static(progress: DataFrame, items, config: CourseConfig) -> DataFrame:
-    """(user_id) of members whose stored entry-book row makes them eligible."""
-    entry = [r for r in items if r["content_key"] == config.entry_key]
-    if not entry or not entry[0]["is_active"]:
+def entry_eligible_static(progress: DataFrame, total: int | None, config: CourseConfig) -> DataFrame:
+    """(user_id) of members whose stored entry-book row makes them eligible;
+    ``total`` are the book's units, None if it isn't offered."""
+    if total is None:
         return progress.limit(0).select("user_id")
-    total = int(entry[0]["total_units"])
     return (dedupe_progress(progress)
             .filter((F.col("content_key") == config.entry_key) & (F.col("status") == "completed")
                     & (F.col("current_unit") >= total))
@@ -183,7 +155,7 @@ def quiz_outcome(scored_with_eligible: DataFrame) -> F.Column:
 def quiz_eligibility(scored: DataFrame, progress: DataFrame, catalog: DataFrame,
                      config: CourseConfig = DEFAULT_CONFIG) -> DataFrame:
     """Eligibility and outcome of each attempt against the stored progress."""
-    ok = entry_eligible_static(progress, catalog_items(catalog), config).distinct() \
+    ok = entry_eligible_static(progress, active_entry_total(catalog, config), config).distinct() \
         .withColumn("_ok", F.lit(True))
     j = scored.join(ok, "user_id", "left").withColumn("eligible", F.coalesce("_ok", F.lit(False)))
     return j.select("seq", "user_id", "eligible", quiz_outcome(j).alias("outcome"))
@@ -197,10 +169,9 @@ class ReplayResult:
     outcomes: DataFrame
 
 
-def normalize_commands(commands: DataFrame, items) -> DataFrame:
+def normalize_commands(commands: DataFrame, catalog: DataFrame) -> DataFrame:
     """Typed command fields: k (normalized key), u (number), is_int, unit
     (bigint or null), catalog total and active flag."""
-    cat = _catalog_map(items)
     k = F.lower(js_trim(F.coalesce(F.col("content_key"), F.lit(""))))
     c = commands.select("seq", "ts", "user_id", "kind", k.alias("k"), js_number(F.col("unit")).alias("x"),
                         "answers")
@@ -209,19 +180,18 @@ def normalize_commands(commands: DataFrame, items) -> DataFrame:
     is_int = x.isNotNull() & (x % 1 == 0) & (F.abs(x) < F.lit(float("inf")))
     c = c.withColumn("is_int", F.coalesce(is_int, F.lit(False)))
     c = c.withColumn("unit", F.when(F.col("is_int") & (F.abs("x") < F.lit(9.0e18)), F.col("x").cast("bigint")))
-    entry = F.try_element_at(cat, F.col("k"))
-    return (c.withColumn("total", entry["total"]).withColumn("active", F.coalesce(entry["active"], F.lit(False)))
-            .withColumn("found", entry.isNotNull()))
+    items = broadcast_if_small(catalog.select(
+        F.col("content_key").alias("k"), F.col("total_units").cast("int").alias("total"), F.col("is_active").alias("active"),
+        F.lit(True).alias("found")).dropDuplicates(["k"]), MAX_BROADCAST_CATALOG)
+    return (c.join(items, "k", "left").withColumn("active", F.coalesce("active", F.lit(False)))
+            .withColumn("found", F.coalesce("found", F.lit(False))))
 
 
 def replay_progress_log(progress: DataFrame, catalog: DataFrame, commands: DataFrame,
                         config: CourseConfig = DEFAULT_CONFIG) -> ReplayResult:
     """Apply commands (complete, resume, quiz; other kinds logged as
     unknown_kind) per member in seq order to the stored progress table."""
-    items = catalog_items(catalog)
-    totals = {r["content_key"]: r for r in items}
-    entry_total = int(totals[config.entry_key]["total_units"]) if config.entry_key in totals else None
-    entry_active = bool(totals[config.entry_key]["is_active"]) if config.entry_key in totals else False
+    entry_total = active_entry_total(catalog, config)
     stored = materialize(dedupe_progress(progress))
     st = stored.select("user_id", F.col("content_key").alias("k"), F.col("status").alias("st_status"))
     kind = F.col("kind")
@@ -240,7 +210,7 @@ def replay_progress_log(progress: DataFrame, catalog: DataFrame, commands: DataF
                   .when(gated, F.lit(None).cast("string"))
                   .when((x < 0) | (x > F.col("total")), "INVALID_RESUME_UNIT")
                   .otherwise("saved"))
-    cmds = normalize_commands(commands, items)
+    cmds = normalize_commands(commands, catalog)
     cmds = cmds.withColumn("pre", F.when(kind == "complete", pre_complete)
                            .when(kind == "resume", pre_resume)
                            .when(kind == "quiz", F.lit(None).cast("string"))
@@ -267,11 +237,11 @@ def replay_progress_log(progress: DataFrame, catalog: DataFrame, commands: DataF
     a_out = a.select(*base_cols, _complete_outcome(F.col("before")).alias("outcome"))
 
     # Quiz eligibility opens when the entry book reaches its last unit.
-    if entry_total is not None and entry_active:
+    if entry_total is not None:
         reach = (a.filter((F.col("k") == config.entry_key) & (x == entry_total)
                           & (F.col("before") == entry_total - 1))
                  .groupBy("user_id").agg(F.min("seq").alias("elig_from")))
-        static_ok = entry_eligible_static(stored, items, config) \
+        static_ok = entry_eligible_static(stored, entry_total, config) \
             .withColumn("elig_from", F.lit(-1).cast("bigint"))
         eligible_from = static_ok.unionByName(reach).groupBy("user_id").agg(F.min("elig_from").alias("elig_from"))
     else:

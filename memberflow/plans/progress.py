@@ -108,7 +108,7 @@ def progress_velocity_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unit_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where learners give up, unit by unit, after the whole command log."""
-    res = _replay(spark, data_dir, None)
+    res = _replay(spark, data_dir, ("complete", "quiz"))      # resume marks change no unit
     return ops.unit_dropoff(res.progress, res.outcomes, Tables(spark, data_dir).content_catalog)
 
 
