@@ -23,7 +23,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from memberflow.llm.ngram_join import near_duplicates
 from memberflow.llm.tables import stored, unnamed
 from memberflow.llm.word_hashes import Block, folded_blocks, mix, word_hashes
 
@@ -39,6 +38,7 @@ LIFTS, EVIDENCES = (2.5, 4.0, 5.5, 8.0), (6.0, 10.0, 16.0)
 # enough that this share of the unlabelled texts with the word are toxic.
 MIN_SHARE = 0.6
 FOLDS = 3
+NEAR = 0.8          # shared part of the features from which a text counts as a near copy
 AS_GOOD = 0.99      # settings this close to the best count as equal, and the strictest one is taken
 
 STEM_BYTES = 5      # length of a word's beginning
@@ -57,8 +57,8 @@ def _word_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, words in _words(batch.column("text")):
             sets = [np.unique(words[:, a:b]).view(np.int64) for a, b in zip(block.first[:-1], block.first[1:], strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id").slice(block.low, block.high - block.low), pa.array(sets, pa.list_(pa.int64()))],
-                names=["id", "words"])
+                [batch.column("toxic").slice(block.low, block.high - block.low), pa.array(sets, pa.list_(pa.int64()))],
+                names=["toxic", "words"])
 
 
 @dataclass(frozen=True)
@@ -139,6 +139,21 @@ def choose_bounds(x: np.ndarray, width: int, positive: np.ndarray, prior: float)
     return max(bounds for bounds, score in scores.items() if score >= AS_GOOD * best)
 
 
+def _without_near_copies(sample: DataFrame) -> DataFrame:
+    """``sample`` (toxic, words, row) without texts that share four fifths of
+    their features with another one on their side: copies of a text would make
+    all its words look telling. Such texts mostly share their lowest or their
+    highest hash, and each is compared with the first text that has it."""
+    for edge in (F.array_min, F.array_max):
+        sample = sample.withColumn("edge", F.coalesce(edge("words"), F.lit(0)))
+        first = sample.groupBy("toxic", "edge").agg(F.min("row").alias("first"))
+        lead = sample.join(first, ["toxic", "edge"]).where("row = first").select("toxic", "edge", "first", F.col("words").alias("other"))
+        both = F.size(F.array_intersect("words", "other"))
+        near = both >= NEAR * (F.size("words") + F.size("other") - both)
+        sample = sample.join(lead, ["toxic", "edge"]).where((F.col("row") == F.col("first")) | ~near).select("toxic", "words", "row")
+    return sample
+
+
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           label_col: str = "toxic") -> ToxicityModel:
     """Fit on the texts of ``docs`` whose ids ``labels`` marks 1, and on a
@@ -159,14 +174,10 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     picked = known.where("toxic = 1").select("id").orderBy(chance("id"), "id").limit(SAMPLE_TOXIC)
     some = texts.select("id").orderBy(chance("id"), "id").limit(SAMPLE_UNLABELLED)
-    chosen = stored(picked.withColumn("toxic", F.lit(True)).unionByName(some.distinct().withColumn("toxic", F.lit(False))),
-                    "toxicity-ids")
-    taken = stored(texts.join(F.broadcast(chosen.select("id").distinct()), "id").dropDuplicates(["id"]), "toxicity-texts")
-    # Near copies of a text would make all its words look telling, so one of each class stays on either side.
-    classes = near_duplicates(taken, id_col="id").select(F.col("doc_id").alias("id"), "class_id")
-    sides = chosen.join(classes, "id").groupBy("toxic", "class_id").agg(F.min("id").alias("id"))
-    sample = stored(sides.join(taken.mapInArrow(_word_sets, "id long, words array<long>"), "id")
-                    .select("toxic", "words").withColumn("row", F.monotonically_increasing_id()), "toxicity-sample")
+    chosen = picked.withColumn("toxic", F.lit(True)).unionByName(some.distinct().withColumn("toxic", F.lit(False)))
+    sample = stored(_without_near_copies(stored(
+        texts.join(F.broadcast(chosen), "id").mapInArrow(_word_sets, "toxic boolean, words array<long>")
+        .withColumn("row", F.monotonically_increasing_id()), "toxicity-texts")), "toxicity-sample")
     n_toxic, n_other = sample.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     if not n_toxic or not n_other:
         return nothing
