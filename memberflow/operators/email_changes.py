@@ -346,7 +346,9 @@ def replay_email_log(commands: DataFrame, members: DataFrame, aliases: DataFrame
         moved_starts = _next_starts(starts, result)
         late = moved_starts.exceptAll(starts).select(*STRETCH)
         # Only stretches with another start, or with an address whose moves changed, can fold differently.
-        again = materialize(asked.join(touched, "a", "left_semi").select(*STRETCH).unionByName(late).distinct())
+        again = asked.join(touched, "a", "left_semi").select(*STRETCH).unionByName(late).distinct()
+        # New column references, as the tables it is joined to share its origin.
+        again = materialize(again.select(*[F.col(c).alias(c) for c in STRETCH]))
         if again.isEmpty():
             break
         used, starts = moves, cut_lineage(moved_starts)
@@ -478,7 +480,9 @@ def _snapshots(result, outcomes, members, aliases, pending, rounds) -> EmailRepl
 
 def finish_aliases(aliases: DataFrame, new_alias: DataFrame, commands: DataFrame) -> DataFrame:
     """Stored aliases plus the added ones, stamped with their command's ts."""
+    return aliases.select(*ALIAS_COLUMNS).unionByName(added_aliases(aliases, new_alias, commands))
+
+
+def added_aliases(aliases: DataFrame, new_alias: DataFrame, commands: DataFrame) -> DataFrame:
     ts = commands.select("seq", F.col("ts").alias("created_at"))
-    added = new_alias.join(ts, "seq").select(fresh_ids(aliases, "id").alias("id"), "user_id", "email",
-                                             "created_at")
-    return aliases.select(*ALIAS_COLUMNS).unionByName(added)
+    return new_alias.join(ts, "seq").select(fresh_ids(aliases, "id").alias("id"), "user_id", "email", "created_at")

@@ -98,19 +98,26 @@ def _answer(q: str) -> F.Column:
     return F.upper(js_trim(F.coalesce(F.try_element_at(F.col("answers"), F.lit(q)), F.lit(""))))
 
 
+def grade(answers: list, config: CourseConfig = DEFAULT_CONFIG) -> tuple[F.Column, F.Column, F.Column]:
+    """(complete, score, passed) of an attempt's normalized answers, q1 first."""
+    complete, score = F.lit(True), F.lit(0)
+    for answer, right in zip(answers, config.quiz_key):
+        complete = complete & answer.isin(*ANSWER_LETTERS)
+        score = score + (answer == right).cast("int")
+    return complete, F.when(complete, score).cast("int"), complete & (score >= config.pass_mark)
+
+
+def quiz_grade(config: CourseConfig = DEFAULT_CONFIG) -> tuple[F.Column, F.Column, F.Column]:
+    """``grade`` of the answers as they were sent."""
+    return grade([_answer(q) for q in QUESTIONS], config)
+
+
 def score_quizzes(attempts: DataFrame, config: CourseConfig = DEFAULT_CONFIG) -> DataFrame:
     """seq, user_id, ts, complete, score, passed, and the normalized answers."""
     a = attempts.select("seq", "ts", "user_id", *[_answer(q).alias(q) for q in QUESTIONS])
-    complete = None
-    score = None
-    for q, key in zip(QUESTIONS, config.quiz_key):
-        v = F.col(q).isin(*ANSWER_LETTERS)
-        complete = v if complete is None else complete & v
-        hit = (F.col(q) == key).cast("int")
-        score = hit if score is None else score + hit
-    return a.select("seq", "ts", "user_id", complete.alias("complete"),
-                    F.when(complete, score).cast("int").alias("score"),
-                    (complete & (score >= config.pass_mark)).alias("passed"), *QUESTIONS)
+    complete, score, passed = grade([F.col(q) for q in QUESTIONS], config)
+    return a.select("seq", "ts", "user_id", complete.alias("complete"), score.alias("score"), passed.alias("passed"),
+                    *QUESTIONS)
 
 
 def quiz_item_stats(scored: DataFrame, config: CourseConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -187,6 +194,26 @@ def normalize_commands(commands: DataFrame, catalog: DataFrame) -> DataFrame:
             .withColumn("found", F.coalesce("found", F.lit(False))))
 
 
+def settled_outcome(config: CourseConfig = DEFAULT_CONFIG) -> F.Column:
+    """The outcome of a normalized command that no member's progress can change,
+    by the site's order of checks; null where the progress decides."""
+    kind, x, is_int = F.col("kind"), F.col("x"), F.col("is_int")
+    gated = F.col("k") == config.gated_key
+    pre_complete = (F.when((F.col("k") == "") | ~is_int, "bad_request")
+                    .when(~F.col("found") | ~F.col("active"), "CONTENT_NOT_FOUND")
+                    .when((x < 1) | (x > F.col("total")), "INVALID_PROGRESS_UNIT"))
+    pre_resume = (F.when(~F.col("k").isin(config.entry_key, config.gated_key), "UNSUPPORTED_CONTENT")
+                  .when(~is_int, "bad_request")
+                  .when(~F.col("found") | ~F.col("active"), "CONTENT_NOT_FOUND")
+                  .when(gated, F.lit(None).cast("string"))
+                  .when((x < 0) | (x > F.col("total")), "INVALID_RESUME_UNIT")
+                  .otherwise("saved"))
+    return (F.when(kind == "complete", pre_complete)
+            .when(kind == "resume", pre_resume)
+            .when(kind == "quiz", F.lit(None).cast("string"))
+            .otherwise("unknown_kind"))
+
+
 def replay_progress_log(progress: DataFrame, catalog: DataFrame, commands: DataFrame,
                         config: CourseConfig = DEFAULT_CONFIG) -> ReplayResult:
     """Apply commands (complete, resume, quiz; other kinds logged as
@@ -196,25 +223,10 @@ def replay_progress_log(progress: DataFrame, catalog: DataFrame, commands: DataF
     st = stored.select("user_id", F.col("content_key").alias("k"), F.col("status").alias("st_status"))
     kind = F.col("kind")
     x = F.col("x")
-    is_int = F.col("is_int")
     gated = F.col("k") == config.gated_key
     entry = F.col("k") == config.entry_key
 
-    # Stateless checks, in the site's order.
-    pre_complete = (F.when((F.col("k") == "") | ~is_int, "bad_request")
-                    .when(~F.col("found") | ~F.col("active"), "CONTENT_NOT_FOUND")
-                    .when((x < 1) | (x > F.col("total")), "INVALID_PROGRESS_UNIT"))
-    pre_resume = (F.when(~F.col("k").isin(config.entry_key, config.gated_key), "UNSUPPORTED_CONTENT")
-                  .when(~is_int, "bad_request")
-                  .when(~F.col("found") | ~F.col("active"), "CONTENT_NOT_FOUND")
-                  .when(gated, F.lit(None).cast("string"))
-                  .when((x < 0) | (x > F.col("total")), "INVALID_RESUME_UNIT")
-                  .otherwise("saved"))
-    cmds = normalize_commands(commands, catalog)
-    cmds = cmds.withColumn("pre", F.when(kind == "complete", pre_complete)
-                           .when(kind == "resume", pre_resume)
-                           .when(kind == "quiz", F.lit(None).cast("string"))
-                           .otherwise("unknown_kind"))
+    cmds = normalize_commands(commands, catalog).withColumn("pre", settled_outcome(config))
     cmds = materialize(cmds.join(st, ["user_id", "k"], "left"))
     st_exists = F.col("st_status").isNotNull()
     opened_static = (st_exists & (F.col("st_status") != "locked")) | (entry & ~st_exists)

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from memberflow.operators.identity import fresh_ids
 from memberflow.operators.ordered import running_last
 from memberflow.session import materialize
 from memberflow.sources.json_bodies import field_integer
@@ -47,7 +46,10 @@ def checkout_events(upserts: DataFrame | None, notices: DataFrame | None) -> Dat
 
 
 def summarize_events(events: DataFrame) -> DataFrame:
-    """One row per session with every per-column 'last/first by seq' value."""
+    """One row per session with every per-column 'last/first by seq' value.
+
+    Repeated events change nothing, and events may come in any order, so this
+    also runs as a streaming aggregate."""
     u = F.col("is_upsert")
     useq = F.when(u, F.col("seq"))
     aggs = [
@@ -55,6 +57,7 @@ def summarize_events(events: DataFrame) -> DataFrame:
         F.max_by(F.struct("payment_status", "received_at"), F.col("seq")).alias("last_event"),
         F.max_by(F.struct(*_LAST), useq).alias("last_upsert"),
         F.min_by("received_at", useq).alias("first_upsert_at"),
+        F.min(useq).alias("first_upsert_seq"),
         F.max_by("payment_intent", F.when(u & F.col("payment_intent").isNotNull(), F.col("seq")))
         .alias("pi"),
         F.min_by("received_at", F.when(u & (F.col("payment_status") == "paid"), F.col("seq")))
@@ -65,18 +68,23 @@ def summarize_events(events: DataFrame) -> DataFrame:
     return events.groupBy("session_id").agg(*aggs)
 
 
-def apply_checkout_events(checkouts: DataFrame, events: DataFrame, id_floor: int | None = None) -> DataFrame:
+def apply_checkout_events(checkouts: DataFrame, events: DataFrame) -> DataFrame:
     """The next checkout snapshot after applying ``events`` in seq order.
 
     A notice for a session the table does not hold yet (and that no earlier
     upsert created) is lost; every other rule follows the per-column table of
     the site: intents keep the last non-null, contact text the last
     non-empty, email/lang/amount/currency the last upsert, status and
-    updated_at the last event, paid_at the first paid upsert. Every rule is
-    per session, so ``checkouts`` may be any set of whole sessions; new rows
-    then take ids above ``id_floor``, the largest id of the full table.
+    updated_at the last event, paid_at the first paid upsert.
     """
-    summary = summarize_events(events)
+    return apply_summary(checkouts, summarize_events(events))
+
+
+def apply_summary(checkouts: DataFrame, summary: DataFrame) -> DataFrame:
+    """``checkouts`` after the events summed up in ``summary``. A new session's id
+    is the table's largest plus the seq that opened it, so it stays the same each
+    time the table is derived."""
+    top = checkouts.agg(F.max("id")).first()[0] or 0
     cur = checkouts.select(*CHECKOUT_COLUMNS).withColumn("_exists", F.lit(True))
     j = cur.join(summary, cur["stripe_session_id"] == summary["session_id"], "full_outer")
     exists = F.coalesce(F.col("_exists"), F.lit(False))
@@ -98,7 +106,7 @@ def apply_checkout_events(checkouts: DataFrame, events: DataFrame, id_floor: int
     out["user_id"] = F.when(exists, F.col("user_id"))
     out["signup_used"] = F.when(exists, F.col("signup_used")).otherwise(F.lit(False))
     out["signup_used_at"] = F.when(exists, F.col("signup_used_at"))
-    out["id"] = F.when(exists, F.col("id")).otherwise(fresh_ids(checkouts, "id", id_floor))
+    out["id"] = F.when(exists, F.col("id")).otherwise(F.lit(top) + 1 + F.col("first_upsert_seq"))
     return j.select(*[out[c].alias(c) for c in CHECKOUT_COLUMNS])
 
 
