@@ -8,7 +8,10 @@ import os
 import pytest
 
 from compare import diff, rows_of_spark
+from memberflow.functions.text import js_trim
+from memberflow.sources.requests import parse_requests
 from memberflow.sources.tables import SCHEMAS, load_json_log, load_table
+from memberflow.sources.webhooks import flatten_sessions
 from test_replays import _folder
 
 
@@ -52,3 +55,18 @@ def test_leading_int_saturates(spark):
     from memberflow.functions.numbers import leading_int
     df = spark.createDataFrame([("99999999999999999999",), ("-99999999999999999999",), ("12x",), ("x",)], "t string")
     assert [r[0] for r in df.select(leading_int("t")).collect()] == [2**63 - 1, -2**63, 12, None]
+
+
+def test_each_body_is_parsed_once(spark):
+    """However many fields and filters read a body."""
+    deliveries = spark.createDataFrame([], SCHEMAS["webhook_events"])
+    for df in (flatten_sessions(deliveries), parse_requests(spark.createDataFrame([], SCHEMAS["public_requests"]))):
+        plan = df._jdf.queryExecution().optimizedPlan().toString().lower()
+        assert plan.count("parsejson") + plan.count("parse_json") == 1
+
+
+def test_trim_takes_script_white_space_only(spark):
+    space = "\t\n\x0b\x0c\r \xa0\u1680\u2000\u200a\u2028\u2029\u202f\u205f\u3000\ufeff"
+    texts = [f"{space}a {space} b{space}", space, "", "\u200ba\x85", None]
+    got = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select("i", js_trim("t")).collect()
+    assert [t for _, t in sorted(got)] == [f"a {space} b", "", "", "\u200ba\x85", None]
