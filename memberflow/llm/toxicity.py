@@ -19,7 +19,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -146,11 +146,12 @@ def _without_near_copies(sample: DataFrame) -> DataFrame:
     highest hash, and each is compared with the first text that has it."""
     for edge in (F.array_min, F.array_max):
         sample = sample.withColumn("edge", F.coalesce(edge("words"), F.lit(0)))
-        first = sample.groupBy("toxic", "edge").agg(F.min("row").alias("first"))
-        lead = sample.join(first, ["toxic", "edge"]).where("row = first").select("toxic", "edge", "first", F.col("words").alias("other"))
+        # One shuffle per edge: the first text comes along in the window, as the word sets are most of the sample.
+        group = Window.partitionBy("toxic", "edge").orderBy("row")
+        sample = sample.select("*", F.first("row").over(group).alias("first"), F.first("words").over(group).alias("other"))
         both = F.size(F.array_intersect("words", "other"))
         near = both >= NEAR * (F.size("words") + F.size("other") - both)
-        sample = sample.join(lead, ["toxic", "edge"]).where((F.col("row") == F.col("first")) | ~near).select("toxic", "words", "row")
+        sample = sample.where((F.col("row") == F.col("first")) | ~near).select("toxic", "words", "row")
     return sample
 
 

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from memberflow.llm.queries import toxicity_scores
-from memberflow.llm.toxicity import _words, held_out, score_toxicity, train, without_toxic
+from memberflow.llm.toxicity import _without_near_copies, _words, held_out, score_toxicity, train, without_toxic
 
 SLURS = ["grubface", "mudbrain", "slimeball", "ratfink"]      # made-up insults of the test
 
@@ -90,3 +90,12 @@ def test_query_columns(spark, scratch_dir):
     out = toxicity_scores(spark, scratch_dir).collect()
     assert {r.doc_id: r.held_out for r in out} == {i: zlib.crc32(str(i).encode()) % 5 == 0 for i, *_ in rows}
     assert all(r.predicted == (r.score >= 0.5) for r in out)
+
+
+def test_near_copies_leave_the_sample_with_one_shuffle_per_edge(spark):
+    long = list(range(10, 30))
+    sample = spark.createDataFrame([(True, long, 1), (True, [*long, 40], 2), (False, [*long, 40], 3), (True, [10, 50], 4),
+                                    (True, [5, *long], 5), (False, [], 6)], "toxic boolean, words array<long>, row long")
+    kept = _without_near_copies(sample)
+    assert sorted(r.row for r in kept.collect()) == [1, 3, 4, 6]
+    assert kept._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
