@@ -16,7 +16,7 @@ from memberflow.operators.ordered import running_last
 from memberflow.session import materialize
 from memberflow.sources.json_bodies import field_integer
 from memberflow.sources.tables import CHECKOUT_COLUMNS
-from memberflow.sources.webhooks import NOTICE_ACTIONS, session_status
+from memberflow.sources.webhooks import NOTICE_ACTIONS, UPSERT_ACTIONS, flatten_routed, session_status
 
 _TEXT_KEEP = ("full_name", "phone", "country", "ref_code")
 _LAST = ("email", "lang", "amount_total", "currency")
@@ -45,6 +45,22 @@ def checkout_events(upserts: DataFrame | None, notices: DataFrame | None) -> Dat
     return out.filter(F.col("session_id").isNotNull())
 
 
+def deliveries_as_events(routed: DataFrame) -> DataFrame:
+    """``checkout_events`` of routed deliveries, from one pass over their bodies."""
+    rows = flatten_routed(routed, UPSERT_ACTIONS + NOTICE_ACTIONS)
+    upsert = F.col("action").isin(*UPSERT_ACTIONS)
+    details = ("payment_intent", "email", "full_name", "phone", "country", "ref_code", "lang", "amount_total", "currency")
+    return rows.filter(F.col("session_id").isNotNull() & (~upsert | F.col("valid"))).select(
+        "seq", "received_at", "session_id", upsert.alias("is_upsert"), *[F.when(upsert, F.col(c)).alias(c) for c in details],
+        _status_set().alias("payment_status"))
+
+
+def _status_set() -> F.Column:
+    """The status that a flattened delivery gives its session."""
+    return (F.when(F.col("action") == "set_failed", "failed").when(F.col("action") == "set_expired", "expired")
+            .otherwise(F.col("payment_status")))
+
+
 def summarize_events(events: DataFrame) -> DataFrame:
     """One row per session with every per-column 'last/first by seq' value.
 
@@ -115,7 +131,7 @@ def apply_summary(checkouts: DataFrame, summary: DataFrame) -> DataFrame:
 _STORED_ORDER = -(2 ** 62)
 
 
-def status_transitions(checkouts: DataFrame, flat: DataFrame, routed: DataFrame) -> DataFrame:
+def status_transitions(checkouts: DataFrame, routed: DataFrame) -> DataFrame:
     """Every delivery that changes the status of its session.
 
     The status a delivery replaces is the one set by the latest earlier
@@ -128,20 +144,21 @@ def status_transitions(checkouts: DataFrame, flat: DataFrame, routed: DataFrame)
     session is held by one task. ``regression`` marks a paid session moving
     to any other status.
     """
-    upserts = (flat.filter(F.col("valid") & F.col("session_id").isNotNull())
-               .select("session_id", "seq", "event_id", "received_at", "action", "payment_status"))
+    # Read several times below; keeping these narrow rows parses each body once.
+    upsert = F.col("action").isin(*UPSERT_ACTIONS)
+    sent = materialize(flatten_routed(routed, UPSERT_ACTIONS + NOTICE_ACTIONS)
+                       .filter(F.col("session_id").isNotNull() & (~upsert | F.col("valid")))
+                       .select("session_id", "seq", "event_id", "received_at", "action", _status_set().alias("payment_status")))
+    upserts = sent.filter(upsert)
     # A notice only acts on a session the table holds or an earlier upsert
     # created; one row per session, so the join stays even under a hot one.
     known = (upserts.groupBy("session_id").agg(F.min("seq").alias("_first"))
              .join(checkouts.filter(F.col("stripe_session_id").isNotNull())
                    .select(F.col("stripe_session_id").alias("session_id"), F.lit(True).alias("_stored"))
                    .dropDuplicates(["session_id"]), "session_id", "full_outer"))
-    notices = (routed.filter(F.col("action").isin(*NOTICE_ACTIONS) & F.col("session_id").isNotNull())
-               .join(known, "session_id")
+    notices = (sent.filter(~upsert).join(known, "session_id")
                .filter(F.col("_stored").isNotNull() | (F.col("_first") < F.col("seq")))
-               .select("session_id", "seq", "event_id", "received_at", "action",
-                       F.when(F.col("action") == "set_failed", "failed").otherwise("expired")
-                       .alias("payment_status")))
+               .select(*sent.columns))
     setters = upserts.unionByName(notices)
     values = setters.select(
         "session_id", (F.col("seq") * 2).alias("_o"),
@@ -155,8 +172,7 @@ def status_transitions(checkouts: DataFrame, flat: DataFrame, routed: DataFrame)
     probes = setters.select(
         "session_id", (F.col("seq") * 2 - 1).alias("_o"), "seq", "event_id", "received_at", "action",
         F.col("payment_status").alias("to_status"))
-    # The running lookup reads its input several times (size, ranges,
-    # windows); keeping these narrow rows parses each body once.
+    # The running lookup reads its input several times (size, ranges, windows).
     rows = materialize(probes.unionByName(values.unionByName(stored), allowMissingColumns=True))
     last = running_last(rows, ["session_id"], "_o", ["_set"], suffix="_prev")
     prev = F.col("_set_prev")
