@@ -23,7 +23,7 @@ def replay_onboarding(spark: SparkSession, data_dir: str, out_root: str | None =
     t = Tables(spark, data_dir)
     requests = materialize(parse_requests(t.public_requests).filter(F.col("route").isin("verify_session", "create_account")))
     routed = wh.route_deliveries(wh.staged_deliveries(t.webhook_events))
-    events = materialize(reconcile.checkout_events(wh.flatten_routed(routed), routed))
+    events = materialize(reconcile.deliveries_as_events(routed))
     outcomes, members, aliases, checkouts = onboarding.replay_onboarding(
         requests_for(requests, "verify_session"), requests_for(requests, "create_account"), t.checkouts, events,
         t.members, t.email_aliases)
