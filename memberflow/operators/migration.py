@@ -4,6 +4,7 @@ definitions, reopening grown content, and constraint audits."""
 from __future__ import annotations
 
 import datetime as _dt
+import math
 from functools import reduce
 from typing import NamedTuple
 
@@ -132,6 +133,10 @@ UNIQUE = {
 }
 
 
+# Values of unique rules that one task counts and sorts in memory.
+COUNTED_VALUES = 250_000
+
+
 def audit_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows breaking NOT NULL, CHECK, unique or foreign-key rules.
 
@@ -163,6 +168,9 @@ def audit_constraints(tables: dict[str, DataFrame]) -> DataFrame:
                 *(F.expr(e).cast("string") for e in keys)).alias("value")) for c, keys in UNIQUE[table].items())))
             held = tables[table].select(name, values.alias("u"), key).select("table_name", "u.*", "row_key").filter(
                 ~F.exists("value", F.isnull))
+            parts_needed = math.ceil(tables[table].count() * len(UNIQUE[table]) / COUNTED_VALUES)
+            # Nearly all values differ, so counting them before the shuffle would only fill memory.
+            held = held.repartition(parts_needed or 1, "column_name", "value")
             repeated = held.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
             parts.append(held.join(repeated, ["column_name", "value"], "left_semi")
                          .select("table_name", F.lit("unique").alias("rule"), "column_name", "row_key"))
