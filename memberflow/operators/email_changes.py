@@ -8,21 +8,20 @@ later asks for one of the two addresses. The job therefore runs in rounds:
 
 * round 0 folds every member against the stored holders of each address;
 * each later round folds again, now also seeing the address moves made by
-  the successful confirmations of the previous round;
-* when a round yields the same set of moves as the one before, every
-  outcome is consistent with a one-by-one replay in seq order.
+  the successful confirmations of the previous round, but only the members who
+  ask for an address that someone else has moved to or from since;
+* when there are none, every outcome is consistent with a one-by-one replay in
+  seq order.
 
-A member's log is cut into stretches of seq, so a member who sent a third of all
-commands is folded by many tasks. Each stretch starts from the state that the
-one before it ended with in the previous round; at first that is the stored
-state. Every change that is issued, confirmed or dropped wipes out what came before,
-so a wrong start rarely reaches beyond its stretch.
+The log of a very busy member is cut into stretches of seq, so a member who sent a
+third of all commands is folded by many tasks. Each stretch starts from the state
+that the one before it ended with in the previous round; at first that is the stored
+state. Everyone else's log is one stretch, which starts right at once.
 
-Each round is one ``mapInPandas`` over partitions sorted by member and
+Each round is one ``mapInArrow`` over partitions sorted by member and
 stretch: the state at its start, the holders of the few addresses it asks for and
 then its commands arrive in that order, and the commands are applied as they
-stream by, so no log is held in memory. Later rounds fold only the stretches
-whose start or whose addresses' moves have changed.
+stream by, so no log is held in memory.
 """
 
 from __future__ import annotations
@@ -31,7 +30,7 @@ from dataclasses import dataclass
 
 import sys
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,7 +38,7 @@ from pyspark.sql import functions as F
 from memberflow.functions.text import EMAIL_SHAPE, js_trim, norm_email
 from memberflow.operators.identity import fresh_ids
 from memberflow.operators.ordered import range_bucket
-from memberflow.session import cut_lineage, materialize
+from memberflow.session import broadcast_if_small, cut_lineage, materialize
 from memberflow.sources.tables import ALIAS_COLUMNS, MEMBER_COLUMNS, PENDING_COLUMNS
 
 # The fold below runs in Python workers; ship this module's code with it so
@@ -51,8 +50,10 @@ CONFIRM = "confirm_email_change"
 CODE_SECONDS = 15 * 60
 COOLDOWN_SECONDS = 60
 MAX_ATTEMPTS = 5
-# Commands of all members in one stretch of seq.
+# Commands of a member in one stretch.
 STRETCH_ROWS = 500_000
+# Most stretches folded again whose keys are joined by broadcast.
+MAX_BROADCAST_KEYS = 500_000
 
 _US = 1_000_000
 
@@ -97,19 +98,7 @@ def _address_holders(members: DataFrame, aliases: DataFrame, checkouts: DataFram
         F.lower("email").alias("a"), F.lit("al").alias("role"), F.col("user_id").alias("holder"))
     p = (checkouts.filter((F.col("payment_status") == "paid") & F.col("email").isNotNull())
          .select(F.lower("email").alias("a"), F.lit("p").alias("role"), F.col("user_id").alias("holder")))
-    return m.unionByName(al).unionByName(p).distinct()
-
-
-def _none(v):
-    """pandas missing values (None, NaN, NA) as None."""
-    if v is None:
-        return None
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
-    return v
+    return m.unionByName(al).unionByName(p)
 
 
 class MemberFold:
@@ -122,18 +111,18 @@ class MemberFold:
         self.email = None
         self.pending = None
         if info is not None:
-            self.email = _none(info["email"])
-            if _none(info["p_new_email"]) is not None:
+            self.email = info["email"]
+            if info["p_new_email"] is not None:
                 self.pending = {
-                    "new_email": info["p_new_email"], "code_hash": _none(info["p_code_hash"]),
-                    "attempts": int(_none(info["p_attempts"]) or 0),
-                    "expires": _int(info["p_expires_us"]), "last_sent": _int(info["p_last_sent_us"]),
-                    "created": _int(info["p_created_us"]), "updated": _int(info["p_updated_us"])}
+                    "new_email": info["p_new_email"], "code_hash": info["p_code_hash"],
+                    "attempts": info["p_attempts"] or 0,
+                    "expires": info["p_expires_us"], "last_sent": info["p_last_sent_us"],
+                    "created": info["p_created_us"], "updated": info["p_updated_us"]}
         self.book = {}
         for r in addrs:
             d = self.book.setdefault(r["a"], {"m": set(), "al": set(), "p": set(), "p_unknown": False, "ev": []})
-            holder = _int(r["holder"])
-            if _none(r["ev_seq"]) is None:
+            holder = r["holder"]
+            if r["ev_seq"] is None:
                 if r["role"] == "p":
                     if holder is None:
                         d["p_unknown"] = True
@@ -142,7 +131,7 @@ class MemberFold:
                 elif holder is not None:
                     d[r["role"]].add(holder)
             else:
-                d["ev"].append((int(r["ev_seq"]), r["role"], holder))
+                d["ev"].append((r["ev_seq"], r["role"], holder))
         for d in self.book.values():
             d["ev"].sort(key=lambda x: (x[0], x[1]))
 
@@ -170,12 +159,12 @@ class MemberFold:
         return None
 
     def step(self, r: dict) -> tuple:
-        seq, ts = int(r["seq"]), int(r["ts_us"])
+        seq, ts = r["seq"], r["ts_us"]
         old_a = new_a = None
         pending, email = self.pending, self.email
         if r["kind"] == REQUEST:
             e = r["e"]
-            password_ok = _none(r["password_ok"])
+            password_ok = r["password_ok"]
             if not r["is_member"]:
                 o = "not_found"
             elif not r["shape_ok"]:
@@ -184,7 +173,7 @@ class MemberFold:
                 o = "password_required"
             elif e == ("" if email is None else _trim_lower(email)):
                 o = "same_email"
-            elif not bool(password_ok):
+            elif not password_ok:
                 o = "wrong_password"
             else:
                 o = self.conflict(e, seq, "request")
@@ -192,12 +181,12 @@ class MemberFold:
                     if (pending is not None and _trim_lower(pending["new_email"]) == e
                             and 0 <= (ts - pending["last_sent"]) // _US < COOLDOWN_SECONDS):
                         o = "cooldown"
-                    elif not bool(r["send_ok"]):
+                    elif not r["send_ok"]:
                         o = "send_failed"
                         pending = None
                     else:
                         o = "issued"
-                        pending = {"new_email": e, "code_hash": _none(r["code_hash"]), "attempts": 0,
+                        pending = {"new_email": e, "code_hash": r["code_hash"], "attempts": 0,
                                    "expires": ts + CODE_SECONDS * _US, "last_sent": ts,
                                    "created": pending["created"] if pending is not None else ts,
                                    "updated": ts}
@@ -214,7 +203,7 @@ class MemberFold:
             elif pending["attempts"] >= MAX_ATTEMPTS:
                 o = "too_many_attempts"
                 pending = None
-            elif _none(r["code_hash"]) != pending["code_hash"]:
+            elif r["code_hash"] != pending["code_hash"]:
                 o = "wrong_code"
                 pending["attempts"] += 1
                 pending["updated"] = ts
@@ -239,16 +228,16 @@ class MemberFold:
         if p is None:
             return head + (None,) * 7 + (True,)
         return head + (p["new_email"], p["code_hash"],
-                int(p["attempts"]), p["expires"], p["last_sent"], p["created"], p["updated"], True)
+                p["attempts"], p["expires"], p["last_sent"], p["created"], p["updated"], True)
 
 
-_FOLD_COLS = [c.split() for c in FOLD_SCHEMA.split(", ")]
-_DTYPES = {"long": "Int64", "int": "Int32", "boolean": "boolean", "string": "object"}
+_ARROW = {"long": pa.int64(), "int": pa.int32(), "boolean": pa.bool_(), "string": pa.string()}
+_FOLD_FIELDS = [(name, _ARROW[kind]) for name, kind in map(str.split, FOLD_SCHEMA.split(", "))]
 
 
-def _frame(out: list) -> pd.DataFrame:
-    return pd.DataFrame({name: pd.array([row[i] for row in out], dtype=_DTYPES[t])
-                         for i, (name, t) in enumerate(_FOLD_COLS)})
+def _batch(out: list) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(values, kind) for values, (_, kind) in zip(zip(*out), _FOLD_FIELDS)],
+                                      names=[name for name, _ in _FOLD_FIELDS])
 
 
 def _fold_partition(batches):
@@ -259,9 +248,11 @@ def _fold_partition(batches):
     key = None
     info, addrs, fold = None, [], None
     out = []
-    for pdf in batches:
-        for r in pdf.to_dict("records"):
-            now = int(r["user_id"]), int(r["stretch"])
+    for batch in batches:
+        names = batch.schema.names
+        for values in zip(*(column.to_pandas(integer_object_nulls=True).tolist() for column in batch.columns)):
+            r = dict(zip(names, values))
+            now = r["user_id"], r["stretch"]
             if now != key:
                 if fold is not None:
                     out.append(fold.finish())
@@ -276,16 +267,12 @@ def _fold_partition(batches):
                     fold = MemberFold(*key, info, addrs)
                 out.append(fold.step(r))
             if len(out) >= 10000:
-                yield _frame(out)
+                yield _batch(out)
                 out = []
     if fold is not None:
         out.append(fold.finish())
     if out:
-        yield _frame(out)
-
-
-def _int(v):
-    return None if pd.isna(v) else int(v)
+        yield _batch(out)
 
 
 _WS = ("\t\n\x0b\x0c\r \xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
@@ -305,57 +292,85 @@ def replay_email_log(commands: DataFrame, members: DataFrame, aliases: DataFrame
     # not lengthen its fold.
     pre = _stateless_outcome()
     stateless = prepared.filter(pre.isNotNull()).select("seq", "user_id", "kind", pre.alias("outcome"))
-    cmds = prepared.filter(pre.isNull())
-    stretch, _ = range_bucket(cmds, "seq", STRETCH_ROWS)
-    cmds = materialize(cmds.withColumn("stretch", stretch))
-    info = (members.select(F.col("id").alias("user_id"), "email")
-            .join(pending.select("user_id", F.col("new_email").alias("p_new_email"),
-                                 F.col("code_hash").alias("p_code_hash"), F.col("attempts").alias("p_attempts"),
-                                 F.unix_micros("expires_at").alias("p_expires_us"),
-                                 F.unix_micros("last_sent_at").alias("p_last_sent_us"),
-                                 F.unix_micros("created_at").alias("p_created_us"),
-                                 F.unix_micros("updated_at").alias("p_updated_us")), "user_id", "full_outer"))
-    starts = materialize(info.join(cmds.select(*STRETCH).distinct(), "user_id").select(*STRETCH, *_STATE))
+    cmds, busy = _in_stretches(prepared.filter(pre.isNull()))
+    starts = materialize(
+        cmds.select(*STRETCH).distinct().join(members.select(F.col("id").alias("user_id"), "email"), "user_id")
+        .join(pending.select("user_id", F.col("new_email").alias("p_new_email"),
+                             F.col("code_hash").alias("p_code_hash"), F.col("attempts").alias("p_attempts"),
+                             F.unix_micros("expires_at").alias("p_expires_us"),
+                             F.unix_micros("last_sent_at").alias("p_last_sent_us"),
+                             F.unix_micros("created_at").alias("p_created_us"),
+                             F.unix_micros("updated_at").alias("p_updated_us")), "user_id", "left")
+        .select(*STRETCH, *_STATE))
     # Addresses that a stretch may be checked against: those it asks for, and the open change it starts with.
-    own = materialize(cmds.filter((F.col("kind") == REQUEST) & F.col("shape_ok")).select(*STRETCH, F.col("e").alias("a"))
-                      .distinct())
+    own = cmds.filter((F.col("kind") == REQUEST) & F.col("shape_ok")).select(*STRETCH, F.col("e").alias("a"))
     asked = materialize(_asked(own, starts))
     stored = materialize(_address_holders(members, aliases, checkouts).join(asked.select("a").distinct(), "a", "left_semi"))
-    used = None          # moves the latest fold was given
-    rounds = 0
-    result = None
-    again = None         # stretches folded again in this round (None: all)
+    result = first = cut_lineage(_fold_all(cmds, starts, asked.join(_few_holders(stored, None), "a")))
+    refolded = used = None      # stretches folded again since, and the moves that the latest fold was given
+    rounds = 1
     while True:
-        rounds += 1
-        book = _few_holders(stored, used)
-        if used is not None:
-            book = book.unionByName(_move_events(used))
-        if again is None:
-            result = cut_lineage(_fold_all(cmds, starts, asked.join(book, "a")))
-        else:
-            part = materialize(_fold_all(cmds.join(again, STRETCH, "left_semi"), starts.join(again, STRETCH, "left_semi"),
-                                         asked.join(again, STRETCH, "left_semi").join(book, "a")))
-            result = cut_lineage(result.join(again, STRETCH, "left_anti").unionByName(part))
         moves = materialize(result.filter((F.col("rec") == "cmd") & (F.col("outcome") == "changed"))
                             .select("seq", "user_id", "old_address", "new_address"))
-        old = used if used is not None else moves.limit(0)
-        delta = moves.exceptAll(old).unionByName(old.exceptAll(moves))
-        touched = (delta.select(F.col("old_address").alias("a")).unionByName(delta.select(F.col("new_address")
-                                                                                       .alias("a")))
-                   .filter(F.col("a").isNotNull()).distinct())
-        moved_starts = _next_starts(starts, result)
-        late = moved_starts.exceptAll(starts).select(*STRETCH)
-        # Only stretches with another start, or with an address whose moves changed, can fold differently.
-        again = asked.join(touched, "a", "left_semi").select(*STRETCH).unionByName(late).distinct()
-        # New column references, as the tables it is joined to share its origin.
-        again = materialize(again.select(*[F.col(c).alias(c) for c in STRETCH]))
+        again = _disturbed(asked, moves, used)
+        if busy:
+            moved_starts = cut_lineage(_next_starts(starts, result))
+            again = again.unionByName(moved_starts.exceptAll(starts).select(*STRETCH)).distinct()
+        again = materialize(_keys(again))
         if again.isEmpty():
             break
-        used, starts = moves, cut_lineage(moved_starts)
-        asked = materialize(_asked(own, starts))
+        rounds += 1
+        used = moves
+        if busy:
+            starts = moved_starts
+            asked = materialize(_asked(own, starts))
+        wanted = materialize(asked.join(again, STRETCH, "left_semi"))
+        sought = wanted.select("a").distinct()
+        book = _few_holders(stored.join(sought, "a", "left_semi"), used).unionByName(_move_events(used))
+        part = _fold_all(cmds.join(again, STRETCH, "left_semi"), starts.join(again, STRETCH, "left_semi"),
+                         wanted.join(book, "a"))
+        if refolded is not None:
+            part = refolded.join(again, STRETCH, "left_anti").unionByName(part)
+        refolded = cut_lineage(part)
+        # The fold leaves one "pending" row per stretch.
+        newer = broadcast_if_small(_keys(refolded.filter(F.col("rec") == "pending")), MAX_BROADCAST_KEYS)
+        result = first.join(newer, STRETCH, "left_anti").unionByName(refolded)
     outcomes = (result.filter(F.col("rec") == "cmd").select("seq", "user_id", "kind", "outcome")
                 .unionByName(stateless))
-    return _snapshots(result, outcomes, members, aliases, pending, rounds)
+    return _snapshots(result, moves, outcomes, members, aliases, pending, rounds)
+
+
+def _in_stretches(cmds: DataFrame) -> tuple[DataFrame, bool]:
+    """``cmds`` with their ``stretch``, and whether any member has several: only
+    one with more than ``STRETCH_ROWS`` commands."""
+    # At most one member per STRETCH_ROWS commands.
+    busy = materialize(cmds.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > STRETCH_ROWS)
+                       .select("user_id", F.lit(True).alias("busy")))
+    if busy.isEmpty():
+        return cmds.withColumn("stretch", F.lit(0)), False
+    marked = materialize(cmds.join(F.broadcast(busy), "user_id", "left"))
+    stretch, _ = range_bucket(marked.filter("busy"), "seq", STRETCH_ROWS)
+    return materialize(marked.withColumn("stretch", F.when(F.col("busy"), stretch).otherwise(0)).drop("busy")), True
+
+
+def _keys(df: DataFrame) -> DataFrame:
+    """The stretches in ``df``, as new columns: the tables they are joined to share their origin."""
+    return df.select(*[F.col(c).alias(c) for c in STRETCH])
+
+
+def _disturbed(asked: DataFrame, moves: DataFrame, before: DataFrame | None) -> DataFrame:
+    """The stretches that can fold differently as the moves were ``before`` (null:
+    none) and are now ``moves``: those that ask for an address with changed moves,
+    unless all its moves are the member's own. Nobody is in conflict with themselves."""
+    def ends(df):
+        return df.select("user_id", F.explode(F.array("old_address", "new_address")).alias("a"))
+    every = moves if before is None else moves.unionByName(before)
+    movers = ends(every).groupBy("a").agg(F.min("user_id").alias("low"), F.max("user_id").alias("high"))
+    if before is not None:
+        changed = moves.exceptAll(before).unionByName(before.exceptAll(moves))
+        movers = movers.join(ends(changed).select("a").distinct(), "a", "left_semi")
+    return (asked.join(movers, "a").filter((F.col("low") != F.col("user_id")) | (F.col("high") != F.col("user_id")))
+            .select(*STRETCH).distinct())
 
 
 def _asked(own: DataFrame, starts: DataFrame) -> DataFrame:
@@ -421,8 +436,7 @@ def _fold_all(cmds: DataFrame, info: DataFrame, book: DataFrame) -> DataFrame:
         cols = [*map(F.col, STRETCH), F.lit(tag).alias("tag")]
         for c, t in nulls.items():
             v = F.col(c).cast(t) if c in df.columns else F.lit(None).cast(t)
-            # Nullable 64-bit integers travel as text: pandas would turn them into doubles.
-            cols.append((v.cast("string") if t == "bigint" else v).alias(c))
+            cols.append(v.alias(c))
         if "seq" in df.columns:
             cols.append(F.col("seq").alias("_order"))
         else:
@@ -430,7 +444,7 @@ def _fold_all(cmds: DataFrame, info: DataFrame, book: DataFrame) -> DataFrame:
         return df.select(*cols)
     rows = shape(info, 0).unionByName(shape(book, 1)).unionByName(shape(cmds, 2))
     rows = rows.repartition(*STRETCH).sortWithinPartitions(*STRETCH, "tag", "_order").drop("_order")
-    return rows.mapInPandas(_fold_partition, FOLD_SCHEMA)
+    return rows.mapInArrow(_fold_partition, FOLD_SCHEMA)
 
 
 def _move_events(moves: DataFrame) -> DataFrame:
@@ -447,8 +461,7 @@ def _move_events(moves: DataFrame) -> DataFrame:
     return out
 
 
-def _snapshots(result, outcomes, members, aliases, pending, rounds) -> EmailReplay:
-    moves = result.filter((F.col("rec") == "cmd") & (F.col("outcome") == "changed"))
+def _snapshots(result, moves, outcomes, members, aliases, pending, rounds) -> EmailReplay:
     last = moves.groupBy("user_id").agg(F.max_by("new_address", "seq").alias("_new"))
     mj = members.join(last.withColumnRenamed("user_id", "id"), "id", "left")
     mcols = {c: F.col(c) for c in MEMBER_COLUMNS}
@@ -474,8 +487,7 @@ def _snapshots(result, outcomes, members, aliases, pending, rounds) -> EmailRepl
         ts("p_last_sent_us").alias("last_sent_at"), ts("p_created_us").alias("created_at"),
         ts("p_updated_us").alias("updated_at"))
     next_pending = kept.select(*PENDING_COLUMNS).unionByName(folded)
-    return EmailReplay(outcomes, next_members, next_aliases_new, next_pending,
-                       moves.select("seq", "user_id", "old_address", "new_address"), rounds)
+    return EmailReplay(outcomes, next_members, next_aliases_new, next_pending, moves, rounds)
 
 
 def finish_aliases(aliases: DataFrame, new_alias: DataFrame, commands: DataFrame) -> DataFrame:

@@ -166,6 +166,15 @@ def test_a_busy_member_is_folded_in_many_stretches(spark, monkeypatch):
     assert {r.id: r.email for r in res.members.collect()}[1] == "new19@example.com"
 
 
+def test_members_who_share_no_address_are_folded_once(spark, monkeypatch):
+    monkeypatch.setattr(email_changes, "STRETCH_ROWS", 4)
+    res = _email_state(spark, [_req(1, 0, "a@example.com"), _req(2, 1, "b@example.com", uid=2), _conf(3, 5),
+                               _conf(4, 6, uid=2), _req(5, 100, "c@example.com"), _conf(6, 105)])
+    assert [r.outcome for r in res.outcomes.orderBy("seq").collect()] == ["issued"] * 2 + ["changed"] * 2 + ["issued", "changed"]
+    assert {r.id: r.email for r in res.members.collect()} == {1: "c@example.com", 2: "b@example.com"}
+    assert res.rounds == 1
+
+
 def test_member_returns_to_old_address(spark):
     cmds = [_req(1, 0, "n@x.com"), _conf(2, 5), _req(3, 100, "m1@example.com", h="h2"), _conf(4, 105, h="h2")]
     res = _email_state(spark, cmds)
