@@ -7,6 +7,8 @@ succeeds moves its member's email and can create a conflict for anyone who
 later asks for one of the two addresses. The job therefore runs in rounds:
 
 * round 0 folds every member against the stored holders of each address;
+* members who ask for no address that anyone else asks for or uses are done then,
+  and later rounds leave their rows alone;
 * each later round folds again, now also seeing the address moves made by
   the successful confirmations of the previous round, but only the members who
   ask for an address that someone else has moved to or from since;
@@ -52,7 +54,7 @@ COOLDOWN_SECONDS = 60
 MAX_ATTEMPTS = 5
 # Commands of a member in one stretch.
 STRETCH_ROWS = 500_000
-# Most stretches folded again whose keys are joined by broadcast.
+# Most members who meet others whose ids are joined by broadcast.
 MAX_BROADCAST_KEYS = 500_000
 
 _US = 1_000_000
@@ -61,15 +63,15 @@ STRETCH = ["user_id", "stretch"]
 _STATE = ["email", "p_new_email", "p_code_hash", "p_attempts", "p_expires_us", "p_last_sent_us", "p_created_us",
           "p_updated_us"]
 
-FOLD_SCHEMA = ("rec string, seq long, user_id long, stretch int, kind string, outcome string, old_address string, "
+FOLD_SCHEMA = ("rec string, seq long, ts_us long, user_id long, stretch int, kind string, outcome string, old_address string, "
                "new_address string, p_new_email string, p_code_hash string, p_attempts int, "
                "p_expires_us long, p_last_sent_us long, p_created_us long, p_updated_us long, "
-               "p_changed boolean")
+               "meets boolean")
 
 
 @dataclass
 class EmailReplay:
-    outcomes: DataFrame
+    outcomes: DataFrame     # (seq, ts, user_id, kind, outcome) of every command
     members: DataFrame
     aliases: DataFrame
     pending: DataFrame
@@ -104,12 +106,14 @@ def _address_holders(members: DataFrame, aliases: DataFrame, checkouts: DataFram
 class MemberFold:
     """One member's email-change state machine: its open change, its current
     email and the holders of the addresses it asks for. Commands are applied
-    one at a time in seq order with ``step``."""
+    one at a time in seq order with ``step``; those that ``_stateless_outcome``
+    settles never get here."""
 
     def __init__(self, uid: int, stretch: int, info: dict | None, addrs: list):
         self.uid, self.stretch = uid, stretch
         self.email = None
         self.pending = None
+        self.meets = info is not None and bool(info["meets"])
         if info is not None:
             self.email = info["email"]
             if info["p_new_email"] is not None:
@@ -164,16 +168,9 @@ class MemberFold:
         pending, email = self.pending, self.email
         if r["kind"] == REQUEST:
             e = r["e"]
-            password_ok = r["password_ok"]
-            if not r["is_member"]:
-                o = "not_found"
-            elif not r["shape_ok"]:
-                o = "invalid_email"
-            elif password_ok is None:
-                o = "password_required"
-            elif e == ("" if email is None else _trim_lower(email)):
+            if e == ("" if email is None else _trim_lower(email)):
                 o = "same_email"
-            elif not password_ok:
+            elif not r["password_ok"]:
                 o = "wrong_password"
             else:
                 o = self.conflict(e, seq, "request")
@@ -191,11 +188,7 @@ class MemberFold:
                                    "created": pending["created"] if pending is not None else ts,
                                    "updated": ts}
         else:
-            if not r["code_ok"]:
-                o = "malformed_code"
-            elif not r["is_member"]:
-                o = "not_found"
-            elif pending is None:
+            if pending is None:
                 o = "no_request"
             elif pending["expires"] <= ts:
                 o = "expired"
@@ -219,16 +212,16 @@ class MemberFold:
                         email = target
                         pending = None
         self.pending, self.email = pending, email
-        return ("cmd", seq, self.uid, self.stretch, r["kind"], o, old_a, new_a) + (None,) * 7 + (None,)
+        return ("cmd", seq, ts, self.uid, self.stretch, r["kind"], o, old_a, new_a) + (None,) * 7 + (self.meets,)
 
     def finish(self) -> tuple:
         """The state at the end; the member's email travels as ``new_address``."""
         p = self.pending
-        head = ("pending", None, self.uid, self.stretch, None, None, None, self.email)
+        head = ("pending", None, None, self.uid, self.stretch, None, None, None, self.email)
         if p is None:
-            return head + (None,) * 7 + (True,)
+            return head + (None,) * 7 + (self.meets,)
         return head + (p["new_email"], p["code_hash"],
-                p["attempts"], p["expires"], p["last_sent"], p["created"], p["updated"], True)
+                p["attempts"], p["expires"], p["last_sent"], p["created"], p["updated"], self.meets)
 
 
 _ARROW = {"long": pa.int64(), "int": pa.int32(), "boolean": pa.bool_(), "string": pa.string()}
@@ -287,12 +280,11 @@ def replay_email_log(commands: DataFrame, members: DataFrame, aliases: DataFrame
                      pending: DataFrame) -> EmailReplay:
     """Replay email-change requests and confirmations in seq order."""
     prepared = materialize(_prepare_commands(commands, members))
-    # Outcomes fixed by the command alone (the fold's first checks) change
-    # no state; they are settled here, so a member flooding bad commands does
-    # not lengthen its fold.
+    # Outcomes fixed by the command alone change no state; they are settled
+    # here, so a member flooding bad commands does not lengthen its fold.
     pre = _stateless_outcome()
-    stateless = prepared.filter(pre.isNotNull()).select("seq", "user_id", "kind", pre.alias("outcome"))
-    cmds, busy = _in_stretches(prepared.filter(pre.isNull()))
+    stateless = prepared.filter(pre.isNotNull()).select("seq", "ts_us", "user_id", "kind", pre.alias("outcome"))
+    cmds, busy = _in_stretches(prepared.filter(pre.isNull()).drop("is_member", "shape_ok", "code_ok"))
     starts = materialize(
         cmds.select(*STRETCH).distinct().join(members.select(F.col("id").alias("user_id"), "email"), "user_id")
         .join(pending.select("user_id", F.col("new_email").alias("p_new_email"),
@@ -302,42 +294,76 @@ def replay_email_log(commands: DataFrame, members: DataFrame, aliases: DataFrame
                              F.unix_micros("created_at").alias("p_created_us"),
                              F.unix_micros("updated_at").alias("p_updated_us")), "user_id", "left")
         .select(*STRETCH, *_STATE))
-    # Addresses that a stretch may be checked against: those it asks for, and the open change it starts with.
-    own = cmds.filter((F.col("kind") == REQUEST) & F.col("shape_ok")).select(*STRETCH, F.col("e").alias("a"))
-    asked = materialize(_asked(own, starts))
+    asked = materialize(_asked(cmds, starts))
+    meeting = materialize(_meeting(asked, starts))
     stored = materialize(_address_holders(members, aliases, checkouts).join(asked.select("a").distinct(), "a", "left_semi"))
-    result = first = cut_lineage(_fold_all(cmds, starts, asked.join(_few_holders(stored, None), "a")))
-    refolded = used = None      # stretches folded again since, and the moves that the latest fold was given
+    marked = starts.join(meeting.withColumn("meets", F.lit(True)), "user_id", "left")
+    first = cut_lineage(_fold_all(cmds, marked, asked.join(_few_holders(stored, None), "a")))
+    settled, result = first.filter(~F.col("meets")), first.filter("meets")
     rounds = 1
+    if not meeting.isEmpty():
+        # The later rounds work on small tables: what concerns the members who meet others.
+        few = broadcast_if_small(meeting, MAX_BROADCAST_KEYS)
+        cmds, starts, asked = (cut_lineage(df.join(few, "user_id", "left_semi")) for df in (cmds, starts, asked))
+        sought = asked.select("a").distinct()
+        stored = cut_lineage(stored.join(sought, "a", "left_semi"))
+        passing = cut_lineage(_ends(_moves(settled)).join(sought, "a", "left_semi").drop("a").distinct())
+        result, rounds = _settle(cmds, starts, asked, stored, passing, result, busy)
+    result = settled.unionByName(result)
+    outcomes = (result.filter(F.col("rec") == "cmd").select("seq", "ts_us", "user_id", "kind", "outcome")
+                .unionByName(stateless)
+                .select("seq", F.timestamp_micros("ts_us").alias("ts"), "user_id", "kind", "outcome"))
+    return _snapshots(result, materialize(_moves(result)), outcomes, members, aliases, pending, rounds)
+
+
+def _settle(cmds: DataFrame, starts: DataFrame, asked: DataFrame, stored: DataFrame, passing: DataFrame,
+            result: DataFrame, busy: bool) -> tuple[DataFrame, int]:
+    """Fold again until no stretch would see other moves than it did; returns the
+    last results and the number of rounds. ``passing`` are the moves of members whose
+    results are final."""
+    used, rounds = None, 1      # the moves that the latest fold was given
     while True:
-        moves = materialize(result.filter((F.col("rec") == "cmd") & (F.col("outcome") == "changed"))
-                            .select("seq", "user_id", "old_address", "new_address"))
+        moves = materialize(_moves(result).unionByName(passing))
         again = _disturbed(asked, moves, used)
         if busy:
             moved_starts = cut_lineage(_next_starts(starts, result))
             again = again.unionByName(moved_starts.exceptAll(starts).select(*STRETCH)).distinct()
         again = materialize(_keys(again))
         if again.isEmpty():
-            break
+            return result, rounds
         rounds += 1
         used = moves
         if busy:
             starts = moved_starts
-            asked = materialize(_asked(own, starts))
+            asked = materialize(_asked(cmds, starts))
         wanted = materialize(asked.join(again, STRETCH, "left_semi"))
         sought = wanted.select("a").distinct()
         book = _few_holders(stored.join(sought, "a", "left_semi"), used).unionByName(_move_events(used))
         part = _fold_all(cmds.join(again, STRETCH, "left_semi"), starts.join(again, STRETCH, "left_semi"),
                          wanted.join(book, "a"))
-        if refolded is not None:
-            part = refolded.join(again, STRETCH, "left_anti").unionByName(part)
-        refolded = cut_lineage(part)
-        # The fold leaves one "pending" row per stretch.
-        newer = broadcast_if_small(_keys(refolded.filter(F.col("rec") == "pending")), MAX_BROADCAST_KEYS)
-        result = first.join(newer, STRETCH, "left_anti").unionByName(refolded)
-    outcomes = (result.filter(F.col("rec") == "cmd").select("seq", "user_id", "kind", "outcome")
-                .unionByName(stateless))
-    return _snapshots(result, moves, outcomes, members, aliases, pending, rounds)
+        result = cut_lineage(result.join(again, STRETCH, "left_anti").unionByName(part))
+
+
+def _moves(result: DataFrame) -> DataFrame:
+    return (result.filter((F.col("rec") == "cmd") & (F.col("outcome") == "changed"))
+            .select("seq", "user_id", "old_address", "new_address"))
+
+
+def _ends(moves: DataFrame) -> DataFrame:
+    """Each move once per address, ``a``, that it leaves or takes."""
+    return moves.withColumn("a", F.explode(F.array("old_address", "new_address")))
+
+
+def _meeting(asked: DataFrame, starts: DataFrame) -> DataFrame:
+    """The members who may fold differently once others have moved: those who ask for
+    an address that someone else asks for or has as email, as nobody moves to or from
+    any other. Members with several stretches are among them: theirs start
+    differently once the one before has been folded."""
+    emails = starts.select("user_id", F.lower("email").alias("a")).filter(F.col("a").isNotNull())
+    shared = (asked.select("user_id", "a").unionByName(emails).groupBy("a")
+              .agg(F.min("user_id").alias("low"), F.max("user_id").alias("high")).filter(F.col("low") != F.col("high")))
+    return (asked.join(shared, "a", "left_semi").select(F.col("user_id").alias("user_id"))
+            .unionByName(starts.filter(F.col("stretch") > 0).select("user_id")).distinct())
 
 
 def _in_stretches(cmds: DataFrame) -> tuple[DataFrame, bool]:
@@ -362,18 +388,19 @@ def _disturbed(asked: DataFrame, moves: DataFrame, before: DataFrame | None) ->
     """The stretches that can fold differently as the moves were ``before`` (null:
     none) and are now ``moves``: those that ask for an address with changed moves,
     unless all its moves are the member's own. Nobody is in conflict with themselves."""
-    def ends(df):
-        return df.select("user_id", F.explode(F.array("old_address", "new_address")).alias("a"))
     every = moves if before is None else moves.unionByName(before)
-    movers = ends(every).groupBy("a").agg(F.min("user_id").alias("low"), F.max("user_id").alias("high"))
+    movers = _ends(every).groupBy("a").agg(F.min("user_id").alias("low"), F.max("user_id").alias("high"))
     if before is not None:
         changed = moves.exceptAll(before).unionByName(before.exceptAll(moves))
-        movers = movers.join(ends(changed).select("a").distinct(), "a", "left_semi")
+        movers = movers.join(_ends(changed).select("a").distinct(), "a", "left_semi")
     return (asked.join(movers, "a").filter((F.col("low") != F.col("user_id")) | (F.col("high") != F.col("user_id")))
             .select(*STRETCH).distinct())
 
 
-def _asked(own: DataFrame, starts: DataFrame) -> DataFrame:
+def _asked(cmds: DataFrame, starts: DataFrame) -> DataFrame:
+    """Addresses that a stretch may be checked against: those it asks for, and the
+    open change it starts with."""
+    own = cmds.filter(F.col("kind") == REQUEST).select(*STRETCH, F.col("e").alias("a"))
     opened = starts.filter(F.col("p_new_email").isNotNull())
     return own.unionByName(opened.select(*STRETCH, norm_email("p_new_email").alias("a"))).distinct()
 
@@ -409,8 +436,8 @@ def _next_starts(starts: DataFrame, result: DataFrame) -> DataFrame:
 
 
 def _stateless_outcome() -> F.Column:
-    """The outcome of a prepared command when the command alone decides it,
-    in the order the fold checks (see ``MemberFold.step``), else null."""
+    """The outcome of a prepared command when the command alone decides it, else
+    null. These are the site's first checks; ``MemberFold.step`` makes the others."""
     request = F.col("kind") == REQUEST
     return (F.when(request & ~F.col("is_member"), "not_found")
             .when(request & ~F.col("shape_ok"), "invalid_email")
@@ -426,9 +453,8 @@ def _fold_all(cmds: DataFrame, info: DataFrame, book: DataFrame) -> DataFrame:
     sorted by (stretch, tag, seq), then folded partition by partition, so a
     stretch's rows are contiguous and each task streams through its stretches.
     """
-    nulls = {"seq": "bigint", "kind": "string", "ts_us": "bigint", "e": "string", "shape_ok": "boolean",
-             "password_ok": "boolean", "send_ok": "boolean", "code_ok": "boolean", "code_hash": "string",
-             "is_member": "boolean", "email": "string", "p_new_email": "string", "p_code_hash": "string",
+    nulls = {"seq": "bigint", "kind": "string", "ts_us": "bigint", "e": "string",
+             "password_ok": "boolean", "send_ok": "boolean", "code_hash": "string", "meets": "boolean", "email": "string", "p_new_email": "string", "p_code_hash": "string",
              "p_attempts": "int", "p_expires_us": "bigint", "p_last_sent_us": "bigint", "p_created_us": "bigint",
              "p_updated_us": "bigint", "a": "string", "role": "string", "holder": "bigint", "ev_seq": "bigint"}
 

@@ -57,9 +57,8 @@ def replay_email_changes(spark: SparkSession, data_dir: str, out_root: str | Non
 
 
 def email_change_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    res, cmds = _replay(spark, data_dir, (ec.REQUEST, ec.CONFIRM))
-    j = res.outcomes.join(cmds.select("seq", "ts"), "seq")
-    return (j.groupBy(utc_day("ts").alias("day"), "kind", "outcome")
+    res, _ = _replay(spark, data_dir, (ec.REQUEST, ec.CONFIRM))
+    return (res.outcomes.groupBy(utc_day("ts").alias("day"), "kind", "outcome")
             .agg(F.count(F.lit(1)).alias("commands"), F.count_distinct("user_id").alias("members")))
 
 

@@ -175,6 +175,21 @@ def test_members_who_share_no_address_are_folded_once(spark, monkeypatch):
     assert res.rounds == 1
 
 
+def test_later_rounds_leave_out_members_who_meet_nobody(spark, monkeypatch):
+    seen, disturbed = [], email_changes._disturbed
+    monkeypatch.setattr(email_changes, "_disturbed", lambda asked, *moves: seen.append(
+        {r.user_id for r in asked.collect()}) or disturbed(asked, *moves))
+    cmds = [_req(1, 0, "n@x.com"), _req(2, 1, "n@x.com", uid=2), _req(3, 2, "o@x.com", uid=3), _conf(4, 5), _conf(5, 6, uid=2),
+            _conf(6, 7, uid=3)]
+    res = email_changes.replay_email_log(
+        table(spark, "account_commands", cmds), table(spark, "members", [member(i) for i in (1, 2, 3)]),
+        *[table(spark, name, []) for name in ("email_aliases", "checkouts", "pending_changes")])
+    assert [r.outcome for r in res.outcomes.orderBy("seq").collect()] == ["issued"] * 3 + [
+        "changed", "member_conflict", "changed"]
+    assert {r.id: r.email for r in res.members.collect()} == {1: "n@x.com", 2: "m2@example.com", 3: "o@x.com"}
+    assert seen and all(users == {1, 2} for users in seen)
+
+
 def test_member_returns_to_old_address(spark):
     cmds = [_req(1, 0, "n@x.com"), _conf(2, 5), _req(3, 100, "m1@example.com", h="h2"), _conf(4, 105, h="h2")]
     res = _email_state(spark, cmds)
