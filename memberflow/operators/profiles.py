@@ -77,13 +77,13 @@ def apply_profile_patches(members: DataFrame, patches: DataFrame):
     return outcomes, nxt.select(*[cols[c].alias(c) for c in MEMBER_COLUMNS])
 
 
-def contact_history(members: DataFrame, patches: DataFrame, moves: DataFrame) -> DataFrame:
+def contact_history(members: DataFrame, patches: DataFrame, moves: DataFrame, times: DataFrame) -> DataFrame:
     """Every version of each member's contact details, numbered from the stored
-    one: (user_id, version, from_seq, until_seq, full_name, email, phone,
-    country, lang).
+    one: (user_id, version, from_seq, until_seq, changed_at, full_name, email,
+    phone, country, lang).
 
     ``patches`` are profile patches and ``moves`` completed email changes (seq,
-    user_id, new_address). A patch is judged by the email that the member had by
+    user_id, new_address); ``times`` tells the ts of each command by its seq. A patch is judged by the email that the member had by
     then. What a command finds is the last value that each field received before
     it; a command that changes none starts no version. All running values cut a
     member's log into ranges, so a busy member is spread over many tasks.
@@ -110,9 +110,12 @@ def contact_history(members: DataFrame, patches: DataFrame, moves: DataFrame) ->
     changes = materialize(j.filter(~same).select("user_id", "seq", *[now[c].alias(c) for c in CONTACT]))
 
     later = keyed_row_number(changes, ["user_id"], "seq", [F.col("seq")], "version")
-    later = next_in_order(later, ["user_id"], "seq", "until_seq").select(
-        "user_id", (F.col("version") + 1).cast("int").alias("version"), F.col("seq").alias("from_seq"), "until_seq", *CONTACT)
+    # Only later versions look up their command: stored ones have none, and would all meet in one task.
+    later = next_in_order(later, ["user_id"], "seq", "until_seq").join(times.select("seq", "ts"), "seq", "left").select(
+        "user_id", (F.col("version") + 1).cast("int").alias("version"), F.col("seq").alias("from_seq"), "until_seq",
+        F.col("ts").alias("changed_at"), *CONTACT)
     first = (members.select(F.col("id").alias("user_id"), *CONTACT)
              .join(changes.groupBy("user_id").agg(F.min("seq").alias("until_seq")), "user_id", "left")
-             .select("user_id", F.lit(1).alias("version"), F.lit(None).cast("bigint").alias("from_seq"), "until_seq", *CONTACT))
+             .select("user_id", F.lit(1).alias("version"), F.lit(None).cast("bigint").alias("from_seq"), "until_seq",
+                     F.lit(None).cast("timestamp").alias("changed_at"), *CONTACT))
     return first.unionByName(later)

@@ -67,11 +67,9 @@ def member_history(spark: SparkSession, data_dir: str, out_root: str | None = No
     account commands, with the commands that began and ended it. Writes the
     history and the next members; email changes and profile patches count in one order."""
     t = Tables(spark, data_dir)
-    res, cmds = _replay(spark, data_dir, (ec.REQUEST, ec.CONFIRM))
+    res, _ = _replay(spark, data_dir, (ec.REQUEST, ec.CONFIRM))
     patches = t.account_commands.filter(F.col("kind") == "update_profile")
-    versions = profiles.contact_history(t.members, patches, res.moves)
-    began = t.account_commands.select(F.col("seq").alias("from_seq"), F.col("ts").alias("changed_at"))
-    history = versions.join(began, "from_seq", "left").select(
+    history = profiles.contact_history(t.members, patches, res.moves, t.account_commands).select(
         "user_id", "version", "from_seq", "until_seq", "changed_at", *profiles.CONTACT)
     root, version = out_root or output_root(spark), snapshots.new_version()
     history = snapshots.read_snapshot(

@@ -190,6 +190,14 @@ def test_later_rounds_leave_out_members_who_meet_nobody(spark, monkeypatch):
     assert seen and all(users == {1, 2} for users in seen)
 
 
+def test_versions_are_dated_by_their_commands(spark):
+    times = table(spark, "account_commands", [_conf(7, 30)])
+    moves = spark.createDataFrame([(7, 1, "n@x.com")], "seq long, user_id long, new_address string")
+    got = profiles.contact_history(table(spark, "members", [member(1), member(2)]), times.limit(0), moves, times)
+    assert {(r.user_id, r.version, r.email, r.changed_at is None) for r in got.collect()} == {
+        (1, 1, "m1@example.com", True), (1, 2, "n@x.com", False), (2, 1, "m2@example.com", True)}
+
+
 def test_member_returns_to_old_address(spark):
     cmds = [_req(1, 0, "n@x.com"), _conf(2, 5), _req(3, 100, "m1@example.com", h="h2"), _conf(4, 105, h="h2")]
     res = _email_state(spark, cmds)
