@@ -443,9 +443,11 @@ def unit_dropoff(progress: DataFrame, outcomes: DataFrame, catalog: DataFrame) -
 
     step = outcomes.filter(F.col("outcome") == "advanced").select(
         "user_id", F.col("k").alias("content_key"), F.col("x").cast("int").alias("unit"), F.unix_micros("ts").alias("us"))
-    before = step.select("user_id", "content_key", (F.col("unit") + 1).alias("unit"), F.col("us").alias("from"))
-    took = materialize(step.join(before, ["user_id", "content_key", "unit"])
-                       .select("content_key", "unit", (F.col("us") - F.col("from")).alias("took")))
+    # A member advances to each unit at most once, so no group has more rows than the content has units.
+    by_unit = Window.partitionBy("user_id", "content_key").orderBy("unit")
+    took = materialize(step.select("content_key", "unit", (F.col("us") - F.lag("us").over(by_unit)).alias("took"),
+                                   F.lag("unit").over(by_unit).alias("previous"))
+                       .filter(F.col("previous") == F.col("unit") - 1).drop("previous"))
     numbered = keyed_row_number(took, ["content_key", "unit"], "took", ["took"], "place")
     size = took.groupBy("content_key", "unit").agg(F.count(F.lit(1)).alias("n"))
     # The middle row, or the middle two of an even number.
