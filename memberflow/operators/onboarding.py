replay_onboarding: look purchases up once for checks and signups

Symptom: The job ran out of driver memory even on small tables, and read its checkouts and payment notices once for session checks and again for signups.
Evidence: On sf0.01 with three executors it was stopped at 1,500 MB of driver memory. A local run there moved 3.1 MB (24,187 rows) through shuffles in 102 jobs and wrote 216 MB of plan text, as each later step repeated the plans behind the accepted signups.
Fix: One pass finds the purchases of all requests. They, the accepted signups and the used sessions are checkpointed, outcomes are kept for both readers, and the time of a session's last notice comes from the summary that the next checkouts use anyway.
Effect: at 1 GB of input CPU 2307 -> 1490 s, shuffle 5.48 -> 4.23 GB, spill 0.00 -> 0.00 GB, read 6.92 -> 4.75 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 5405 -> 5513 s, shuffle 35.76 -> 26.46 GB, spill 0.00 -> 0.00 GB, read 40.49 -> 28.06 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 352 -> 352 MB; with hot keys, at 1 GB of input CPU 1545 -> 2104 s, shuffle 5.48 -> 4.23 GB, spill 0.00 -> 0.00 GB, read 6.92 -> 4.75 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -14,15 +14,16 @@ from memberflow.operators.checkouts import SESSION_LEN, judge_signups
 from memberflow.operators.ordered import running_max
 from memberflow.operators.purchases import open_accounts, settle_claims, signup_keys, signup_outcomes
 from memberflow.operators.reconcile import apply_checkout_events
-from memberflow.session import materialize
+from memberflow.session import cut_lineage, materialize
+from memberflow.sources.requests import requests_for
 from memberflow.sources.tables import CHECKOUT_COLUMNS
 
 _TEXTS = ("full_name", "phone", "country", "ref_code")
 
 
 def purchases_as_of(requests: DataFrame, checkouts: DataFrame, events: DataFrame) -> DataFrame:
-    """``requests`` (seq, ts, session_id, ...) with the checkout of their session
-    as ``c_`` columns, after the deliveries received up to each request's time.
+    """``requests`` (seq, ts, route, session_id, ...) with the checkout of their
+    session as ``c_`` columns, after the deliveries received up to each request's time.
 
     ``events`` are checkout events as the ingest applies them, in seq order.
     They needn't arrive in that order, so "the last by seq of those received so
@@ -37,15 +38,15 @@ def purchases_as_of(requests: DataFrame, checkouts: DataFrame, events: DataFrame
         "session_id", (F.unix_micros("received_at") * 2).alias("_o"),
         by_seq(F.lit(True), "payment_status").alias("status"), by_seq(up, "email", "lang").alias("upsert"),
         *[by_seq(up & (F.col(c) != ""), c).alias(c) for c in _TEXTS])
-    asked = requests.select(F.col("session_id"), (F.unix_micros("ts") * 2 + 1).alias("_o"), F.col("seq").alias("_asked"))
+    asked = requests.select(F.col("session_id"), (F.unix_micros("ts") * 2 + 1).alias("_o"), F.col("seq").alias("_asked"), "route")
     rows = materialize(news.unionByName(asked, allowMissingColumns=True).filter(F.col("session_id").isNotNull()))
     seen = (running_max(rows, ["session_id"], "_o", ["status", "upsert", *_TEXTS], suffix="_now")
             .filter(F.col("_asked").isNotNull())
-            .select(F.col("_asked").alias("seq"), *[F.col(f"{c}_now").alias(f"n_{c}") for c in ("status", "upsert", *_TEXTS)]))
+            .select(F.col("_asked").alias("seq"), "route", *[F.col(f"{c}_now").alias(f"n_{c}") for c in ("status", "upsert", *_TEXTS)]))
     stored = (checkouts.dropDuplicates(["stripe_session_id"])
               .select(F.col("stripe_session_id").alias("session_id"), F.lit(True).alias("s_found"),
                       *[F.col(c).alias("s_" + c) for c in ("email", "lang", "payment_status", "signup_used", *_TEXTS)]))
-    j = requests.join(seen, "seq", "left").join(stored, "session_id", "left")
+    j = requests.join(seen, ["seq", "route"], "left").join(stored, "session_id", "left")
     found = F.col("s_found") | F.col("n_upsert").isNotNull()
     newest = lambda c: F.when(F.col("n_upsert").isNotNull(), F.col(f"n_upsert.{c}")).otherwise(F.col("s_" + c))
     return j.select(
@@ -55,42 +56,47 @@ def purchases_as_of(requests: DataFrame, checkouts: DataFrame, events: DataFrame
         *[F.coalesce(f"n_{c}.{c}", "s_" + c).alias("c_" + c) for c in _TEXTS])
 
 
-def replay_onboarding(checks: DataFrame, signups: DataFrame, checkouts: DataFrame, events: DataFrame,
-                      members: DataFrame, aliases: DataFrame):
-    """Replay session checks and signups in one seq order. Returns (outcomes,
-    members, aliases, checkouts): one row (seq, route, outcome, user_id) per
-    request, and the next snapshots."""
-    s = signups.select("seq", "ts", F.col("session_id").alias("raw_session"), js_trim("session_id").alias("session_id"),
-                       "username", "password_hash", "new_user_id")
-    s = signup_keys(judge_signups(purchases_as_of(s, checkouts, events), members), members)
+def replay_onboarding(requests: DataFrame, checkouts: DataFrame, events: DataFrame, members: DataFrame,
+                      aliases: DataFrame):
+    """Replay ``requests``, parsed session checks and signups, in one seq order.
+    Returns (outcomes, members, aliases, checkouts): one row (seq, route, outcome,
+    user_id) per request, and the next snapshots."""
+    checked = F.substring(js_trim(F.coalesce("session_id", F.lit(""))), 1, SESSION_LEN)
+    session = F.when(F.col("route") == "verify_session", checked).otherwise(js_trim("session_id"))
+    # Both kinds look up their purchases in one pass over the requests, deliveries and checkouts.
+    asked = cut_lineage(purchases_as_of(requests.select(
+        "seq", "ts", "route", F.col("session_id").alias("raw_session"), session.alias("session_id"), "username",
+        "password_hash", "new_user_id"), checkouts, events))
+    s = signup_keys(judge_signups(requests_for(asked, "create_account"), members), members)
 
-    v = checks.select("seq", "ts", F.substring(js_trim(F.coalesce("session_id", F.lit(""))), 1, SESSION_LEN)
-                      .alias("session_id"))
     accounts = members.filter(F.col("email").isNotNull()).select(
         F.lower("email").alias("email"), F.lit(-1).cast("bigint").alias("since")).distinct()
-    v = materialize(purchases_as_of(v, checkouts, events).withColumn("email", F.lower("c_email"))
+    v = materialize(requests_for(asked, "verify_session")
+                    .select("seq", "ts", "session_id", "c_found", "c_status", "c_used", F.lower("c_email").alias("email"))
                     .join(accounts, "email", "left"))
     usable = (F.col("session_id").startswith("cs_") & F.col("c_found") & (F.col("c_status") == "paid") & ~F.col("c_used")
               & F.col("email").isNotNull())
     won, spent = settle_claims(s.filter(F.col("static_outcome") == "accepted"),
                                v.filter(usable).select("seq", F.col("session_id").alias("session"), "email", "since"))
-    won, spent = materialize(won), materialize(spent)
+    # Nearly every later step reads these two; without a cut, each would repeat the whole plan behind them.
+    won, spent = cut_lineage(won), cut_lineage(spent)
 
     s = signup_outcomes(s, won, spent)
     acc = s.filter(F.col("final") == "accepted")
     used = won.select("seq", F.col("k_session").alias("session")).unionByName(spent)
-    v = (v.join(used.select(F.col("session").alias("session_id"), F.col("seq").alias("_used")), "session_id", "left")
-         .join(won.select(F.col("k_email").alias("email"), F.col("seq").alias("_opened")), "email", "left"))
+    judged = (v.join(used.select(F.col("session").alias("session_id"), F.col("seq").alias("_used")), "session_id", "left")
+              .join(won.select(F.col("k_email").alias("email"), F.col("seq").alias("_opened")), "email", "left"))
     outcome = (F.when(~F.col("session_id").startswith("cs_"), "invalid_session")
                .when(F.col("c_found").isNull(), "not_found")
                .when(F.coalesce("c_status", F.lit("")) != "paid", "not_paid")
                .when(F.col("c_used") | (F.col("_used") < F.col("seq")), "already_used")
                .when(F.col("since").isNotNull() | (F.col("_opened") < F.col("seq")), "account_exists")
                .otherwise("authorized"))
-    outcomes = v.select("seq", F.lit("verify_session").alias("route"), outcome.alias("outcome"),
-                        F.lit(None).cast("bigint").alias("user_id")).unionByName(
+    outcomes = materialize(judged.select(
+        "seq", F.lit("verify_session").alias("route"), outcome.alias("outcome"),
+        F.lit(None).cast("bigint").alias("user_id")).unionByName(
         s.select("seq", F.lit("create_account").alias("route"), F.col("final").alias("outcome"),
-                 F.when(F.col("final") == "accepted", F.col("new_user_id")).alias("user_id")))
+                 F.when(F.col("final") == "accepted", F.col("new_user_id")).alias("user_id"))))
 
     next_members, next_aliases = open_accounts(acc, members, aliases)
     uses = acc.select(F.col("session_id").alias("_s"), F.col("ts").alias("_ts"), F.col("new_user_id").alias("_uid")).unionByName(
@@ -102,9 +108,8 @@ def replay_onboarding(checks: DataFrame, signups: DataFrame, checkouts: DataFram
 def _after_uses(checkouts: DataFrame, events: DataFrame, uses: DataFrame) -> DataFrame:
     """The next checkouts: all ``events`` applied, and the sessions in ``uses``
     (_s, _ts, _uid) used up. Deliveries that came after the use set updated_at."""
-    last = events.groupBy("session_id").agg(F.max_by("received_at", "seq").alias("_news"))
-    j = apply_checkout_events(checkouts, events).join(uses, F.col("stripe_session_id") == F.col("_s"), "left").join(
-        last, F.col("stripe_session_id") == F.col("session_id"), "left")
+    j = apply_checkout_events(checkouts, events, news_at="_news").join(
+        uses, F.col("stripe_session_id") == F.col("_s"), "left")
     hit, signup = F.col("_s").isNotNull(), F.col("_uid").isNotNull()
     cols = {c: F.col(c) for c in CHECKOUT_COLUMNS}
     cols["user_id"] = F.coalesce("_uid", "user_id")

@@ -84,19 +84,20 @@ def summarize_events(events: DataFrame) -> DataFrame:
     return events.groupBy("session_id").agg(*aggs)
 
 
-def apply_checkout_events(checkouts: DataFrame, events: DataFrame) -> DataFrame:
+def apply_checkout_events(checkouts: DataFrame, events: DataFrame, news_at: str | None = None) -> DataFrame:
     """The next checkout snapshot after applying ``events`` in seq order.
 
     A notice for a session the table does not hold yet (and that no earlier
     upsert created) is lost; every other rule follows the per-column table of
     the site: intents keep the last non-null, contact text the last
     non-empty, email/lang/amount/currency the last upsert, status and
-    updated_at the last event, paid_at the first paid upsert.
+    updated_at the last event, paid_at the first paid upsert. ``news_at`` names
+    an extra column: when the session's last event came, null if none did.
     """
-    return apply_summary(checkouts, summarize_events(events))
+    return apply_summary(checkouts, summarize_events(events), news_at)
 
 
-def apply_summary(checkouts: DataFrame, summary: DataFrame) -> DataFrame:
+def apply_summary(checkouts: DataFrame, summary: DataFrame, news_at: str | None = None) -> DataFrame:
     """``checkouts`` after the events summed up in ``summary``. A new session's id
     is the table's largest plus the seq that opened it, so it stays the same each
     time the table is derived."""
@@ -123,8 +124,9 @@ def apply_summary(checkouts: DataFrame, summary: DataFrame) -> DataFrame:
     out["signup_used"] = F.when(exists, F.col("signup_used")).otherwise(F.lit(False))
     out["signup_used_at"] = F.when(exists, F.col("signup_used_at"))
     out["id"] = F.when(exists, F.col("id")).otherwise(F.lit(top) + 1 + F.col("first_upsert_seq"))
-    return j.select(*[out[c].alias(c) for c in CHECKOUT_COLUMNS])
-
+    if news_at:
+        out[news_at] = F.col("last_event.received_at")
+    return j.select(*[col.alias(c) for c, col in out.items()])
 
 
 # Order of the stored snapshot status: before every logged delivery.

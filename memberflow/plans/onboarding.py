@@ -9,7 +9,7 @@ from memberflow.operators import onboarding, reconcile
 from memberflow.session import materialize, output_root
 from memberflow.sources import snapshots
 from memberflow.sources import webhooks as wh
-from memberflow.sources.requests import parse_requests, requests_for
+from memberflow.sources.requests import parse_requests
 from memberflow.sources.tables import Tables
 
 
@@ -25,8 +25,7 @@ def replay_onboarding(spark: SparkSession, data_dir: str, out_root: str | None =
     routed = wh.route_deliveries(wh.staged_deliveries(t.webhook_events))
     events = materialize(reconcile.deliveries_as_events(routed))
     outcomes, members, aliases, checkouts = onboarding.replay_onboarding(
-        requests_for(requests, "verify_session"), requests_for(requests, "create_account"), t.checkouts, events,
-        t.members, t.email_aliases)
+        requests, t.checkouts, events, t.members, t.email_aliases)
     snapshots.write_tables(out_root or output_root(spark), snapshots.new_version(), {
         "members": members, "email_aliases": aliases, "checkouts": checkouts,
         "onboarding_outcome_counts": outcomes.groupBy("route", "outcome").count()})

@@ -5,13 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import re
 
 import duckdb
 import pytest
 from tables import at, member, table
 
 import models
-from memberflow.operators import ordered
+from memberflow.operators import onboarding, ordered
 from memberflow.plans.onboarding import replay_onboarding
 
 
@@ -142,3 +143,36 @@ def test_notices_between_requests(spark, scratch_dir):
     assert [want[k][1] for k in range(1, 15)] == [
         "not_found", "not_paid", "accepted", "already_used", "account_exists", "already_used", "already_used",
         "authorized", "authorized", "accepted", "not_paid", "accepted", "account_exists", "already_used"]
+
+
+def test_odd_requests_and_one_read_of_the_tables(spark, scratch_dir, monkeypatch):
+    """Made-up requests without a session, password or known buyer, and a delivery logged twice."""
+    def ask(seq, route, **body):
+        return dict(seq=seq, ts=at(seq), route=route, body=json.dumps(body))
+
+    paid = {"id": "evt_1", "type": "checkout.session.completed", "data": {"object": {
+        "id": "cs_a", "payment_status": "paid", "customer_email": "a@example.com", "metadata": {"fullName": "A", "phone": "5550001"}}}}
+    notice = dict(seq=1, received_at=at(0), event_type=paid["type"], signature_ok=True, body=json.dumps(paid))
+    stored = dict(id=1, stripe_session_id="cs_old", email="", lang="es", payment_status="paid", signup_used=False,
+                  created_at=at(0), updated_at=at(0))
+    tables = {"webhook_events": [notice, notice], "checkouts": [stored], "email_aliases": [], "members": [member(1, email=None)],
+              "public_requests": [
+                  ask(1, "verify_session"), ask(2, "create_account", passwordHash="h", newUserId=7), ask(3, "create_account"),
+                  ask(4, "create_account", sessionId=" cs_a", passwordHash="h", newUserId=8),
+                  ask(5, "verify_session", sessionId=" cs_a "), ask(6, "create_account", sessionId="cs_a"),
+                  ask(7, "create_account", sessionId="cs_old", passwordHash="h", newUserId=9),
+                  ask(8, "create_account", sessionId="cs_a ", passwordHash="h", newUserId=10),
+                  ask(9, "verify_session", sessionId="cs_a")]}
+    for name, data in tables.items():
+        table(spark, name, data).coalesce(1).write.parquet(f"{scratch_dir}/in/{name}.parquet")
+    results = []
+    replay = onboarding.replay_onboarding
+    monkeypatch.setattr(onboarding, "replay_onboarding", lambda *args: results.append(replay(*args)) or results[-1])
+    want = check(spark, scratch_dir + "/in", scratch_dir + "/out")
+    assert [want[k][1] for k in range(1, 10)] == [
+        "invalid_session", "invalid_session", "invalid_session", "invalid_session", "authorized", "password_required",
+        "incomplete", "accepted", "already_used"]
+    # The next checkouts come from one scan of the stored ones and one of the deliveries.
+    plan = results[0][3]._jdf.queryExecution().analyzed().toString()
+    assert len(re.findall(r"Relation \[id#\d+L,stripe_session_id#", plan)) == 1
+    assert len(re.findall(r"Relation \[seq#\d+L,received_at#", plan)) == 1
