@@ -21,7 +21,7 @@ from memberflow.functions.text import js_trim
 from memberflow.functions.timeutil import utc_week_start
 from memberflow.operators.chains import run_chains
 from memberflow.operators.ordered import keyed_row_number
-from memberflow.session import broadcast_if_small, materialize
+from memberflow.session import broadcast_if_small, cut_lineage, materialize
 from memberflow.sources.tables import PROGRESS_COLUMNS
 
 ENTRY_KEY = "ebook_abundance"
@@ -280,11 +280,13 @@ def replay_progress_log(progress: DataFrame, catalog: DataFrame, commands: DataF
                     .when(~F.coalesce("g_open", F.lit(False)), F.col("pass_seq")).alias("resume_from")))
 
     # Pass B: gated completions and resumes after the program opened.
-    g = free.filter(gated & kind.isin("complete", "resume")).join(gate, "user_id", "left")
     g_open = F.coalesce(F.col("seq") > F.when(kind == "resume", F.col("resume_from")).otherwise(F.col("open_from")),
                         F.lit(False))
-    g_locked = g.filter(~g_open).select(*base_cols, F.lit("CONTENT_LOCKED").alias("outcome"))
-    b = run_chains(chain_input(g.filter(g_open), kind == "resume"), starts)
+    # Read several times below; keeping these rows finds each member's opening once.
+    g = cut_lineage(free.filter(gated & kind.isin("complete", "resume")).join(gate, "user_id", "left")
+                    .select(*base_cols, g_open.alias("open")))
+    g_locked = g.filter(~F.col("open")).select(*base_cols, F.lit("CONTENT_LOCKED").alias("outcome"))
+    b = run_chains(chain_input(g.filter("open"), kind == "resume"), starts)
     b_out = b.select(*base_cols, F.when(kind == "complete", _complete_outcome(F.col("before")))
                      .otherwise(_resume_outcome(F.col("before"))).alias("outcome"))
 

@@ -74,6 +74,22 @@ def test_passed_quiz_unlocks_gated_program(spark):
     assert (tp.status, tp.current_unit, tp.unlocked_at, tp.started_at) == ("in_progress", 1, at(30), at(31))
 
 
+def test_program_openings_are_found_once(spark):
+    """Members without an account row, blank keys and a stored row that comes twice."""
+    stored = dict(user_id=1, content_key="truth_path", current_unit=3, status="in_progress", updated_at=T0, resume_unit=0)
+    log = [_cmd(1, "complete", "truth_path", "4"), _cmd(2, "complete", "truth_path", "1", uid=2),
+           _cmd(3, "resume", "truth_path", None), _cmd(4, "complete", None, "1"), _cmd(5, "resume", "truth_path", "5"),
+           _cmd(6, "quiz", None, None, uid=2), _cmd(7, "resume", "truth_path", "1", uid=2)]
+    res = prog.replay_progress_log(table(spark, "content_progress", [stored, stored]),
+                                   table(spark, "content_catalog", CATALOG), table(spark, "progress_commands", log))
+    assert {r.seq: r.outcome for r in res.outcomes.collect()} == {
+        1: "advanced", 2: "CONTENT_LOCKED", 3: "bad_request", 4: "bad_request", 5: "saved", 6: "QUIZ_INCOMPLETE",
+        7: "CONTENT_LOCKED"}
+    assert [(r.user_id, r.current_unit, r.resume_unit) for r in res.progress.collect()] == [(1, 4, 5)]
+    # Passed quizzes meet the stored statuses in a full join, which no result repeats.
+    assert "FullOuter" not in res.outcomes._jdf.queryExecution().analyzed().toString()
+
+
 def test_checkout_merge_keeps_paid_at_after_expiry(spark):
     up = spark.createDataFrame(
         [(1, at(1), "cs_1", "pi_1", "a@x.com", "Ana", "", "MX", "", "es", 49500, "usd", "paid", True),
