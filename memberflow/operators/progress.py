@@ -218,6 +218,7 @@ def replay_progress_log(progress: DataFrame, catalog: DataFrame, commands: DataF
                         config: CourseConfig = DEFAULT_CONFIG) -> ReplayResult:
     """Apply commands (complete, resume, quiz; other kinds logged as
     unknown_kind) per member in seq order to the stored progress table."""
+    catalog = materialize(catalog.select("content_key", "total_units", "is_active"))
     entry_total = active_entry_total(catalog, config)
     stored = materialize(dedupe_progress(progress))
     st = stored.select("user_id", F.col("content_key").alias("k"), F.col("status").alias("st_status"))

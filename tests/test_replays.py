@@ -16,7 +16,7 @@ from memberflow.operators import progress as prog
 from memberflow.operators import reconcile
 from memberflow.plans.email import member_history
 from memberflow.sources.requests import parse_requests, requests_for
-from memberflow.sources.tables import Tables
+from memberflow.sources.tables import SCHEMAS, Tables
 from tables import CATALOG, T0, at, member, table
 
 
@@ -90,6 +90,19 @@ def test_program_openings_are_found_once(spark):
     assert "FullOuter" not in res.outcomes._jdf.queryExecution().analyzed().toString()
 
 
+def test_replay_reads_the_catalog_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(item):
+        reads.add(1)
+        return tuple(item.get(name) for name in SCHEMAS["content_catalog"].names)
+    catalog = spark.createDataFrame(spark.sparkContext.parallelize(CATALOG, 1).map(read), SCHEMAS["content_catalog"])
+    res = prog.replay_progress_log(table(spark, "content_progress", []), catalog,
+                                   table(spark, "progress_commands", [_cmd(1, "complete", "ebook_abundance", "1")]))
+    assert [r.outcome for r in res.outcomes.collect()] == ["advanced"]
+    assert res.progress.count() == 1 and reads.value == len(CATALOG)
+
+
 def test_checkout_merge_keeps_paid_at_after_expiry(spark):
     up = spark.createDataFrame(
         [(1, at(1), "cs_1", "pi_1", "a@x.com", "Ana", "", "MX", "", "es", 49500, "usd", "paid", True),
